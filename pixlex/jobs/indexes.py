@@ -1,0 +1,84 @@
+"""Stored indexes: from visual words to images, and from regions of descriptor space to descriptors."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pixlex.jobs.descriptors import EXTRACTION_ORDER
+from pixlex.operators.descriptors import POINT_KEY, explode_vectors
+from pixlex.operators.histograms import count_words
+from pixlex.operators.neighbours import indexed_neighbours
+from pixlex.operators.ranking import rank_large_groups
+from pixlex.operators.tree import TREE, assign_leaves, train_tree
+from pixlex.sources.revisions import RevisedTable
+from pixlex.sources.tables import write_table
+
+POSTINGS = "cluster_id long, file_name string, n long, rank long, cluster_size long"
+LIVE_POSTINGS = "file_name string, extracted_at timestamp_ntz, record_id long, cluster_id long, n long"
+ENTRIES = "record_id long, pos int, file_name string, vec array<double>, leaf_id int, branch_id int"
+# The cells of a neighbour index only have to be compact, not converged.
+INDEX_ITERATIONS = 4
+
+
+def write_inverted_index(histogram: DataFrame, path: str) -> DataFrame:
+    """Store each cluster's images as ``POSTINGS``, ranked by their counts, in one folder per cluster."""
+    postings = rank_large_groups(histogram, ["cluster_id"], [F.desc("n"), "file_name"], {"cluster_size": F.col("n")})
+    ordered = postings.select("cluster_id", "file_name", "n", "rank", "cluster_size")
+    return write_table(ordered.sortWithinPartitions("cluster_id", "rank"), path, partition_by=["cluster_id"])
+
+
+def read_cluster_postings(spark: SparkSession, path: str, cluster_id: int) -> DataFrame:
+    """One cluster of an inverted index; no other cluster's files are opened."""
+    return spark.read.schema(POSTINGS).parquet(str(path)).where(F.col("cluster_id") == cluster_id)
+
+
+def update_live_index(batch: DataFrame, codebook: DataFrame, path: str) -> None:
+    """Merge descriptor rows into an index of every image's latest extraction, creating it if need be.
+
+    Only extractions that are newer than the indexed ones are assigned to clusters, and each replaces all the
+    postings of its image.
+    """
+    extraction = ["file_name", *EXTRACTION_ORDER, "replaces"]
+
+    def to_postings(winners: DataFrame) -> DataFrame:
+        postings = count_words(explode_vectors(winners, *extraction), codebook, extraction)
+        # A row without a cluster records the extraction itself, even if it has no descriptors.
+        stored = postings.unionByName(winners.select(extraction), allowMissingColumns=True)
+        return stored.sortWithinPartitions("cluster_id")
+
+    _live_index(batch.sparkSession, path).merge(batch, to_postings)
+
+
+def read_live_index(spark: SparkSession, path: str) -> DataFrame:
+    """``cluster_id``, ``file_name`` and ``n`` as the index stands now."""
+    postings = _live_index(spark, path).read().where(F.col("cluster_id").isNotNull())
+    return postings.select("cluster_id", "file_name", "n")
+
+
+def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every posting of two versions of an index, with both counts and the kind of ``change``."""
+    old, new = F.col("n_before"), F.col("n_after")
+    both = before.withColumnRenamed("n", "n_before").join(
+        after.withColumnRenamed("n", "n_after"), ["cluster_id", "file_name"], "full"
+    )
+    change = F.when(old == 0, "added").when(new == 0, "removed").when(old != new, "changed").otherwise("same")
+    return both.fillna(0, ["n_before", "n_after"]).withColumn("change", change)
+
+
+def write_neighbour_index(points: DataFrame, path: str, seed: int = 0) -> None:
+    """Store a vocabulary tree, and all points sorted by their leaf so that a search reads few of them."""
+    tree = write_table(train_tree(points, seed=seed, max_iter=INDEX_ITERATIONS).coalesce(1), f"{path}/tree")
+    # Ranges that end in the point's key split a crowded leaf over several files.
+    order = ["branch_id", "leaf_id", *POINT_KEY]
+    entries = assign_leaves(points, tree).repartitionByRange(*order).sortWithinPartitions(*order)
+    write_table(entries, f"{path}/entries", partition_by=["branch_id"])
+
+
+def search_neighbour_index(query_points: DataFrame, path: str, count: int = 5, probes: int | None = None) -> DataFrame:
+    """Approximate nearest neighbours from an index that ``write_neighbour_index`` stored."""
+    spark = query_points.sparkSession
+    tree = spark.read.schema(TREE).parquet(f"{path}/tree")
+    return indexed_neighbours(spark.read.schema(ENTRIES).parquet(f"{path}/entries"), tree, query_points, count, probes)
+
+
+def _live_index(spark: SparkSession, path: str) -> RevisedTable:
+    return RevisedTable(spark, path, LIVE_POSTINGS, "file_name", EXTRACTION_ORDER)
