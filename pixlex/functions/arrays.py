@@ -33,6 +33,11 @@ def with_columns(batch: pa.RecordBatch, kept: list[str], **added) -> pa.RecordBa
     return pa.record_batch({**{name: batch[name] for name in kept}, **added})
 
 
+def sorted_by(rows: pa.Table | pa.RecordBatch, *columns: str) -> pa.Table | pa.RecordBatch:
+    """The rows in ascending order of the given columns."""
+    return rows.sort_by([(name, "ascending") for name in columns])
+
+
 def row_chunks(rows: int, columns: int, cells: int = WORKING_CELLS) -> Iterator[slice]:
     """Slices of a ``rows`` by ``columns`` matrix that each hold about ``cells`` values at most."""
     step = max(1, cells // max(1, columns))

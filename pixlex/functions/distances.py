@@ -6,6 +6,7 @@ from pixlex.functions.arrays import row_chunks
 
 # Scores this close, relative to the vectors' squared lengths, may be in the wrong order after rounding.
 NEAR_TIE = 1e-12
+# Vectors are compared in chunks of about this many values, which stay in the processor's cache.
 CACHED_CELLS = 1 << 16
 MIN_ROWS_PER_PRODUCT = 64
 
@@ -58,22 +59,35 @@ def nearest(
         scores += offsets
         if skip is not None:
             scores[rows, skip[chunk]] = np.inf
-        winners = scores.argmin(axis=1)
-        margin = NEAR_TIE * (squared_norms(part) + offsets.max())
-        close = scores <= (scores[rows, winners] + margin)[:, None]
+        winners = best[chunk] = scores.argmin(axis=1)
+        gaps = centres.take(winners, axis=0)
+        gaps -= part
+        distances[chunk] = squared_norms(gaps)
+        close = scores <= (scores[rows, winners] + NEAR_TIE * (distances[chunk] + offsets.max()))[:, None]
         if np.count_nonzero(close) > len(part):
-            _settle_ties(part, centres, close, winners)
-        best[chunk] = winners
-        distances[chunk] = squared_norms(part - centres[winners])
+            _settle_ties(part, centres, close, best[chunk], distances[chunk])
     return best, distances
 
 
-def _settle_ties(vectors: np.ndarray, centres: np.ndarray, close: np.ndarray, winners: np.ndarray) -> None:
+def sparse_products(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The dot products among ``count`` sparse vectors, whose entries are given by row, key and value."""
+    seen, columns = np.unique(keys, return_inverse=True)
+    products = np.zeros((count, count), values.dtype)
+    for chunk in row_chunks(len(seen), count):
+        inside = (columns >= chunk.start) & (columns < chunk.stop)
+        dense = np.zeros((count, chunk.stop - chunk.start), values.dtype)
+        dense[rows[inside], columns[inside] - chunk.start] = values[inside]
+        products += dense @ dense.T
+    return products
+
+
+def _settle_ties(
+    vectors: np.ndarray, centres: np.ndarray, close: np.ndarray, best: np.ndarray, least: np.ndarray
+) -> None:
     tied = np.flatnonzero(close.sum(axis=1) > 1)
-    least = np.full(len(vectors), np.inf)
+    least[tied] = np.inf
     for centre in np.flatnonzero(close[tied].any(axis=0)):
         rows = tied[close[tied, centre]]
         distances = squared_norms(vectors[rows] - centres[centre])
         better = distances < least[rows]
-        least[rows[better]] = distances[better]
-        winners[rows[better]] = centre
+        best[rows[better]], least[rows[better]] = centre, distances[better]

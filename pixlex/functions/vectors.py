@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from pixlex.schemas import DESCRIPTOR_WIDTH
 
+VECTOR_BYTES = 8 * DESCRIPTOR_WIDTH
 
-def vector_literal(values: Iterable[float]) -> Column:
-    """A constant vector that keeps every bit of ``values``."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+def vector_literal(values: Iterable) -> Column:
+    """A constant vector, or nested array of vectors, that keeps every bit of ``values``."""
+
+    def text(value) -> str:
+        return f"array({', '.join(map(text, value))})" if isinstance(value, Iterable) else f"{float(value)!r}D"
+
+    return F.expr(text(values))
 
 
 def element_sum(vector: Column | str) -> Column:
@@ -19,6 +25,11 @@ def element_sum(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
 
 
+def squared_length(vector: Column | str) -> Column:
+    """The sum of a vector's squared values."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """The dot product; null if the lengths differ."""
     return element_sum(F.zip_with(a, b, lambda x, y: x * y))
@@ -36,12 +47,8 @@ def vector_sum(column: str, width: int = DESCRIPTOR_WIDTH) -> Column:
 
 def is_finite(vector: Column) -> Column:
     """True if a non-empty vector holds no null, NaN or infinity; false or null otherwise."""
-    # array_contains answers null when the array holds a null, so it screens out nulls as well as NaN.
-    return (
-        ~F.array_contains(vector, float("nan"))
-        & (F.array_max(vector) < float("inf"))
-        & (F.array_min(vector) > float("-inf"))
-    )
+    # NaN sorts above infinity, and a fruitless search of an array that holds a null answers null.
+    return (F.array_max(vector) < float("inf")) & ~F.array_contains(vector, float("-inf"))
 
 
 def is_sound(vector: Column, width: int = DESCRIPTOR_WIDTH) -> Column:

@@ -1,9 +1,10 @@
 """Stored indexes: from visual words to images, and from regions of descriptor space to descriptors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixlex.jobs.descriptors import EXTRACTION_ORDER
+from pixlex.operators.bounds import join_lookup
 from pixlex.operators.descriptors import POINT_KEY, explode_vectors
 from pixlex.operators.histograms import count_words
 from pixlex.operators.neighbours import indexed_neighbours
@@ -17,6 +18,7 @@ LIVE_POSTINGS = "file_name string, extracted_at timestamp_ntz, record_id long, c
 ENTRIES = "record_id long, pos int, file_name string, vec array<double>, leaf_id int, branch_id int"
 # The cells of a neighbour index only have to be compact, not converged.
 INDEX_ITERATIONS = 4
+POINTS_PER_RANGE = 100_000
 
 
 def write_inverted_index(histogram: DataFrame, path: str) -> DataFrame:
@@ -66,10 +68,18 @@ def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def write_neighbour_index(points: DataFrame, path: str, seed: int = 0) -> None:
     """Store a vocabulary tree, and all points sorted by their leaf so that a search reads few of them."""
-    tree = write_table(train_tree(points, seed=seed, max_iter=INDEX_ITERATIONS).coalesce(1), f"{path}/tree")
-    # Ranges that end in the point's key split a crowded leaf over several files.
-    order = ["branch_id", "leaf_id", *POINT_KEY]
-    entries = assign_leaves(points, tree).repartitionByRange(*order).sortWithinPartitions(*order)
+    tree = train_tree(points, seed=seed, max_iter=INDEX_ITERATIONS)
+    write_table(tree.coalesce(1), f"{path}/tree")
+    # The tree knows its leaves' sizes, so even ranges need no sampling pass, and a crowded leaf spans several.
+    leaf, in_order = ["branch_id", "leaf_id"], Window.partitionBy("branch_id").orderBy("leaf_id")
+    extents = tree.select(*leaf, "leaf_size", F.sum("leaf_size").over(in_order).alias("leaf_end"))
+    place = F.col("leaf_end") - F.pmod(F.xxhash64(*POINT_KEY), "leaf_size")
+    entries = (
+        join_lookup(assign_leaves(points, tree), extents, leaf)
+        .repartition("branch_id", F.floor(place / POINTS_PER_RANGE))
+        .drop("leaf_size", "leaf_end")
+        .sortWithinPartitions(*leaf)
+    )
     write_table(entries, f"{path}/entries", partition_by=["branch_id"])
 
 

@@ -1,95 +1,79 @@
 """Giving every point its nearest cluster, where the point lies and without a shuffle."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
 
-from pixlex.functions.arrays import to_matrix, with_columns
+from pixlex.functions.arrays import to_lists, to_matrix
 from pixlex.functions.distances import nearest
 from pixlex.operators.bounds import bounded_slices
 from pixlex.operators.codebook import MAX_CENTRES, Codebook
 from pixlex.workspace import materialize
 
-NEAREST = ("cluster_id", "dist2")
-RUNNER_UP = ("rival_id", "rival_dist2")
-NO_CLUSTER = -1
+CANDIDATES = "array<struct<dist2: double, cluster_id: long>>"
 
 
-def assign_clusters(points: DataFrame, codebook: DataFrame | Codebook) -> DataFrame:
+def assign_clusters(points: DataFrame, codebook: DataFrame) -> DataFrame:
     """Add ``cluster_id`` and ``dist2``: the centroid nearest to ``vec`` and the squared distance to it.
 
     Ties go to the lowest id. The vectors must be sound and as long as the centroids.
     """
-    return _place(points, codebook, [NEAREST], keep_vector=True)
+    rows, best = _nearest_centres(points, codebook, 1)
+    return rows.select("*", F.inline(best)).select(*points.columns, "cluster_id", "dist2")
 
 
-def quantize(points: DataFrame, codebook: DataFrame | Codebook) -> DataFrame:
-    """Like ``assign_clusters``, but ``vec`` is dropped on the spot, so only narrow rows leave the task."""
-    return _place(points, codebook, [NEAREST], keep_vector=False)
+def quantize(points: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Like ``assign_clusters``, but without ``vec``."""
+    return assign_clusters(points, codebook).drop("vec")
 
 
-def min_squared_distance(points: DataFrame, codebook: DataFrame | Codebook) -> DataFrame:
+def min_squared_distance(points: DataFrame, codebook: DataFrame) -> DataFrame:
     """Replace ``vec`` with ``dist2``, its squared distance to the vocabulary."""
     return quantize(points, codebook).drop("cluster_id")
 
 
-def two_nearest_clusters(points: DataFrame, codebook: DataFrame | Codebook) -> DataFrame:
+def two_nearest_clusters(points: DataFrame, codebook: DataFrame) -> DataFrame:
     """Like ``quantize``, with the runner-up as ``rival_id`` and ``rival_dist2``; null if there is none."""
-    placed = _place(points, codebook, [NEAREST, RUNNER_UP], keep_vector=False)
-    found = F.col("rival_dist2") < float("inf")
-    return placed.withColumns({name: F.when(found, F.col(name)) for name in RUNNER_UP})
-
-
-def _place(points: DataFrame, codebook: DataFrame | Codebook, places: list, keep_vector: bool) -> DataFrame:
-    """One pass for each slice of the codebook that fits in a task; later ones improve on earlier ones."""
-    if isinstance(codebook, Codebook):
-        slices = iter([codebook] if len(codebook) else [])
-    else:
-        tables = bounded_slices(codebook.select("cluster_id", "centroid"), "cluster_id", MAX_CENTRES)
-        slices = map(Codebook.from_table, tables)
-    points = points.drop(*NEAREST, *RUNNER_UP)
-    current = next(slices, None)
-    if current is None:
-        points = points.where(F.lit(False))
-    for following in slices:
-        points = _improve(points, current, places, keep_vector=True)
-        points = points if points.isStreaming else materialize(points)
-        current = following
-    return _improve(points, current, places, keep_vector)
-
-
-def _improve(points: DataFrame, codebook: Codebook, places: list, keep_vector: bool) -> DataFrame:
-    earlier = places if "cluster_id" in points.columns else []
-    dropped = {*NEAREST, *RUNNER_UP} if keep_vector else {*NEAREST, *RUNNER_UP, "vec"}
-    schema = StructType([field for field in points.schema if field.name not in dropped])
-    kept = schema.fieldNames()
-    for id_name, distance_name in places:
-        schema = schema.add(id_name, LongType()).add(distance_name, DoubleType())
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _candidates(to_matrix(batch["vec"]), codebook, len(places))
-            if earlier:
-                found += [(batch[ids].to_numpy(), batch[distances].to_numpy()) for ids, distances in earlier]
-                ids, distances = map(np.array, zip(*found))
-                order = np.lexsort((ids, distances), axis=0)
-                found = zip(np.take_along_axis(ids, order, 0), np.take_along_axis(distances, order, 0))
-            added = {name: column for names, pair in zip(places, found) for name, column in zip(names, pair)}
-            yield with_columns(batch, kept, **added)
-
-    return points.mapInArrow(place, schema)
-
-
-def _candidates(vectors: np.ndarray, codebook: Codebook, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    best, distances = nearest(vectors, codebook.centroids)
-    found = [(codebook.ids[best], distances)]
-    if count > 1 and len(codebook) > 1:
-        second, distances = nearest(vectors, codebook.centroids, skip=best)
-        found.append((codebook.ids[second], distances))
-    elif count > 1:
-        found.append((np.full(len(vectors), NO_CLUSTER), np.full(len(vectors), np.inf)))
-    return found
+    rows, best = _nearest_centres(points, codebook, 2)
+    first, second = F.get("_best", 0), F.get("_best", 1)
+    return rows.withColumn("_best", best).select(
+        *points.drop("vec").columns,
+        first["cluster_id"].alias("cluster_id"),
+        first["dist2"].alias("dist2"),
+        second["cluster_id"].alias("rival_id"),
+        second["dist2"].alias("rival_dist2"),
+    )
+
+
+def _nearest_centres(points: DataFrame, codebook: DataFrame, count: int) -> tuple[DataFrame, Column]:
+    """The points, and an expression over them for their one or two best ``CANDIDATES``.
+
+    A codebook too large for a task is worked through slice by slice, storing the best so far in between.
+    """
+    best = F.array().cast(CANDIDATES)
+    slices = bounded_slices(codebook.select("cluster_id", "centroid"), "cluster_id", MAX_CENTRES)
+    for number, centres in enumerate(slices):
+        found = _candidates(Codebook.from_table(centres), count)
+        if number:
+            points = points.withColumn("_best", best)
+            points = points if points.isStreaming else materialize(points)
+            found = F.slice(F.sort_array(F.concat("_best", found)), 1, count)
+        best = found
+    return points, best
+
+
+def _candidates(codebook: Codebook, count: int) -> Column:
+    ids, centres = codebook.ids, codebook.centroids
+
+    @F.arrow_udf(CANDIDATES)
+    def nearest_centres(column: pa.Array) -> pa.Array:
+        vectors = to_matrix(column)
+        found = [nearest(vectors, centres)]
+        if min(count, len(ids)) > 1:
+            found.append(nearest(vectors, centres, skip=found[0][0]))
+        positions, distances = (np.column_stack(values).ravel() for values in zip(*found))
+        entries = pa.StructArray.from_arrays([distances, ids[positions]], ["dist2", "cluster_id"])
+        return to_lists(entries, np.full(len(vectors), len(found)))
+
+    return nearest_centres("vec")

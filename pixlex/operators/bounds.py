@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlex.workspace import materialize
 
-MAX_LOOKUP_ROWS = 500_000
-MAX_LOOKUP_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+NARROW_ROW_BYTES = 128
 SALTS = 32
 
 
@@ -21,6 +21,14 @@ def collect_within(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def collect_model(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """Load a model whose size was set by a parameter, not by the data. A larger table cannot be such a model."""
+    table = collect_within(rows, max_rows)
+    if table is None:
+        raise ValueError(f"{what} has at most {max_rows} rows")
+    return table
+
+
 def bounded_slices(rows: DataFrame, key: str, max_rows: int) -> Iterator[pa.Table]:
     """All the rows, one table of about ``max_rows`` at most after another. Equal keys stay together."""
     table = collect_within(rows, max_rows)
@@ -43,22 +51,37 @@ def map_against(
 
     The large side is scanned where it lies, once per slice, and is never shuffled.
     """
-    passes = [
-        rows.mapInArrow(lambda batches, table=table: compare(batches, table), schema) for table in slices
-    ]
-    return reduce(DataFrame.unionByName, passes) if passes else rows.sparkSession.createDataFrame([], schema)
+    passes = [rows.mapInArrow(lambda batches, table=table: compare(batches, table), schema) for table in slices]
+    return union_all(rows.sparkSession, passes, schema)
+
+
+def union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str) -> DataFrame:
+    """The union of any number of results with the given schema."""
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema).limit(0)
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """A copy of the rows to be broadcast in a join, if they measure small enough; otherwise ``rows`` itself.
+
+    ``row_bytes`` is a guess that only limits how many rows are fetched to be measured.
+    """
+    table = collect_within(rows, MAX_BROADCAST_BYTES // row_bytes)
+    if table is None or table.nbytes > MAX_BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
+) -> DataFrame:
     """An inner or left join of many ``rows``, whose keys may be hot, to a ``lookup`` that is usually small.
 
     The lookup is broadcast if it proves small. Otherwise it is replicated over salts and the rows of each key
     are scattered over them, so that no task receives a whole hot key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = collect_within(lookup, MAX_LOOKUP_ROWS)
-    if table is not None and table.nbytes <= MAX_LOOKUP_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, lookup.schema)), keys, how)
+    if (small := broadcast_if_small(lookup, row_bytes)) is not lookup:
+        return rows.join(small, keys, how)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")

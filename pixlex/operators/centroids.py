@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import to_lists
-from pixlex.functions.vectors import squared_distance, vector_sum
+from pixlex.functions.arrays import sorted_by, to_lists
+from pixlex.functions.vectors import VECTOR_BYTES, squared_distance, vector_sum
 from pixlex.operators.bounds import join_lookup
 from pixlex.operators.codebook import Codebook
 from pixlex.schemas import DESCRIPTOR_WIDTH
@@ -51,7 +51,7 @@ def iteration_summary(centroids: DataFrame | Codebook, members: DataFrame, loss:
     if isinstance(centroids, Codebook):
         joined = members.join(F.broadcast(centroids.to_frame(members.sparkSession)), "cluster_id")
     else:
-        joined = join_lookup(members, centroids.select("cluster_id", "centroid"), "cluster_id")
+        joined = join_lookup(members, centroids.select("cluster_id", "centroid"), "cluster_id", row_bytes=VECTOR_BYTES)
     return joined.select("cluster_id", "centroid", "images", F.lit(loss).alias("loss"))
 
 
@@ -70,7 +70,7 @@ def in_flushes(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatc
 
 def member_lists(members: pa.Table) -> pa.RecordBatch:
     """Group (``cluster_id``, ``file_name``) rows into sorted ``images`` lists, by ascending id."""
-    ordered = members.sort_by([("cluster_id", "ascending"), ("file_name", "ascending")])
+    ordered = sorted_by(members, "cluster_id", "file_name")
     ids, counts = np.unique(ordered["cluster_id"].to_numpy(), return_counts=True)
     images = to_lists(ordered["file_name"].combine_chunks(), counts)
     return pa.record_batch({"cluster_id": ids, "images": images})

@@ -5,7 +5,6 @@ they also share, stands in for the Hessian, so every pass improves the fit witho
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import from_matrix, to_matrix, with_columns
 from pixlex.operators.blocks import Blocks, sum_over
-from pixlex.operators.bounds import bounded_slices, map_against
+from pixlex.operators.bounds import bounded_slices, map_against, union_all
 from pixlex.operators.histograms import Bags, narrow_batches
 
 CLASSIFIER = "label string, bias double, weights array<double>"
@@ -49,7 +48,7 @@ def fit_classifier(
                 weights = weights + np.linalg.solve(products / 4 + penalties, slope)
             model = {"label": labels["label"], "bias": weights[0], "weights": from_matrix(weights[1:].T)}
             fitted.append(spark.createDataFrame(pa.table(model), CLASSIFIER))
-    return reduce(DataFrame.unionByName, fitted) if fitted else spark.createDataFrame([], CLASSIFIER)
+    return union_all(spark, fitted, CLASSIFIER)
 
 
 def score_labels(bags: DataFrame, model: DataFrame, vocabulary: np.ndarray) -> DataFrame:

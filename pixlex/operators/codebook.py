@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.functions.arrays import from_matrix, to_matrix
-from pixlex.operators.bounds import collect_within
+from pixlex.operators.bounds import collect_model
 from pixlex.schemas import CODEBOOK
 
 # 128 MB of 128-dimensional centres.
 MAX_CENTRES = 1 << 17
+MAX_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,12 @@ class Codebook:
 
     @classmethod
     def collect(cls, codebook: DataFrame) -> "Codebook":
-        """Load a (``cluster_id``, ``centroid``) table in order to train it further."""
-        return cls.from_table(_within_bound(codebook.select("cluster_id", "centroid")))
+        """Load a (``cluster_id``, ``centroid``) table of up to ``MAX_CENTRES`` rows in order to train it further.
+
+        A larger vocabulary stays in its table, and is refined by ``assign_clusters`` and ``update_centroids``.
+        """
+        centres = codebook.select("cluster_id", "centroid")
+        return cls.from_table(collect_model(centres, MAX_CENTRES, "a codebook in training"))
 
     def to_table(self) -> pa.Table:
         return pa.table({"cluster_id": self.ids, "centroid": from_matrix(self.centroids)})
@@ -48,14 +53,5 @@ class Codebook:
 
 def word_ids(codebook: DataFrame) -> np.ndarray:
     """A codebook's cluster ids in ascending order: the axes of any model over its visual words."""
-    return np.sort(_within_bound(codebook.select("cluster_id"))["cluster_id"].to_numpy())
-
-
-def _within_bound(codebook: DataFrame) -> pa.Table:
-    table = collect_within(codebook, MAX_CENTRES)
-    if table is None:
-        raise ValueError(
-            f"a model in training holds at most {MAX_CENTRES} words; for a larger vocabulary use "
-            "assign_clusters and update_centroids, which keep it in a table"
-        )
-    return table
+    words = collect_model(codebook.select("cluster_id"), MAX_WORDS, "the vocabulary of a model")
+    return np.sort(words["cluster_id"].to_numpy())

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import row_chunks
 from pixlex.operators.assignment import quantize
 from pixlex.operators.bounds import join_lookup
-from pixlex.operators.codebook import Codebook
 from pixlex.operators.ranking import rank_small_groups
 
 IMAGE = ("file_name",)
@@ -28,7 +27,7 @@ def cluster_histogram(quantized: DataFrame, by: Sequence[str] = IMAGE) -> DataFr
     return quantized.groupBy(*by, "cluster_id").agg(F.count("*").alias("n"))
 
 
-def count_words(points: DataFrame, codebook: DataFrame | Codebook, by: Sequence[str] = IMAGE) -> DataFrame:
+def count_words(points: DataFrame, codebook: DataFrame, by: Sequence[str] = IMAGE) -> DataFrame:
     """The histogram of raw points under a codebook."""
     return cluster_histogram(quantize(points.select(*by, "vec"), codebook), by)
 
@@ -44,17 +43,18 @@ def with_shares(histogram: DataFrame, by: Sequence[str] = IMAGE, count: str = "n
 
 
 def image_frequencies(histogram: DataFrame) -> DataFrame:
-    """For each used cluster, ``n_images`` that have it, ``n_descriptors``, and the count of ``all_images``."""
-    all_images = histogram.agg(F.count_distinct("file_name")).scalar()
-    counts = histogram.groupBy("cluster_id").agg(
-        F.count("*").alias("n_images"), F.sum("n").alias("n_descriptors")
-    )
-    return counts.withColumn("all_images", all_images)
+    """For each used cluster, the ``n_images`` that have it and its ``n_descriptors``."""
+    return histogram.groupBy("cluster_id").agg(F.count("*").alias("n_images"), F.sum("n").alias("n_descriptors"))
+
+
+def image_count(histogram: DataFrame) -> Column:
+    """The number of images, as a scalar subquery."""
+    return histogram.agg(F.count_distinct("file_name")).scalar()
 
 
 def inverse_frequencies(histogram: DataFrame) -> DataFrame:
     """Each used cluster's ``idf``: the natural logarithm of all images over the images that have it."""
-    idf = F.log(F.col("all_images") / F.col("n_images"))
+    idf = F.log(image_count(histogram) / F.col("n_images"))
     return image_frequencies(histogram).select("cluster_id", idf.alias("idf"))
 
 

@@ -59,7 +59,8 @@ def member_labels(members: DataFrame, labels: DataFrame, on_missing: str = "empt
     """Add the ``labels`` that a label map gives for the last segment of ``file_name``.
 
     An image that the map lacks gets no labels (``empty``), gets null (``null``) or fails the job (``error``).
-    The map grows with the archive, so it is joined like any table rather than broadcast.
+    The map grows with the archive, so it is joined like any table rather than broadcast. Count the members
+    first, as postings and histograms do, so that an image with very many descriptors is not a hot key.
     """
     fallbacks = {
         "empty": F.array(),

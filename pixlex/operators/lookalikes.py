@@ -1,19 +1,18 @@
 """An approximate nearest-neighbour graph over all images, at a cost that grows in step with the archive."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import row_chunks, to_lists, with_columns
-from pixlex.functions.distances import take_smallest
+from pixlex.functions.arrays import to_lists
+from pixlex.functions.distances import sparse_products, take_smallest
 from pixlex.functions.draws import exponential_waits
 from pixlex.operators.histograms import Bags
 from pixlex.operators.ranking import consecutive_blocks, top_per_group
 from pixlex.workspace import materialize
 
+EDGES = "file_name string, neighbour string, similarity double"
 SORT_KEY_WORDS = 8
 
 
@@ -28,21 +27,21 @@ def neighbour_graph(
     """
     if block_size < 2 * (count + 1):
         raise ValueError(f"{count} neighbours need a block_size of at least {2 * (count + 1)}")
-    kept = ["file_name", "words", "counts"]
 
-    def add_sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ordering in range(orderings):
-                keys = _sort_keys(Bags.of(batch), seed * orderings + ordering)
-                yield with_columns(batch, kept, ordering=np.full(len(batch), ordering), key=keys)
+    @F.arrow_udf("array<array<long>>")
+    def sort_keys(words: pa.Array, counts: pa.Array) -> pa.Array:
+        images = Bags.of(pa.record_batch({"words": words, "counts": counts}))
+        keys = pa.concat_arrays([_sort_keys(images, seed * orderings + number) for number in range(orderings)])
+        by_image = np.arange(len(keys)).reshape(orderings, -1).T.ravel()
+        return to_lists(keys.take(by_image), np.full(len(words), orderings))
 
-    bags = materialize(bags.select(kept))
-    keyed = bags.mapInArrow(add_sort_keys, f"{bags.schema.toDDL()}, ordering long, key array<long>")
+    bags = materialize(bags.select("file_name", "words", "counts"))
+    keyed = bags.select("*", F.posexplode(sort_keys("words", "counts")).alias("ordering", "key"))
     candidates = (
         consecutive_blocks(keyed, ["ordering"], ["key", "file_name"], block_size)
         .drop("key")
         .groupBy("ordering", "block")
-        .applyInArrow(lambda block: _best_in_block(block, count), "file_name string, neighbour string, similarity double")
+        .applyInArrow(lambda block: _best_in_block(block, count), EDGES)
     )
     distinct = candidates.repartition("file_name").dropDuplicates(["file_name", "neighbour"])
     best = top_per_group(distinct, ["file_name"], [F.desc("similarity"), "neighbour"], count)
@@ -58,16 +57,9 @@ def _sort_keys(bags: Bags, salt: int) -> pa.Array:
 
 def _best_in_block(block: pa.Table, count: int) -> pa.Table:
     (images,) = block.sort_by("file_name").combine_chunks().to_batches()
-    bags = Bags.of(images)
-    seen, columns = np.unique(bags.words, return_inverse=True)
-    products = np.zeros((len(images), len(images)))
-    for chunk in row_chunks(len(seen), len(images)):
-        inside = (columns >= chunk.start) & (columns < chunk.stop)
-        counts = np.zeros((len(images), chunk.stop - chunk.start))
-        counts[bags.rows[inside], columns[inside] - chunk.start] = bags.counts[inside]
-        products += counts @ counts.T
-    distances = -products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    np.fill_diagonal(distances, np.inf)
-    image, neighbour, distance = take_smallest(distances, count)
-    names = images["file_name"]
-    return pa.table({"file_name": names.take(image), "neighbour": names.take(neighbour), "similarity": 0.0 - distance})
+    bags, names = Bags.of(images), images["file_name"]
+    products = sparse_products(bags.rows, bags.words, bags.counts, len(images))
+    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    np.fill_diagonal(cosines, -np.inf)
+    own, other, _ = take_smallest(-cosines, count)
+    return pa.table({"file_name": names.take(own), "neighbour": names.take(other), "similarity": cosines[own, other]})

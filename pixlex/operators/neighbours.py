@@ -4,16 +4,15 @@ The query descriptors travel to the archive in slices of bounded size, and each
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import row_chunks, rows_by_value, to_matrix
-from pixlex.functions.distances import pairwise, take_smallest
-from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
+from pixlex.functions.arrays import row_chunks, rows_by_value, sorted_by, to_matrix
+from pixlex.functions.distances import pairwise, squared_norms, take_smallest
+from pixlex.operators.bounds import bounded_slices, join_lookup, map_against, union_all
 from pixlex.operators.descriptors import POINT_KEY, explode_descriptors
 from pixlex.operators.ranking import top_per_group
 from pixlex.operators.search import QUERY_POINTS_PER_PASS
@@ -52,14 +51,14 @@ def indexed_neighbours(
     cells, centres = _cells(leaves), to_matrix(leaves["leaf_centroid"])
     # No leaf is empty, so ``count`` leaves always hold enough points.
     probes = min(len(leaves), max(count, probes or round(1.5 * len(leaves) ** 0.5)))
-    found = [entries.sparkSession.createDataFrame([], NEIGHBOURS).limit(0)]
+    found = []
     for queries in bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS) if probes else []:
         vectors = to_matrix(queries["vec"])
         chunks = row_chunks(len(vectors), len(centres))
         probed = np.concatenate([take_smallest(pairwise(vectors[rows], centres), probes)[1] for rows in chunks])
         askers = {cell: places // probes for cell, places in rows_by_value(cells[probed])}
         found.append(_search_cells(entries, queries, askers, count))
-    return _best(reduce(DataFrame.unionByName, found), count)
+    return _best(union_all(entries.sparkSession, found, NEIGHBOURS), count)
 
 
 def ratio_test_matches(
@@ -81,7 +80,7 @@ def ratio_test_matches(
         for batch in batches:
             for shards in row_chunks(len(batch), 8 * len(wanted)):
                 part = batch[shards]
-                best = np.stack([_two_least(wanted, to_matrix(entry.values)) for entry in part["vectors"]])
+                best = _two_least(wanted, part["vectors"])
                 # A whole image is judged here. A shard must report in any case: it may hold a runner-up.
                 reported = (near * best[..., 0] < far * best[..., 1]) | (part["shards"].to_numpy() > 1)[:, None]
                 shard, point, place = np.nonzero(reported[..., None] & np.isfinite(best))
@@ -116,13 +115,18 @@ def _distinct_vectors(descriptors: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _two_least(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Each query's two least squared distances; the second is infinite if there is only one vector."""
-    least = np.full((len(queries), 2), np.inf)
-    for rows in row_chunks(len(queries), len(vectors)):
-        count = min(2, len(vectors))
-        least[rows, :count] = take_smallest(pairwise(queries[rows], vectors), count)[2].reshape(-1, count)
-    return least
+def _two_least(queries: np.ndarray, groups: pa.ListArray) -> np.ndarray:
+    """By group of vectors and query, the two least squared distances; the second is infinite for a lone vector."""
+    scaled, least = -2.0 * queries, np.full((len(groups), len(queries), 2), np.inf)
+    for group, entry in enumerate(groups):
+        vectors = to_matrix(entry.values)
+        if np.signbit(vectors).any():
+            # Spark's sets tell 0.0 from -0.0.
+            vectors = np.unique(vectors + 0.0, axis=0)
+        count, norms = min(2, len(vectors)), squared_norms(vectors)
+        for rows in row_chunks(len(queries), len(vectors)):
+            least[group, rows, :count] = take_smallest(scaled[rows] @ vectors.T + norms, count)[2].reshape(-1, count)
+    return np.maximum(least + squared_norms(queries)[:, None], 0.0)
 
 
 def _cells(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -147,7 +151,7 @@ def _best_in_task(
     # The distance that a point must reach to join a query's best so far.
     bars = np.full(len(wanted), np.inf)
     for batch in batches:
-        batch = batch.sort_by([(name, "ascending") for name in POINT_KEY])
+        batch = sorted_by(batch, *POINT_KEY)
         vectors, found = to_matrix(batch["vec"]), []
         for askers, rows in pairing(batch):
             asking = wanted[askers]
@@ -161,13 +165,14 @@ def _best_in_task(
         held.append(candidates.append_column("dist2", [dist2]).append_column("asker", [asker]))
         held = [_trim(pa.concat_tables(held), count, bars)]
     for best in held:
-        askers = queries.select(QUERY_POINT).take(best["asker"])
-        yield from pa.table([*askers.columns, *best.columns[:-1]], [*QUERY_POINT, *best.column_names[:-1]]).to_batches()
+        for place, name in enumerate(QUERY_POINT):
+            best = best.add_column(place, name, queries[name].take(best["asker"]))
+        yield from best.drop_columns("asker").to_batches()
 
 
 def _trim(candidates: pa.Table, count: int, bars: np.ndarray) -> pa.Table:
     """Keep each asker's ``count`` best candidates, and lower its bar once it has that many."""
-    ordered = candidates.sort_by([(name, "ascending") for name in ("asker", "dist2", *POINT_KEY)])
+    ordered = sorted_by(candidates, "asker", "dist2", *POINT_KEY)
     askers = ordered["asker"].to_numpy()
     places = np.arange(len(askers)) - np.searchsorted(askers, askers)
     bars[askers[places == count - 1]] = ordered["dist2"].to_numpy()[places == count - 1]

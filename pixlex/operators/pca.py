@@ -3,16 +3,14 @@
 Projections are plain dot products. No mean is subtracted and no value is scaled, as in Spark ML's PCA.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from pixlex.functions.arrays import from_matrix, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, to_matrix
 from pixlex.functions.distances import squared_norms
 from pixlex.functions.vectors import dot, vector_literal
 from pixlex.operators.blocks import sum_over
@@ -58,7 +56,8 @@ def fit_pca(points: DataFrame, k: int = 2, width: int = DESCRIPTOR_WIDTH) -> Pro
 
     loadings = axes.T[::-1][:k]
     signs = np.sign(loadings[np.arange(k), np.abs(loadings).round(12).argmax(axis=1)])
-    return Projection(loadings * signs[:, None], variances[::-1][:k].clip(0) / variances.sum(), mean)
+    loadings = np.ascontiguousarray(loadings * signs[:, None])
+    return Projection(loadings, variances[::-1][:k].clip(0) / variances.sum(), mean)
 
 
 def loadings_table(model: Projection) -> pa.Table:
@@ -75,27 +74,22 @@ def project_centroids(clusters: DataFrame, model: Projection) -> DataFrame:
 
 
 def project_points(points: DataFrame, model: Projection) -> DataFrame:
-    """Replace ``vec`` with ``reduced``, its projection.
+    """Replace ``vec`` with ``reduced``, its projection, and ``lost``.
 
-    If the model knows the mean, ``lost`` is the squared length of the centred point outside the components.
+    ``lost`` is the squared length of the centred point outside the components; null if the model has no mean.
     """
     loadings, mean = model.loadings, model.mean
-    schema = StructType([field for field in points.schema if field.name != "vec"])
-    kept = schema.fieldNames()
-    schema = schema.add("reduced", ArrayType(DoubleType()))
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Unlike a matrix product, einsum rounds a row the same way wherever in a batch it stands.
-            vectors = to_matrix(batch["vec"])
-            reduced = np.einsum("ij,kj->ik", vectors, loadings)
-            added = {"reduced": from_matrix(reduced)}
-            if mean is not None:
-                lost = squared_norms(vectors - mean) - squared_norms(reduced - loadings @ mean)
-                added["lost"] = lost.clip(0)
-            yield with_columns(batch, kept, **added)
-
-    return points.mapInArrow(project, schema if mean is None else schema.add("lost", DoubleType()))
+
+    @F.arrow_udf("reduced array<double>, lost double")
+    def project(column: pa.Array) -> pa.Array:
+        # Unlike a matrix product, einsum gives a row the same last bits wherever in a batch it stands.
+        vectors = to_matrix(column)
+        reduced, lost = np.einsum("ij,kj->ik", vectors, loadings), pa.nulls(len(vectors), pa.float64())
+        if mean is not None:
+            lost = (squared_norms(vectors - mean) - squared_norms(reduced - loadings @ mean)).clip(0)
+        return pa.StructArray.from_arrays([from_matrix(reduced), lost], ["reduced", "lost"])
+
+    return points.withColumn("vec", project("vec")).select("*", "vec.*").drop("vec")
 
 
 def density_grid(points: DataFrame, model: Projection, cell_size: float = 16) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.operators.histograms import image_frequencies
+from pixlex.operators.histograms import image_count, image_frequencies
 from pixlex.operators.ranking import rank_large_groups, top_per_group
 
 # Quantiles are off by at most one part in this many of a cluster's members.
@@ -62,7 +62,7 @@ def worst_described(quantized: DataFrame, share: Fraction = Fraction(1, 100)) ->
     return worst.select("rank", "file_name", "n_descriptors", "mean_error")
 
 
-def judge_words(
+def classify_words(
     histogram: DataFrame,
     codebook: DataFrame,
     stop_above: Fraction = Fraction(1, 2),
@@ -72,14 +72,14 @@ def judge_words(
 
     The status depends on the share of all images that have the word.
     """
-    having, images = F.col("n_images"), F.col("all_images")
+    having, images = F.col("n_images"), image_count(histogram)
     status = (
         F.when(having * stop_above.denominator > images * stop_above.numerator, "stop")
         .when(having * rare_below.denominator >= images * rare_below.numerator, "kept")
         .otherwise("rare")
     )
-    words = codebook.join(image_frequencies(histogram), "cluster_id", "left").withColumn("status", status)
-    return words.drop("all_images").fillna(0, ["n_images", "n_descriptors"])
+    words = codebook.join(image_frequencies(histogram), "cluster_id", "left")
+    return words.fillna(0, ["n_images", "n_descriptors"]).withColumn("status", status)
 
 
 def distance_quantiles(quantized: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix
 from pixlex.functions.distances import nearest
-from pixlex.operators.bounds import collect_within
+from pixlex.functions.vectors import vector_literal
+from pixlex.operators.bounds import collect_model
 from pixlex.operators.codebook import MAX_CENTRES
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.lloyd import fit_models
@@ -30,54 +31,41 @@ def train_quantizer(
 
     def split(batch: pa.RecordBatch):
         rows = np.arange(len(batch))
-        return ((part, rows, values) for part, values in enumerate(_cut(batch, parts)))
+        return ((part, rows, values) for part, values in enumerate(_cut(batch["vec"], parts)))
 
     with training_blocks(points, ["vec"], key, seed) as blocks:
         models = fit_models(blocks, [codes] * parts, seed, max_iter, split)
-    tables = [
-        pa.table([np.full(len(model), part), np.arange(len(model)), from_matrix(model.centroids)],
-                 ["part", "code", "centroid"])
+    centres = [
+        {"part": part, "code": code, "centroid": centroid}
         for part, model in models.items()
+        for code, centroid in enumerate(model.centroids)
     ]
-    return points.sparkSession.createDataFrame(pa.concat_tables(tables).combine_chunks(), QUANTIZER)
+    return points.sparkSession.createDataFrame(pa.Table.from_pylist(centres) if centres else [], QUANTIZER)
 
 
 def encode_vectors(points: DataFrame, quantizer: DataFrame) -> DataFrame:
     """Replace ``vec`` with ``codes``, the nearest centre of each part, and the squared ``error`` of that."""
     centres = _centres_by_part(quantizer)
-    schema = StructType([field for field in points.schema if field.name != "vec"])
-    kept = schema.fieldNames()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, errors = zip(*map(nearest, _cut(batch, len(centres)), centres))
-            codes = from_matrix(np.column_stack(codes).astype(np.int32))
-            yield with_columns(batch, kept, codes=codes, error=np.sum(errors, axis=0))
+    @F.arrow_udf("codes array<int>, error double")
+    def encode(vectors: pa.Array) -> pa.Array:
+        codes, errors = zip(*map(nearest, _cut(vectors, len(centres)), centres))
+        columns = [from_matrix(np.column_stack(codes).astype(np.int32)), np.sum(errors, axis=0)]
+        return pa.StructArray.from_arrays(columns, ["codes", "error"])
 
-    return points.mapInArrow(encode, schema.add("codes", ArrayType(IntegerType())).add("error", DoubleType()))
+    return points.withColumn("vec", encode("vec")).select("*", "vec.*").drop("vec")
 
 
 def restore_vectors(encoded: DataFrame, quantizer: DataFrame) -> DataFrame:
     """Add ``restored``: the centres that ``codes`` names, joined into one vector."""
-    centres, kept = _centres_by_part(quantizer), encoded.columns
+    centres = vector_literal(_centres_by_part(quantizer)).cast("array<array<array<double>>>")
+    return encoded.withColumn("restored", F.flatten(F.zip_with(centres, "codes", lambda part, code: part[code])))
 
-    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = to_matrix(batch["codes"]).astype(np.int64)
-            restored = np.hstack([table[column] for table, column in zip(centres, codes.T)])
-            yield with_columns(batch, kept, restored=from_matrix(restored))
 
-    schema = StructType(list(encoded.schema)).add("restored", ArrayType(DoubleType()))
-    return encoded.mapInArrow(restore, schema)
-
-
-def _cut(batch: pa.RecordBatch, parts: int) -> Iterator[np.ndarray]:
-    return map(np.ascontiguousarray, np.array_split(to_matrix(batch["vec"]), parts, axis=1))
+def _cut(vectors: pa.Array, parts: int) -> Iterator[np.ndarray]:
+    return map(np.ascontiguousarray, np.array_split(to_matrix(vectors), parts, axis=1))
 
 
 def _centres_by_part(quantizer: DataFrame) -> list[np.ndarray]:
-    table = collect_within(quantizer, MAX_CENTRES)
-    if table is None:
-        raise ValueError(f"a quantizer has at most {MAX_CENTRES} centres")
-    table = table.sort_by("code")
+    table = collect_model(quantizer, MAX_CENTRES, "a quantizer").sort_by("code")
     return [to_matrix(table["centroid"].take(rows)) for _, rows in rows_by_value(table["part"].to_numpy())]

@@ -34,8 +34,8 @@ def rank_large_groups(
     """Add an exact ``rank``, from 1, to every row of groups of any size. No group means one ranking.
 
     The rows are sorted into ranges, which spreads a large group over many tasks. A row's rank is its place in
-    its range plus its group's rows in earlier ranges. ``order`` must leave no ties. ``totals`` adds columns
-    that hold an expression's sum over the whole group.
+    its range plus its group's rows in earlier ranges. ``order`` must leave no ties, and ``group`` must hold no
+    nulls. ``totals`` adds columns that hold an expression's sum over the whole group.
     """
     totals = totals or {}
     placed = materialize(
@@ -48,6 +48,7 @@ def rank_large_groups(
         F.min("_place").alias("_first"),
         *[F.sum(value).alias(name) for name, value in totals.items()],
     )
+    # These windows see one row per range, not the data.
     whole = Window.partitionBy(*group)
     earlier = F.sum("_rows").over(whole.orderBy("_range")) - F.col("_rows")
     offsets = ranges.select(

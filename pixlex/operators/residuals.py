@@ -1,44 +1,30 @@
 """VLAD (Jégou et al., 2010): an image as the summed offsets of its descriptors from their visual words."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, to_matrix
-from pixlex.functions.distances import nearest
-from pixlex.functions.vectors import dot, vector_sum
-from pixlex.operators.codebook import Codebook
+from pixlex.functions.vectors import VECTOR_BYTES, squared_length, vector_sum
+from pixlex.operators.assignment import assign_clusters
+from pixlex.operators.bounds import join_lookup
+from pixlex.schemas import DESCRIPTOR_WIDTH
 
 
-def image_residuals(points: DataFrame, codebook: Codebook) -> DataFrame:
+def image_residuals(points: DataFrame, codebook: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
     """For each image and cluster that it uses: ``n`` descriptors and their summed ``residual``.
 
     All the residuals of an image together have length 1, unless they are all zero.
     """
-    ids, centres = codebook.ids, codebook.centroids
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, names = to_matrix(batch["vec"]), batch["file_name"].dictionary_encode()
-            best, _ = nearest(vectors, centres)
-            pairs = names.indices.to_numpy().astype(np.int64) * len(ids) + best
-            order = np.argsort(pairs, kind="stable")
-            distinct, starts, counts = np.unique(pairs[order], return_index=True, return_counts=True)
-            image, cluster = np.divmod(distinct, len(ids))
-            sums = np.add.reduceat(vectors[order], starts, axis=0) - counts[:, None] * centres[cluster]
-            columns = [names.dictionary.take(image), ids[cluster], counts, from_matrix(sums)]
-            yield pa.record_batch(columns, ["file_name", "cluster_id", "n", "sums"])
-
     sums = (
-        points.select("file_name", "vec")
-        .mapInArrow(combine, "file_name string, cluster_id long, n long, sums array<double>")
+        assign_clusters(points, codebook)
         .groupBy("file_name", "cluster_id")
-        .agg(F.sum("n").alias("n"), vector_sum("sums", centres.shape[1]).alias("sums"))
+        .agg(F.count("*").alias("n"), vector_sum("vec", width).alias("sums"))
+    )
+    offsets = F.zip_with("sums", "centroid", lambda total, centre: total - F.col("n") * centre)
+    length = F.sqrt(F.sum(squared_length("offsets")).over(Window.partitionBy("file_name")))
+    return (
+        join_lookup(sums, codebook.select("cluster_id", "centroid"), "cluster_id", row_bytes=VECTOR_BYTES)
+        .withColumn("offsets", offsets)
+        .withColumn("length", F.when(length > 0, length).otherwise(1.0))
+        .withColumn("residual", F.transform("offsets", lambda offset: offset / F.col("length")))
+        .select("file_name", "cluster_id", "n", "residual")
     )
-    length = F.sqrt(F.sum(dot("sums", "sums")).over(Window.partitionBy("file_name")))
-    scaled = sums.withColumn("length", F.when(length > 0, length).otherwise(1.0))
-    residual = F.transform("sums", lambda value: value / F.col("length"))
-    return scaled.select("file_name", "cluster_id", "n", residual.alias("residual"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix, with_columns
 from pixlex.functions.distances import nearest, squared_norms
 from pixlex.functions.draws import arrivals, exponential_wait, exponential_waits, seeded_hash
 from pixlex.operators.blocks import Blocks, sum_over
@@ -43,8 +43,8 @@ def init_uniform(points: DataFrame, k: int, seed: int = 0, key: Sequence[str] =
     """Draw ``k`` points without replacement, or all if there are fewer: ``cluster_id``, key, ``centroid``."""
     _check_draws(k)
     order = [seeded_hash(key, seed), *key]
-    number = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
     drawn = points.orderBy(*order).limit(k)
+    number = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
     return drawn.select(number.alias("cluster_id"), *key, F.col("vec").alias("centroid"))
 
 
@@ -110,7 +110,7 @@ class Seeds:
         The weights date from the start of the pass. Centres chosen since can only have lowered them, so this
         rejection step leaves exactly the k-means++ distribution.
         """
-        proposals = proposals.sort_by([("arrival", "ascending"), (LOT, "ascending")])
+        proposals = sorted_by(proposals, "arrival", LOT)
         vectors, proposed = to_matrix(proposals["vec"]), proposals["weight"].to_numpy()
         if not self.rows:
             taken, weights, fresh = [0], [None], vectors[:1]

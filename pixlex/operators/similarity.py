@@ -1,50 +1,45 @@
 """Images that use nearly the same visual words: all such pairs, and the scenes that they chain into.
 
-Both are exact. Images with equal word sets are collapsed first. Each set then lists its words from rare to
-common. Two similar sets can each lack only a few of the other's words, so their first few shared words lie
-near the front of both lists (prefix filtering; Wang, Li and Feng, 2012). A set is filed under every
-combination of words that could be those first few, and only sets filed together are compared.
+Both are exact. Images with equal word sets are collapsed first. The distinct sets are filed into buckets that
+similar ones are sure to share, and are compared only there. A crowded bucket is cut into parts, and a *tile*,
+which is one part or two, is the most that a task compares at a time.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import row_chunks, rows_by_value
-from pixlex.functions.draws import scramble
+from pixlex.functions.word_sets import file_sets, similar_among
 from pixlex.operators.bounds import join_lookup
 from pixlex.operators.components import component_labels, connected_components
-from pixlex.workspace import materialize
+from pixlex.workspace import materialize, shuffle_partitions
 
 THRESHOLD = Fraction(4, 5)
 MIN_WORDS = 10
-
-# Longer combinations are more selective, but a set has more of them.
-MAX_COMBINATION = 8
-MAX_COMBINATIONS = 128
-# Larger buckets and larger groups of equal images are cut into parts of about this size.
 PART_SIZE = 512
 
 
 def similar_pairs(histogram: DataFrame, threshold: Fraction = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every ``file_a`` < ``file_b`` of at least ``min_words`` words whose ``jaccard`` reaches ``threshold``."""
-    images, sets = _word_sets(histogram, min_words)
-    copies = sets.where("copies > 1").selectExpr("set_id AS a", "set_id AS b", "1D AS jaccard")
-    links = _similar_sets(sets, threshold, spanning=False).distinct().unionByName(copies)
+    """Every ``file_a`` < ``file_b`` of at least ``min_words`` words whose ``jaccard`` reaches ``threshold``.
 
-    # The images of a much-copied set are dealt into parts, so that many tasks share in listing their pairs.
-    sizes = sets.select("set_id", "words", F.ceil(F.col("copies") / PART_SIZE).alias("parts"))
-    part = F.pmod(F.xxhash64("file_name"), "parts").alias("part")
-    members = materialize(images.join(sizes, "words").select("set_id", part, "file_name"))
+    The result itself grows with the square of the number of copies of a picture; ``scenes`` does not.
+    """
+    images, sets = _word_sets(histogram, min_words)
+    filed, _ = _file(sets, threshold)
+    placed = filed.withColumns({"own": _part("parts"), "other": _each_part("parts")})
+    links = _compare(placed.where("parts = 1 OR own != other"), sets, threshold, spanning=False).distinct()
+    links = links.unionByName(sets.where("copies > 1").selectExpr("set_id AS a", "set_id AS b", "1D AS jaccard"))
+
+    # The images of a much-copied set are dealt into parts too, so that many tasks share in listing their pairs.
+    sizes = sets.select("set_id", "words", _parts(F.col("copies")).alias("parts"))
+    members = materialize(images.join(sizes, "words").select("set_id", _part("parts", ["file_name"]), "file_name"))
     for end in "ab":
-        parts = sizes.select("set_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        links = links.join(parts.toDF(end, f"part_{end}"), end)
+        links = links.join(sizes.select("set_id", _each_part("parts")).toDF(end, f"part_{end}"), end)
+    links = links.repartition(shuffle_partitions(links.sparkSession))
     for end in "ab":
         links = links.join(members.toDF(end, f"part_{end}", f"file_{end}"), [end, f"part_{end}"])
     return links.where("a != b OR file_a < file_b").select(
@@ -55,12 +50,16 @@ def similar_pairs(histogram: DataFrame, threshold: Fraction = THRESHOLD, min_wor
 def scenes(histogram: DataFrame, threshold: Fraction = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
     """Every image with the least ``file_name`` that chains of similar pairs reach, as ``scene``, and its size."""
     images, sets = _word_sets(histogram, min_words)
-    components = connected_components(_similar_sets(sets, threshold, spanning=True))
-    grouped = materialize(
-        sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")
-        )
-    )
+    filed, crowded = _file(sets, threshold)
+    within_parts = filed.withColumns({"own": _part("parts"), "other": _part("parts")})
+    components = connected_components(_compare(within_parts, sets, threshold, spanning=True))
+    if crowded:
+        components = materialize(components)
+        across_parts = _unsettled_tiles(_with_component(filed.where("parts > 1"), components))
+        further = _compare(across_parts, sets, threshold, spanning=True)
+        components = connected_components(components.toDF("a", "b").union(further))
+
+    grouped = materialize(_with_component(sets, components))
     named = grouped.groupBy("component").agg(F.min("first").alias("scene"), F.sum("copies").alias("scene_size"))
     shared = join_lookup(grouped.select("words", "component"), named.where("scene_size > 1"), "component")
     return images.join(shared, "words", "left").select(
@@ -84,102 +83,83 @@ def _word_sets(histogram: DataFrame, min_words: int) -> tuple[DataFrame, DataFra
     return images, materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _similar_sets(sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
-    """Similar sets ``a`` < ``b`` with their ``jaccard``, possibly more than once.
-
-    With ``spanning``, a bucket reports just enough edges to connect what is similar in it, and no values.
-    """
+def _file(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, bool]:
+    """Each set in each of its buckets, with that bucket's number of ``parts``; and whether any has several."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    words = sets.select("set_id", "words")
-    filed = words.mapInArrow(lambda batches: _file(batches, threshold), "bucket long, set_id long, host boolean")
-    crowded = filed.groupBy("bucket").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts")).where("parts > 1")
 
-    # A crowded bucket becomes one tile for each pair of its parts, so no task holds more than two parts.
-    placed = join_lookup(filed, crowded, "bucket", "left").fillna(1, ["parts"])
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("set_id"), "parts"))
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, buckets, hosts in file_sets(batch["words"], threshold):
+                yield pa.record_batch({"bucket": buckets, "set_id": batch["set_id"].take(rows), "host": hosts})
+
+    # A set turns into about a hundred rows, so the sets are spread more thinly than their size suggests.
+    spread = sets.select("set_id", "words").repartition(shuffle_partitions(sets.sparkSession), "set_id")
+    filed = spread.mapInArrow(file, "bucket long, set_id long, host boolean")
+    crowded = materialize(filed.groupBy("bucket").agg(_parts(F.count("*")).alias("parts")).where("parts > 1"))
+    return join_lookup(filed, crowded, "bucket", "left").fillna(1, ["parts"]), not crowded.isEmpty()
+
+
+def _unsettled_tiles(filed: DataFrame) -> DataFrame:
+    """Tiles for the pairs in crowded buckets, except those within a bucket's largest known component.
+
+    A crowd of near copies is already connected by its parts, so it is compared only with the few outsiders.
+    """
+    filed = materialize(filed)
+    largest = F.max(F.struct("count", "component"))
+    buckets = filed.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = buckets.agg(
+        largest["component"].alias("main"),
+        _parts(largest["count"]).alias("main_parts"),
+        _parts(F.sum("count") - largest["count"]).alias("outside_parts"),
+    )
+    inside, outside_parts = F.col("component") == F.col("main"), F.col("outside_parts")
+    own = F.when(inside, outside_parts + _part("main_parts")).otherwise(_part("outside_parts"))
+    partners = F.when(inside, outside_parts).otherwise(outside_parts + F.col("main_parts"))
+    placed = join_lookup(filed, buckets.where(outside_parts > 0), "bucket")
+    placed = placed.withColumns({"own": own, "partners": partners})
+    return placed.withColumn("other", _each_part("partners")).where("own != other")
+
+
+def _compare(placed: DataFrame, sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+    """The similar sets ``a`` < ``b`` of each tile with their ``jaccard``; or, if ``spanning``, enough to link them."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in batch["sets"]):
+            ids, words = tile.values.flatten()
+            a, b, jaccard = similar_among(words, threshold)
+            if len(a) and spanning:
+                labels = component_labels(len(ids), a, b)
+                joined = np.flatnonzero(labels != np.arange(len(ids)))
+                yield pa.record_batch({"a": ids.take(labels[joined]), "b": ids.take(joined)})
+            elif len(a):
+                yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), "jaccard": jaccard})
+
     tiles = (
-        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 OR own != other")
-        .groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+        placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
         .agg(F.sort_array(F.collect_set("set_id")).alias("members"), F.bool_or("host").alias("hosted"))
         .where("hosted AND size(members) > 1")
     )
     # Similar sets meet in many buckets. Tiles with the same members are compared once.
     members = tiles.select(F.xxhash64("members").alias("tile"), F.explode("members").alias("set_id")).distinct()
     contents = F.sort_array(F.collect_list(F.struct("set_id", "words")))
-    tiles = members.join(words, "set_id").groupBy("tile").agg(contents.alias("sets"))
-    schema = "a long, b long" if spanning else "a long, b long, jaccard double"
-    return tiles.mapInArrow(lambda batches: _compare(batches, threshold, spanning), schema)
+    filled = members.join(sets.select("set_id", "words"), "set_id").groupBy("tile").agg(contents.alias("sets"))
+    return filled.mapInArrow(compare, "a long, b long" if spanning else "a long, b long, jaccard double")
 
 
-def _least_overlap(size: int, other: int, threshold: Fraction) -> int:
-    return math.ceil((size + other) * threshold / (1 + threshold))
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _combination_length(size: int, threshold: Fraction) -> int:
-    """How many shared words file a pair whose smaller set has this size."""
-    largest = math.floor(size / threshold)
-    spare = largest - _least_overlap(size, largest, threshold)
-    longest = min(MAX_COMBINATION, _least_overlap(size, size, threshold))
-    return max((n for n in range(2, longest + 1) if math.comb(spare + n, n) <= MAX_COMBINATIONS), default=1)
+def _parts(count: Column) -> Column:
+    return F.ceil(count / PART_SIZE)
 
 
-def filing_plan(size: int, threshold: Fraction) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The combinations of list positions that file a set of this size, as matrices of one length each.
+def _part(parts: str, key: Sequence[str] = ("bucket", "set_id")) -> Column:
+    """A row's part. Every bucket deals its sets differently, so that the parts of a crowd overlap."""
+    return F.pmod(F.xxhash64(*key), parts).alias("part")
 
-    Each comes with a flag per combination for those that can file the set as the smaller of a pair, its *host*.
-    """
-    spare_by_length: dict[int, int] = {}
-    for smaller in range(size, math.ceil(size * threshold) - 1, -1):
-        spare_by_length[_combination_length(smaller, threshold)] = size - _least_overlap(size, smaller, threshold)
-    own_length, own_spare = _combination_length(size, threshold), size - _least_overlap(size, size, threshold)
-    plan = []
-    for length, spare in spare_by_length.items():
-        positions = np.array(list(combinations(range(min(size, spare + length)), length)))
-        plan.append((positions, (positions[:, -1] < own_spare + length) & (length == own_length)))
-    return plan
-
-
-def _file(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    plans = {}
-    for batch in batches:
-        ids, sizes = batch["set_id"].to_numpy(), batch["words"].value_lengths().to_numpy()
-        hashes, starts = scramble(batch["words"].flatten().to_numpy()), np.cumsum(sizes) - sizes
-        for size, rows in rows_by_value(sizes):
-            if size not in plans:
-                plans[size] = filing_plan(size, threshold)
-            for positions, hosts in plans[size]:
-                for chunk in row_chunks(len(rows), positions.size):
-                    buckets = hashes[starts[rows[chunk], None, None] + positions].sum(axis=2)
-                    owners, hosted = np.repeat(ids[rows[chunk]], len(hosts)), np.tile(hosts, len(buckets))
-                    yield pa.record_batch({"bucket": buckets.ravel().view(np.int64), "set_id": owners, "host": hosted})
-
-
-def _compare(batches: Iterator[pa.RecordBatch], threshold: Fraction, spanning: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in batch["sets"]:
-            ids, words = tile.values.flatten()
-            ids, sizes = ids.to_numpy(), words.value_lengths().to_numpy()
-            shared = _shared_words(words.flatten().to_numpy(), sizes)
-            either = sizes[:, None] + sizes - shared
-            a, b = np.nonzero(shared * threshold.denominator >= either * threshold.numerator)
-            a, b = a[a < b], b[a < b]
-            if len(a) and spanning:
-                labels = component_labels(len(ids), a, b)
-                b = np.flatnonzero(labels != np.arange(len(ids)))
-                yield pa.record_batch({"a": ids[labels[b]], "b": ids[b]})
-            elif len(a):
-                yield pa.record_batch({"a": ids[a], "b": ids[b], "jaccard": shared[a, b] / either[a, b]})
-
-
-def _shared_words(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many words each two sets share, given all their words one set after another."""
-    seen, columns = np.unique(entries, return_inverse=True)
-    rows, shared = np.repeat(np.arange(len(sizes)), sizes), np.zeros((len(sizes), len(sizes)), np.float32)
-    for chunk in row_chunks(len(seen), len(sizes)):
-        inside = (columns >= chunk.start) & (columns < chunk.stop)
-        incidence = np.zeros((len(sizes), chunk.stop - chunk.start), np.float32)
-        incidence[rows[inside], columns[inside] - chunk.start] = 1
-        shared += incidence @ incidence.T
-    return shared.astype(np.int64)
+
+def _each_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))

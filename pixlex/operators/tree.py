@@ -1,16 +1,16 @@
 """A two-level vocabulary tree (Nistér and Stewénius, 2006): b * b words for 2 * b comparisons a point."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix
 from pixlex.functions.distances import nearest
 from pixlex.operators.blocks import Blocks, sum_over
-from pixlex.operators.bounds import collect_within
+from pixlex.operators.bounds import collect_model
 from pixlex.operators.codebook import MAX_CENTRES
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.lloyd import fit_models, lloyd_step
@@ -59,29 +59,24 @@ def train_tree(
 
 def collect_tree(tree: DataFrame) -> pa.Table:
     """The leaves in memory, ordered by branch and leaf."""
-    leaves = collect_within(tree, MAX_CENTRES)
-    if leaves is None:
-        raise ValueError(f"a vocabulary tree has at most {MAX_CENTRES} leaves")
-    return leaves.sort_by([("branch_id", "ascending"), ("leaf_id", "ascending")])
+    return sorted_by(collect_model(tree, MAX_CENTRES, "a vocabulary tree"), "branch_id", "leaf_id")
 
 
 def assign_leaves(points: DataFrame, tree: DataFrame) -> DataFrame:
     """Add ``branch_id`` and ``leaf_id``: the branch nearest to ``vec``, and that branch's nearest leaf."""
     leaves = collect_tree(tree)
-    branch_ids, leaf_ids = leaves["branch_id"].to_numpy(), leaves["leaf_id"].to_numpy()
-    members = [rows for _, rows in rows_by_value(branch_ids)]
+    members = [rows for _, rows in rows_by_value(leaves["branch_id"].to_numpy())]
     split = _by_branch(to_matrix(leaves["branch_centroid"])[[rows[0] for rows in members]])
-    centres, kept = to_matrix(leaves["leaf_centroid"]), points.columns
+    centres, ids = to_matrix(leaves["leaf_centroid"]), leaves.select(["branch_id", "leaf_id"])
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.empty(len(batch), np.int64)
-            for branch, rows, vectors in split(batch):
-                found[rows] = members[branch][nearest(vectors, centres[members[branch]])[0]]
-            yield with_columns(batch, kept, branch_id=branch_ids[found], leaf_id=leaf_ids[found])
+    @F.arrow_udf("branch_id int, leaf_id int")
+    def descend(column: pa.Array) -> pa.Array:
+        found = np.empty(len(column), np.int64)
+        for branch, rows, vectors in split(pa.record_batch({"vec": column})):
+            found[rows] = members[branch][nearest(vectors, centres[members[branch]])[0]]
+        return ids.take(found).to_struct_array().combine_chunks()
 
-    schema = StructType(list(points.schema)).add("branch_id", IntegerType()).add("leaf_id", IntegerType())
-    return points.mapInArrow(descend, schema)
+    return points.select("*", F.inline(F.array(descend("vec"))))
 
 
 def _by_branch(branches: np.ndarray) -> Split:

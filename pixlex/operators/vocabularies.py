@@ -1,7 +1,6 @@
 """Families of vocabularies that are trained together, so that all of them share each pass over the points."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pixlex.functions.arrays import rows_by_value, to_matrix
 from pixlex.operators.blocks import Blocks
-from pixlex.operators.bounds import bounded_slices
+from pixlex.operators.bounds import bounded_slices, union_all
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.lloyd import fit_models, lloyd_step
 from pixlex.operators.seeding import Split, training_blocks
@@ -53,7 +52,7 @@ def train_label_vocabularies(
             names = names.sort_by("label").combine_chunks()
             clusters = _train(blocks, _by_label(names["label"]), names, [k] * len(names), seed, max_iter)
             trained.append(spark.createDataFrame(clusters, schema))
-    return reduce(DataFrame.unionByName, trained) if trained else spark.createDataFrame([], schema)
+    return union_all(spark, trained, schema)
 
 
 def _train(

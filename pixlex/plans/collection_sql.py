@@ -5,7 +5,7 @@ All of this SQL is written for plainness, by brute force where that is plainest,
 
 SOUND = "len(vec) = 128 AND len(list_filter(vec, lambda value: isfinite(value))) = 128"
 SOUND_FEATURES = f"coalesce(list_filter(features, lambda vec: {SOUND}), [])"
-NEWEST_EXTRACTION = "row_number() OVER (PARTITION BY file_name ORDER BY extracted_at DESC NULLS LAST, record_id DESC) = 1"
+NEWEST_EXTRACTION = "rank() OVER (PARTITION BY file_name ORDER BY extracted_at DESC NULLS LAST, record_id DESC) = 1"
 
 
 def dist2(a: str, b: str) -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.jobs.training import fit_projection
-from pixlex.operators.codebook import Codebook
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.mixture import fit_mixture
 from pixlex.operators.pca import TooFewPoints, density_grid, fit_pca, project_points
@@ -54,7 +53,7 @@ def compress_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_image_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every image by its summed residuals from the visual words (VLAD)."""
     data = Collection(spark, data_dir)
-    return image_residuals(data.points(), Codebook.collect(data.codebook()))
+    return image_residuals(data.points(), data.codebook())
 
 
 def fit_descriptor_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def exported_doc_id(location: str) -> Column:
 
 def build_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three CSV label tables, and return each image's two label lists as read back."""
-    return jobs.build_labels(spark, Collection(spark, data_dir).path("annotation_docs"), scratch_folder(spark, "labels"))
+    documents = Collection(spark, data_dir).path("annotation_docs")
+    return jobs.build_labels(spark, documents, scratch_folder(spark, "labels"))
 
 
 def load_annotation_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ WITH {HISTORY}, {QUERY_POINTS},
 asked AS (
     SELECT run_id, query_id, cluster_id, count(*) AS n, sum(count(*)) OVER (PARTITION BY run_id, query_id) AS size
     FROM (
-        SELECT run_id, query_id, query_pos, first(cluster_id ORDER BY {dist2("vec", "centroid")}, cluster_id) AS cluster_id
+        SELECT run_id, query_id, query_pos,
+               first(cluster_id ORDER BY {dist2("vec", "centroid")}, cluster_id) AS cluster_id
         FROM query_points, final GROUP BY ALL
     ) GROUP BY run_id, query_id, cluster_id
 ),

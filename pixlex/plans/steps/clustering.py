@@ -96,5 +96,5 @@ def cluster_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked clusters of each single extraction."""
-    record = ["record_id"]
-    return histograms.rank_clusters(histograms.cluster_histogram(Collection(spark, data_dir).quantized(*record), record), record)
+    histogram = histograms.cluster_histogram(Collection(spark, data_dir).quantized("record_id"), ["record_id"])
+    return histograms.rank_clusters(histogram, ["record_id"])

@@ -57,8 +57,9 @@ def stream_ranked_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert the saved queries whenever a newly described picture resembles them."""
     data, output = Collection(spark, data_dir), scratch_folder(spark, "alerts")
+    queries = data.table("query_descriptors")
     for rows in _deliveries(data.descriptors(), "record_id"):
-        searches.start_standing_searches(rows, data.table("query_descriptors"), data.codebook(), output).awaitTermination()
+        searches.start_standing_searches(rows, queries, data.codebook(), output).awaitTermination()
     return searches.read_alerts(spark, output)
 
 
@@ -81,8 +82,8 @@ def stream_online_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving image files with their annotations, whichever of the two comes first."""
     data, output = Collection(spark, data_dir), scratch_folder(spark, "pairing")
-    arrivals = zip(_deliveries(data.table("image_files").select("path"), "path"), _deliveries(data.table("annotation_docs"), "doc_id"))
-    for files, documents in arrivals:
+    listing = data.table("image_files").select("path")
+    for files, documents in zip(_deliveries(listing, "path"), _deliveries(data.table("annotation_docs"), "doc_id")):
         pairing.start_pairing(files, documents, output).awaitTermination()
     return pairing.read_pairs(spark, output)
 

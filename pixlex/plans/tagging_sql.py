@@ -23,7 +23,8 @@ FROM scores QUALIFY rank <= 3
 CATEGORY_SIGNATURE_CLUSTERS = f"""
 WITH {_tagged("category_name")},
 scores AS (
-    SELECT label, cluster_id, n_both, total * (total * n_both - a * b) ** 2 / (a * b * (total - a) * (total - b)) AS chi2
+    SELECT label, cluster_id, n_both,
+           total * (total * n_both - a * b) ** 2 / (a * b * (total - a) * (total - b)) AS chi2
     FROM (SELECT count(DISTINCT file_name)::DOUBLE AS total FROM tagged),
     (SELECT label, cluster_id, count(*) AS n_both FROM tagged GROUP BY ALL)
     JOIN (SELECT label, count(DISTINCT file_name) AS a FROM tagged GROUP BY ALL) USING (label)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pixlex.functions.names import base_name
 from pixlex.jobs.descriptors import load_text_vectors
 from pixlex.jobs.training import train
+from pixlex.operators.bounds import join_lookup
 from pixlex.operators.codebook import Codebook
 from pixlex.operators.descriptors import POINT_KEY, explode_descriptors
 from pixlex.operators.kmeans import fit_kmeans, refine_once
@@ -86,5 +87,6 @@ def train_vocabulary_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_codebook_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train three words for every super-category from the descriptors of the images that have it."""
     data = Collection(spark, data_dir)
-    labelled = data.descriptors().join(data.labels(distinct=True), base_name("file_name") == F.col("image_path"))
+    named = data.descriptors().withColumn("image_path", base_name("file_name"))
+    labelled = join_lookup(named, data.labels(distinct=True), "image_path")
     return train_label_vocabularies(explode_descriptors(labelled, "labels"), k=3)

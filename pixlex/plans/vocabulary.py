@@ -50,7 +50,7 @@ def visual_word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vocabulary without its stop words and rare words, and show where their descriptors go."""
     data = Collection(spark, data_dir)
-    words = materialize(profiling.judge_words(materialize(data.histogram()), data.codebook()))
+    words = materialize(profiling.classify_words(materialize(data.histogram()), data.codebook()))
     kept = write_codebook(words.where("status = 'kept'"), f"{scratch_folder(spark, 'pruned')}/codebook")
     return words.join(count_words(data.points(), kept, by=[]), "cluster_id", "left").select(
         "cluster_id",

@@ -24,6 +24,6 @@ def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.schema(f"{DESCRIPTORS}, fileName string, status string").parquet(str(path))
     name = F.coalesce("file_name", "fileName")
-    return stored.where(F.col("status").isNull() | (F.col("status") == OK)).select(
-        F.coalesce("record_id", F.xxhash64(name)).alias("record_id"), name.alias("file_name"), "extracted_at", "features"
-    )
+    record_id = F.coalesce("record_id", F.xxhash64(name))
+    accepted = stored.where(F.col("status").isNull() | (F.col("status") == OK))
+    return accepted.select(record_id.alias("record_id"), name.alias("file_name"), "extracted_at", "features")

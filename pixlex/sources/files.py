@@ -1,6 +1,7 @@
 """Paths on any Hadoop file system, and tables laid out as one file per row."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
+# Reserved and control characters; the marks of hidden and unfinished files; slashes around an empty name.
+UNSAFE_IN_PATH = r"[%+:\\\x00-\x1f]|(?<![^/])[._]|(?<=\.)_|(?<![^/])/|/(?![^/])"
 
 
 class Location:
@@ -74,16 +77,19 @@ class Location:
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each (``path``, ``content``) row as a file under ``folder``, from the executors.
 
-    Names are percent-encoded, so that none can leave the folder, be hidden from Spark's listings or depend on
-    a machine's locale. ``original_path`` undoes that.
+    A path is kept as it is, except that characters which would take it out of the folder, hide it from Spark
+    or be unreadable to the JVM are percent-encoded. ``original_path`` undoes that.
     """
-    root = quote(str(Location(files.sparkSession, folder)), safe="/:@")
+    spark = files.sparkSession
+    root = quote(str(Location(spark, folder)), safe="/:@")
+    unicode_names = spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+    unsafe = re.compile(UNSAFE_IN_PATH if unicode_names else f"{UNSAFE_IN_PATH}|[^ -~]")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = posixpath.join(base, _encode(path))
+                target = posixpath.join(base, unsafe.sub(_percent_encoded, path))
                 system.create_dir(posixpath.dirname(target))
                 with system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_buffer())
@@ -91,7 +97,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     written = files.select("path", F.col("content").cast("binary")).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
-    Location(files.sparkSession, folder).mark_complete()
+    Location(spark, folder).mark_complete()
 
 
 def original_path(location: Column, folder: Location) -> Column:
@@ -99,7 +105,5 @@ def original_path(location: Column, folder: Location) -> Column:
     return F.url_decode(F.substr(location, F.lit(len(str(folder)) + 2)))
 
 
-def _encode(path: str) -> str:
-    names = path.split("/")
-    names = [quote(name, safe=" ,'") for name in (names if all(names) else [path])]
-    return "/".join(f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names)
+def _percent_encoded(found: re.Match) -> str:
+    return "".join(f"%{octet:02X}" for octet in found[0].encode())

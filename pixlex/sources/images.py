@@ -14,6 +14,9 @@ from pixlex.schemas import IMAGES
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table
 
+SEQUENCE_FILE = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+PACK_TYPES = ("org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
+
 
 def read_images(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """``path`` and ``content`` of a file, of all files under a folder, or from a Parquet listing of files.
@@ -71,7 +74,7 @@ def write_image_pack(images: DataFrame, path: str, partitions: int | None = None
         fewer = partitions <= files.rdd.getNumPartitions()
         files = files.coalesce(partitions) if fewer else files.repartition(partitions)
     folder = generations.next_folder()
-    files.rdd.map(tuple).saveAsSequenceFile(str(folder))
+    files.rdd.map(tuple).saveAsHadoopFile(str(folder), SEQUENCE_FILE, *PACK_TYPES)
     folder.mark_complete()
 
 
@@ -80,7 +83,5 @@ def read_image_pack(spark: SparkSession, path: str, min_splits: int | None = Non
     generations = Generations(spark, path)
     numbers = generations.numbers()
     pack = generations.folder(numbers[-1]) if numbers else generations.root
-    files = spark.sparkContext.sequenceFile(
-        str(pack), "org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable", minSplits=min_splits
-    )
+    files = spark.sparkContext.sequenceFile(str(pack), *PACK_TYPES, minSplits=min_splits)
     return spark.createDataFrame(files, IMAGES, verifySchema=False)

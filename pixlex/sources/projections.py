@@ -6,7 +6,7 @@ from pyspark.ml.feature import PCAModel
 from pyspark.sql import SparkSession
 
 from pixlex.functions.arrays import from_matrix, to_matrix
-from pixlex.operators.bounds import collect_within
+from pixlex.operators.bounds import collect_model
 from pixlex.operators.pca import Projection
 from pixlex.schemas import PROJECTION
 from pixlex.sources.files import Location
@@ -32,10 +32,8 @@ def load_projection(spark: SparkSession, path: str) -> Projection:
     if Location(spark, path).matches("metadata"):
         model = PCAModel.load(str(path))
         return Projection(model.pc.toArray().T, model.explainedVariance.toArray())
-    table = collect_within(spark.read.schema(SAVED).parquet(str(path)), MAX_COMPONENTS)
-    if not table:
-        raise ValueError(f"{path} must hold from 1 to {MAX_COMPONENTS} components")
-    table = table.sort_by("component")
+    saved = spark.read.schema(SAVED).parquet(str(path))
+    table = collect_model(saved, MAX_COMPONENTS, "a projection").sort_by("component")
     return Projection(
         to_matrix(table["loadings"]),
         None if table["explained_variance"].null_count else table["explained_variance"].to_numpy(),

@@ -1,5 +1,6 @@
 """Flat tables for people and other tools: Parquet or CSV reports, and search results as text."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 REPORT_FORMATS = ("parquet", "csv")
 # RFC 4180 quoting with a header. Values are never trimmed.
 CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The reader needs some text to stand for null. If that were the empty string, as by default, it would be lost.
+CSV_READING = {**CSV, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 # A line of a search result: the cluster and how many descriptors fell into it.
 RESULT_LINE = "(%d, %d)"
 
@@ -19,8 +22,7 @@ def write_report(report: DataFrame, path: str, format: str = "parquet", mode: st
 
 def read_report(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:
     """Read such a table back with declared types. In CSV, ``""`` is the empty string and nothing is null."""
-    options = {**CSV, "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"} if format == "csv" else {}
-    return spark.read.load(str(path), _checked(format), schema, **options)
+    return spark.read.load(str(path), _checked(format), schema, **(CSV_READING if format == "csv" else {}))
 
 
 def result_line() -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixlex.operators.bounds import broadcast_if_small
 from pixlex.sources.generations import GENERATION, Generations
 
 
@@ -26,7 +27,8 @@ class RevisedTable:
         """The table as it stands now. Later merges do not change this DataFrame."""
         stored = self._generations.read(self._schema)
         replaced = stored.where("replaces IS NOT NULL").select(self._key, F.col("replaces").alias(GENERATION))
-        return stored.join(replaced, [self._key, GENERATION], "left_anti").drop(GENERATION, "replaces")
+        current = stored.join(broadcast_if_small(replaced.distinct()), [self._key, GENERATION], "left_anti")
+        return current.drop(GENERATION, "replaces")
 
     def merge(self, batch: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Apply a batch. Applying it again changes nothing, and neither does a merge that stops midway.

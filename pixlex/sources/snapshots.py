@@ -14,6 +14,7 @@ from pixlex.schemas import CODEBOOK, SNAPSHOT, STORED_RUNS
 from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table, write_table
+from pixlex.workspace import shuffle_partitions
 
 # The name of a snapshot; iterations count from 0.
 SNAPSHOT_NAME = "Iteration-%05d"
@@ -92,8 +93,7 @@ class RunStore:
     def write(self, history: DataFrame) -> None:
         folder = self._generations.next_folder()
         folder.create()
-        tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stored = _stored_form(history.repartitionByRange(tasks, *CLUSTER), "run_id")
+        stored = _stored_form(history.repartitionByRange(shuffle_partitions(history.sparkSession), *CLUSTER), "run_id")
         stored.write.parquet(str(folder), mode="append", partitionBy=["run_id", PARTITION])
         folder.mark_complete()
         for run in map(posixpath.basename, folder.matches("run_id=*")):

@@ -36,5 +36,5 @@ def read_text_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the ``line`` column as text files."""
-    lines.select("line").write.mode(mode).text(str(path), lineSep="\n")
+    """Write the ``line`` column as text files. A line break inside a value is escaped, so it stays one line."""
+    lines.select(F.replace("line", F.lit("\n"), F.lit(r"\n"))).write.mode(mode).text(str(path), lineSep="\n")

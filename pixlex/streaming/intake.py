@@ -1,9 +1,10 @@
 """Streams that fill descriptor tables: from arriving image files, and from arriving descriptor rows."""
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +24,8 @@ def start_extraction(
     Give ``partitions`` to spread batches that are too small to occupy the cluster by themselves.
     """
     described = extract_descriptors(files.repartition(partitions, "path") if partitions else files)
-    return _start_table(described.selectExpr("path AS file_name", "modified_at", "features", "status"), output, interval)
+    rows = described.select(F.col("path").alias("file_name"), "modified_at", "features", "status")
+    return _start_table(rows, output, interval)
 
 
 def read_extractions(spark: SparkSession, output: str) -> DataFrame:
@@ -52,7 +54,7 @@ def start_intake(descriptors: DataFrame, output: str, interval: str | None = Non
         "status",
         F.unhex(F.md5(identity)).alias("fingerprint"),
     )
-    new = rows.mapInArrow(_first_in_task, rows.schema).dropDuplicates(["fingerprint"])
+    new = rows.where(_first_in_task("fingerprint")).dropDuplicates(["fingerprint"])
     return _start_table(new.drop("fingerprint"), output, interval)
 
 
@@ -61,14 +63,19 @@ def read_intake(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(f"{DESCRIPTORS}, status string").parquet(str(output))
 
 
-def _first_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle, which streaming de-duplication does not, so a flood of copies is harmless."""
-    seen = set()
-    for batch in batches:
-        fresh = {key: row for row, key in enumerate(batch["fingerprint"].to_pylist()) if key not in seen}
-        seen.update(fresh)
-        if fresh:
-            yield batch if len(fresh) == len(batch) else batch.take(list(fresh.values()))
+def _first_in_task(key: str) -> Column:
+    """True for the first row with each key in a task.
+
+    Streaming de-duplication does not combine before its shuffle, so a flood of copies would all go to one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first_rows, rows = {}, itertools.count()
+        for keys in batches:
+            yield pa.array([first_rows.setdefault(key, row) == row for key, row in zip(keys.to_pylist(), rows)])
+
+    return is_first.asNondeterministic()(key)
 
 
 def _start_table(rows: DataFrame, output: str, interval: str | None) -> StreamingQuery:

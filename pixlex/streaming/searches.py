@@ -43,7 +43,8 @@ def start_standing_searches(
     wanted = materialize(word_bags(count_words(explode_queries(queries), codebook, QUERY), QUERY))
 
     def alerts(batch: DataFrame) -> DataFrame:
-        return overlaps(word_bags(count_words(explode_descriptors(batch), codebook, RECORD), RECORD), wanted, min_overlap)
+        arrived = word_bags(count_words(explode_descriptors(batch), codebook, RECORD), RECORD)
+        return overlaps(arrived, wanted, min_overlap)
 
     return start_batchwise(descriptors, alerts, output, interval)
 

@@ -36,14 +36,16 @@ def start_daily_fit(
     )
     # Figures are totals rather than increments, so storing those of a repeated batch again does no harm.
     stored = Generations(descriptors.sparkSession, output)
-    return start(figures.writeStream.outputMode("update").foreachBatch(lambda batch, _: stored.append(batch)), output, interval)
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda batch, _: stored.append(batch))
+    return start(writer, output, interval)
 
 
 def read_daily_fit(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of ``start_daily_fit``, with each cluster's ``share`` of its day."""
     latest = [F.max_by(name, GENERATION).alias(name) for name in ("n_descriptors", "mean_error")]
     figures = Generations(spark, output).read(DAILY_FIT).groupBy("day", "cluster_id").agg(*latest)
-    return with_shares(figures, ["day"], "n_descriptors").select("day", "cluster_id", "n_descriptors", "share", "mean_error")
+    figures = with_shares(figures, ["day"], "n_descriptors")
+    return figures.select("day", "cluster_id", "n_descriptors", "share", "mean_error")
 
 
 def start_online_codebook(

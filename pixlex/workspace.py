@@ -29,6 +29,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds. Asking for this number keeps Spark from merging small but costly tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 

@@ -22,7 +22,7 @@ def lloyd(points: np.ndarray, centres: dict[int, np.ndarray]) -> list[tuple]:
     owners = ids[distances(points, np.array([centres[cluster] for cluster in ids])).argmin(axis=1)]
     members = {int(cluster): points[owners == cluster] for cluster in np.unique(owners)}
     loss = float(sum(((own.mean(axis=0) - centres[cluster]) ** 2).sum() for cluster, own in members.items()))
-    return [(cluster, own.mean(axis=0).tolist(), len(own), loss, float(spread(own))) for cluster, own in members.items()]
+    return [(key, own.mean(axis=0).tolist(), len(own), loss, float(spread(own))) for key, own in members.items()]
 
 
 def grouped(rows: list, column: str) -> dict:

@@ -4,9 +4,13 @@ import io
 import json
 import struct
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pixlex.schemas import CODEBOOK, DESCRIPTORS
 
@@ -25,6 +29,13 @@ EXAMPLE_DOCUMENT = {
 }
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame of two partitions that lives in the JVM, so that using it starts no Python task."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(2)
+
+
 def floats(values) -> list[float]:
     return [float(value) for value in values]
 
@@ -40,15 +51,15 @@ def points(spark: SparkSession, images: dict) -> DataFrame:
         for record, (name, vectors) in enumerate(images.items())
         for pos, vector in enumerate(vectors)
     ]
-    return spark.createDataFrame(rows, POINTS).coalesce(2)
+    return frame(spark, rows, POINTS)
 
 
 def descriptor_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, DESCRIPTORS).coalesce(2)
+    return frame(spark, rows, DESCRIPTORS)
 
 
 def codebook(spark: SparkSession, centres: dict) -> DataFrame:
-    return spark.createDataFrame([(cluster, floats(centre)) for cluster, centre in centres.items()], CODEBOOK)
+    return frame(spark, [(cluster, floats(centre)) for cluster, centre in centres.items()], CODEBOOK)
 
 
 def histogram(spark: SparkSession, images: dict, key: str = "file_name string") -> DataFrame:
@@ -58,7 +69,7 @@ def histogram(spark: SparkSession, images: dict, key: str = "file_name string")
         for name, words in images.items()
         for word in words
     ]
-    return spark.createDataFrame(rows, f"{key}, cluster_id long, n long")
+    return frame(spark, rows, f"{key}, cluster_id long, n long")
 
 
 def document(images: dict | None = None, categories: dict | None = None, annotations: list | None = None) -> str:
@@ -91,7 +102,7 @@ def png(pixels: np.ndarray, palette: np.ndarray | None = None, depth: int = 8) -
     padded = np.pad(pixels, ((1, 0), (1, 0), (0, 0)))
     left, above, corner = padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]
     to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-    paeth = np.where((to_left <= to_above) & (to_left <= to_corner), left, np.where(to_above <= to_corner, above, corner))
+    paeth = np.argmin([to_left, to_above, to_corner], axis=0).choose([left, above, corner])
     residuals = [(pixels - guess).astype(np.uint8) for guess in (0, left, above, (left + above) // 2, paeth)]
     lines = b"".join(bytes([row % 5]) + residuals[row % 5][row].tobytes() for row in range(height))
 

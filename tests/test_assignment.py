@@ -32,9 +32,10 @@ def test_nearest_equals_brute_force_with_ties_and_far_from_the_origin(vectors, c
 
 def test_every_entry_is_either_a_point_or_a_fault(spark):
     nan, inf = float("nan"), float("inf")
-    entries = [None, [], descriptor(), descriptor()[1:], [None, *descriptor(nan)[:-1]], descriptor(nan), descriptor(-inf)]
+    entries = [None, [], descriptor(), descriptor()[1:], [None, *descriptor(nan)[:-1]]]
+    entries += [descriptor(nan), descriptor(-inf), descriptor(3), descriptor(inf), [*descriptor()[1:], None]]
     rows = samples.descriptor_rows(
-        spark, [(1, "a", None, [*entries, descriptor(3)]), (2, None, None, None), (3, "", None, []), (4, "b", None, None)]
+        spark, [(1, "a", None, entries), (2, None, None, None), (3, "", None, []), (4, "b", None, None)]
     )
     assert tuples(explode_descriptors(rows), "record_id", "pos") == [(1, 2), (1, 7)]
     assert tuples(inspect_descriptors(rows), "record_id", "pos", "reason") == [
@@ -46,6 +47,8 @@ def test_every_entry_is_either_a_point_or_a_fault(spark):
         (1, 5, "not_finite"),
         (1, 6, "not_finite"),
         (1, 7, None),
+        (1, 8, "not_finite"),
+        (1, 9, "null_value"),
         (2, -1, "no_name"),
         (3, -1, "no_features"),
         (4, -1, "no_features"),
@@ -81,13 +84,14 @@ def test_a_codebook_too_large_for_one_task_gives_the_same_result(spark, monkeypa
 
 def test_codebooks_of_one_word_and_of_none(spark):
     points = samples.points(spark, {"a": [(3, 4)]})
-    assert tuples(two_nearest_clusters(points, samples.codebook(spark, {5: (0, 0)}))) == [(0, 0, "a", 5, 25.0, None, None)]
+    placed = two_nearest_clusters(points, samples.codebook(spark, {5: (0, 0)}))
+    assert tuples(placed) == [(0, 0, "a", 5, 25.0, None, None)]
     assert quantize(points, samples.codebook(spark, {})).isEmpty()
 
 
 def test_vectors_are_never_shuffled_and_unused_columns_never_read(spark, data_dir):
     data = Collection(spark, data_dir)
     assert "Exchange" not in physical_plan(assign_clusters(data.points(), data.codebook()))
-    above, below = physical_plan(data.histogram()).split("MapInArrow")
+    above, below = physical_plan(data.histogram()).split("ArrowEvalPython")
     assert above.count("Exchange") == 1 and "partial_count" in above and "Exchange" not in below
     assert "ReadSchema: struct<file_name:string,features:" in below and "IsNotNull(file_name)" in below

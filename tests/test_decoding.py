@@ -11,7 +11,7 @@ from pixlex.schemas import IMAGES
 from pixlex.sources.files import original_path
 from pixlex.sources.images import read_rasters
 from pixlex.sources.tables import read_table
-from tests.samples import picture, png, reencode
+from tests.samples import frame, picture, png, reencode
 from tests.support import tuples
 
 LUMA = np.array([0.299, 0.587, 0.114])
@@ -76,7 +76,7 @@ def test_unusable_files_get_a_status_and_stop_nothing(spark):
         "deep.png": (png(picture(5), depth=16), "unsupported"),
         "progressive.jpg": (reencode(spark, whole, "jpeg", progressive=True), "unsupported"),
     }
-    images = spark.createDataFrame([(path, content) for path, (content, _) in files.items()], IMAGES)
+    images = frame(spark, [(path, content) for path, (content, _) in files.items()], IMAGES)
     found = {row.path: row for row in decode_grayscale(images).collect()}
     assert {path: row.status for path, row in found.items()} == {path: status for path, (_, status) in files.items()}
     assert [path for path, row in found.items() if row.pixels is not None] == ["whole.jpg"]
@@ -90,20 +90,21 @@ def test_randomly_damaged_jpeg_never_raises(spark):
         damaged = whole.copy()
         damaged[rng.integers(3, len(whole), 2)] = rng.choice([0, 1, 17, 255, rng.integers(256)], 2)
         files.append((str(number), damaged.tobytes()))
-    assert decode_grayscale(spark.createDataFrame(files, IMAGES)).count() == len(files)
+    assert decode_grayscale(frame(spark, files, IMAGES)).count() == len(files)
 
 
 def test_the_file_reader_takes_formats_that_packs_cannot(spark, tmp_path):
     (tmp_path / "a b+é.jpg").write_bytes(reencode(spark, png(picture(7)), "jpeg", progressive=True))
     (tmp_path / "junk.jpg").write_bytes(b"made-up junk")
     found = describe_rasters(read_rasters(spark, tmp_path))
-    assert tuples(found, "path", "status") == [(f"file:{tmp_path}/a b+é.jpg", "ok"), (f"file:{tmp_path}/junk.jpg", "corrupt")]
+    expected = [(f"file:{tmp_path}/a b+é.jpg", "ok"), (f"file:{tmp_path}/junk.jpg", "corrupt")]
+    assert tuples(found, "path", "status") == expected
 
 
 def test_census_of_odd_names(spark):
     whole = png(picture(8, 4, 4))
     files = [("top.PNG", whole), ("a/b/wrong.jpg", whole), ("a/b/cut.png", whole[:20]), ("/rooted", None)]
-    assert tuples(file_census(spark.createDataFrame(files, IMAGES))) == [
+    assert tuples(file_census(frame(spark, files, IMAGES))) == [
         ("", "empty", 1, 0, 0),
         ("", "png", 1, len(whole), 0),
         ("a/b", "cut_off", 1, 20, 0),

@@ -8,6 +8,7 @@ import pytest
 
 from pixlex import cli
 from pixlex.jobs import end_to_end, training
+from pixlex.jobs.descriptors import load_text_vectors
 from pixlex.jobs.images import extract, pack
 from pixlex.operators.history import postings, stored_clusters
 from pixlex.schemas import IMAGES, SNAPSHOT
@@ -16,7 +17,7 @@ from pixlex.sources.files import Location, original_path, write_files
 from pixlex.sources.images import read_image_pack, read_images, write_image_pack
 from pixlex.sources.snapshots import RunStore, read_codebook, read_history
 from tests import samples
-from tests.samples import picture, png
+from tests.samples import frame, picture, png
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -54,13 +55,13 @@ def descriptors(spark, tmp_path_factory) -> str:
     """A table with only the columns ``fileName`` and ``features``."""
     path, rng = str(tmp_path_factory.mktemp("descriptors") / "table"), np.random.default_rng(0)
     rows = [(f"{image}.jpg", [samples.descriptor(*rng.integers(0, 256, 2)) for _ in range(30)]) for image in range(10)]
-    spark.createDataFrame(rows, "fileName string, features array<array<double>>").coalesce(2).write.parquet(path)
+    frame(spark, rows, "fileName string, features array<array<double>>").write.parquet(path)
     return path
 
 
 def test_a_second_pack_replaces_the_first(spark, photos, tmp_path):
     expected = [(f"file:{path}", path.read_bytes()) for path in photos.rglob("*.*")]
-    write_image_pack(spark.createDataFrame([("stale", b"x")], IMAGES), tmp_path)
+    write_image_pack(frame(spark, [("stale", b"x")], IMAGES), tmp_path)
     for generation, partitions in enumerate([6, 1], start=1):
         assert_same_rows(pack(spark, photos, tmp_path, partitions), expected)
         assert len(list(tmp_path.glob(f"generation={generation}/part-*"))) == partitions
@@ -68,6 +69,21 @@ def test_a_second_pack_replaces_the_first(spark, photos, tmp_path):
         write_image_pack(read_images(spark, photos), tmp_path, mode="error")
 
 
+def test_an_empty_folder_makes_an_empty_pack(spark, tmp_path):
+    (tmp_path / "photos").mkdir()
+    assert pack(spark, tmp_path / "photos", tmp_path / "pack", 2).isEmpty()
+    assert extract(spark, tmp_path / "pack", tmp_path / "table").isEmpty()
+
+
+def test_only_lines_of_finite_numbers_are_vectors(spark, tmp_path):
+    valid = {"7.75 1": (7, [1.0]), "-7.9e0 +2 1e3": (-7, [2.0, 1000.0]), "1" + " 0" * 5000: (1, [0.0] * 5000)}
+    invalid = ["", "7", "1  2", " 1 2", "1 2 ", "1\t2", "1 2\r", "1 2,5", "1 nan", "1 1e999", "1 2d", f"{2**53} 1"]
+    (tmp_path / "vectors.txt").write_bytes("".join(f"{line}\n" for line in [*valid, *invalid]).encode())
+    vectors = load_text_vectors(spark, tmp_path / "vectors.txt", tmp_path / "rejects")
+    assert_same_rows(vectors.select("id", "vec"), list(valid.values()))
+    assert_same_rows(spark.read.text(f"{tmp_path}/rejects", lineSep="\n"), list(zip(invalid)))
+
+
 def test_plain_sequence_files_can_be_read(spark, photos, tmp_path):
     spark.sparkContext.binaryFiles(f"{photos}/a.jpg").saveAsSequenceFile(f"{tmp_path}/pack")
     assert tuples(read_image_pack(spark, tmp_path / "pack")) == [(f"file:{photos}/a.jpg", png(picture(1)))]
@@ -84,7 +100,8 @@ def test_extraction_reports_its_input_and_records_what_it_rejects(spark, photos,
 
 def test_any_path_can_be_laid_out_as_a_file(spark, tmp_path):
     paths = ["a/_hidden.jpg", ".dot", "../up", "/rooted", "a//b", "c:d", "50%+[x]*.jpg", "é/é.gz", "A", "a b"]
-    files, folder = spark.createDataFrame([(path, path.encode()) for path in paths], IMAGES), tmp_path / "o u t"
+    paths += ["a/" + "é" * 100, "a/b._COPYING_", "a/../../up", "trailing/", "a/k=v/c", "back\\slash", "two\nlines"]
+    files, folder = frame(spark, [(path, path.encode()) for path in paths], IMAGES), tmp_path / "o u t"
     write_files(files, folder)
     found = read_images(spark, folder)
     assert_same_rows(found.withColumn("path", original_path(found.path, Location(spark, folder))), files)
@@ -170,14 +187,15 @@ def test_a_converged_run_is_not_continued(spark, descriptors, tmp_path):
 
 
 def test_plainly_named_snapshots_are_numbered_by_name(spark, tmp_path):
+    snapshot = frame(spark, [(4, [1.0], ["a"], "1e-05")], SNAPSHOT)
     for iteration in (10, 2):
-        spark.createDataFrame([(4, [1.0], ["a"], "1e-05")], SNAPSHOT).write.parquet(f"{tmp_path}/Iteration-{iteration:05d}")
+        snapshot.write.parquet(f"{tmp_path}/Iteration-{iteration:05d}")
     assert_same_rows(read_history(spark, tmp_path), [(0, iteration, 4, [1.0], ["a"], 1e-5) for iteration in (2, 10)])
 
 
 def test_rewriting_one_run_leaves_the_others_alone(spark, tmp_path):
     def history(*snapshots):
-        return spark.createDataFrame([(*snapshot, 0, [1.0], ["a"], 0.1) for snapshot in snapshots], samples.HISTORY)
+        return frame(spark, [(*snapshot, 0, [1.0], ["a"], 0.1) for snapshot in snapshots], samples.HISTORY)
 
     store = RunStore(spark, tmp_path)
     store.write(history((1, 0), (1, 3), (1, 4), (2, 0), (2, 1)))

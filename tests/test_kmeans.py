@@ -12,6 +12,7 @@ from pixlex.plans.collection_sql import VECTOR_LINES
 from pixlex.plans.steps import clustering
 from tests import samples
 from tests.brute_force import distances, grouped, lloyd, spread
+from tests.samples import frame
 from tests.support import assert_same_rows, run_sql, tuples
 
 START = Codebook.numbered([(0, 0), (10, 0), (20, 20), (100, 100)])
@@ -62,7 +63,8 @@ def test_ids_stay_when_a_cluster_in_the_middle_vanishes(spark):
 
 def test_a_dominant_cluster_is_listed_in_rows_of_bounded_length(spark, monkeypatch):
     monkeypatch.setattr(centroids, "NAMES_PER_FLUSH", 15_000)
-    points = spark.range(0, 50_000, 1, 1).selectExpr("id AS record_id", "0 AS pos", "'hot' AS file_name", "array(1D) AS vec")
+    rows = spark.range(50_000, numPartitions=1)
+    points = rows.selectExpr("id AS record_id", "0 AS pos", "'hot' AS file_name", "array(1D) AS vec")
     lengths = []
 
     def measure(snapshot, _):
@@ -109,7 +111,8 @@ def test_a_fresh_vocabulary_beats_the_stored_one(spark, data_dir, archive):
 def test_error_falls_as_the_vocabulary_grows(spark, data_dir, archive):
     sizes = grouped(sorted(training.sweep_codebook_sizes(spark, data_dir).collect()), "k")
     errors = [measured_error(rows, archive.points) for rows in sizes.values()]
-    assert list(sizes) == [1, 3, 10, 30, 100] and errors == pytest.approx([rows[0].total_sse for rows in sizes.values()])
+    assert list(sizes) == [1, 3, 10, 30, 100]
+    assert errors == pytest.approx([rows[0].total_sse for rows in sizes.values()])
     assert errors[0] == pytest.approx(spread(archive.points))
     assert errors == sorted(errors, reverse=True) and errors[-1] <= 0.6 * errors[0]
 
@@ -136,7 +139,7 @@ def test_one_vocabulary_per_label(spark, data_dir, archive):
 def test_labels_with_few_points_and_more_labels_than_fit_one_pass(spark, monkeypatch, centres_per_pass):
     monkeypatch.setattr(vocabularies, "CENTRES_PER_PASS", centres_per_pass)
     rows = [(0, ["x", "y"], [1.0]), (1, ["x"], [1.0]), (2, ["y", "z"], [7.0]), (3, [], [9.0])]
-    points = spark.createDataFrame(rows, "id long, labels array<string>, vec array<double>")
+    points = frame(spark, rows, "id long, labels array<string>, vec array<double>")
     clusters = train_label_vocabularies(points, k=2, key=["id"]).drop("cluster_id")
     assert_same_rows(clusters, [("x", [1.0], 2, 0.0), ("y", [1.0], 1, 0.0), ("y", [7.0], 1, 0.0), ("z", [7.0], 1, 0.0)])
 

@@ -1,4 +1,6 @@
-"""Annotation documents, label tables, and the reports that judge clusters by labels."""
+"""Annotation documents, label tables, and the reports that score clusters by labels."""
+
+import json
 
 import numpy as np
 import pytest
@@ -13,12 +15,12 @@ from pixlex.operators.labels import annotation_problems, label_facts, label_list
 from pixlex.operators.pca import Projection
 from pixlex.sources.labels import read_label_map
 from tests import samples
-from tests.samples import document
+from tests.samples import document, frame
 from tests.support import assert_same_rows, tuples
 
 
 def parsed(spark, *bodies):
-    return parse_annotations(spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string"))
+    return parse_annotations(frame(spark, list(enumerate(bodies)), "doc_id long, body string"))
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +47,15 @@ def test_anything_but_one_well_formed_object_is_rejected_whole(spark):
 
 
 def test_incomplete_entries_are_dropped_and_counted(spark):
-    partial = '{"images": [{"id": 1, "file_name": "a"}, {"id": 2}, null, {"id": null, "file_name": "b"}], "categories": null}'
+    images = [{"id": 1, "file_name": "a"}, {"id": 2}, None, {"id": None, "file_name": "b"}]
+    partial = json.dumps({"images": images, "categories": None})
     report = load_report(parsed(spark, "{}", f"\n {partial} \n"), "doc_id")
     assert tuples(report) == [(0, "loaded", 0, 0, 0, 0), (1, "loaded", 1, 0, 0, 3)]
 
 
 def test_every_kind_of_annotation_problem(spark):
     first = document({1: "a", 2: "b", 3: "b"}, {5: ("s", "n")}, [(1, 5), (1, 6), (2, 6), (9, 5), (9, 5)])
-    files = spark.createDataFrame([("in/a",), ("in/A",)], "path string")
+    files = frame(spark, [("in/a",), ("in/A",)], "path string")
     assert tuples(annotation_problems(parsed(spark, first, document({1: "other"}, {5: ("s", "N")})), files)) == [
         ("category_conflict", "5", 2),
         ("image_conflict", "1", 2),
@@ -65,9 +68,11 @@ def test_every_kind_of_annotation_problem(spark):
 
 
 def test_awkward_text_survives_the_csv_tables(spark, tmp_path):
-    texts = ['say "hi", twice', " padded ", "back\\slash\\", "two\nlines", "two\r\nends\r", "#é", "", "image_path", '"']
+    texts = ['say "hi", twice', " padded ", "back\\slash\\", "two\nlines", "two\r\nends\r"]
+    texts += ["#é", "", "image_path", '"', "\0"]
     (tmp_path / "in").mkdir()
-    body = document(dict(enumerate(texts)), {n: (text, text) for n, text in enumerate(texts)}, [(n, n) for n in range(9)])
+    categories = {n: (text, text) for n, text in enumerate(texts)}
+    body = document(dict(enumerate(texts)), categories, [(n, n) for n in categories])
     (tmp_path / "in" / "whole.json").write_text(body)
     (tmp_path / "in" / "cut.json").write_text(body[:50])
     assert_same_rows(build_labels(spark, tmp_path / "in", tmp_path / "out"), [(text,) * 3 for text in texts])
@@ -85,7 +90,7 @@ def test_quotes_and_headers_of_a_csv_file_are_not_labels(spark, tmp_path, ending
 def test_worked_example_of_purity_with_a_cluster_in_two_rows(spark, example_lists):
     a, b, c = samples.EXAMPLE_IMAGES
     members = [(0, [a, b]), (0, [a]), (1, [a, b]), (2, [c, c]), (3, ["unknown"]), (4, [c, "unknown"])]
-    history = spark.createDataFrame([(1, 0, cluster, [0.0], names, 4.0) for cluster, names in members], samples.HISTORY)
+    history = frame(spark, [(1, 0, cluster, [0.0], names, 4.0) for cluster, names in members], samples.HISTORY)
     purities = [7 / 6, 1.0, 1.0, None, 0.5]
     expected = [(1, 0, cluster, 4.0, purity) for cluster, purity in enumerate(purities)]
     assert_same_rows(analysis_report(history, label_map(example_lists)), expected)
@@ -102,7 +107,7 @@ def gappy_run(spark):
         (1, 2, 1, [1.0, 0.0], ["a", "b"], 0.0),
         (1, 2, 5, [10.0, 2.0], ["c"], 0.0),
     ]
-    return spark.createDataFrame(rows, samples.HISTORY)
+    return frame(spark, rows, samples.HISTORY)
 
 
 def test_movement_and_churn_skip_gaps(gappy_run):

@@ -99,7 +99,8 @@ def test_themes_are_tighter_than_the_whole_archive(spark, data_dir, archive):
 
 
 def test_topics_explain_the_words_better_than_their_overall_shares(spark, data_dir, archive):
-    weights = {(row.kind, row.name): np.array(row.weights) for row in grouping.discover_visual_topics(spark, data_dir).collect()}
+    rows = grouping.discover_visual_topics(spark, data_dir).collect()
+    weights = {(row.kind, row.name): np.array(row.weights) for row in rows}
     assert len(weights) == 12 + len(archive.counts)
     assert all(values.min() >= 0 and values.sum() == pytest.approx(1) for values in weights.values())
     topics, totals = np.array([weights["topic", str(topic)] for topic in range(12)]), sum(archive.counts.values())
@@ -138,7 +139,8 @@ def test_more_labels_than_fit_one_pass_change_no_model(labelled_bags, monkeypatc
 
     def results():
         scores = classifier.score_labels(bags, classifier.fit_classifier(labelled_bags, vocabulary), vocabulary)
-        return scores.toArrow(), tagging.predict_naive_bayes(bags, tagging.fit_naive_bayes(labelled_bags), vocabulary).toArrow()
+        predictions = tagging.predict_naive_bayes(bags, tagging.fit_naive_bayes(labelled_bags), vocabulary)
+        return scores.toArrow(), predictions.toArrow()
 
     scores, predictions = results()
     assert all((score > 0.5) == (label == name[0]) for name, label, score in tuples(scores))

@@ -13,6 +13,7 @@ from pixlex.operators import bounds, components, cooccurrence
 from pixlex.operators.ranking import consecutive_blocks, rank_large_groups, top_per_group
 from pixlex.workspace import materialize, shared_folder
 from tests.brute_force import grouped
+from tests.samples import frame
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -27,7 +28,7 @@ def skewed(spark):
 @pytest.mark.parametrize("group", [["g"], []])
 def test_ranking_over_ranges_equals_a_window(skewed, group):
     order, whole = [F.desc("score"), "id"], Window.partitionBy(*group)
-    expected = skewed.withColumns({"rank": F.row_number().over(whole.orderBy(*order)), "total": F.sum("score").over(whole)})
+    expected = skewed.select("*", F.row_number().over(whole.orderBy(*order)), F.sum("score").over(whole))
     assert_same_rows(rank_large_groups(skewed, group, order, {"total": F.col("score")}), expected)
 
 
@@ -45,13 +46,13 @@ def test_blocks_are_even_and_consecutive(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("bound", ["MAX_LOOKUP_ROWS", "MAX_LOOKUP_BYTES"])
+@pytest.mark.parametrize("bound", [300, 900], ids=["too many rows", "rows too wide"])
 def test_a_lookup_beyond_its_bound_is_salted_instead_of_broadcast(spark, skewed, monkeypatch, how, bound):
-    lookup = spark.createDataFrame([(0, "hot"), (0, "again"), (3, "three"), (None, "null")], "g long, name string")
+    lookup = frame(spark, [(0, "hot"), (0, "again"), (3, "x" * 999), (None, "null")], "g long, name string")
     expected = tuples(skewed.join(lookup, "g", how))
     assert "_salt" not in physical_plan(bounds.join_lookup(skewed, lookup, "g", how))
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
-    monkeypatch.setattr(bounds, bound, 2)
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", bound)
     assert "_salt" in physical_plan(bounds.join_lookup(skewed, lookup, "g", how))
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
 
@@ -67,19 +68,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, edges_
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     chain = np.random.default_rng(0).permutation(150).tolist()
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 500)), (901, 900), (900, 901), (999, 999)]
-    found = grouped(components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect(), "component")
-    members = sorted(sorted(row.node for row in rows) for rows in found.values())
+    found = components.connected_components(frame(spark, edges, "a long, b long")).collect()
+    members = sorted(sorted(row.node for row in rows) for rows in grouped(found, "component").values())
     assert members == [list(range(150)), list(range(400, 501)), [900, 901]]
 
 
 @pytest.mark.parametrize("items_per_product", [1024, 3])
 def test_pair_counts_equal_listing_the_pairs(spark, monkeypatch, items_per_product):
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_PRODUCT", items_per_product)
-    rng = np.random.default_rng(1)
-    sets = [rng.choice(["a", "B", "é", "z", " a", "𝔸", "ｱ"], size, replace=False).tolist() for size in rng.integers(0, 7, 40)]
+    rng, letters = np.random.default_rng(1), ["a", "B", "é", "z", " a", "𝔸", "ｱ"]
+    sets = [rng.choice(letters, size, replace=False).tolist() for size in rng.integers(0, 7, 40)]
     singles = Counter(item for items in sets for item in items)
     pairs = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
-    found = cooccurrence.pair_counts(spark.createDataFrame([(items,) for items in sets], "items array<string>"), "items")
+    found = cooccurrence.pair_counts(frame(spark, zip(sets), "items array<string>"), "items")
     expected = [(a, b, n, singles[a], singles[b], len(sets)) for (a, b), n in pairs.items()]
     assert_same_rows(found.select("a", "b", "n_both", "n_a", "n_b", "n_sets"), expected)
 

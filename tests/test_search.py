@@ -10,6 +10,7 @@ from pixlex.plans import vocabulary
 from pixlex.plans.search import approximate_nearest_descriptors
 from tests import samples
 from tests.brute_force import distances
+from tests.samples import frame
 from tests.support import assert_same_rows, physical_plan, tuples
 
 QUERY_POINTS = "query_id long, query_pos int, vec array<double>"
@@ -17,14 +18,15 @@ QUERY_POINTS = "query_id long, query_pos int, vec array<double>"
 
 def query_points(spark, queries: dict):
     rows = [(query, pos, samples.floats(vec)) for query, vectors in queries.items() for pos, vec in enumerate(vectors)]
-    return spark.createDataFrame(rows, QUERY_POINTS)
+    return frame(spark, rows, QUERY_POINTS)
 
 
 def test_words_that_every_image_or_none_has_match_nothing(spark):
     archive = samples.histogram(spark, {"b": {1: 1, 2: 4}, "a": {1: 5, 2: 1}, "only common": {1: 3}})
     queries = samples.histogram(spark, {1: {1: 9}, 2: {77: 1}, 3: {2: 1, 77: 5}}, "query_id long")
     for expansion in (0, 2):
-        assert_same_rows(search.similar_images(archive, queries, expansion=expansion), [(3, 1, "a", 1.0), (3, 2, "b", 1.0)])
+        found = search.similar_images(archive, queries, expansion=expansion)
+        assert_same_rows(found, [(3, 1, "a", 1.0), (3, 2, "b", 1.0)])
 
 
 @pytest.mark.parametrize("queries_per_pass", [100, 1])
@@ -77,7 +79,7 @@ def test_ratio_test_over_an_image_that_was_extracted_again_and_again(spark, monk
     monkeypatch.setattr(neighbours, "EXTRACTIONS_PER_SHARD", extractions_per_shard)
     rng = np.random.default_rng(1)
     extractions = [("hot", rng.integers(0, 9, (3, 2))) for _ in range(12)] * 2
-    extractions += [("cold", rng.integers(0, 9, (6, 2))), *[("one vector", np.array([[4, 4]]))] * 5]
+    extractions += [("cold", rng.integers(0, 9, (6, 2))), *[("one vector", np.array([[4, 0.0], [4, -0.0]]))] * 5]
     rows = [(record, name, None, vectors.astype(float).tolist()) for record, (name, vectors) in enumerate(extractions)]
     wanted = rng.integers(0, 9, (40, 2))
 
@@ -86,7 +88,8 @@ def test_ratio_test_over_an_image_that_was_extracted_again_and_again(spark, monk
         distinct = np.unique(np.concatenate([vectors for owner, vectors in extractions if owner == name]), axis=0)
         gaps = np.sort(distances(wanted, distinct))
         expected.append((name, int((25 * gaps[:, 0] < 16 * gaps[:, 1]).sum())))
-    matches = neighbours.ratio_test_matches(samples.descriptor_rows(spark, rows), query_points(spark, {1: wanted}), width=2)
+    archive, queries = samples.descriptor_rows(spark, rows), query_points(spark, {1: wanted})
+    matches = neighbours.ratio_test_matches(archive, queries, width=2)
     assert_same_rows(matches.select("file_name", "n_matches"), expected)
 
 
@@ -94,7 +97,8 @@ def test_one_cluster_of_the_inverted_index_is_read_on_its_own(spark, tmp_path):
     indexes.write_inverted_index(samples.histogram(spark, {"stale": {3: 1, 4: 1}}), tmp_path)
     indexes.write_inverted_index(samples.histogram(spark, {"é": {3: 2}, "z": {3: 2, 5: 1}, "a": {3: 1}}), tmp_path)
     postings = indexes.read_cluster_postings(spark, tmp_path, 3)
-    assert tuples(postings, "rank", "file_name", "n", "cluster_size") == [(1, "z", 2, 5), (2, "é", 2, 5), (3, "a", 1, 5)]
+    expected = [(1, "z", 2, 5), (2, "é", 2, 5), (3, "a", 1, 5)]
+    assert tuples(postings, "rank", "file_name", "n", "cluster_size") == expected
     assert "PartitionFilters: [isnotnull(cluster_id" in physical_plan(postings)
     assert indexes.read_cluster_postings(spark, tmp_path, 4).isEmpty()
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+from pixlex.functions.word_sets import filing_plan
 from pixlex.operators import similarity
 from pixlex.operators.histograms import word_bags
 from pixlex.operators.lookalikes import neighbour_graph
@@ -28,7 +29,7 @@ def test_similar_sets_always_share_a_bucket_that_the_smaller_hosts(shared, thres
     assume(len(smaller) <= len(larger))
 
     def buckets(words, hosts_only):
-        plan = similarity.filing_plan(len(words), threshold)
+        plan = filing_plan(len(words), threshold)
         return {tuple(row) for places, hosts in plan for row in words[places[hosts] if hosts_only else places]}
 
     assert buckets(smaller, True) & buckets(larger, False)
@@ -52,8 +53,8 @@ def images() -> dict[str, set[int]]:
 def test_pairs_and_scenes_are_exact(spark, monkeypatch, images, part_size):
     monkeypatch.setattr(similarity, "PART_SIZE", part_size)
     eligible = sorted(name for name, words in images.items() if len(words) >= 10)
-    scored = [(a, b, Fraction(len(images[a] & images[b]), len(images[a] | images[b]))) for a, b in combinations(eligible, 2)]
-    pairs = [(a, b, float(jaccard)) for a, b, jaccard in scored if jaccard >= Fraction(4, 5)]
+    counts = [(a, b, len(images[a] & images[b]), len(images[a] | images[b])) for a, b in combinations(eligible, 2)]
+    pairs = [(a, b, both / either) for a, b, both, either in counts if 5 * both >= 4 * either]
     scenes = {name: {name} for name in images}
     for a, b, _ in pairs:
         scenes |= dict.fromkeys(scenes[a] | scenes[b], scenes[a] | scenes[b])
@@ -81,7 +82,8 @@ def test_look_alikes_are_nearly_the_best_ones(spark, data_dir, archive, block_si
         rows, others = found[name], {other: vector @ vectors[other] for other in vectors if other != name}
         similarities = [row.similarity for row in rows]
         assert [row.rank for row in rows] == [1, 2, 3, 4, 5] and len({row.neighbour for row in rows}) == 5
-        assert similarities == sorted(similarities, reverse=True) == pytest.approx([others[row.neighbour] for row in rows])
+        assert similarities == sorted(similarities, reverse=True)
+        assert similarities == pytest.approx([others[row.neighbour] for row in rows])
         total, best = total + sum(similarities), best + sum(sorted(others.values())[-5:])
     assert total >= 0.9 * best
 

@@ -11,11 +11,15 @@ from pixlex.sources.descriptors import read_descriptors
 from pixlex.streaming import intake, pairing, searches, vocabulary
 from pixlex.streaming.runner import read_inbox
 from tests import samples
-from tests.samples import descriptor, document, picture, png
+from tests.samples import descriptor, document, frame, picture, png
 from tests.support import assert_same_rows, tuples
 
 EARLY, LATE = datetime(2020, 1, 1, 23, 59), datetime(2024, 3, 5)
-FIRST = [(1, "a", LATE, [descriptor(0), descriptor(8)]), (2, "b", EARLY, [descriptor(2)]), (3, None, LATE, [descriptor(0)])]
+FIRST = [
+    (1, "a", LATE, [descriptor(0), descriptor(8)]),
+    (2, "b", EARLY, [descriptor(2)]),
+    (3, None, LATE, [descriptor(0)]),
+]
 SECOND = [(4, "b", EARLY, [descriptor(2), None]), (5, "c", None, [descriptor(5)]), (6, "d", LATE, [])]
 
 
@@ -27,7 +31,7 @@ class Inbox:
         self._spark, self._folder, self._schema = spark, folder, schema
 
     def deliver(self, rows: list[tuple]) -> None:
-        self._spark.createDataFrame(rows, self._schema).coalesce(1).write.parquet(f"{self._folder}/{uuid.uuid4()}")
+        frame(self._spark, rows, self._schema).coalesce(1).write.parquet(f"{self._folder}/{uuid.uuid4()}")
 
     def stream(self, batch_bytes: int | None = None):
         return read_inbox(self._spark, self._folder, self._schema, batch_bytes)
@@ -61,7 +65,8 @@ def codebook(spark):
 def test_each_file_is_extracted_once(spark, tmp_path):
     deliveries = [[("a", LATE, png(picture(1))), ("null", LATE, None)], [("late", EARLY, png(picture(1)))]]
     output = run_deliveries(spark, tmp_path, intake.start_extraction, deliveries, IMAGE_FILES)
-    assert tuples(intake.read_extractions(spark, output), "file_name", "status") == [("a", "ok"), ("late", "ok"), ("null", "empty")]
+    statuses = tuples(intake.read_extractions(spark, output), "file_name", "status")
+    assert statuses == [("a", "ok"), ("late", "ok"), ("null", "empty")]
     first, second = read_descriptors(spark, output).collect()
     assert first.features == second.features != []
 
@@ -83,8 +88,10 @@ def test_each_row_is_searched_once(spark, tmp_path, codebook):
 
 
 def test_each_row_alerts_once(spark, tmp_path, codebook):
-    queries = spark.createDataFrame([(1, None, [descriptor(10)]), (2, None, None)], QUERIES)
-    output = run_deliveries(spark, tmp_path, lambda rows, to: searches.start_standing_searches(rows, queries, codebook, to))
+    queries = frame(spark, [(1, None, [descriptor(10)]), (2, None, None)], QUERIES)
+    output = run_deliveries(
+        spark, tmp_path, lambda rows, to: searches.start_standing_searches(rows, queries, codebook, to)
+    )
     assert tuples(searches.read_alerts(spark, output)) == [(1, 1, "a", 0.5)]
 
 
@@ -109,7 +116,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, codebook):
     inbox = Inbox(spark, tmp_path / "inbox", DESCRIPTORS)
     inbox.deliver(FIRST)
     inbox.deliver(SECOND)
-    query = searches.start_cluster_search(inbox.stream(batch_bytes=1), codebook, tmp_path / "output", "100 milliseconds")
+    backlog = inbox.stream(batch_bytes=1)
+    query = searches.start_cluster_search(backlog, codebook, tmp_path / "output", "100 milliseconds")
     query.processAllAvailable()
     query.stop()
     assert len(list(tmp_path.glob("output/generation=*"))) == 2

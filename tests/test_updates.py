@@ -12,7 +12,7 @@ from pixlex.jobs.labels import merge_delivery, read_current_labels
 from pixlex.schemas import ANNOTATION_DOCS
 from pixlex.sources.revisions import RevisedTable
 from tests import samples
-from tests.samples import descriptor, document
+from tests.samples import descriptor, document, frame
 from tests.support import tuples
 
 MONDAY, TUESDAY = datetime(2024, 3, 4), datetime(2024, 3, 5)
@@ -34,8 +34,8 @@ def test_the_latest_extraction_wins_in_any_order(spark, tmp_path, order):
 
 def test_a_stop_during_a_merge_leaves_the_table_as_it_was(spark, tmp_path):
     schema = "key string, version long"
-    table, newer = RevisedTable(spark, tmp_path, schema, "key", ["version"]), spark.createDataFrame([("a", 2)], schema)
-    table.merge(spark.createDataFrame([("a", 1)], schema))
+    table, newer = RevisedTable(spark, tmp_path, schema, "key", ["version"]), frame(spark, [("a", 2)], schema)
+    table.merge(frame(spark, [("a", 1)], schema))
     with pytest.raises(PySparkException):
         table.merge(newer, lambda winners: winners.withColumn("version", F.raise_error(F.col("key")).cast("long")))
     (tmp_path / "generation=7").mkdir()
@@ -65,5 +65,6 @@ def test_a_late_document_never_overwrites_a_newer_one(spark, tmp_path):
     old = (8, MONDAY, document({1: "old.jpg", 2: "b.jpg"}, None, [(1, 5), (2, 7), (2, 3), (2, 7)]))
     new = (3, TUESDAY, document({1: "new.jpg"}, None, [(2, 9)]))
     for delivery in ([new], [old, old, (9, TUESDAY, None)], [new]):
-        merge_delivery(spark.createDataFrame(delivery, ANNOTATION_DOCS), tmp_path)
-    assert tuples(read_current_labels(spark, tmp_path).drop("delivered_at")) == [(1, 3, "new.jpg", []), (2, 8, "b.jpg", [3, 7])]
+        merge_delivery(frame(spark, delivery, ANNOTATION_DOCS), tmp_path)
+    current = read_current_labels(spark, tmp_path).drop("delivered_at")
+    assert tuples(current) == [(1, 3, "new.jpg", []), (2, 8, "b.jpg", [3, 7])]
