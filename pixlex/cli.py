@@ -29,6 +29,7 @@ def run_plan(spark: SparkSession, name: str, data_dir: str, output: str) -> Data
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "pack": images.pack,
     "extract": images.extract,
+    "extract-files": images.extract_files,
     "validate": descriptors.validate,
     "flatten": descriptors.flatten,
     "train": training.train,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixlex.jobs.arguments import check_counts, check_paths
-from pixlex.operators.extraction import OK, extract_descriptors
+from pixlex.operators.extraction import OK, describe_rasters, extract_descriptors
 from pixlex.sources.descriptors import write_descriptors
-from pixlex.sources.images import read_image_pack, read_images, write_image_pack
+from pixlex.sources.images import read_image_pack, read_images, read_rasters, write_image_pack
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +17,7 @@ def pack(spark: SparkSession, images: str, output: str, partitions: int | None =
     """Pack a folder of small image files into a few splittable SequenceFiles. Nothing is decoded."""
     check_counts(partitions=partitions)
     check_paths(spark, [images], output)
-    write_image_pack(read_images(spark, images, 1 if partitions else None), output, partitions)
+    write_image_pack(read_images(spark, images, partitions), output, partitions)
     return read_image_pack(spark, output)
 
 
@@ -26,12 +26,19 @@ def extract(spark: SparkSession, pack: str, output: str, partitions: int | None
     check_counts(partitions=partitions)
     check_paths(spark, [pack], output)
     images = read_image_pack(spark, pack, partitions or spark.sparkContext.defaultParallelism)
+    return _store(extract_descriptors(images), output)
+
+
+def extract_files(spark: SparkSession, images: str, output: str) -> DataFrame:
+    """Extract descriptors straight from a folder of files, in any format that the JVM decodes."""
+    check_paths(spark, [images], output)
+    return _store(describe_rasters(read_rasters(spark, images)), output)
+
+
+def _store(described: DataFrame, output: str) -> DataFrame:
     counts = Observation()
-    described = (
-        extract_descriptors(images)
-        .select(F.col("path").alias("file_name"), "height", "width", "features", "status")
-        .observe(counts, F.count("*").alias("read"), F.count_if(F.col("status") == OK).alias("described"))
-    )
-    stored = write_descriptors(described, output)
+    rows = described.select(F.col("path").alias("file_name"), "height", "width", "features", "status")
+    rows = rows.observe(counts, F.count("*").alias("read"), F.count_if(F.col("status") == OK).alias("described"))
+    stored = write_descriptors(rows, output)
     log.info("read %(read)d images, of which %(described)d have descriptors", counts.get)
     return stored

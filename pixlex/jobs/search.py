@@ -9,7 +9,7 @@ from pixlex.operators.descriptors import explode_queries
 from pixlex.operators.histograms import QUERY, count_words, rank_clusters
 from pixlex.operators.search import search_images
 from pixlex.schemas import QUERIES
-from pixlex.sources.images import read_images
+from pixlex.sources.images import read_images, read_rasters
 from pixlex.sources.reports import result_line, write_search_results
 from pixlex.sources.snapshots import find_snapshot, read_codebook
 from pixlex.sources.tables import write_table
@@ -17,14 +17,22 @@ from pixlex.workspace import materialize
 
 
 def search_files(
-    spark: SparkSession, images: str, snapshot: str, output: str, text: bool = False, examples: bool = False
+    spark: SparkSession,
+    images: str,
+    snapshot: str,
+    output: str,
+    text: bool = False,
+    examples: bool = False,
+    any_format: bool = False,
 ) -> DataFrame:
     """Rank the clusters of a snapshot for one image file or a whole folder of them.
 
-    The result is a Parquet table or, with ``text``, one file of ``(cluster_id, count)`` lines per image.
+    The result is a Parquet table or, with ``text``, one file of ``(cluster_id, count)`` lines per image. With
+    ``any_format`` the JVM decodes the files, which also covers progressive JPEG, BMP and GIF.
     """
     check_paths(spark, [images, find_snapshot(spark, snapshot)], output)
-    hits = search_images(read_images(spark, images), read_codebook(spark, snapshot), examples)
+    read = read_rasters if any_format else read_images
+    hits = search_images(read(spark, images), read_codebook(spark, snapshot), examples)
     if not text:
         return write_table(hits, output)
     hits = materialize(hits)

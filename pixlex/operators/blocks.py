@@ -1,6 +1,7 @@
 """Caching rows for algorithms that pass over them many times, and summing statistics over such passes."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -30,7 +31,9 @@ class Blocks:
 
     def __init__(self, rows: DataFrame):
         self.schema = rows.schema
-        self._blocks = rows.mapInArrow(_pack, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+        # Spark shares one cache among equal plans. The tag keeps another job from dropping this one's.
+        tagged = rows.mapInArrow(_pack, "block binary").withColumn("tag", F.lit(uuid.uuid4().hex))
+        self._blocks = tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> "Blocks":
         return self

@@ -7,6 +7,9 @@ from pixlex.functions.vectors import is_sound, vector_fault
 from pixlex.schemas import DESCRIPTOR_WIDTH
 
 POINT_KEY = ("record_id", "pos")
+QUERY_POINT = ("query_id", "query_pos")
+# As many query points as travel with a task at once: 50 MB of them.
+QUERY_POINTS_PER_PASS = 50_000
 WHOLE_ROW = -1
 
 

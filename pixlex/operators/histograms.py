@@ -98,7 +98,7 @@ class Bags(NamedTuple):
 
     def unit_counts(self) -> np.ndarray:
         """The counts, with each bag scaled to Euclidean length 1."""
-        return self.counts / np.sqrt(self.per_bag(self.counts**2))[self.rows]
+        return np.sqrt(self.counts**2 / self.per_bag(self.counts**2)[self.rows])
 
     def dense(self, columns: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
         """A matrix with a row per bag, to which each entry adds its value in its column."""

@@ -1,39 +1,35 @@
-"""Searching by the descriptors themselves: nearest neighbours, and images matched by the ratio test.
+"""The nearest archive descriptors to query descriptors: exactly by a scan, or approximately from an index.
 
 The query descriptors travel to the archive in slices of bounded size, and each task passes on only its best.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import row_chunks, rows_by_value, sorted_by, to_matrix
-from pixlex.functions.distances import pairwise, squared_norms, take_smallest
-from pixlex.operators.bounds import bounded_slices, join_lookup, map_against, union_all
-from pixlex.operators.descriptors import POINT_KEY, explode_descriptors
+from pixlex.functions.distances import pairwise, take_smallest
+from pixlex.operators.bounds import bounded_slices, map_against, union_all
+from pixlex.operators.descriptors import POINT_KEY, QUERY_POINT, QUERY_POINTS_PER_PASS
 from pixlex.operators.ranking import top_per_group
-from pixlex.operators.search import QUERY_POINTS_PER_PASS
 from pixlex.operators.tree import MAX_FAN_OUT, collect_tree
-from pixlex.schemas import DESCRIPTOR_WIDTH
 
-QUERY_POINT = ("query_id", "query_pos")
 NEIGHBOURS = "query_id long, query_pos int, record_id long, pos int, file_name string, dist2 double"
-# An image that was extracted more often than this is compared in several shards.
-EXTRACTIONS_PER_SHARD = 32
-
-# Says what to compare in a batch: yields (positions among the queries, ascending positions in the batch).
-Pairing = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
+PROBES_PER_ROOT = 1.5
+# Distances are computed in squares of this many queries by this many points.
+SQUARE = 768
 
 
 def exact_neighbours(points: DataFrame, query_points: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` points nearest to each query point, ranked by ``dist2``, ``record_id`` and ``pos``."""
 
     def compare(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        every = np.arange(len(queries))
-        return _best_in_task(batches, queries, lambda batch: [(every, np.arange(len(batch)))], count)
+        shortlists = Shortlists(queries, count)
+        for batch in batches:
+            shortlists.offer(batch, np.arange(len(queries)))
+        yield from shortlists.to_batches()
 
     slices = bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS)
     return _best(map_against(points, slices, compare, NEIGHBOURS), count)
@@ -50,133 +46,83 @@ def indexed_neighbours(
     leaves = collect_tree(tree)
     cells, centres = _cells(leaves), to_matrix(leaves["leaf_centroid"])
     # No leaf is empty, so ``count`` leaves always hold enough points.
-    probes = min(len(leaves), max(count, probes or round(1.5 * len(leaves) ** 0.5)))
+    probes = min(len(leaves), max(count, probes or round(PROBES_PER_ROOT * len(leaves) ** 0.5)))
     found = []
     for queries in bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS) if probes else []:
         vectors = to_matrix(queries["vec"])
         chunks = row_chunks(len(vectors), len(centres))
         probed = np.concatenate([take_smallest(pairwise(vectors[rows], centres), probes)[1] for rows in chunks])
-        askers = {cell: places // probes for cell, places in rows_by_value(cells[probed])}
+        askers = {cell: (places // probes).astype(np.int32) for cell, places in rows_by_value(cells[probed])}
         found.append(_search_cells(entries, queries, askers, count))
     return _best(union_all(entries.sparkSession, found, NEIGHBOURS), count)
 
 
-def ratio_test_matches(
-    descriptors: DataFrame,
-    query_points: DataFrame,
-    count: int = 10,
-    ratio: tuple[int, int] = (4, 5),
-    width: int = DESCRIPTOR_WIDTH,
-) -> DataFrame:
-    """Each query's ``count`` images with the most distinctive matches: ``rank``, ``file_name``, ``n_matches``.
-
-    A query descriptor matches an image if its distance to the image's nearest distinct descriptor is below
-    ``ratio`` (a numerator and a denominator) of that to the second nearest (Lowe, 2004).
-    """
-    near, far = ratio[1] ** 2, ratio[0] ** 2
-
-    def compare(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        wanted = to_matrix(queries["vec"])
-        for batch in batches:
-            for shards in row_chunks(len(batch), 8 * len(wanted)):
-                part = batch[shards]
-                best = _two_least(wanted, part["vectors"])
-                # A whole image is judged here. A shard must report in any case: it may hold a runner-up.
-                reported = (near * best[..., 0] < far * best[..., 1]) | (part["shards"].to_numpy() > 1)[:, None]
-                shard, point, place = np.nonzero(reported[..., None] & np.isfinite(best))
-                result = queries.select(QUERY_POINT).take(point)
-                result = result.append_column("file_name", part["file_name"].take(shard))
-                yield from result.append_column("dist2", [best[shard, point, place]]).to_batches()
+class Shortlists:
+    """The best points that one task has seen so far for each query point."""
+
+    def __init__(self, queries: pa.Table, count: int):
+        self._queries = queries
+        self._vectors = to_matrix(queries["vec"])
+        self._count = count
+        self._held: list[pa.Table] = []
+        # The distance that a point must reach to join a full list.
+        self._bars = np.full(len(queries), np.inf)
+
+    def offer(self, points: pa.RecordBatch, askers: np.ndarray) -> None:
+        """Compare the points with the query points at the positions ``askers``."""
+        points = sorted_by(points, *POINT_KEY)
+        vectors, names = to_matrix(points["vec"]), pa.table(points.select([*POINT_KEY, "file_name"]))
+        for first in range(0, len(points), SQUARE):
+            for asking in np.split(askers, range(SQUARE, len(askers), SQUARE)):
+                distances = pairwise(self._vectors[asking], vectors[first : first + SQUARE])
+                hopeful = np.flatnonzero(distances.min(axis=1) <= self._bars[asking])
+                if len(hopeful):
+                    asker, point, dist2 = take_smallest(distances[hopeful], self._count)
+                    found = names.take(first + point).append_column("dist2", [dist2])
+                    self._held.append(found.append_column("asker", [asking[hopeful[asker]]]))
+            if sum(map(len, self._held)) > 2 * self._count * len(self._bars):
+                self._trim()
+
+    def to_batches(self) -> list[pa.RecordBatch]:
+        """The lists as ``NEIGHBOURS`` rows."""
+        if not self._held:
+            return []
+        best = self._trim()
+        for place, name in enumerate(QUERY_POINT):
+            best = best.add_column(place, name, self._queries[name].take(best["asker"]))
+        return best.drop_columns("asker").to_batches()
 
-    slices = bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS)
-    schema = "query_id long, query_pos int, file_name string, dist2 double"
-    distances = map_against(_distinct_vectors(descriptors, width), slices, compare, schema)
-    matches = (
-        top_per_group(distances, ["file_name", *QUERY_POINT], ["dist2"], 2)
-        .groupBy("file_name", *QUERY_POINT)
-        .agg((near * F.min("dist2") < far * F.max("dist2")).alias("matched"))
-        .where("matched")
-        .groupBy("query_id", "file_name")
-        .agg(F.count("*").alias("n_matches"))
-    )
-    best = top_per_group(matches, ["query_id"], [F.desc("n_matches"), "file_name"], count)
-    return best.select("query_id", "rank", "file_name", "n_matches")
-
-
-def _distinct_vectors(descriptors: DataFrame, width: int) -> DataFrame:
-    """Each image's distinct ``vectors``. A hot image is cut into ``shards``, by value so that copies meet."""
-    extractions = descriptors.groupBy("file_name").count().where(F.col("count") > EXTRACTIONS_PER_SHARD)
-    hot = extractions.select("file_name", F.ceil(F.col("count") / EXTRACTIONS_PER_SHARD).alias("shards"))
-    points = join_lookup(explode_descriptors(descriptors, width=width), hot, "file_name", "left")
-    return (
-        points.fillna(1, ["shards"])
-        .groupBy("file_name", "shards", F.pmod(F.xxhash64("vec"), "shards").alias("shard"))
-        .agg(F.collect_set("vec").alias("vectors"))
-    )
-
-
-def _two_least(queries: np.ndarray, groups: pa.ListArray) -> np.ndarray:
-    """By group of vectors and query, the two least squared distances; the second is infinite for a lone vector."""
-    scaled, least = -2.0 * queries, np.full((len(groups), len(queries), 2), np.inf)
-    for group, entry in enumerate(groups):
-        vectors = to_matrix(entry.values)
-        if np.signbit(vectors).any():
-            # Spark's sets tell 0.0 from -0.0.
-            vectors = np.unique(vectors + 0.0, axis=0)
-        count, norms = min(2, len(vectors)), squared_norms(vectors)
-        for rows in row_chunks(len(queries), len(vectors)):
-            least[group, rows, :count] = take_smallest(scaled[rows] @ vectors.T + norms, count)[2].reshape(-1, count)
-    return np.maximum(least + squared_norms(queries)[:, None], 0.0)
+    def _trim(self) -> pa.Table:
+        ordered = sorted_by(pa.concat_tables(self._held).combine_chunks(), "asker", "dist2", *POINT_KEY)
+        askers = ordered["asker"].to_numpy()
+        places = 1 + np.arange(len(askers)) - np.searchsorted(askers, askers)
+        self._bars[askers[places == self._count]] = ordered["dist2"].to_numpy()[places == self._count]
+        self._held = [ordered.filter(places <= self._count)]
+        return self._held[0]
 
 
 def _cells(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """One number for each row's branch and leaf."""
     return rows["branch_id"].to_numpy().astype(np.int64) * MAX_FAN_OUT + rows["leaf_id"].to_numpy()
 
 
 def _search_cells(entries: DataFrame, queries: pa.Table, askers: dict[int, np.ndarray], count: int) -> DataFrame:
-    def pairing(batch: pa.RecordBatch):
-        return ((askers[cell], rows) for cell, rows in rows_by_value(_cells(batch)))
-
-    branches = sorted({cell // MAX_FAN_OUT for cell in askers})
-    probed = entries.where(F.col("branch_id").isin(branches)).where(
-        f"branch_id * {MAX_FAN_OUT} + leaf_id IN ({', '.join(map(str, askers))})"
-    )
-    return probed.mapInArrow(lambda batches: _best_in_task(batches, queries, pairing, count), NEIGHBOURS)
-
-
-def _best_in_task(
-    batches: Iterator[pa.RecordBatch], queries: pa.Table, pairing: Pairing, count: int
-) -> Iterator[pa.RecordBatch]:
-    wanted, held = to_matrix(queries["vec"]), []
-    # The distance that a point must reach to join a query's best so far.
-    bars = np.full(len(wanted), np.inf)
-    for batch in batches:
-        batch = sorted_by(batch, *POINT_KEY)
-        vectors, found = to_matrix(batch["vec"]), []
-        for askers, rows in pairing(batch):
-            asking = wanted[askers]
-            for chunk in row_chunks(len(rows), len(askers), 1 << 19):
-                distances = pairwise(asking, vectors[rows[chunk]])
-                hopeful = np.flatnonzero(distances.min(axis=1) <= bars[askers])
-                asker, row, dist2 = take_smallest(distances[hopeful], count)
-                found.append((askers[hopeful[asker]], rows[chunk][row], dist2))
-        asker, row, dist2 = map(np.concatenate, zip(*found))
-        candidates = pa.table(batch.select([*POINT_KEY, "file_name"]).take(row))
-        held.append(candidates.append_column("dist2", [dist2]).append_column("asker", [asker]))
-        held = [_trim(pa.concat_tables(held), count, bars)]
-    for best in held:
-        for place, name in enumerate(QUERY_POINT):
-            best = best.add_column(place, name, queries[name].take(best["asker"]))
-        yield from best.drop_columns("asker").to_batches()
-
-
-def _trim(candidates: pa.Table, count: int, bars: np.ndarray) -> pa.Table:
-    """Keep each asker's ``count`` best candidates, and lower its bar once it has that many."""
-    ordered = sorted_by(candidates, "asker", "dist2", *POINT_KEY)
-    askers = ordered["asker"].to_numpy()
-    places = np.arange(len(askers)) - np.searchsorted(askers, askers)
-    bars[askers[places == count - 1]] = ordered["dist2"].to_numpy()[places == count - 1]
-    return ordered.filter(places < count)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shortlists = Shortlists(queries, count)
+        for batch in batches:
+            for cell, rows in rows_by_value(_cells(batch)):
+                shortlists.offer(batch.take(rows), askers[cell])
+        yield from shortlists.to_batches()
+
+    # The first two conditions let the scan skip folders and pages; the third is the exact one.
+    cells = np.array(list(askers))
+    for column, values in (
+        ("branch_id", cells // MAX_FAN_OUT),
+        ("leaf_id", cells % MAX_FAN_OUT),
+        (f"branch_id * {MAX_FAN_OUT} + leaf_id", cells),
+    ):
+        entries = entries.where(f"{column} IN ({', '.join(map(str, np.unique(values)))})")
+    return entries.mapInArrow(compare, NEIGHBOURS)
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:

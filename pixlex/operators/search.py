@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import to_matrix, with_columns
 from pixlex.functions.distances import nearest
 from pixlex.operators.assignment import assign_clusters
-from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
-from pixlex.operators.descriptors import explode_vectors
-from pixlex.operators.extraction import drop_unusable_images, extract_descriptors
+from pixlex.operators.bounds import bounded_slices, broadcast_if_small, join_lookup, map_against
+from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS, explode_vectors
+from pixlex.operators.extraction import describe_rasters, drop_unusable_images, extract_descriptors
 from pixlex.operators.histograms import (
     QUERY,
     Bags,
-    count_words,
     inverse_frequencies,
     rank_clusters,
     tfidf_weights,
@@ -27,25 +26,25 @@ from pixlex.operators.ranking import rank_large_groups, top_per_group
 from pixlex.workspace import materialize
 
 QUERIES_PER_PASS = 2_000
-QUERY_POINTS_PER_PASS = 50_000
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 9
 
 
 def search_images(images: DataFrame, codebook: DataFrame, examples: bool = False) -> DataFrame:
-    """For encoded images, the clusters that their descriptors fall into: ``path``, ``cluster_id``, ``n``, ``rank``.
+    """The clusters that each image's descriptors fall into: ``path``, ``cluster_id``, ``n`` and ``rank``.
 
-    With ``examples``, one of the descriptors counted comes along as ``example``. Unusable images give no rows.
+    The images may be encoded (``content``) or decoded (``pixels``); unusable ones give no rows. With ``examples``,
+    one of the descriptors counted comes along as ``example``.
     """
-    points = explode_vectors(drop_unusable_images(extract_descriptors(images.select("path", "content"))), "path")
-    if not examples:
-        return rank_clusters(count_words(points, codebook, ["path"]), ["path"])
+    described = describe_rasters(images) if "pixels" in images.columns else extract_descriptors(images)
+    points = explode_vectors(drop_unusable_images(described), "path")
     histogram = (
         assign_clusters(points, codebook)
         .groupBy("path", "cluster_id")
         .agg(F.count("*").alias("n"), F.min_by("vec", "pos").alias("example"))
     )
-    return rank_clusters(histogram, ["path"]).select("path", "cluster_id", "n", "rank", "example")
+    hits = rank_clusters(histogram, ["path"]).select("path", "cluster_id", "n", "rank", "example")
+    return hits if examples else hits.drop("example")
 
 
 def similar_images(archive: DataFrame, queries: DataFrame, count: int = 10, expansion: int = 0) -> DataFrame:
@@ -55,7 +54,7 @@ def similar_images(archive: DataFrame, queries: DataFrame, count: int = 10, expa
     that counts, which finds further views of a scene (Chum et al., 2007).
     """
     archive = materialize(archive)
-    idf = materialize(inverse_frequencies(archive))
+    idf = broadcast_if_small(inverse_frequencies(archive))
     images = tfidf_weights(archive, idf).select("file_name", "cluster_id", "weight")
     wanted = tfidf_weights(queries, idf, QUERY).select("query_id", "cluster_id", "weight")
     if expansion:

@@ -17,7 +17,7 @@ def similar_image_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scene_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the images into scenes by following chains of such pairs."""
+    """Group the images into scenes by following chains of images that share four fifths of their words."""
     return scenes(Collection(spark, data_dir).histogram())
 
 

@@ -13,7 +13,8 @@ from pixlex.operators.histograms import (
     word_bags,
 )
 from pixlex.operators.labels import member_labels
-from pixlex.operators.neighbours import exact_neighbours, ratio_test_matches
+from pixlex.operators.matching import ratio_test_matches
+from pixlex.operators.neighbours import exact_neighbours
 from pixlex.operators.search import retrieval_metrics, search_runs, similar_images
 from pixlex.plans.collection import Collection, period_number
 from pixlex.workspace import materialize, scratch_folder
@@ -61,7 +62,7 @@ def search_similar_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_with_query_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same after widening each query with its five best first results."""
+    """The ten best archive images after each query has been widened with its five best first results."""
     data = Collection(spark, data_dir)
     return similar_images(data.histogram(), data.query_histogram(), expansion=5)
 

@@ -24,7 +24,7 @@ def annotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those pairs without repeats."""
+    """Each annotated pair of image and category, once."""
     return annotations.distinct_pairs(annotation_pairs(spark, data_dir))
 
 

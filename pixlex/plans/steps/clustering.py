@@ -53,7 +53,7 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss of moving the vocabulary to those means."""
+    """The loss of moving every centre of the vocabulary to the mean of its points."""
     return centroids.centroid_shift(Collection(spark, data_dir).codebook(), update_centroids(spark, data_dir))
 
 

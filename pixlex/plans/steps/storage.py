@@ -41,7 +41,7 @@ def write_image_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_image_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of such a pack, empty ones included, with its size and digest."""
+    """Pack the whole listing, and read every file back, empty ones included, as its size and digest."""
     return _digests(_through_pack(spark, data_dir))
 
 

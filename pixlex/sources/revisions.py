@@ -13,8 +13,8 @@ class RevisedTable:
     """Rows identified by ``key``, where greater ``version`` columns win and null is least.
 
     A merge appends only the rows that beat what is stored, each noting the generation that it ``replaces``.
-    It reads nothing but keys and versions and rewrites nothing, so its cost follows the batch rather than the
-    table. There must be one writer at a time. To shed replaced rows, merge ``read()`` into a new table.
+    Of the stored rows it reads nothing but keys and versions, and it rewrites none of them. There must be one
+    writer at a time. To shed replaced rows, merge ``read()`` into a new table.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, version: Sequence[str]):

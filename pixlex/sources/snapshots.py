@@ -21,17 +21,22 @@ SNAPSHOT_NAME = "Iteration-%05d"
 PARTITION = "snapshot_dir"
 
 
-def write_snapshot(snapshot: DataFrame, run: str, iteration: int) -> None:
-    """Store one iteration of a run. Iteration 0 begins the run's table anew; a later one replaces only itself."""
-    root, name = Location(snapshot.sparkSession, run), SNAPSHOT_NAME % iteration
+def write_snapshot(snapshot: DataFrame, run: str, iteration: int, mode: str = "overwrite") -> None:
+    """Store one iteration of a run, in at most one file per core.
+
+    Iteration 0 begins the run's table, in the given ``mode``. A later one replaces only its own folder.
+    """
+    spark = snapshot.sparkSession
+    root = Location(spark, run)
     if iteration == 0:
         require_run_folder(root)
     (
         _stored_form(snapshot.withColumn("iteration", F.lit(iteration)))
+        .coalesce(spark.sparkContext.defaultParallelism)
         .write.option("partitionOverwriteMode", "dynamic" if iteration else "static")
-        .parquet(str(root), mode="overwrite", partitionBy=PARTITION)
+        .parquet(str(root), mode="overwrite" if iteration else mode, partitionBy=PARTITION)
     )
-    (root / f"{PARTITION}={name}").mark_complete()
+    (root / f"{PARTITION}={SNAPSHOT_NAME % iteration}").mark_complete()
 
 
 def require_run_folder(root: Location) -> None:

@@ -25,15 +25,14 @@ def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval:
     )
 
     def pair(batch: DataFrame, number: int) -> None:
-        is_new = F.col(GENERATION) == number
-        known = seen_listings.read(LISTINGS).where(~is_new).select("doc_id").distinct()
+        earlier = list(range(number))
+        known = seen_listings.read(LISTINGS, earlier).select("doc_id").distinct()
         fresh = _listings(batch.where("doc_id IS NOT NULL")).join(known, "doc_id", "left_anti")
         seen_listings.write_once(number, fresh)
         seen_files.write_once(number, batch.where("path IS NOT NULL").select(base_name("path").alias("name"), "path"))
 
-        paths, listings = seen_files.read(FILES), seen_listings.read(LISTINGS)
-        with_new_file = paths.where(is_new).join(listings, "name")
-        with_new_listing = paths.where(~is_new).join(listings.where(is_new), "name")
+        with_new_file = seen_files.read(FILES, [number]).join(seen_listings.read(LISTINGS), "name")
+        with_new_listing = seen_files.read(FILES, earlier).join(seen_listings.read(LISTINGS, [number]), "name")
         pairs.write_once(number, with_new_file.union(with_new_listing).select("path", "doc_id", "category_ids"))
 
     arrivals = files.select("path").unionByName(documents, allowMissingColumns=True)

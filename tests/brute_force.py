@@ -16,6 +16,13 @@ def spread(points: np.ndarray) -> float:
     return ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def principal_axes(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading axes, each with its largest loading positive, and their shares of the variance."""
+    _, singular, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
+    signed = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:count]])
+    return signed, singular[:count] ** 2 / (singular**2).sum()
+
+
 def lloyd(points: np.ndarray, centres: dict[int, np.ndarray]) -> list[tuple]:
     """One iteration, as rows of (cluster_id, centroid, cluster_size, loss, sse)."""
     ids = np.array(sorted(centres))

@@ -9,13 +9,14 @@ import pytest
 from pixlex import cli
 from pixlex.jobs import end_to_end, training
 from pixlex.jobs.descriptors import load_text_vectors
-from pixlex.jobs.images import extract, pack
+from pixlex.jobs.images import extract, extract_files, pack
+from pixlex.jobs.search import search_files
 from pixlex.operators.history import postings, stored_clusters
 from pixlex.schemas import IMAGES, SNAPSHOT
 from pixlex.sources.descriptors import read_descriptors
 from pixlex.sources.files import Location, original_path, write_files
 from pixlex.sources.images import read_image_pack, read_images, write_image_pack
-from pixlex.sources.snapshots import RunStore, read_codebook, read_history
+from pixlex.sources.snapshots import RunStore, read_codebook, read_history, write_codebook
 from tests import samples
 from tests.samples import frame, picture, png
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -98,6 +99,15 @@ def test_extraction_reports_its_input_and_records_what_it_rejects(spark, photos,
     assert read_descriptors(spark, tmp_path / "table").count() == 2
 
 
+def test_the_jvm_decoder_gives_the_same_results_for_lossless_files(spark, photos, tmp_path):
+    pack(spark, photos, tmp_path / "pack", 2)
+    from_pack = extract(spark, tmp_path / "pack", tmp_path / "a", 2).drop("status")
+    assert_same_rows(extract_files(spark, photos, tmp_path / "b").drop("status"), from_pack)
+    write_codebook(samples.codebook(spark, {1: samples.descriptor(90), 2: samples.descriptor(0, 90)}), tmp_path / "c")
+    hits = tuples(search_files(spark, photos, tmp_path / "c", tmp_path / "hits"))
+    assert tuples(search_files(spark, photos, tmp_path / "c", tmp_path / "hits", any_format=True)) == hits != []
+
+
 def test_any_path_can_be_laid_out_as_a_file(spark, tmp_path):
     paths = ["a/_hidden.jpg", ".dot", "../up", "/rooted", "a//b", "c:d", "50%+[x]*.jpg", "é/é.gz", "A", "a b"]
     paths += ["a/" + "é" * 100, "a/b._COPYING_", "a/../../up", "trailing/", "a/k=v/c", "back\\slash", "two\nlines"]

@@ -132,7 +132,8 @@ def test_one_vocabulary_per_label(spark, data_dir, archive):
     assert set(labels) == set().union(*archive.labels.values())
     for label, rows in labels.items():
         points = archive.points[[label in archive.labels[name] for name in archive.names]]
-        assert len(rows) == 3 and measured_error(rows, points) <= 0.95 * spread(points)
+        assert len(rows) == min(3, len(np.unique(points, axis=0)))
+        assert measured_error(rows, points) <= 0.95 * spread(points)
 
 
 @pytest.mark.parametrize("centres_per_pass", [1000, 4])

@@ -15,16 +15,10 @@ from pixlex.plans.steps import reporting
 from pixlex.plans.tagging import learn_image_labels
 from pixlex.sources.projections import load_projection, save_projection
 from tests import samples
-from tests.brute_force import grouped, spread
+from tests.brute_force import grouped, principal_axes, spread
 from tests.support import assert_same_rows, tuples
 
 
-def principal_axes(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    _, singular, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
-    signed = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:count]])
-    return signed, singular[:count] ** 2 / (singular**2).sum()
-
-
 def log_densities(points: np.ndarray, means, variances) -> np.ndarray:
     return -0.5 * ((points - means) ** 2 / variances + np.log(2 * np.pi * np.array(variances))).sum(axis=1)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from pixlex.jobs import indexes
-from pixlex.operators import neighbours, search
+from pixlex.operators import matching, neighbours, search
 from pixlex.operators.histograms import QUERY, word_bags
 from pixlex.plans import vocabulary
 from pixlex.plans.search import approximate_nearest_descriptors
@@ -76,7 +76,7 @@ def test_the_neighbour_index_finds_nearly_all_true_neighbours(spark, data_dir, a
 
 @pytest.mark.parametrize("extractions_per_shard", [100, 2])
 def test_ratio_test_over_an_image_that_was_extracted_again_and_again(spark, monkeypatch, extractions_per_shard):
-    monkeypatch.setattr(neighbours, "EXTRACTIONS_PER_SHARD", extractions_per_shard)
+    monkeypatch.setattr(matching, "EXTRACTIONS_PER_SHARD", extractions_per_shard)
     rng = np.random.default_rng(1)
     extractions = [("hot", rng.integers(0, 9, (3, 2))) for _ in range(12)] * 2
     extractions += [("cold", rng.integers(0, 9, (6, 2))), *[("one vector", np.array([[4, 0.0], [4, -0.0]]))] * 5]
@@ -89,7 +89,7 @@ def test_ratio_test_over_an_image_that_was_extracted_again_and_again(spark, monk
         gaps = np.sort(distances(wanted, distinct))
         expected.append((name, int((25 * gaps[:, 0] < 16 * gaps[:, 1]).sum())))
     archive, queries = samples.descriptor_rows(spark, rows), query_points(spark, {1: wanted})
-    matches = neighbours.ratio_test_matches(archive, queries, width=2)
+    matches = matching.ratio_test_matches(archive, queries, width=2)
     assert_same_rows(matches.select("file_name", "n_matches"), expected)
 
 
