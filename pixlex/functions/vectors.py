@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from pixlex.schemas import DESCRIPTOR_WIDTH
 
-VECTOR_BYTES = 8 * DESCRIPTOR_WIDTH
-
 
 def vector_literal(values: Iterable) -> Column:
     """A constant vector, or nested array of vectors, that keeps every bit of ``values``."""

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlex.jobs.arguments import check_counts, check_paths
-from pixlex.operators.extraction import OK, describe_rasters, extract_descriptors
+from pixlex.operators.extraction import describe_rasters, extract_descriptors
 from pixlex.sources.descriptors import write_descriptors
 from pixlex.sources.images import read_image_pack, read_images, read_rasters, write_image_pack
 
@@ -36,9 +36,8 @@ def extract_files(spark: SparkSession, images: str, output: str) -> DataFrame:
 
 
 def _store(described: DataFrame, output: str) -> DataFrame:
-    counts = Observation()
     rows = described.select(F.col("path").alias("file_name"), "height", "width", "features", "status")
-    rows = rows.observe(counts, F.count("*").alias("read"), F.count_if(F.col("status") == OK).alias("described"))
     stored = write_descriptors(rows, output)
-    log.info("read %(read)d images, of which %(described)d have descriptors", counts.get)
+    counts = dict(sorted(stored.groupBy("status").count().collect()))
+    log.info("read %d images: %s", sum(counts.values()), counts)
     return stored

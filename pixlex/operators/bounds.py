@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pixlex.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
-NARROW_ROW_BYTES = 128
 SALTS = 32
 
 
@@ -60,28 +59,32 @@ def union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str) -> D
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema).limit(0)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
-    """A copy of the rows to be broadcast in a join, if they measure small enough; otherwise ``rows`` itself.
-
-    ``row_bytes`` is a guess that only limits how many rows are fetched to be measured.
-    """
-    table = collect_within(rows, MAX_BROADCAST_BYTES // row_bytes)
-    if table is None or table.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, computed once, and marked to be broadcast in joins if they measure small enough."""
+    stored, small = _measure(rows)
+    return F.broadcast(stored) if small else stored
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of many ``rows``, whose keys may be hot, to a ``lookup`` that is usually small.
 
     The lookup is broadcast if it proves small. Otherwise it is replicated over salts and the rows of each key
     are scattered over them, so that no task receives a whole hot key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if (small := broadcast_if_small(lookup, row_bytes)) is not lookup:
-        return rows.join(small, keys, how)
+    lookup, small = _measure(lookup)
+    if small:
+        return rows.join(F.broadcast(lookup), keys, how)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the rows, and tell whether they may be broadcast.
+
+    Their length as JSON stands for their size in memory, which compressed files can understate many times over.
+    """
+    stored = materialize(rows)
+    (length,) = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return stored, (length or 0) <= MAX_BROADCAST_BYTES

@@ -80,15 +80,6 @@ def file_census(images: DataFrame) -> DataFrame:
     )
 
 
-def spread_images(images: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a scan at least ``partitions`` partitions, by default one per core. Large inputs are not moved.
-
-    Decoding takes far longer per byte than Spark assumes when it sizes a scan's partitions.
-    """
-    partitions = partitions or images.sparkSession.sparkContext.defaultParallelism
-    return images.repartition(partitions) if images.rdd.getNumPartitions() < partitions else images
-
-
 def _replacing(schema: StructType, dropped: Sequence[str], added: str) -> StructType:
     return StructType([field for field in schema if field.name not in dropped] + StructType.fromDDL(added).fields)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import row_chunks
 from pixlex.operators.assignment import quantize
-from pixlex.operators.bounds import join_lookup
+from pixlex.operators.bounds import broadcast_if_small
 from pixlex.operators.ranking import rank_small_groups
 
 IMAGE = ("file_name",)
@@ -55,12 +55,12 @@ def image_count(histogram: DataFrame) -> Column:
 def inverse_frequencies(histogram: DataFrame) -> DataFrame:
     """Each used cluster's ``idf``: the natural logarithm of all images over the images that have it."""
     idf = F.log(image_count(histogram) / F.col("n_images"))
-    return image_frequencies(histogram).select("cluster_id", idf.alias("idf"))
+    return broadcast_if_small(image_frequencies(histogram).select("cluster_id", idf.alias("idf")))
 
 
 def tfidf_weights(histogram: DataFrame, idf: DataFrame, by: Sequence[str] = IMAGE) -> DataFrame:
     """Add ``idf`` and ``weight``, which is ``n`` times ``idf`` at unit length. Unknown clusters drop out."""
-    weighted = join_lookup(histogram, idf, "cluster_id").withColumn("weight", F.col("n") * F.col("idf"))
+    weighted = histogram.join(idf, "cluster_id").withColumn("weight", F.col("n") * F.col("idf"))
     return unit_length(weighted, by).select(*by, "cluster_id", "n", "idf", "weight")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixlex.functions.vectors import VECTOR_BYTES, squared_length, vector_sum
+from pixlex.functions.vectors import squared_length, vector_sum
 from pixlex.operators.assignment import assign_clusters
 from pixlex.operators.bounds import join_lookup
 from pixlex.schemas import DESCRIPTOR_WIDTH
@@ -22,7 +22,7 @@ def image_residuals(points: DataFrame, codebook: DataFrame, width: int = DESCRIP
     offsets = F.zip_with("sums", "centroid", lambda total, centre: total - F.col("n") * centre)
     length = F.sqrt(F.sum(squared_length("offsets")).over(Window.partitionBy("file_name")))
     return (
-        join_lookup(sums, codebook.select("cluster_id", "centroid"), "cluster_id", row_bytes=VECTOR_BYTES)
+        join_lookup(sums, codebook.select("cluster_id", "centroid"), "cluster_id")
         .withColumn("offsets", offsets)
         .withColumn("length", F.when(length > 0, length).otherwise(1.0))
         .withColumn("residual", F.transform("offsets", lambda offset: offset / F.col("length")))

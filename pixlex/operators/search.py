@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import to_matrix, with_columns
 from pixlex.functions.distances import nearest
 from pixlex.operators.assignment import assign_clusters
-from pixlex.operators.bounds import bounded_slices, broadcast_if_small, join_lookup, map_against
+from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
 from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS, explode_vectors
 from pixlex.operators.extraction import describe_rasters, drop_unusable_images, extract_descriptors
 from pixlex.operators.histograms import (
@@ -54,7 +54,7 @@ def similar_images(archive: DataFrame, queries: DataFrame, count: int = 10, expa
     that counts, which finds further views of a scene (Chum et al., 2007).
     """
     archive = materialize(archive)
-    idf = broadcast_if_small(inverse_frequencies(archive))
+    idf = inverse_frequencies(archive)
     images = tfidf_weights(archive, idf).select("file_name", "cluster_id", "weight")
     wanted = tfidf_weights(queries, idf, QUERY).select("query_id", "cluster_id", "weight")
     if expansion:

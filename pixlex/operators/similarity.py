@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixlex.functions.word_sets import file_sets, similar_among
-from pixlex.operators.bounds import join_lookup
+from pixlex.operators.bounds import broadcast_if_small, join_lookup
 from pixlex.operators.components import component_labels, connected_components
 from pixlex.workspace import materialize, shuffle_partitions
 
@@ -96,8 +96,8 @@ def _file(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, bool]:
     # A set turns into about a hundred rows, so the sets are spread more thinly than their size suggests.
     spread = sets.select("set_id", "words").repartition(shuffle_partitions(sets.sparkSession), "set_id")
     filed = spread.mapInArrow(file, "bucket long, set_id long, host boolean")
-    crowded = materialize(filed.groupBy("bucket").agg(_parts(F.count("*")).alias("parts")).where("parts > 1"))
-    return join_lookup(filed, crowded, "bucket", "left").fillna(1, ["parts"]), not crowded.isEmpty()
+    crowded = broadcast_if_small(filed.groupBy("bucket").agg(_parts(F.count("*")).alias("parts")).where("parts > 1"))
+    return filed.join(crowded, "bucket", "left").fillna(1, ["parts"]), not crowded.isEmpty()
 
 
 def _unsettled_tiles(filed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.histograms import IMAGE, Bags, narrow_batches
 from pixlex.operators.lloyd import fit_models, lloyd_step
 from pixlex.operators.seeding import Split, training_blocks
-from pixlex.workspace import materialize
+from pixlex.workspace import materialize, spread
 
 MIX_UPDATES = 12
 # Pseudo-counts that keep every word possible under every topic, and every topic possible in every image.
@@ -49,7 +49,7 @@ def fit_topics(
     An image's mix of topics is worked out afresh in each pass, so only topics-by-words sums leave a task.
     """
     model = np.random.default_rng(seed).dirichlet(np.full(len(vocabulary), 4.0), topics)
-    with Blocks(bags.select("words", "counts")) as blocks:
+    with Blocks(spread(bags.select("words", "counts"))) as blocks:
         for _ in range(passes):
 
             def add(sums: np.ndarray, batch: pa.RecordBatch, model: np.ndarray = model) -> None:

@@ -121,9 +121,9 @@ def write_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     quantized = Collection(spark, data_dir).quantized("extracted_at")
     days, path = quantized.withColumn("day", F.col("extracted_at").cast("date")), _new_path(spark)
     reports.write_search_results(rank_clusters(cluster_histogram(days, ["day"]), ["day"]), path, ["day"])
-    files = spark.read.schema("value string, day string").text(path, wholetext=True)
-    lines = files.select("day", F.posexplode(F.array_remove(F.split("value", "\n"), "")))
-    return lines.select(F.col("day").cast("date"), (F.col("pos") + 1).alias("rank"), F.col("col").alias("line"))
+    day = F.regexp_extract("_metadata.file_path", "/day=([^/]*)/[^/]*$", 1).try_cast("date").alias("day")
+    lines = spark.read.text(path, wholetext=True).select(day, F.posexplode(F.array_remove(F.split("value", "\n"), "")))
+    return lines.select("day", (F.col("pos") + 1).alias("rank"), F.col("col").alias("line"))
 
 
 def overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:

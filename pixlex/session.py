@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+AT_START = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless ``spark-submit`` or the caller says otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can hold a whole image or thousands of descriptors, so the usual 4,096 rows at a time are too many.
@@ -17,10 +20,13 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "pixlex", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the executor sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**AT_START, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key in DEFAULTS.keys() - chosen.keys():
+        spark.conf.set(key, DEFAULTS[key])
+    return spark

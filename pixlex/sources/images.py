@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import with_columns
 from pixlex.functions.formats import LUMA_WEIGHTS
-from pixlex.operators.extraction import OK, RASTER, raster_columns, spread_images
+from pixlex.operators.extraction import OK, RASTER, raster_columns
 from pixlex.schemas import IMAGES
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table
+from pixlex.workspace import spread
 
 SEQUENCE_FILE = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 PACK_TYPES = ("org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
@@ -28,7 +29,7 @@ def read_images(spark: SparkSession, path: str, partitions: int | None = None) -
         files = spark.read.schema(IMAGES).parquet(str(path))
     else:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return spread_images(files.select("path", "content"), partitions)
+    return spread(files.select("path", "content"), partitions)
 
 
 def read_rasters(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables on storage that every executor reaches and that outlives any one of them."""
+"""What jobs ask of the cluster: intermediate tables that outlive any executor, and enough tasks to keep it busy."""
 
 import tempfile
 import uuid
@@ -34,6 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Give a scan at least ``partitions`` partitions, by default one per core. Large inputs are not moved.
+
+    This is for work, such as decoding, that takes far longer per byte than Spark assumes when it splits a scan.
+    """
+    partitions = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(partitions) if rows.rdd.getNumPartitions() < partitions else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 

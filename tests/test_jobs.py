@@ -94,7 +94,7 @@ def test_extraction_reports_its_input_and_records_what_it_rejects(spark, photos,
     pack(spark, photos, tmp_path / "pack", 2)
     with caplog.at_level(logging.INFO, "pixlex"):
         stored = extract(spark, tmp_path / "pack", tmp_path / "table", 2)
-    assert "read 4 images, of which 2 have descriptors" in caplog.text
+    assert "read 4 images: {'featureless': 1, 'not_image': 1, 'ok': 2}" in caplog.text
     assert tuples(stored, "status") == [("featureless",), ("not_image",), ("ok",), ("ok",)]
     assert read_descriptors(spark, tmp_path / "table").count() == 2
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pixlex.operators import bounds, components, cooccurrence
 from pixlex.operators.ranking import consecutive_blocks, rank_large_groups, top_per_group
+from pixlex.session import DEFAULTS, build_session
 from pixlex.workspace import materialize, shared_folder
 from tests.brute_force import grouped
 from tests.samples import frame
@@ -46,13 +47,12 @@ def test_blocks_are_even_and_consecutive(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("bound", [300, 900], ids=["too many rows", "rows too wide"])
-def test_a_lookup_beyond_its_bound_is_salted_instead_of_broadcast(spark, skewed, monkeypatch, how, bound):
+def test_a_lookup_beyond_its_bound_is_salted_instead_of_broadcast(spark, skewed, monkeypatch, how):
     lookup = frame(spark, [(0, "hot"), (0, "again"), (3, "x" * 999), (None, "null")], "g long, name string")
     expected = tuples(skewed.join(lookup, "g", how))
     assert "_salt" not in physical_plan(bounds.join_lookup(skewed, lookup, "g", how))
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
-    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", bound)
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 900)
     assert "_salt" in physical_plan(bounds.join_lookup(skewed, lookup, "g", how))
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
 
@@ -90,6 +90,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_default_settings_give_way_to_chosen_ones(spark):
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    assert all(spark.conf.get(name) == value for name, value in DEFAULTS.items())
+    spark.conf.set(key, 7)
+    assert build_session("tests").conf.get(key) == "7"
+    spark.conf.set(key, DEFAULTS[key])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
