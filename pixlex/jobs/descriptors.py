@@ -1,24 +1,18 @@
-"""Jobs that look after descriptor tables: flattening, validating, and keeping one extraction per image."""
+"""Jobs that prepare vectors for training: flattening and validating descriptor tables, and reading text files."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlex.functions.vectors import sound_vectors
 from pixlex.jobs.arguments import check_paths
 from pixlex.operators.descriptors import explode_descriptors, inspect_descriptors
-from pixlex.schemas import DESCRIPTORS
 from pixlex.sources.descriptors import read_descriptors
-from pixlex.sources.revisions import RevisedTable
 from pixlex.sources.tables import write_table
 from pixlex.sources.text_vectors import read_text_vectors, write_lines
 
 log = logging.getLogger(__name__)
 
-# The later extraction of an image wins, and of two at the same time, the one that arrived later.
-EXTRACTION_ORDER = ("extracted_at", "record_id")
-
 
 def flatten(spark: SparkSession, descriptors: str, output: str) -> DataFrame:
     """Store a descriptor table as a point set with one row per sound descriptor."""
@@ -49,22 +43,3 @@ def load_text_vectors(spark: SparkSession, text: str, rejects: str, dimension: i
     usable = F.col("dimension").eqNullSafe(dimension) if dimension else F.col("id").isNotNull()
     write_lines(lines.where(~usable), rejects)
     return lines.where(usable).select("id", "vec", "dimension")
-
-
-def upsert_descriptors(batch: DataFrame, table: str) -> None:
-    """Merge descriptor rows into a table that holds the latest extraction of every image.
-
-    An extraction without sound descriptors is remembered too, so that an older one cannot come back.
-    """
-    _latest_extractions(batch.sparkSession, table).merge(
-        batch, prepare=lambda winners: winners.withColumn("features", sound_vectors("features"))
-    )
-
-
-def read_current_descriptors(spark: SparkSession, table: str) -> DataFrame:
-    """The images that ``upsert_descriptors`` currently holds descriptors for."""
-    return _latest_extractions(spark, table).read().where(F.size("features") > 0)
-
-
-def _latest_extractions(spark: SparkSession, table: str) -> RevisedTable:
-    return RevisedTable(spark, table, DESCRIPTORS, "file_name", EXTRACTION_ORDER)

@@ -1,26 +1,15 @@
 """Jobs that turn annotation documents into stored catalogs and label tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixlex.jobs.arguments import check_paths
-from pixlex.operators.annotations import (
-    annotation_pairs,
-    category_catalog,
-    image_catalog,
-    image_statements,
-    load_report,
-    parse_annotations,
-)
+from pixlex.operators.annotations import annotation_pairs, category_catalog, image_catalog, load_report
 from pixlex.operators.labels import label_facts
 from pixlex.sources.annotations import read_annotations
 from pixlex.sources.labels import LIST_FOLDERS, read_label_lists, write_label_tables
-from pixlex.sources.revisions import RevisedTable
 from pixlex.sources.tables import write_table
 from pixlex.workspace import materialize
 
-CURRENT_LABELS = "image_id long, delivered_at timestamp_ntz, doc_id long, image_path string, category_ids array<long>"
-
 
 def build_labels(spark: SparkSession, annotations: str, output: str) -> DataFrame:
     """Write label facts and per-image label lists as CSV, setting malformed documents aside.
@@ -46,23 +35,6 @@ def load_annotations(spark: SparkSession, annotations: str, output: str) -> Data
     return load_report(parsed, "document")
 
 
-def merge_delivery(documents: DataFrame, table: str) -> None:
-    """Merge delivered documents into a table that holds, for each image, what the latest document says of it."""
-    statements = image_statements(parse_annotations(documents))
-    _current_labels(documents.sparkSession, table).merge(
-        statements.withColumn("image_path", F.array_min("names")).drop("names")
-    )
-
-
-def read_current_labels(spark: SparkSession, table: str) -> DataFrame:
-    """The table that ``merge_delivery`` maintains."""
-    return _current_labels(spark, table).read()
-
-
-def _current_labels(spark: SparkSession, table: str) -> RevisedTable:
-    return RevisedTable(spark, table, CURRENT_LABELS, "image_id", ["delivered_at", "doc_id"])
-
-
 def _load(spark: SparkSession, annotations: str, output: str) -> DataFrame:
     parsed = materialize(read_annotations(spark, annotations))
     write_table(parsed.where("NOT loaded").select("document", "body"), f"{output}/rejected")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.jobs.arguments import check_paths
 from pixlex.operators.charts import chart_series, trajectory_frames
-from pixlex.operators.evaluation import analysis_report, visual_report
+from pixlex.operators.evaluation import full_report
 from pixlex.operators.history import CLUSTER
 from pixlex.schemas import ANALYSIS_REPORT, VISUAL_REPORT
 from pixlex.sources.labels import read_label_map
 from pixlex.sources.projections import load_projection
 from pixlex.sources.reports import read_report, write_report
 from pixlex.sources.snapshots import read_history
+from pixlex.workspace import materialize
 
 
 def analyze(
@@ -18,11 +19,11 @@ def analyze(
 ) -> DataFrame:
     """Write the visual report (position, size) and the analysis report (loss, purity) of stored runs."""
     check_paths(spark, [snapshots, labels, model], output)
-    history = read_history(spark, snapshots)
-    analysis = analysis_report(history, read_label_map(spark, labels), on_missing)
-    write_report(visual_report(history, load_projection(spark, model)), f"{output}/visual")
-    write_report(analysis, f"{output}/analysis")
-    return read_reports(spark, output)
+    history, projection = read_history(spark, snapshots), load_projection(spark, model)
+    report = materialize(full_report(history, read_label_map(spark, labels), projection, on_missing))
+    write_report(report.select(*CLUSTER, "component1", "component2", "cluster_size"), f"{output}/visual")
+    write_report(report.select(*CLUSTER, "loss", "cluster_purity"), f"{output}/analysis")
+    return report
 
 
 def read_reports(spark: SparkSession, reports: str) -> DataFrame:

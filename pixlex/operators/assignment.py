@@ -52,7 +52,7 @@ def _nearest_centres(points: DataFrame, codebook: DataFrame, count: int) -> tupl
     A codebook too large for a task is worked through slice by slice, storing the best so far in between.
     """
     best = F.array().cast(CANDIDATES)
-    slices = bounded_slices(codebook.select("cluster_id", "centroid"), "cluster_id", MAX_CENTRES)
+    slices = bounded_slices(codebook.select("cluster_id", "centroid"), MAX_CENTRES)
     for number, centres in enumerate(slices):
         found = _candidates(Codebook.from_table(centres), count)
         if number:

@@ -1,6 +1,5 @@
 """Size checks for everything that is sent to all tasks, each with a way to go on when the check fails."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -28,16 +27,15 @@ def collect_model(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def bounded_slices(rows: DataFrame, key: str, max_rows: int) -> Iterator[pa.Table]:
-    """All the rows, one table of about ``max_rows`` at most after another. Equal keys stay together."""
-    table = collect_within(rows, max_rows)
-    if table is not None:
-        slices = [table]
-    else:
-        stored = materialize(rows)
-        count = math.ceil(2 * stored.count() / max_rows)
-        slices = (stored.where(F.pmod(F.xxhash64(key), count) == number).toArrow() for number in range(count))
-    return (table for table in slices if table.num_rows)
+def bounded_slices(rows: DataFrame, max_rows: int) -> Iterator[pa.Table]:
+    """All the rows, as one non-empty table of at most ``max_rows`` after another."""
+    if (table := collect_within(rows, max_rows)) is not None:
+        yield from [table] if table.num_rows else []
+        return
+    stored, last = materialize(rows.withColumn("_place", F.monotonically_increasing_id())), -1
+    while (table := stored.where(F.col("_place") > last).orderBy("_place").limit(max_rows).toArrow()).num_rows:
+        last = table["_place"][-1].as_py()
+        yield table.drop_columns("_place")
 
 
 def map_against(

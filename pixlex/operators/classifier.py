@@ -39,7 +39,7 @@ def fit_classifier(
     fitted = []
     with Blocks(images.select("words", "counts", "labels")) as blocks:
         products = sum_over(blocks, (width, width), add_products)
-        for labels in bounded_slices(counted, "label", LABELS_PER_PASS):
+        for labels in bounded_slices(counted, LABELS_PER_PASS):
             positives = labels["count"].to_numpy()
             weights = np.zeros((width, len(labels)))
             weights[0] = np.log((positives + 0.5) / (products[0, 0] - positives + 0.5))
@@ -65,7 +65,7 @@ def score_labels(bags: DataFrame, model: DataFrame, vocabulary: np.ndarray) -> D
                 image, label = np.indices(scores.shape).reshape(2, -1)
                 yield with_columns(part.select(kept).take(image), kept, label=names.take(label), score=scores.ravel())
 
-    slices = bounded_slices(model, "label", LABELS_PER_PASS)
+    slices = bounded_slices(model, LABELS_PER_PASS)
     return map_against(bags, slices, score, f"{others.schema.toDDL()}, label string, score double")
 
 

@@ -1,4 +1,4 @@
-"""Judging clusters against the labels of their members' images, and the reports on training runs.
+"""Scoring clusters against the labels of their members' images, and the reports on training runs.
 
 *Purity* is T / (N * U), for a cluster with N member descriptors, T label occurrences among them and U distinct
 labels: the mean share of a label. It is not majority-class purity, and exceeds 1 when lists repeat a label.
@@ -72,8 +72,8 @@ def unlabelled_members(history: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n_descriptors"), F.count("*").alias("n_clusters"))
     )
     reason = F.when(F.col("labels").isNull(), "no_row").when(F.size("labels") == 0, "no_labels")
-    judged = member_labels(images, labels, on_missing="null").withColumn("reason", reason)
-    return judged.dropna(subset="reason").select("run_id", "file_name", "reason", "n_descriptors", "n_clusters")
+    explained = member_labels(images, labels, on_missing="null").withColumn("reason", reason)
+    return explained.dropna(subset="reason").select("run_id", "file_name", "reason", "n_descriptors", "n_clusters")
 
 
 def visual_report(history: DataFrame, model: Projection) -> DataFrame:
@@ -88,6 +88,14 @@ def analysis_report(history: DataFrame, labels: DataFrame, on_missing: str = "em
     return losses.join(cluster_purity(history, labels, on_missing), CLUSTER).drop("cluster_size")
 
 
+def full_report(history: DataFrame, labels: DataFrame, model: Projection, on_missing: str = "empty") -> DataFrame:
+    """The columns of both reports, from a single pass over the member lists."""
+    placed = project_centroids(stored_clusters(history).drop("cluster_size"), model)
+    return placed.join(cluster_purity(history, labels, on_missing), CLUSTER).select(
+        *CLUSTER, "cluster_size", "loss", "component1", "component2", "cluster_purity"
+    )
+
+
 def rank_runs(history: DataFrame, labels: DataFrame) -> DataFrame:
     """Sum up each run by its last snapshot, and ``rank`` the runs by purity weighted with cluster size."""
     final = last_snapshots(history)

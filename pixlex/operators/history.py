@@ -65,16 +65,26 @@ def last_snapshots(history: DataFrame) -> DataFrame:
     return join_lookup(history, last, SNAPSHOT)
 
 
+def snapshot_codebooks(history: DataFrame) -> DataFrame:
+    """One row per snapshot with its ``centres`` by ascending id. It is as large as a model, whatever the members."""
+    centres = F.sort_array(F.collect_list(F.struct("cluster_id", "centroid")))
+    return stored_clusters(history).groupBy(*SNAPSHOT).agg(centres.alias("centres"))
+
+
+def codebook_arrays(centres: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the centroids of one such row, inside a task."""
+    ids, centroids = centres.values.flatten()
+    return ids.to_numpy(), to_matrix(centroids)
+
+
 def follow_centroids(history: DataFrame) -> DataFrame:
     """Compare every centre with the run's previous stored snapshot, whose number is ``previous_iteration``.
 
     ``shift`` is the squared distance to the centre that had the same id, if any. ``nearest_previous_id`` and
     ``nearest_shift`` describe the closest one, and reveal ids that were swapped.
     """
-    centres = F.sort_array(F.collect_list(F.struct("cluster_id", "centroid")))
-    codebooks = stored_clusters(history).groupBy(*SNAPSHOT).agg(centres.alias("centres"))
     in_order = Window.partitionBy("run_id").orderBy("iteration")
-    pairs = codebooks.withColumns(
+    pairs = snapshot_codebooks(history).withColumns(
         {"previous_iteration": F.lag("iteration").over(in_order), "previous": F.lag("centres").over(in_order)}
     )
     moves = pairs.where(F.col("previous").isNotNull()).mapInArrow(
@@ -90,7 +100,7 @@ def _moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for row, (current, previous) in enumerate(zip(batch["centres"], batch["previous"])):
-            (ids, now), (old_ids, before) = _codebook_arrays(current), _codebook_arrays(previous)
+            (ids, now), (old_ids, before) = codebook_arrays(current), codebook_arrays(previous)
             same = np.searchsorted(old_ids, ids).clip(max=len(old_ids) - 1)
             shifts = np.where(old_ids[same] == ids, squared_norms(now - before[same]), np.nan)
             best, distances = nearest(now, before)
@@ -106,11 +116,6 @@ def _moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _codebook_arrays(centres: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids, centroids = centres.values.flatten()
-    return ids.to_numpy(), to_matrix(centroids)
-
-
 def member_churn(history: DataFrame) -> DataFrame:
     """How membership changed since each run's previous stored snapshot.
 

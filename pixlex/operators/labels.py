@@ -32,7 +32,8 @@ def label_facts(parsed: DataFrame) -> DataFrame:
 def label_lists(facts: DataFrame, kinds: Sequence[str] = LABEL_KINDS) -> DataFrame:
     """Each ``image_path`` with its labels of the given kinds joined by commas, in order of category id.
 
-    There is one piece per fact, so a cat and a dog make the super-categories ``animal,animal``.
+    There is one piece per fact, so a cat and a dog make the super-categories ``animal,animal``. Facts are
+    distinct, so a list grows with the number of categories and not with the number of objects.
     """
     entries = F.sort_array(F.collect_list(F.struct("category_id", "category_name", "super_category")))
     images = facts.groupBy("image_path").agg(entries.alias("entries"))
@@ -100,7 +101,7 @@ def annotation_problems(parsed: DataFrame, files: DataFrame) -> DataFrame:
     pairs, images = distinct_pairs(annotation_pairs(parsed)), image_catalog(parsed)
     defined, used, once = F.col("defined"), F.col("used"), F.lit(1)
     names = images.groupBy("image_path").agg(F.count("*").alias("defined"))
-    unlisted = files.join(names, base_name("path") == F.col("image_path"), "left_anti")
+    unlisted = files.join(images, base_name("path") == F.col("image_path"), "left_anti")
     findings = [
         _findings(
             _definitions_and_uses(images, pairs, "image_id"),

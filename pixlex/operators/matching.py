@@ -50,7 +50,7 @@ def ratio_test_matches(
                 found = found.append_column("file_name", shards["file_name"].take(shard))
                 yield from found.append_column("dist2", [best[shard, point, place]]).to_batches()
 
-    slices = bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS)
+    slices = bounded_slices(query_points, QUERY_POINTS_PER_PASS)
     distances = map_against(_distinct_vectors(descriptors, width), slices, compare, DISTANCES)
     matches = (
         top_per_group(distances, ["file_name", *QUERY_POINT], ["dist2"], 2)

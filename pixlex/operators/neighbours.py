@@ -31,7 +31,7 @@ def exact_neighbours(points: DataFrame, query_points: DataFrame, count: int = 5)
             shortlists.offer(batch, np.arange(len(queries)))
         yield from shortlists.to_batches()
 
-    slices = bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS)
+    slices = bounded_slices(query_points, QUERY_POINTS_PER_PASS)
     return _best(map_against(points, slices, compare, NEIGHBOURS), count)
 
 
@@ -48,7 +48,7 @@ def indexed_neighbours(
     # No leaf is empty, so ``count`` leaves always hold enough points.
     probes = min(len(leaves), max(count, probes or round(PROBES_PER_ROOT * len(leaves) ** 0.5)))
     found = []
-    for queries in bounded_slices(query_points, "query_id", QUERY_POINTS_PER_PASS) if probes else []:
+    for queries in bounded_slices(query_points, QUERY_POINTS_PER_PASS) if probes else []:
         vectors = to_matrix(queries["vec"])
         chunks = row_chunks(len(vectors), len(centres))
         probed = np.concatenate([take_smallest(pairwise(vectors[rows], centres), probes)[1] for rows in chunks])

@@ -16,6 +16,11 @@ def rank_small_groups(rows: DataFrame, group: Sequence[str], order: Order) -> Da
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
 
 
+def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` of all rows. The last task merges that many from each core, not from each input split."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy(*order).limit(count)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``.
 

@@ -13,15 +13,8 @@ from pixlex.operators.assignment import assign_clusters
 from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
 from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS, explode_vectors
 from pixlex.operators.extraction import describe_rasters, drop_unusable_images, extract_descriptors
-from pixlex.operators.histograms import (
-    QUERY,
-    Bags,
-    inverse_frequencies,
-    rank_clusters,
-    tfidf_weights,
-    unit_length,
-)
-from pixlex.operators.history import last_snapshots, postings, stored_clusters
+from pixlex.operators.histograms import QUERY, Bags, inverse_frequencies, rank_clusters, tfidf_weights, unit_length
+from pixlex.operators.history import codebook_arrays, last_snapshots, postings, snapshot_codebooks
 from pixlex.operators.ranking import rank_large_groups, top_per_group
 from pixlex.workspace import materialize
 
@@ -103,7 +96,7 @@ def overlaps(bags: DataFrame, query_bags: DataFrame, at_least: float = 0.0) -> D
                     found = batch.select(kept).take(hits)
                     yield with_columns(found, kept, query_id=np.full(len(hits), query_id), overlap=overlap[hits])
 
-    slices = bounded_slices(query_bags.select("query_id", "words", "counts"), "query_id", QUERIES_PER_PASS)
+    slices = bounded_slices(query_bags.select("query_id", "words", "counts"), QUERIES_PER_PASS)
     return map_against(bags, slices, compare, f"{others.schema.toDDL()}, query_id long, overlap double")
 
 
@@ -117,8 +110,8 @@ def retrieval_metrics(bags: DataFrame, query_bags: DataFrame, cutoff: int = 10)
     wishes = query_bags.select("query_id", "wanted_category")
     scored = overlaps(bags.select("file_name", "labels", "words", "counts"), query_bags)
     relevant = F.array_contains("labels", F.col("wanted_category")).alias("relevant")
-    judged = join_lookup(scored, wishes, "query_id").select("query_id", "overlap", "file_name", relevant)
-    ranked = rank_large_groups(judged, QUERY, [F.desc("overlap"), "file_name"])
+    marked = join_lookup(scored, wishes, "query_id").select("query_id", "overlap", "file_name", relevant)
+    ranked = rank_large_groups(marked, QUERY, [F.desc("overlap"), "file_name"])
     places = ranked.where("relevant").select("query_id", F.col("rank").alias("place"))
     metrics = (
         rank_large_groups(places, QUERY, ["place"])
@@ -151,21 +144,16 @@ def search_runs(history: DataFrame, query_points: DataFrame, count: int = 3) ->
 
 def _query_words_by_run(final: DataFrame, query_points: DataFrame) -> DataFrame:
     """Each query's histogram under each run's codebook. There may be any number of runs, so the queries travel."""
-    centres = F.sort_array(F.collect_list(F.struct("cluster_id", "centroid")))
-    codebooks = stored_clusters(final).groupBy("run_id").agg(centres.alias("centres"))
+    word = ["run_id", "query_id", "cluster_id"]
 
     def quantize(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        vectors = to_matrix(queries["vec"])
-        ids, owners, sizes = np.unique(queries["query_id"].to_numpy(), return_inverse=True, return_counts=True)
+        vectors, owners = to_matrix(queries["vec"]), queries["query_id"].to_numpy()
         for batch in batches:
-            for run_id, entry in zip(batch["run_id"].to_pylist(), batch["centres"]):
-                clusters, centroids = entry.values.flatten()
-                best, _ = nearest(vectors, to_matrix(centroids))
-                pairs, counts = np.unique(owners * len(clusters) + best, return_counts=True)
-                query, cluster = np.divmod(pairs, len(clusters))
-                columns = [np.full(len(pairs), run_id), ids[query], clusters.take(cluster), counts, sizes[query]]
-                yield pa.record_batch(columns, ["run_id", "query_id", "cluster_id", "query_n", "query_size"])
-
-    slices = bounded_slices(query_points.select("query_id", "vec"), "query_id", QUERY_POINTS_PER_PASS)
-    schema = "run_id long, query_id long, cluster_id long, query_n long, query_size long"
-    return map_against(codebooks, slices, quantize, schema)
+            for run_id, centres in zip(batch["run_id"].to_pylist(), batch["centres"]):
+                ids, centroids = codebook_arrays(centres)
+                yield pa.record_batch([np.full(len(owners), run_id), owners, ids[nearest(vectors, centroids)[0]]], word)
+
+    slices = bounded_slices(query_points.select("query_id", "vec"), QUERY_POINTS_PER_PASS)
+    words = map_against(snapshot_codebooks(final), slices, quantize, "run_id long, query_id long, cluster_id long")
+    counts = words.groupBy(*word).agg(F.count("*").alias("query_n"))
+    return counts.withColumn("query_size", F.sum("query_n").over(Window.partitionBy("run_id", "query_id")))

@@ -19,6 +19,7 @@ from pixlex.functions.draws import arrivals, exponential_wait, exponential_waits
 from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.codebook import MAX_CENTRES, Codebook
 from pixlex.operators.descriptors import POINT_KEY
+from pixlex.operators.ranking import top_rows
 
 LOT = "_lot"
 MIN_PROPOSALS = 16
@@ -43,7 +44,7 @@ def init_uniform(points: DataFrame, k: int, seed: int = 0, key: Sequence[str] =
     """Draw ``k`` points without replacement, or all if there are fewer: ``cluster_id``, key, ``centroid``."""
     _check_draws(k)
     order = [seeded_hash(key, seed), *key]
-    drawn = points.orderBy(*order).limit(k)
+    drawn = top_rows(points, order, k)
     number = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
     return drawn.select(number.alias("cluster_id"), *key, F.col("vec").alias("centroid"))
 
@@ -57,13 +58,8 @@ def sample_weighted(
     """
     _check_draws(draws)
     # Only the rows that are first to arrive once can be among the first arrivals at all.
-    leaders = (
-        rows.where(F.col(weight) > 0)
-        .withColumn("_arrival", exponential_wait(key, seed) / F.col(weight))
-        .orderBy("_arrival", *key)
-        .limit(draws)
-        .toArrow()
-    )
+    timed = rows.where(F.col(weight) > 0).withColumn("_arrival", exponential_wait(key, seed) / F.col(weight))
+    leaders = top_rows(timed, ["_arrival", *key], draws).toArrow()
     race = arrivals(leaders["_arrival"].to_numpy(), leaders[weight].to_numpy(), np.random.default_rng(seed))
     drawn = leaders.select(rows.columns).take(pa.array([row for _, row in islice(race, draws)], pa.int64()))
     numbers = pa.array(range(1, drawn.num_rows + 1), pa.int32())

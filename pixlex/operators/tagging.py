@@ -101,7 +101,7 @@ def predict_naive_bayes(bags: DataFrame, model: DataFrame, vocabulary: np.ndarra
                 best[better], highest[better] = label, scores[better]
             yield with_columns(batch, kept, predicted=classes["label"].take(best), score=highest)
 
-    slices = bounded_slices(model, "label", max(1, MODEL_CELLS_PER_PASS // len(vocabulary)))
+    slices = bounded_slices(model, max(1, MODEL_CELLS_PER_PASS // len(vocabulary)))
     winners = map_against(bags, slices, predict, f"{others.schema.toDDL()}, predicted string, score double")
     order = [F.round("score", STATISTIC_DECIMALS).desc(), "predicted"]
     return top_per_group(winners, ["file_name"], order, 1).drop("rank")

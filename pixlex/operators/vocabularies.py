@@ -48,7 +48,7 @@ def train_label_vocabularies(
     trained = []
     with training_blocks(points, ["labels", "vec"], key, seed) as blocks:
         labels = blocks.mapInArrow(_labels_in_use, "label string").distinct()
-        for names in bounded_slices(labels, "label", max(1, CENTRES_PER_PASS // k)):
+        for names in bounded_slices(labels, max(1, CENTRES_PER_PASS // k)):
             names = names.sort_by("label").combine_chunks()
             clusters = _train(blocks, _by_label(names["label"]), names, [k] * len(names), seed, max_iter)
             trained.append(spark.createDataFrame(clusters, schema))

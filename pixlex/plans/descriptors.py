@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pixlex.jobs import descriptors as jobs
 from pixlex.plans.collection import Collection, share_number
+from pixlex.sources.current import read_current_descriptors, upsert_descriptors
 from pixlex.sources.text_vectors import write_lines
 from pixlex.workspace import scratch_folder
 
@@ -40,6 +41,6 @@ def upsert_descriptor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive, in batches that ignore time, into a table of each image's latest extraction."""
     rows, table = Collection(spark, data_dir).descriptors(), scratch_folder(spark, "current-descriptors")
     for batch in range(UPSERT_BATCHES):
-        jobs.upsert_descriptors(rows.where(share_number("record_id", UPSERT_BATCHES) == batch), table)
-    current = jobs.read_current_descriptors(spark, table)
+        upsert_descriptors(rows.where(share_number("record_id", UPSERT_BATCHES) == batch), table)
+    current = read_current_descriptors(spark, table)
     return current.select("file_name", "record_id", "features", F.size("features").alias("n_descriptors"))

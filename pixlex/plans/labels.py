@@ -8,6 +8,7 @@ from pixlex.operators.cooccurrence import label_pairs
 from pixlex.operators.labels import annotation_problems, category_counts, label_facts
 from pixlex.plans.collection import Collection, share_number
 from pixlex.sources import labels as label_files
+from pixlex.sources.current import merge_delivery, read_current_labels
 from pixlex.sources.files import write_files
 from pixlex.sources.reports import write_report
 from pixlex.workspace import materialize, scratch_folder
@@ -62,8 +63,8 @@ def merge_label_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the documents, in deliveries that ignore time, into a table of each image's current categories."""
     documents, table = Collection(spark, data_dir).table("annotation_docs"), scratch_folder(spark, "current-labels")
     for delivery in range(DELIVERIES):
-        jobs.merge_delivery(documents.where(share_number("doc_id", DELIVERIES) == delivery), table)
-    return jobs.read_current_labels(spark, table).drop("delivered_at")
+        merge_delivery(documents.where(share_number("doc_id", DELIVERIES) == delivery), table)
+    return read_current_labels(spark, table).drop("delivered_at")
 
 
 def read_label_map(spark: SparkSession, data_dir: str) -> DataFrame:

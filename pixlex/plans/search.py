@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixlex.jobs import indexes
 from pixlex.jobs.search import search_queries
 from pixlex.operators.histograms import (
     QUERY,
@@ -17,6 +16,7 @@ from pixlex.operators.matching import ratio_test_matches
 from pixlex.operators.neighbours import exact_neighbours
 from pixlex.operators.search import retrieval_metrics, search_runs, similar_images
 from pixlex.plans.collection import Collection, period_number
+from pixlex.sources import indexes
 from pixlex.workspace import materialize, scratch_folder
 
 INDEX_UPDATED_ON = "2024-03-22"

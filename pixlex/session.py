@@ -14,7 +14,7 @@ DEFAULTS = {
     # Split a hot join key even when that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can hold a whole image or thousands of descriptors, so the usual 4,096 rows at a time are too many.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
     # Streaming de-duplication remembers every extraction, so its state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

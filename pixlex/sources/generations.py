@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.sources.files import COMPLETE_MARKER, Location
+from pixlex.sources.tables import write_table
 
 GENERATION = "generation"
 
@@ -29,14 +30,14 @@ class Generations:
     def append(self, rows: DataFrame) -> None:
         """Store the rows as a new generation."""
         folder = self.next_folder()
-        rows.write.parquet(str(folder))
+        write_table(rows, folder, mode="error")
         folder.mark_complete()
 
     def write_once(self, number: int, rows: DataFrame) -> None:
         """Store the rows as the given generation, unless an earlier attempt completed it."""
         folder = self.folder(number)
         if not folder.is_complete():
-            rows.write.parquet(str(folder), mode="overwrite")
+            write_table(rows, folder)
             folder.mark_complete()
 
     def read(self, schema: str, numbers: list[int] | None = None) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixlex.jobs.descriptors import EXTRACTION_ORDER
 from pixlex.operators.bounds import join_lookup
 from pixlex.operators.descriptors import POINT_KEY, explode_vectors
 from pixlex.operators.histograms import count_words
 from pixlex.operators.neighbours import indexed_neighbours
 from pixlex.operators.ranking import rank_large_groups
 from pixlex.operators.tree import TREE, assign_leaves, train_tree
+from pixlex.sources.current import EXTRACTION_ORDER
 from pixlex.sources.revisions import RevisedTable
 from pixlex.sources.tables import write_table
 

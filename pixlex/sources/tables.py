@@ -18,6 +18,9 @@ TABLES = {
     "pca_model": schemas.PROJECTION,
 }
 
+# A photograph's descriptors make a row of megabytes, and Spark's reader unpacks up to a whole row group at once.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps one of the ``TABLES``."""
@@ -34,9 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def parquet_options(rows: DataFrame) -> dict:
+    """Writer options that keep a table readable in little memory if its rows hold whole lists of descriptors."""
+    return SMALL_ROW_GROUPS if "features" in rows.columns else {}
+
+
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, and return a reader of what is now stored at ``path``."""
-    rows.write.parquet(str(path), mode=mode, partitionBy=list(partition_by))
+    rows.write.options(**parquet_options(rows)).parquet(str(path), mode=mode, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(rows.columns)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixlex.functions.vectors import sound_vectors
 from pixlex.operators.extraction import OK, extract_descriptors
 from pixlex.schemas import DESCRIPTORS
+from pixlex.sources.tables import parquet_options
 from pixlex.streaming.runner import start
 
 EXTRACTIONS = "file_name string, modified_at timestamp_ntz, features array<array<double>>, status string"
@@ -79,4 +80,5 @@ def _first_in_task(key: str) -> Column:
 
 
 def _start_table(rows: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    return start(rows.writeStream.format("parquet").partitionBy("status").option("path", str(output)), output, interval)
+    writer = rows.writeStream.format("parquet").partitionBy("status").options(path=str(output), **parquet_options(rows))
+    return start(writer, output, interval)

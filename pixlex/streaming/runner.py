@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixlex.sources.files import Location
 from pixlex.sources.generations import Generations
+from pixlex.sources.tables import write_table
 from pixlex.workspace import scratch_folder
 
 
@@ -39,7 +40,7 @@ def replay(rows: DataFrame, delivery: Column, deliveries: int) -> Iterator[DataF
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("delivery", delivery).write.parquet(str(waiting), partitionBy="delivery")
+    write_table(rows.withColumn("delivery", delivery), waiting, "error", ["delivery"])
     inbox.create()
     for number in range(deliveries):
         if (files := waiting / f"delivery={number}").exists():

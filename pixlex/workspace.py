@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.sources.files import Location
+from pixlex.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,7 +49,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", mode="error")

@@ -57,10 +57,11 @@ def test_a_lookup_beyond_its_bound_is_salted_instead_of_broadcast(spark, skewed,
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
 
 
-def test_slices_hold_every_row_once_and_keep_keys_together(spark):
-    slices = list(bounds.bounded_slices(spark.range(600).selectExpr("id", "id div 3 AS key"), "key", 200))
-    assert sorted(row for table in slices for row in table["id"].to_pylist()) == list(range(600))
-    assert sum(len(table["key"].unique()) for table in slices) == 200 and max(map(len, slices)) <= 200
+@pytest.mark.parametrize(("rows", "sizes"), [(0, []), (200, [200]), (450, [200, 200, 50])])
+def test_slices_hold_every_row_once_and_never_exceed_their_bound(spark, rows, sizes):
+    slices = list(bounds.bounded_slices(spark.range(rows), 200))
+    assert sorted(row for table in slices for row in table["id"].to_pylist()) == list(range(rows))
+    assert list(map(len, slices)) == sizes
 
 
 @pytest.mark.parametrize("edges_per_task", [1_000_000, 40])

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from pixlex.jobs import indexes
 from pixlex.operators import matching, neighbours, search
 from pixlex.operators.histograms import QUERY, word_bags
 from pixlex.plans import vocabulary
 from pixlex.plans.search import approximate_nearest_descriptors
+from pixlex.sources import indexes
 from tests import samples
 from tests.brute_force import distances
 from tests.samples import frame
@@ -52,6 +52,19 @@ def test_exact_neighbours_among_many_ties(spark, monkeypatch, points_per_pass):
     assert_same_rows(neighbours.exact_neighbours(points, query_points(spark, queries)), expected)
 
 
+@pytest.mark.parametrize("points_per_pass", [100, 2])
+def test_each_run_is_searched_by_its_own_last_snapshot(spark, monkeypatch, points_per_pass):
+    monkeypatch.setattr(search, "QUERY_POINTS_PER_PASS", points_per_pass)
+    rows = [
+        (1, 0, 0, [0.0], ["stale"], 1.0),
+        (1, 4, 3, [0.0], ["a", "a", "b"], 0.0),
+        (1, 4, 8, [10.0], ["a", "c"], 0.0),
+        (2, 0, 0, [99.0], ["d"], 0.0),
+    ]
+    found = search.search_runs(frame(spark, rows, samples.HISTORY), query_points(spark, {7: [(1,), (5,), (9,)]}), 2)
+    assert_same_rows(found, [(1, 7, 1, "a", 1.0), (1, 7, 2, "b", 1 / 3), (2, 7, 1, "d", 1 / 3)])
+
+
 def test_an_archive_with_fewer_points_than_are_asked_for(spark, tmp_path):
     points, queries = samples.points(spark, {"a": [(0, 0), (3, 4)]}), query_points(spark, {1: [(3, 4)]})
     expected = [(1, 0, 1, 0, 1, "a", 0.0), (1, 0, 2, 0, 0, "a", 25.0)]

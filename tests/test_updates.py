@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pixlex.jobs.descriptors import read_current_descriptors, upsert_descriptors
-from pixlex.jobs.indexes import index_changes, read_live_index, update_live_index
-from pixlex.jobs.labels import merge_delivery, read_current_labels
-from pixlex.schemas import ANNOTATION_DOCS
+from pixlex.jobs import upkeep
+from pixlex.schemas import ANNOTATION_DOCS, IMAGE_FILES
+from pixlex.sources.current import merge_delivery, read_current_descriptors, read_current_labels, upsert_descriptors
+from pixlex.sources.indexes import index_changes, read_live_index, update_live_index
 from pixlex.sources.revisions import RevisedTable
+from pixlex.sources.tables import write_table
 from tests import samples
 from tests.samples import descriptor, document, frame
 from tests.support import tuples
@@ -68,3 +69,19 @@ def test_a_late_document_never_overwrites_a_newer_one(spark, tmp_path):
         merge_delivery(frame(spark, delivery, ANNOTATION_DOCS), tmp_path)
     current = read_current_labels(spark, tmp_path).drop("delivered_at")
     assert tuples(current) == [(1, 3, "new.jpg", []), (2, 8, "b.jpg", [3, 7])]
+
+
+def test_the_upkeep_jobs_chain_from_an_inbox_to_an_index(spark, tmp_path):
+    write_table(samples.descriptor_rows(spark, sum(BATCHES, [])), tmp_path / "inbox")
+    write_table(samples.codebook(spark, {10: descriptor(0), 20: descriptor(9)}), tmp_path / "codebook")
+    assert upkeep.watch_descriptors(spark, tmp_path / "inbox", tmp_path / "stored").count() == 8
+    assert tuples(upkeep.upsert(spark, tmp_path / "inbox", tmp_path / "current"), "record_id") == [(3,), (6,)]
+    postings = upkeep.update_index(spark, tmp_path / "stored", tmp_path / "codebook", tmp_path / "index")
+    assert tuples(postings) == [(10, "emptied", 1), (10, "tied", 1), (20, "replaced", 2)]
+
+
+def test_the_upkeep_jobs_for_files_and_documents(spark, tmp_path):
+    write_table(frame(spark, [("a.png", MONDAY, samples.png(samples.picture(1)))], IMAGE_FILES), tmp_path / "files")
+    write_table(frame(spark, [(8, MONDAY, document({1: "a.png"}, None, [(1, 5)]))], ANNOTATION_DOCS), tmp_path / "docs")
+    assert tuples(upkeep.watch_images(spark, tmp_path / "files", tmp_path / "described"), "status") == [("ok",)]
+    assert tuples(upkeep.merge_labels(spark, tmp_path / "docs", tmp_path / "labels"), "category_ids") == [([5],)]
