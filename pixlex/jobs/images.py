@@ -3,11 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixlex.jobs.arguments import check_counts, check_paths
 from pixlex.operators.extraction import describe_rasters, extract_descriptors
-from pixlex.sources.descriptors import write_descriptors
+from pixlex.sources.descriptors import as_extractions, write_descriptors
 from pixlex.sources.images import read_image_pack, read_images, read_rasters, write_image_pack
 
 log = logging.getLogger(__name__)
@@ -36,8 +35,7 @@ def extract_files(spark: SparkSession, images: str, output: str) -> DataFrame:
 
 
 def _store(described: DataFrame, output: str) -> DataFrame:
-    rows = described.select(F.col("path").alias("file_name"), "height", "width", "features", "status")
-    stored = write_descriptors(rows, output)
+    stored = write_descriptors(as_extractions(described), output)
     counts = dict(sorted(stored.groupBy("status").count().collect()))
     log.info("read %d images: %s", sum(counts.values()), counts)
     return stored

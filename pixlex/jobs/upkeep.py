@@ -1,36 +1,44 @@
-"""Jobs that keep stored tables and indexes current, batch by batch or by watching an inbox."""
+"""Jobs that keep stored tables and indexes current, batch by batch or by watching an inbox.
+
+A batch only ever adds to what is stored. Now and then, pass ``compact`` to also rewrite it without replaced rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.jobs.arguments import check_counts, check_paths
 from pixlex.schemas import ANNOTATION_DOCS, DESCRIPTORS, IMAGE_FILES
-from pixlex.sources.current import merge_delivery, read_current_descriptors, read_current_labels, upsert_descriptors
+from pixlex.sources import current, indexes
 from pixlex.sources.descriptors import read_descriptors
-from pixlex.sources.indexes import read_live_index, update_live_index
 from pixlex.sources.snapshots import find_snapshot, read_codebook
 from pixlex.streaming.intake import read_extractions, read_intake, start_extraction, start_intake
 from pixlex.streaming.runner import read_inbox
 
 
-def upsert(spark: SparkSession, batch: str, table: str) -> DataFrame:
+def upsert(spark: SparkSession, batch: str, table: str, compact: bool = False) -> DataFrame:
     """Merge a batch of descriptor rows into a table of every image's latest extraction."""
     check_paths(spark, [batch], table)
-    upsert_descriptors(read_descriptors(spark, batch), table)
-    return read_current_descriptors(spark, table)
+    current.upsert_descriptors(read_descriptors(spark, batch), table)
+    if compact:
+        current.latest_extractions(spark, table).compact()
+    return current.read_current_descriptors(spark, table)
 
 
-def update_index(spark: SparkSession, batch: str, snapshot: str, index: str) -> DataFrame:
+def update_index(spark: SparkSession, batch: str, snapshot: str, index: str, compact: bool = False) -> DataFrame:
     """Merge a batch of descriptor rows into an inverted index. Use the same snapshot for every batch."""
     check_paths(spark, [batch, find_snapshot(spark, snapshot)], index)
-    update_live_index(read_descriptors(spark, batch), read_codebook(spark, snapshot), index)
-    return read_live_index(spark, index)
+    indexes.update_live_index(read_descriptors(spark, batch), read_codebook(spark, snapshot), index)
+    if compact:
+        indexes.live_index(spark, index).compact()
+    return indexes.read_live_index(spark, index)
 
 
-def merge_labels(spark: SparkSession, delivery: str, table: str) -> DataFrame:
+def merge_labels(spark: SparkSession, delivery: str, table: str, compact: bool = False) -> DataFrame:
     """Merge a Parquet table of delivered annotation documents into a table of every image's current categories."""
     check_paths(spark, [delivery], table)
-    merge_delivery(spark.read.schema(ANNOTATION_DOCS).parquet(str(delivery)), table)
-    return read_current_labels(spark, table)
+    current.merge_delivery(spark.read.schema(ANNOTATION_DOCS).parquet(str(delivery)), table)
+    if compact:
+        current.latest_statements(spark, table).compact()
+    return current.read_current_labels(spark, table)
 
 
 def watch_images(

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pixlex.operators.ranking import rank_small_groups
 
+# The room left around the clusters on each axis, and the name of a cluster in a chart.
 AXIS_PADDING = 30
+CLUSTER_LABEL = "cluster_%d"
 
 
 def axis_ranges(visual: DataFrame, pad: float = AXIS_PADDING) -> DataFrame:
@@ -32,7 +34,7 @@ def trajectory_frames(visual: DataFrame, pad: float = AXIS_PADDING) -> DataFrame
 def chart_series(analysis: DataFrame, *measures: str) -> DataFrame:
     """The given measures by ``cluster_label``, with each bar's ``position`` in its run's animation."""
     ordered = rank_small_groups(analysis, ["run_id"], ["iteration", "cluster_id"])
-    label = F.format_string("cluster_%d", "cluster_id").alias("cluster_label")
+    label = F.format_string(CLUSTER_LABEL, "cluster_id").alias("cluster_label")
     return ordered.select("run_id", F.col("rank").alias("position"), "iteration", label, *measures)
 
 

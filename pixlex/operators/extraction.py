@@ -6,7 +6,7 @@ Every image keeps its row and gets a ``status``, so that one bad file never stop
 - ``featureless``: decoded, but without a keypoint
 - ``empty``, ``not_image``: no bytes, or not the bytes of a JPEG or PNG file
 - ``corrupt``: cut off or damaged
-- ``unsupported``: a variant, such as progressive JPEG, that ``sources.images.read_rasters`` reads instead
+- ``unsupported``: over 134 megapixels, or a variant such as progressive JPEG that needs ``read_rasters``
 """
 
 import struct

@@ -14,37 +14,39 @@ DOCUMENT_ORDER = ("delivered_at", "doc_id")
 CURRENT_LABELS = "image_id long, delivered_at timestamp_ntz, doc_id long, image_path string, category_ids array<long>"
 
 
+def latest_extractions(spark: SparkSession, table: str) -> RevisedTable:
+    """The stored table behind ``upsert_descriptors``."""
+    return RevisedTable(spark, table, DESCRIPTORS, "file_name", EXTRACTION_ORDER)
+
+
+def latest_statements(spark: SparkSession, table: str) -> RevisedTable:
+    """The stored table behind ``merge_delivery``."""
+    return RevisedTable(spark, table, CURRENT_LABELS, "image_id", DOCUMENT_ORDER)
+
+
 def upsert_descriptors(batch: DataFrame, table: str) -> None:
     """Merge descriptor rows into a table that holds the latest extraction of every image.
 
     An extraction without sound descriptors is remembered too, so that an older one cannot come back.
     """
-    _latest_extractions(batch.sparkSession, table).merge(
+    latest_extractions(batch.sparkSession, table).merge(
         batch, prepare=lambda winners: winners.withColumn("features", sound_vectors("features"))
     )
 
 
 def read_current_descriptors(spark: SparkSession, table: str) -> DataFrame:
     """The images that ``upsert_descriptors`` currently holds descriptors for."""
-    return _latest_extractions(spark, table).read().where(F.size("features") > 0)
+    return latest_extractions(spark, table).read().where(F.size("features") > 0)
 
 
 def merge_delivery(documents: DataFrame, table: str) -> None:
     """Merge delivered documents into a table that holds, for each image, what the latest document says of it."""
     statements = image_statements(parse_annotations(documents))
-    _latest_statements(documents.sparkSession, table).merge(
+    latest_statements(documents.sparkSession, table).merge(
         statements.withColumn("image_path", F.array_min("names")).drop("names")
     )
 
 
 def read_current_labels(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``merge_delivery`` maintains."""
-    return _latest_statements(spark, table).read()
-
-
-def _latest_extractions(spark: SparkSession, table: str) -> RevisedTable:
-    return RevisedTable(spark, table, DESCRIPTORS, "file_name", EXTRACTION_ORDER)
-
-
-def _latest_statements(spark: SparkSession, table: str) -> RevisedTable:
-    return RevisedTable(spark, table, CURRENT_LABELS, "image_id", DOCUMENT_ORDER)
+    return latest_statements(spark, table).read()

@@ -8,6 +8,12 @@ from pixlex.schemas import DESCRIPTORS
 from pixlex.sources.tables import write_table
 
 
+def as_extractions(described: DataFrame) -> DataFrame:
+    """Described images as rows of a descriptor table: named ``file_name``, stamped in UTC, without keypoints."""
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return described.withColumnRenamed("path", "file_name").withColumn("extracted_at", now).drop("keypoints")
+
+
 def write_descriptors(descriptors: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write rows with ``file_name`` and ``features`` as Parquet, and return the stored rows.
 

@@ -49,7 +49,10 @@ class Location:
 
     def mark_complete(self) -> None:
         """Record that the folder is whole. Some committers write this marker themselves and some do not."""
-        self._system.createNewFile((self / COMPLETE_MARKER)._path)
+        (self / COMPLETE_MARKER).touch()
+
+    def touch(self) -> None:
+        self._system.createNewFile(self._path)
 
     def move_to(self, target: "Location") -> None:
         self._system.mkdirs(target._path.getParent())

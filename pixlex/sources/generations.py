@@ -6,6 +6,8 @@ from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.tables import write_table
 
 GENERATION = "generation"
+# Marks a generation that stands for all earlier ones.
+BASE_MARKER = "_BASE"
 
 
 class Generations:
@@ -19,9 +21,10 @@ class Generations:
         return self.root / f"{GENERATION}={number}"
 
     def numbers(self) -> list[int]:
-        """The complete generations, oldest first."""
-        markers = self.root.matches(f"{GENERATION}=*/{COMPLETE_MARKER}")
-        return sorted(_number(marker.rpartition("/")[0]) for marker in markers)
+        """The complete generations that have not been replaced, oldest first."""
+        complete = self._marked(COMPLETE_MARKER)
+        base = max(complete & self._marked(BASE_MARKER), default=0)
+        return sorted(number for number in complete if number >= base)
 
     def next_folder(self) -> Location:
         """A folder that does not exist yet, numbered after all that do, complete or not."""
@@ -33,6 +36,13 @@ class Generations:
         write_table(rows, folder, mode="error")
         folder.mark_complete()
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store the rows as a new generation that, once it is complete, takes the place of all earlier ones."""
+        folder = self.next_folder()
+        (folder / BASE_MARKER).touch()
+        write_table(rows, folder, mode="append")
+        folder.mark_complete()
+
     def write_once(self, number: int, rows: DataFrame) -> None:
         """Store the rows as the given generation, unless an earlier attempt completed it."""
         folder = self.folder(number)
@@ -52,6 +62,9 @@ class Generations:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).option("basePath", str(self.root)).parquet(*folders)
 
+    def _marked(self, marker: str) -> set[int]:
+        return {_number(path.rpartition("/")[0]) for path in self.root.matches(f"{GENERATION}=*/{marker}")}
+
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixlex.operators.bounds import join_lookup
-from pixlex.operators.descriptors import POINT_KEY, explode_vectors
+from pixlex.operators.descriptors import POINT_KEY, explode_descriptors
 from pixlex.operators.histograms import count_words
 from pixlex.operators.neighbours import indexed_neighbours
 from pixlex.operators.ranking import rank_large_groups
@@ -33,26 +33,35 @@ def read_cluster_postings(spark: SparkSession, path: str, cluster_id: int) -> Da
     return spark.read.schema(POSTINGS).parquet(str(path)).where(F.col("cluster_id") == cluster_id)
 
 
+def live_index(spark: SparkSession, path: str) -> RevisedTable:
+    """The stored table behind ``update_live_index``."""
+    return RevisedTable(spark, path, LIVE_POSTINGS, "file_name", EXTRACTION_ORDER)
+
+
 def update_live_index(batch: DataFrame, codebook: DataFrame, path: str) -> None:
     """Merge descriptor rows into an index of every image's latest extraction, creating it if need be.
 
-    Only extractions that are newer than the indexed ones are assigned to clusters, and each replaces all the
-    postings of its image.
+    Only the batch is assigned to clusters, and only its word counts are shuffled. An extraction that is newer than
+    the indexed one replaces all the postings of its image.
     """
-    extraction = ["file_name", *EXTRACTION_ORDER, "replaces"]
+    extraction = ["file_name", *EXTRACTION_ORDER]
+    counted = count_words(explode_descriptors(batch, "extracted_at"), codebook, extraction)
+    # A posting without a cluster records the extraction itself, even if it has no descriptors.
+    extractions = (
+        counted.unionByName(batch.select(extraction), allowMissingColumns=True)
+        .groupBy(extraction)
+        .agg(F.collect_set(F.struct("cluster_id", "n")).alias("postings"))
+    )
 
-    def to_postings(winners: DataFrame) -> DataFrame:
-        postings = count_words(explode_vectors(winners, *extraction), codebook, extraction)
-        # A row without a cluster records the extraction itself, even if it has no descriptors.
-        stored = postings.unionByName(winners.select(extraction), allowMissingColumns=True)
-        return stored.sortWithinPartitions("cluster_id")
+    def by_cluster(winners: DataFrame) -> DataFrame:
+        return winners.select("*", F.inline("postings")).drop("postings").sortWithinPartitions("cluster_id")
 
-    _live_index(batch.sparkSession, path).merge(batch, to_postings)
+    live_index(batch.sparkSession, path).merge(extractions, by_cluster)
 
 
 def read_live_index(spark: SparkSession, path: str) -> DataFrame:
     """``cluster_id``, ``file_name`` and ``n`` as the index stands now."""
-    postings = _live_index(spark, path).read().where(F.col("cluster_id").isNotNull())
+    postings = live_index(spark, path).read().where(F.col("cluster_id").isNotNull())
     return postings.select("cluster_id", "file_name", "n")
 
 
@@ -88,7 +97,3 @@ def search_neighbour_index(query_points: DataFrame, path: str, count: int = 5, p
     spark = query_points.sparkSession
     tree = spark.read.schema(TREE).parquet(f"{path}/tree")
     return indexed_neighbours(spark.read.schema(ENTRIES).parquet(f"{path}/entries"), tree, query_points, count, probes)
-
-
-def _live_index(spark: SparkSession, path: str) -> RevisedTable:
-    return RevisedTable(spark, path, LIVE_POSTINGS, "file_name", EXTRACTION_ORDER)

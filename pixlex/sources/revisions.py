@@ -14,7 +14,7 @@ class RevisedTable:
 
     A merge appends only the rows that beat what is stored, each noting the generation that it ``replaces``.
     Of the stored rows it reads nothing but keys and versions, and it rewrites none of them. There must be one
-    writer at a time. To shed replaced rows, merge ``read()`` into a new table.
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, version: Sequence[str]):
@@ -48,3 +48,7 @@ class RevisedTable:
             .drop("stored")
         )
         self._generations.append(prepare(winners) if prepare else winners)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one generation, so that reads and merges no longer open the earlier ones."""
+        self._generations.replace_all(self.read())

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixlex.functions.vectors import sound_vectors
 from pixlex.operators.extraction import OK, extract_descriptors
 from pixlex.schemas import DESCRIPTORS
+from pixlex.sources.descriptors import as_extractions
 from pixlex.sources.tables import parquet_options
 from pixlex.streaming.runner import start
 
@@ -25,8 +26,7 @@ def start_extraction(
     Give ``partitions`` to spread batches that are too small to occupy the cluster by themselves.
     """
     described = extract_descriptors(files.repartition(partitions, "path") if partitions else files)
-    rows = described.select(F.col("path").alias("file_name"), "modified_at", "features", "status")
-    return _start_table(rows, output, interval)
+    return _start_table(as_extractions(described), output, interval)
 
 
 def read_extractions(spark: SparkSession, output: str) -> DataFrame:

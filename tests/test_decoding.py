@@ -74,6 +74,7 @@ def test_unusable_files_get_a_status_and_stop_nothing(spark):
         "hollow.jpg": (jpeg[: len(jpeg) // 2] + jpeg[-2:], "corrupt"),
         "markers.jpg": (b"\xff\xd8\xff\xd9", "corrupt"),
         "deep.png": (png(picture(5), depth=16), "unsupported"),
+        "vast.jpg": (jpeg.replace(b"\x08\x00\x60\x00\x78", b"\x08\xff\xf0\xff\xf0"), "unsupported"),
         "progressive.jpg": (reencode(spark, whole, "jpeg", progressive=True), "unsupported"),
     }
     images = frame(spark, [(path, content) for path, (content, _) in files.items()], IMAGES)

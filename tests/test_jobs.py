@@ -101,8 +101,8 @@ def test_extraction_reports_its_input_and_records_what_it_rejects(spark, photos,
 
 def test_the_jvm_decoder_gives_the_same_results_for_lossless_files(spark, photos, tmp_path):
     pack(spark, photos, tmp_path / "pack", 2)
-    from_pack = extract(spark, tmp_path / "pack", tmp_path / "a", 2).drop("status")
-    assert_same_rows(extract_files(spark, photos, tmp_path / "b").drop("status"), from_pack)
+    from_pack = extract(spark, tmp_path / "pack", tmp_path / "a", 2).drop("status", "extracted_at")
+    assert_same_rows(extract_files(spark, photos, tmp_path / "b").drop("status", "extracted_at"), from_pack)
     write_codebook(samples.codebook(spark, {1: samples.descriptor(90), 2: samples.descriptor(0, 90)}), tmp_path / "c")
     hits = tuples(search_files(spark, photos, tmp_path / "c", tmp_path / "hits"))
     assert tuples(search_files(spark, photos, tmp_path / "c", tmp_path / "hits", any_format=True)) == hits != []

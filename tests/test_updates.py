@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pixlex.functions.sift import sift
 from pixlex.jobs import upkeep
 from pixlex.schemas import ANNOTATION_DOCS, IMAGE_FILES
 from pixlex.sources.current import merge_delivery, read_current_descriptors, read_current_labels, upsert_descriptors
@@ -46,6 +47,17 @@ def test_a_stop_during_a_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [("a", 2)]
 
 
+def test_compacting_keeps_the_rows_and_still_turns_away_older_ones(spark, tmp_path):
+    schema = "key string, version long"
+    table = RevisedTable(spark, tmp_path, schema, "key", ["version"])
+    table.merge(frame(spark, [("a", 1), ("b", 5)], schema))
+    table.merge(frame(spark, [("a", 2), ("c", 1)], schema))
+    table.compact()
+    assert all("generation=2" in file for file in table.read().inputFiles() if "generation=" in file)
+    table.merge(frame(spark, [("a", 3), ("b", 4)], schema))
+    assert tuples(table.read()) == [("a", 3), ("b", 5), ("c", 1)]
+
+
 def test_an_index_update_touches_only_newer_extractions(spark, tmp_path):
     codebook = samples.codebook(spark, {10: descriptor(0), 20: descriptor(9)})
     update_live_index(samples.descriptor_rows(spark, BATCHES[0] + BATCHES[2]), codebook, tmp_path)
@@ -75,13 +87,22 @@ def test_the_upkeep_jobs_chain_from_an_inbox_to_an_index(spark, tmp_path):
     write_table(samples.descriptor_rows(spark, sum(BATCHES, [])), tmp_path / "inbox")
     write_table(samples.codebook(spark, {10: descriptor(0), 20: descriptor(9)}), tmp_path / "codebook")
     assert upkeep.watch_descriptors(spark, tmp_path / "inbox", tmp_path / "stored").count() == 8
-    assert tuples(upkeep.upsert(spark, tmp_path / "inbox", tmp_path / "current"), "record_id") == [(3,), (6,)]
-    postings = upkeep.update_index(spark, tmp_path / "stored", tmp_path / "codebook", tmp_path / "index")
+    current = upkeep.upsert(spark, tmp_path / "inbox", tmp_path / "current", compact=True)
+    assert tuples(current, "record_id") == [(3,), (6,)]
+    postings = upkeep.update_index(spark, tmp_path / "stored", tmp_path / "codebook", tmp_path / "index", compact=True)
     assert tuples(postings) == [(10, "emptied", 1), (10, "tied", 1), (20, "replaced", 2)]
 
 
-def test_the_upkeep_jobs_for_files_and_documents(spark, tmp_path):
-    write_table(frame(spark, [("a.png", MONDAY, samples.png(samples.picture(1)))], IMAGE_FILES), tmp_path / "files")
+def test_a_file_that_is_extracted_again_replaces_its_descriptors(spark, tmp_path):
+    for version in (1, 2):
+        listing = frame(spark, [("latest.png", MONDAY, samples.png(samples.picture(version)))], IMAGE_FILES)
+        write_table(listing, tmp_path / "inbox", mode="append")
+        upkeep.watch_images(spark, tmp_path / "inbox", tmp_path / "described")
+        current = upkeep.upsert(spark, tmp_path / "described", tmp_path / "current")
+        assert tuples(current, "features") == [(sift(samples.picture(version))[1].tolist(),)]
+
+
+def test_a_delivery_is_merged_from_its_path(spark, tmp_path):
     write_table(frame(spark, [(8, MONDAY, document({1: "a.png"}, None, [(1, 5)]))], ANNOTATION_DOCS), tmp_path / "docs")
-    assert tuples(upkeep.watch_images(spark, tmp_path / "files", tmp_path / "described"), "status") == [("ok",)]
-    assert tuples(upkeep.merge_labels(spark, tmp_path / "docs", tmp_path / "labels"), "category_ids") == [([5],)]
+    labels = upkeep.merge_labels(spark, tmp_path / "docs", tmp_path / "labels", compact=True)
+    assert tuples(labels, "category_ids") == [([5],)]
