@@ -10,11 +10,16 @@ WORKING_CELLS = 1 << 21
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a float64 matrix with one row per list."""
+    return to_stored_matrix(vectors).astype(np.float64, copy=False)
+
+
+def to_stored_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Like ``to_matrix``, but without converting the values, which may be cached as bytes."""
     if len(vectors) == 0:
         return np.empty((0, 0))
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

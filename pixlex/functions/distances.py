@@ -4,10 +4,8 @@ import numpy as np
 
 from pixlex.functions.arrays import row_chunks
 
-# Scores this close, relative to the vectors' squared lengths, may be in the wrong order after rounding.
-NEAR_TIE = 1e-12
 # Vectors are compared in chunks of about this many values, which stay in the processor's cache.
-CACHED_CELLS = 1 << 16
+CACHED_CELLS = 1 << 18
 MIN_ROWS_PER_PRODUCT = 64
 
 
@@ -40,33 +38,45 @@ def take_smallest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     return np.nonzero(found)[0], columns[found], values[found]
 
 
-def nearest(
-    vectors: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Position of, and squared distance to, each vector's nearest centre. The first centre wins a tie.
+def nearest(vectors: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The result of ``nearest_positions``, and the squared distances to those centres."""
+    best = nearest_positions(vectors, centres, skip)
+    return best, distances_to(vectors, centres, best)
 
-    ``skip`` names one centre per vector to pass over, which finds runners-up. A matrix product picks the
-    winner; near ties and the distances returned are computed from the differences themselves.
+
+def nearest_positions(vectors: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
+    """The position of each vector's nearest centre. The first centre wins a tie.
+
+    ``skip`` names one centre per vector to pass over, which finds runners-up. A matrix product picks the winner, in
+    single precision if the vectors are bytes. Wherever its rounding error could have changed the winner, the
+    differences themselves decide.
     """
-    scaled, offsets = -2.0 * centres.T, squared_norms(centres)
-    best = np.empty(len(vectors), np.int64)
-    distances = np.empty(len(vectors))
-    span = max(centres.shape)
+    precision = np.float32 if vectors.dtype == np.uint8 else np.float64
+    scaled, offsets = (-2.0 * centres.T).astype(precision), squared_norms(centres).astype(precision)
+    error = 4 * (centres.shape[1] + 2) * np.finfo(precision).eps
+    best, span = np.empty(len(vectors), np.int64), max(centres.shape)
     for chunk in row_chunks(len(vectors), span, max(CACHED_CELLS, span * MIN_ROWS_PER_PRODUCT)):
-        part = vectors[chunk]
+        part = vectors[chunk].astype(precision, copy=False)
         rows = np.arange(len(part))
         scores = part @ scaled
         scores += offsets
         if skip is not None:
             scores[rows, skip[chunk]] = np.inf
-        winners = best[chunk] = scores.argmin(axis=1)
-        gaps = centres.take(winners, axis=0)
-        gaps -= part
-        distances[chunk] = squared_norms(gaps)
-        close = scores <= (scores[rows, winners] + NEAR_TIE * (distances[chunk] + offsets.max()))[:, None]
+        best[chunk] = scores.argmin(axis=1)
+        close = scores <= (scores[rows, best[chunk]] + error * (squared_norms(part) + offsets.max()))[:, None]
         if np.count_nonzero(close) > len(part):
-            _settle_ties(part, centres, close, best[chunk], distances[chunk])
-    return best, distances
+            _settle_ties(part, centres, close, best[chunk])
+    return best
+
+
+def distances_to(vectors: np.ndarray, centres: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Each vector's squared distance to the centre at its position, from their differences."""
+    distances = np.empty(len(vectors))
+    for chunk in row_chunks(len(vectors), centres.shape[1], CACHED_CELLS):
+        gaps = centres.take(positions[chunk], axis=0)
+        gaps -= vectors[chunk]
+        distances[chunk] = squared_norms(gaps)
+    return distances
 
 
 def sparse_products(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -81,13 +91,13 @@ def sparse_products(rows: np.ndarray, keys: np.ndarray, values: np.ndarray, coun
     return products
 
 
-def _settle_ties(
-    vectors: np.ndarray, centres: np.ndarray, close: np.ndarray, best: np.ndarray, least: np.ndarray
-) -> None:
-    tied = np.flatnonzero(close.sum(axis=1) > 1)
-    least[tied] = np.inf
-    for centre in np.flatnonzero(close[tied].any(axis=0)):
-        rows = tied[close[tied, centre]]
-        distances = squared_norms(vectors[rows] - centres[centre])
-        better = distances < least[rows]
-        best[rows[better]], least[rows[better]] = centre, distances[better]
+def _settle_ties(vectors: np.ndarray, centres: np.ndarray, close: np.ndarray, best: np.ndarray) -> None:
+    """For the vectors that are ``close`` to several centres, replace ``best`` with the truly nearest of those."""
+    rows, candidates = np.divmod(np.flatnonzero(close), len(centres))
+    tied = np.bincount(rows)[rows] > 1
+    rows, candidates = rows[tied], candidates[tied]
+    chunks = row_chunks(len(rows), centres.shape[1])
+    distances = np.concatenate([distances_to(vectors[rows[pairs]], centres, candidates[pairs]) for pairs in chunks])
+    order = np.lexsort((candidates, distances, rows))
+    settled, first = np.unique(rows[order], return_index=True)
+    best[settled] = candidates[order][first]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from pixlex.functions.arrays import from_matrix, rows_by_value
-from pixlex.functions.distances import nearest, squared_norms
+from pixlex.functions.distances import distances_to, nearest_positions, squared_norms
 from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.codebook import Codebook
 from pixlex.operators.seeding import Split, one_model, seed_models
@@ -64,18 +64,22 @@ class Step:
         return pa.table(columns, ["cluster_id", "centroid", "cluster_size", "sse"])
 
 
-def add_members(sums: np.ndarray, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def add_members(sums: np.ndarray, vectors: np.ndarray, centres: np.ndarray, errors: bool = True) -> np.ndarray:
     """Add each vector to the sums of its nearest centre, and return the positions of those centres."""
-    best, errors = nearest(vectors, centres)
+    best = nearest_positions(vectors, centres)
     sums[:, COUNT] += np.bincount(best, minlength=len(centres))
-    sums[:, ERROR] += np.bincount(best, errors, minlength=len(centres))
+    if errors:
+        sums[:, ERROR] += np.bincount(best, distances_to(vectors, centres, best), minlength=len(centres))
+    exact = np.uint32 if vectors.dtype == np.uint8 and len(vectors) < 1 << 24 else np.float64
     for centre, members in rows_by_value(best):
-        sums[centre, VALUES:] += vectors[members].sum(axis=0)
+        sums[centre, VALUES:] += vectors.take(members, axis=0).sum(axis=0, dtype=exact)
     return best
 
 
-def lloyd_step(blocks: Blocks, models: dict[int, Codebook], split: Split = one_model) -> dict[int, Step]:
-    """One iteration of each numbered model."""
+def lloyd_step(
+    blocks: Blocks, models: dict[int, Codebook], split: Split = one_model, errors: bool = True
+) -> dict[int, Step]:
+    """One iteration of each numbered model. It is faster without ``errors``, which are then left at 0."""
     centres = {number: codebook.centroids for number, codebook in models.items() if len(codebook)}
     ends = np.cumsum([len(codebook) for codebook in models.values()]).tolist()
     spans = {number: slice(end - len(models[number]), end) for number, end in zip(models, ends)}
@@ -84,7 +88,7 @@ def lloyd_step(blocks: Blocks, models: dict[int, Codebook], split: Split = one_m
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         for number, _, vectors in split(batch):
             if number in centres:
-                add_members(sums[spans[number]], vectors, centres[number])
+                add_members(sums[spans[number]], vectors, centres[number], errors)
 
     sums = sum_over(blocks, (max(ends, default=0), VALUES + width), add)
     return {number: Step.from_sums(codebook, sums[spans[number]]) for number, codebook in models.items()}
@@ -100,7 +104,7 @@ def fit_models(
     for _ in range(max_iter):
         if not moving:
             break
-        steps = lloyd_step(blocks, moving, split)
+        steps = lloyd_step(blocks, moving, split, errors=False)
         moving = {number: step.codebook for number, step in steps.items() if step.loss > 0}
         models.update(moving)
     return models

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix
+from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix, to_stored_matrix
 from pixlex.functions.distances import nearest
 from pixlex.functions.vectors import vector_literal
 from pixlex.operators.bounds import collect_model
@@ -63,7 +63,7 @@ def restore_vectors(encoded: DataFrame, quantizer: DataFrame) -> DataFrame:
 
 
 def _cut(vectors: pa.Array, parts: int) -> Iterator[np.ndarray]:
-    return map(np.ascontiguousarray, np.array_split(to_matrix(vectors), parts, axis=1))
+    return map(np.ascontiguousarray, np.array_split(to_stored_matrix(vectors), parts, axis=1))
 
 
 def _centres_by_part(quantizer: DataFrame) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import to_matrix, with_columns
-from pixlex.functions.distances import nearest
+from pixlex.functions.distances import nearest_positions
 from pixlex.operators.assignment import assign_clusters
 from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
 from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS, explode_vectors
@@ -151,7 +151,8 @@ def _query_words_by_run(final: DataFrame, query_points: DataFrame) -> DataFrame:
         for batch in batches:
             for run_id, centres in zip(batch["run_id"].to_pylist(), batch["centres"]):
                 ids, centroids = codebook_arrays(centres)
-                yield pa.record_batch([np.full(len(owners), run_id), owners, ids[nearest(vectors, centroids)[0]]], word)
+                found = ids[nearest_positions(vectors, centroids)]
+                yield pa.record_batch([np.full(len(owners), run_id), owners, found], word)
 
     slices = bounded_slices(query_points.select("query_id", "vec"), QUERY_POINTS_PER_PASS)
     words = map_against(snapshot_codebooks(final), slices, quantize, "run_id long, query_id long, cluster_id long")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix, to_stored_matrix, with_columns
 from pixlex.functions.distances import nearest, squared_norms
 from pixlex.functions.draws import arrivals, exponential_wait, exponential_waits, seeded_hash
 from pixlex.operators.blocks import Blocks, sum_over
@@ -32,7 +32,7 @@ Split = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
 def one_model(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray, np.ndarray]]:
     """The split that gives every ``vec`` to a single model."""
-    return [(0, np.arange(len(batch)), to_matrix(batch["vec"]))]
+    return [(0, np.arange(len(batch)), to_stored_matrix(batch["vec"]))]
 
 
 def training_blocks(rows: DataFrame, columns: Sequence[str], key: Sequence[str], seed: int) -> Blocks:
@@ -198,7 +198,7 @@ def _propose(
                         batch.select(kept).take(rows[early]),
                         kept,
                         model=np.full(len(early), model),
-                        vec=from_matrix(vectors[early]),
+                        vec=from_matrix(vectors[early].astype(np.float64)),
                         weight=weights[early],
                         arrival=times[early],
                     )

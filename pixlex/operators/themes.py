@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pixlex.functions.arrays import from_matrix, with_columns
-from pixlex.functions.distances import nearest, squared_norms
+from pixlex.functions.distances import nearest_positions, squared_norms
 from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.histograms import IMAGE, Bags, narrow_batches
 from pixlex.operators.lloyd import fit_models, lloyd_step
@@ -34,7 +34,7 @@ def image_themes(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, rows, vectors in split(batch):
-                best, _ = nearest(vectors, centres)
+                best = nearest_positions(vectors, centres)
                 columns = [batch["file_name"].take(rows), best.astype(np.int32), squared_norms(vectors - means[best])]
                 yield pa.record_batch(columns, ["file_name", "theme_id", "dist2"])
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix
-from pixlex.functions.distances import nearest
+from pixlex.functions.arrays import from_matrix, rows_by_value, sorted_by, to_matrix, to_stored_matrix
+from pixlex.functions.distances import nearest_positions
 from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.bounds import collect_model
 from pixlex.operators.codebook import MAX_CENTRES
@@ -73,7 +73,7 @@ def assign_leaves(points: DataFrame, tree: DataFrame) -> DataFrame:
     def descend(column: pa.Array) -> pa.Array:
         found = np.empty(len(column), np.int64)
         for branch, rows, vectors in split(pa.record_batch({"vec": column})):
-            found[rows] = members[branch][nearest(vectors, centres[members[branch]])[0]]
+            found[rows] = members[branch][nearest_positions(vectors, centres[members[branch]])]
         return ids.take(found).to_struct_array().combine_chunks()
 
     return points.select("*", F.inline(F.array(descend("vec"))))
@@ -81,8 +81,8 @@ def assign_leaves(points: DataFrame, tree: DataFrame) -> DataFrame:
 
 def _by_branch(branches: np.ndarray) -> Split:
     def split(batch: pa.RecordBatch):
-        vectors = to_matrix(batch["vec"])
-        for branch, rows in rows_by_value(nearest(vectors, branches)[0]):
+        vectors = to_stored_matrix(batch["vec"])
+        for branch, rows in rows_by_value(nearest_positions(vectors, branches)):
             yield branch, rows, vectors[rows]
 
     return split

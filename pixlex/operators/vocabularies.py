@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pixlex.functions.arrays import rows_by_value, to_matrix
+from pixlex.functions.arrays import rows_by_value, to_stored_matrix
 from pixlex.operators.blocks import Blocks
 from pixlex.operators.bounds import bounded_slices, union_all
 from pixlex.operators.descriptors import POINT_KEY
@@ -28,7 +28,7 @@ def train_vocabularies(
     count = len(sizes)
 
     def split(batch: pa.RecordBatch):
-        rows, vectors = np.arange(len(batch)), to_matrix(batch["vec"])
+        rows, vectors = np.arange(len(batch)), to_stored_matrix(batch["vec"])
         return [(model, rows, vectors) for model in range(count)]
 
     with training_blocks(points, ["vec"], key, seed) as blocks:
@@ -71,7 +71,7 @@ def _labels_in_use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _by_label(names: pa.ChunkedArray) -> Split:
     def split(batch: pa.RecordBatch):
-        vectors, owners = to_matrix(batch["vec"]), pc.list_parent_indices(batch["labels"]).to_numpy()
+        vectors, owners = to_stored_matrix(batch["vec"]), pc.list_parent_indices(batch["labels"]).to_numpy()
         models = pc.index_in(batch["labels"].flatten(), names).fill_null(-1).to_numpy()
         for model, entries in rows_by_value(models):
             if model >= 0:

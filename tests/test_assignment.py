@@ -30,6 +30,13 @@ def test_nearest_equals_brute_force_with_ties_and_far_from_the_origin(vectors, c
     assert errors.tolist() == distances(vectors, centres).min(axis=1).tolist()
 
 
+def test_single_precision_never_changes_the_winner_for_bytes():
+    rng = np.random.default_rng(0)
+    vectors, centre = rng.integers(0, 256, (5000, 128), dtype=np.uint8), rng.uniform(0, 255, 128)
+    centres = np.array([centre + rng.normal(0, noise, 128) for noise in (0, 1e-6, 1e-4, 0, 1e-2, 1.0)])
+    assert nearest(vectors, centres)[0].tolist() == distances(vectors, centres).argmin(axis=1).tolist()
+
+
 def test_every_entry_is_either_a_point_or_a_fault(spark):
     nan, inf = float("nan"), float("inf")
     entries = [None, [], descriptor(), descriptor()[1:], [None, *descriptor(nan)[:-1]]]
