@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlex.workspace import materialize
+from pixlex.workspace import materialize, materialize_observing, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 32
+SALTS_PER_TASK = 8
+MIN_SALTED_ROWS = 64
 
 
 def collect_within(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -66,16 +67,32 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of many ``rows``, whose keys may be hot, to a ``lookup`` that is usually small.
 
-    The lookup is broadcast if it proves small. Otherwise it is replicated over salts and the rows of each key
-    are scattered over them, so that no task receives a whole hot key.
+    The lookup is broadcast if it proves small, and joined by ``join_skewed`` otherwise.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup, small = _measure(lookup)
-    if small:
-        return rows.join(F.broadcast(lookup), keys, how)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(F.broadcast(lookup), keys, how) if small else join_skewed(rows, lookup, keys, how)
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left shuffle join in which no task receives a whole hot key of ``rows``.
+
+    The keys are counted first. One with more rows than a part of a task's fair share is scattered over as many salts
+    as it needs, and only its rows of the ``lookup`` are copied. There can be only so many such keys per task.
+    """
+    parts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    part_rows = F.greatest(counts.select(F.sum("_rows")).scalar() / parts, F.lit(MIN_SALTED_ROWS))
+    salts = counts.select(*keys, F.ceil(F.col("_rows") / part_rows).cast("int").alias("_salts"))
+    hot, needed = F.broadcast(materialize(salts.where("_salts > 1"))), F.coalesce("_salts", F.lit(1))
+    scattered = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(_row_hash(rows), needed))
+    copied = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), needed - 1)))
+    return scattered.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A salt that a task which is run again gives to the same rows. Spark cannot hash maps."""
+    return F.hash(*[name for name, kind in rows.dtypes if "map<" not in kind])
 
 
 def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -83,6 +100,5 @@ def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
 
     Their length as JSON stands for their size in memory, which compressed files can understate many times over.
     """
-    stored = materialize(rows)
-    (length,) = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    stored, (length,) = materialize_observing(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
     return stored, (length or 0) <= MAX_BROADCAST_BYTES

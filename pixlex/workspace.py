@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pixlex.sources.files import Location
 from pixlex.sources.tables import write_table
@@ -50,3 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the optimizer the table's true size.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", mode="error")
+
+
+def materialize_observing(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+    """Like ``materialize``, and also the values of the aggregates ``totals``, taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[total.alias(str(at)) for at, total in enumerate(totals)]))
+    return stored, tuple(observation.get[str(at)] for at in range(len(totals)))
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also the number of rows."""
+    stored, (count,) = materialize_observing(rows, F.count("*"))
+    return stored, count
