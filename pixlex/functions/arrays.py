@@ -1,6 +1,6 @@
 """Moving vectors between the Arrow batches of a Spark task and NumPy matrices."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,19 @@ def sorted_by(rows: pa.Table | pa.RecordBatch, *columns: str) -> pa.Table | pa.R
     return rows.sort_by([(name, "ascending") for name in columns])
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have at least ``rows`` rows, or there are no more."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def row_chunks(rows: int, columns: int, cells: int = WORKING_CELLS) -> Iterator[slice]:
     """Slices of a ``rows`` by ``columns`` matrix that each hold about ``cells`` values at most."""
     step = max(1, cells // max(1, columns))

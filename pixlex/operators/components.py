@@ -4,33 +4,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.workspace import materialize
+from pixlex.functions.arrays import gathered
+from pixlex.operators.bounds import join_lookup
+from pixlex.workspace import materialize_observing
 
-# A graph that has been contracted to this many edges is finished by one task.
-MAX_EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """For edges (``a``, ``b``): every ``node`` with an edge to another, and a node naming its ``component``.
 
-    In each contraction a node merges into the member of its neighbourhood with the least random priority,
-    which removes a constant share of the nodes, so even long chains take few steps.
+    Each task merges the nodes that its own edges connect into a root. A node that got several roots links them, and
+    those links are contracted in the same way until none is left. Random priorities choose the roots, which removes a
+    constant share of the nodes each time, so even long chains take few steps.
     """
-    merges = []
-    edges = materialize(_simple(edges))
-    while edges.count() > MAX_EDGES_PER_TASK:
-        sightings = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, seen)")
-        priority = F.struct(F.xxhash64(F.lit(len(merges)), "seen"), "seen")
-        merges.append(materialize(sightings.groupBy("node").agg(F.min(priority)["seen"].alias("component"))))
-        edges = materialize(_simple(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
-
-    node = edges.schema["a"].dataType.simpleString()
-    components = edges.coalesce(1).mapInArrow(_finish, f"node {node}, component {node}")
+    kind, merges = edges.schema["a"].dataType.simpleString(), []
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, edges_per_task):
+            ends = pa.concat_arrays(batch.columns).dictionary_encode()
+            roots = component_labels(len(ends.dictionary), *np.split(ends.indices.to_numpy(), 2))
+            yield pa.record_batch({"node": ends.dictionary, "root": ends.dictionary.take(roots)})
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(len(merges)), node).alias("priority"), F.col(node).alias("node"))
+
+    while True:
+        ends = F.least(ranked("a"), ranked("b")).alias("a"), F.greatest(ranked("a"), ranked("b")).alias("b")
+        # The first node seen becomes the root, so a task that is run again chooses the same.
+        ordered = edges.where("a != b").select(*ends).sortWithinPartitions("a", "b")
+        stars = ordered.selectExpr("a.node AS a", "b.node AS b").mapInArrow(contract, f"node {kind}, root {kind}")
+        roots = stars.groupBy("node").agg(F.sort_array(F.collect_set(ranked("root")))["node"].alias("roots"))
+        roots, (left,) = materialize_observing(roots, F.sum(F.size("roots") - 1))
+        merges.append(roots.selectExpr("node", "roots[0] AS component"))
+        if not left:
+            break
+        links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        edges = links.distinct().repartition(-(-left // edges_per_task))
+
+    components = merges.pop()
     for merge in reversed(merges):
-        components = materialize(_follow(merge, "component", components))
+        followed = join_lookup(merge, components.toDF("component", "target"), "component", "left")
+        components = followed.select("node", F.coalesce("target", "component").alias("component"))
     return components
 
 
@@ -44,22 +60,3 @@ def component_labels(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         a, b = labels[a], labels[b]
         a, b = a[a != b], b[a != b]
     return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where("a != b").select(*ends).distinct()
-
-
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with what they were merged into, if anything."""
-    targets = merge.toDF(column, "_target")
-    return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).select(rows.columns)
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = list(batches)
-    if held:
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
-        labels = component_labels(len(ends.dictionary), *np.split(ends.indices.to_numpy(), 2))
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(labels)})

@@ -9,6 +9,7 @@ from pixlex.operators.bounds import join_lookup
 from pixlex.workspace import materialize
 
 Order = Sequence[Column | str]
+MERGE_TASKS = 64
 
 
 def rank_small_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -17,8 +18,15 @@ def rank_small_groups(rows: DataFrame, group: Sequence[str], order: Order) -> Da
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` of all rows. The last task merges that many from each core, not from each input split."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy(*order).limit(count)
+    """The first ``count`` of all rows.
+
+    Every input split keeps its own task, which passes on its first ``count``. A small shuffle merges those in
+    ``MERGE_TASKS`` lanes, so the last task reads a fixed number of rows however many splits there are.
+    """
+    lanes = rank_small_groups(rows.withColumn("_lane", F.spark_partition_id() % MERGE_TASKS), ["_lane"], order)
+    cut_in_tasks = count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    leaders = lanes.where(F.col("rank") <= count).select(rows.columns) if cut_in_tasks else rows
+    return leaders.orderBy(*order).limit(count)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
