@@ -29,9 +29,11 @@ class Words(NamedTuple):
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``max_bytes`` of ``text`` at most, or one longer text."""
-    for batch in batches:
-        for part in even_slices(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, max_bytes):
-            yield batch[part]
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], max_bytes))
+
+
+def text_slices(texts: pa.Array, max_bytes: int = TEXT_BYTES) -> Iterator[slice]:
+    return even_slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, max_bytes)
 
 
 def even_slices(weights: np.ndarray, max_weight: int) -> Iterator[slice]:

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixlex.llm.spans import bind, cut, running
+from pixlex.llm.spans import bind, cut, running, span
 from pixlex.llm.tables import text_or_empty
 
 START, END, SEPARATOR = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
@@ -32,11 +32,11 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     def shifted(part: Column, end: Column) -> Column:
         return bind(
             end - F.length(part["formatted"]),
-            lambda by: F.transform(part["loss_spans"], lambda span: _span(span["start"] + by, span["end"] + by)),
+            lambda by: F.transform(part["loss_spans"], lambda own: span(own["start"] + by, own["end"] + by)),
         )
 
-    joined = parts.where(~whole).groupBy("conv_id").agg(ordered)
-    joined = joined.select("conv_id", F.array_join("parts.formatted", ""), F.flatten(F.zip_with("parts", ends, shifted)))
+    text, spans = F.array_join("parts.formatted", ""), F.flatten(F.zip_with("parts", ends, shifted))
+    joined = parts.where(~whole).groupBy("conv_id").agg(ordered).select("conv_id", text, spans)
     return parts.where(whole).select("conv_id", "formatted", "loss_spans").union(joined)
 
 
@@ -73,7 +73,7 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
 
     written = F.transform("pieces", lambda own: F.concat(own["lead"], own["text"]))
     ends = running(F.transform("pieces", lambda own: F.length(own["lead"]) + F.length(own["text"])))
-    spans = F.zip_with("pieces", ends, lambda own, end: F.when(own["trained"], _span(end - F.length(own["text"]), end)))
+    spans = F.zip_with("pieces", ends, lambda own, end: F.when(own["trained"], span(end - F.length(own["text"]), end)))
     parts = collected.join(borders.hint("shuffle_hash"), ["conv_id", "part"])
     return parts.withColumn("pieces", F.transform("turns", piece)).select(
         "conv_id",
@@ -108,7 +108,3 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
-
-
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))

@@ -51,7 +51,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     question = F.coalesce(F.nullif(F.regexp_extract(text, BEFORE_LAST_SENTENCE, 0), F.lit("")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

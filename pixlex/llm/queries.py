@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from pixlex.llm.bpe import encode_texts
 from pixlex.llm.chat import format_chats, read_turns, trained_texts
 from pixlex.llm.decontamination import flag_contaminated, split_items
+from pixlex.llm.identifiers import KINDS
 from pixlex.llm.main_text import extract_main_text
+from pixlex.llm.near_duplicates import near_duplicate_components
 from pixlex.llm.neighbours import nearest_neighbours
 from pixlex.llm.packing import write_packed
+from pixlex.llm.ppm import ppm_scores
+from pixlex.llm.sanitisation import SPAN_KINDS, find_personal_data
 from pixlex.llm.tables import read_corpus_table
+from pixlex.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from pixlex.llm.unigram import unigram_scores
 from pixlex.workspace import scratch_folder
 
 
@@ -39,6 +45,53 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_packed(read_corpus_table(spark, data_dir, "documents"), f"{scratch_folder(spark, 'packed')}/sequences")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies at a similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"), similarity=0.85)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers, counted and digested, and all the spans that sanitising would change."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: tuple[str, ...]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[_count(of_kind(kind)).alias(f"n_{kind}") for kind in KINDS],
+        _sha256(listed(KINDS)).alias("base_sha256"),
+        listed(SPAN_KINDS).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and toxic passages, by a model that has not seen the labels of the held-out third."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", "predicted", "surprise", "passages")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a data folder's labelled documents outside the held-out third."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by PPM and by a unigram baseline, both trained outside a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    words = unigram_scores(docs, ~held_out).withColumnRenamed("score", "base_score")
+    model = ppm_scores(docs, ~held_out, normalise=True).drop("doc_id").dropDuplicates(["row"])
+    return words.join(model, "row").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"],
+    )
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -64,6 +117,10 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

@@ -35,11 +35,45 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 def cut(text: Column, spans: Column) -> Column:
     """The stretch of ``text`` under each span. A fixed-width encoding saves counting from the start for each."""
 
-    def piece(wide: Column, span: Column) -> Column:
-        stretch = F.substr(wide, span["start"] * 4 + 1, (span["end"] - span["start"]) * 4)
+    def piece(wide: Column, own: Column) -> Column:
+        stretch = F.substr(wide, own["start"] * 4 + 1, (own["end"] - own["start"]) * 4)
         return F.decode(F.concat(F.lit(UTF32_MARK), stretch), "UTF-32")
 
-    return bind(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda span: piece(wide, span)))
+    return bind(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda own: piece(wide, own)))
+
+
+def span(start: Column, end: Column, **fields: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), *[value.alias(name) for name, value in fields.items()])
+
+
+def locate(text: Column, pattern: str) -> Column:
+    """The span and ``value`` of every leftmost, non-overlapping match. The pattern must not match the empty text."""
+
+    def placed(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
+        ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
+        spans = F.zip_with(values, ends, lambda value, end: span(end - F.length(value), end, value=value))
+        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+
+
+def replace(text: Column, spans: Column) -> Column:
+    """The text with each span's ``replacement`` in its place. A span that lies within earlier ones adds nothing."""
+
+    def rewritten(ordered: Column, reached: Column) -> Column:
+        def before(at: Column) -> Column:
+            return F.coalesce(F.get(reached, at - 1), F.lit(0))
+
+        starts = F.array_append(ordered["start"], F.length(text))
+        gaps = F.transform(starts, lambda start, at: span(before(at), F.greatest(start, before(at))))
+        inserted = F.transform(ordered, lambda own, at: F.when(own["end"] > before(at), own["replacement"]))
+        return F.array_join(F.zip_with(cut(text, gaps), inserted, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+    return bind(
+        F.sort_array(spans),
+        lambda ordered: bind(running(ordered["end"], F.greatest), lambda reached: rewritten(ordered, reached)),
+    )
 
 
 def _log2(count: Column) -> Column:
