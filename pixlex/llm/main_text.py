@@ -80,15 +80,22 @@ def _smooth(scores: dict[TagPath, float], containers: dict[TagPath, TagPath]) ->
         if (outer := containers.get(container.parent)) in pooled:
             smoothed[container] += NEIGHBOUR_WEIGHT * pooled[outer]
             smoothed[outer] += NEIGHBOUR_WEIGHT * score
-    result = {path: smoothed[containers[path]] for path in scores}
-    if result:
-        # A headline often stands some levels above the body that it belongs to.
-        best = above = max(smoothed, key=smoothed.get)
-        headlines = {containers[path]: path for path in scores if path.tag == "h1"}
-        while above.parent and above not in headlines:
-            above = above.parent
-        if above.parent:
-            result[headlines[above]] = smoothed[best]
+    if not smoothed:
+        return {}
+
+    # An article is in one place, so whatever is further from the best container than its siblings fades.
+    lineage = [max(smoothed, key=smoothed.get)]
+    while lineage[-1].parent:
+        lineage.append(lineage[-1].parent)
+    steps = {path: step for step, path in enumerate(lineage)}
+    for path in containers:
+        steps.setdefault(path, steps.get(path.parent, 0) + 1)
+    faded = {own: score * NEIGHBOUR_WEIGHT ** max(0, steps[own] - 2) for own, score in smoothed.items()}
+    result = {path: faded[containers[path]] for path in scores}
+    # A headline often stands some levels above the body that it belongs to.
+    headlines = {containers[path]: path for path in scores if path.tag == "h1"}
+    if headline := next((headlines[above] for above in lineage[:-1] if above in headlines), None):
+        result[headline] = smoothed[lineage[0]]
     return result
 
 
