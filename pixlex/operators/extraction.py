@@ -6,7 +6,7 @@ Every image keeps its row and gets a ``status``, so that one bad file never stop
 - ``featureless``: decoded, but without a keypoint
 - ``empty``, ``not_image``: no bytes, or not the bytes of a JPEG or PNG file
 - ``corrupt``: cut off or damaged
-- ``unsupported``: over 134 megapixels, or a variant such as progressive JPEG that needs ``read_rasters``
+- ``unsupported``: a variant such as progressive JPEG, which ``decode_other_variants`` hands to the JVM
 """
 
 import struct
@@ -25,9 +25,11 @@ from pixlex.functions.jpeg import decode_jpeg
 from pixlex.functions.names import folder_name
 from pixlex.functions.png import decode_png
 from pixlex.functions.sift import sift
+from pixlex.operators.blocks import Task
 
 OK = "ok"
 FEATURELESS = "featureless"
+UNSUPPORTED = "unsupported"
 DECODERS = {"jpeg": decode_jpeg, "png": decode_png}
 
 RASTER = "status string, height int, width int, pixels binary, mean_grey double"
@@ -54,6 +56,24 @@ def extract_descriptors(images: DataFrame) -> DataFrame:
     return _with_format(images).mapInArrow(lambda batches: _describe(_decode(batches)), schema)
 
 
+def map_described(images: DataFrame, task: Task, schema: str) -> DataFrame:
+    """Describe encoded (``content``) or decoded (``pixels``) images, and run ``task`` on them in the same step."""
+    if "pixels" in images.columns:
+        return images.mapInArrow(lambda batches: task(_describe(batches)), schema)
+    return _with_format(images).mapInArrow(lambda batches: task(_describe(_decode(batches))), schema)
+
+
+def is_unsupported(content: Column) -> Column:
+    """Whether decoding would give the status ``unsupported``. Only the header is looked at."""
+
+    @F.arrow_udf("boolean")
+    def check(kinds: pa.Array, contents: pa.Array) -> pa.Array:
+        files = zip(kinds.to_pylist(), contents)
+        return pa.array([_raster(kind, file.as_py(), header_only=True)[0] == UNSUPPORTED for kind, file in files])
+
+    return check(image_format(content), content)
+
+
 def drop_unusable_images(images: DataFrame) -> DataFrame:
     """Keep the decoded or described images whose ``status`` is ``ok``."""
     return images.where(F.col("status") == OK)
@@ -90,13 +110,13 @@ def _with_format(images: DataFrame) -> DataFrame:
     return known.withColumn("content", F.when(F.col("_format").isin(*DECODERS), F.col("content")))
 
 
-def _raster(kind: str, content: bytes | None) -> tuple[str, np.ndarray | None]:
+def _raster(kind: str, content: bytes | None, header_only: bool = False) -> tuple[str, np.ndarray | None]:
     if kind not in DECODERS:
         return kind, None
     try:
-        return OK, DECODERS[kind](content)
+        return OK, DECODERS[kind](content, header_only)
     except UnsupportedImage:
-        return "unsupported", None
+        return UNSUPPORTED, None
     except (ValueError, LookupError, struct.error, zlib.error):
         return "corrupt", None
 

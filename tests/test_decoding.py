@@ -1,8 +1,12 @@
 """Decoding image files to grey, checked against known pixels and against the JVM's decoders."""
 
+import struct
+import zlib
+
 import numpy as np
 import pytest
 
+from pixlex.functions.formats import PNG_START
 from pixlex.functions.jpeg import decode_jpeg
 from pixlex.functions.png import decode_png
 from pixlex.operators.extraction import decode_grayscale, describe_rasters, file_census
@@ -54,6 +58,29 @@ def test_jpeg_agrees_with_the_jvm(spark, tmp_path, colour, restarts):
     assert np.abs(decode_jpeg(content) - raster(read_rasters(spark, tmp_path).first())).max() <= 2
 
 
+def test_decoding_in_bands_changes_no_pixel(spark, monkeypatch):
+    plain = png(tinted(picture(3, 61, 83)))
+    files = [(decode_png, plain), (decode_png, reencode(spark, plain, "png", progressive=True))]
+    files.append((decode_jpeg, reencode(spark, plain, "jpeg", restarts=4)))
+    whole = [decode(content) for decode, content in files]
+    for module in ("png", "jpeg"):
+        monkeypatch.setattr(f"pixlex.functions.{module}.BAND_PIXELS", 300)
+    assert all(np.array_equal(decode(content), grey) for (decode, content), grey in zip(files, whole))
+
+
+def test_size_refuses_no_sound_file_but_a_lying_header_is_corrupt():
+    def grey_png(side: int, rows: int) -> bytes:
+        header = struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0)
+        chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(bytes((side + 1) * rows), 1), b"IEND"]
+        return PNG_START + b"".join(struct.pack(f">I{len(c)}sI", len(c) - 4, c, zlib.crc32(c)) for c in chunks)
+
+    assert decode_png(grey_png(12_000, 12_000), header_only=True) is None
+    assert decode_png(grey_png(1500, 1500)).shape == (1500, 1500)
+    for side, rows in ((1_000_000, 1), (300, 299)):
+        with pytest.raises(ValueError, match="cannot"):
+            decode_png(grey_png(side, rows))
+
+
 def test_bytes_after_the_end_of_a_jpeg_are_ignored(spark):
     content = reencode(spark, png(picture(4)), "jpeg")
     assert np.array_equal(decode_jpeg(content + b"\0trailer"), decode_jpeg(content))
@@ -74,7 +101,7 @@ def test_unusable_files_get_a_status_and_stop_nothing(spark):
         "hollow.jpg": (jpeg[: len(jpeg) // 2] + jpeg[-2:], "corrupt"),
         "markers.jpg": (b"\xff\xd8\xff\xd9", "corrupt"),
         "deep.png": (png(picture(5), depth=16), "unsupported"),
-        "vast.jpg": (jpeg.replace(b"\x08\x00\x60\x00\x78", b"\x08\xff\xf0\xff\xf0"), "unsupported"),
+        "vast.jpg": (jpeg.replace(b"\x08\x00\x60\x00\x78", b"\x08\xff\xf0\xff\xf0"), "corrupt"),
         "progressive.jpg": (reencode(spark, whole, "jpeg", progressive=True), "unsupported"),
     }
     images = frame(spark, [(path, content) for path, (content, _) in files.items()], IMAGES)
