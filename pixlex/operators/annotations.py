@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlex.schemas import ANNOTATION_BODY
 
@@ -11,6 +12,7 @@ REQUIRED_FIELDS = {
     "categories": ("id", "supercategory", "name"),
     "annotations": ("image_id", "category_id"),
 }
+TEXT_FIELDS = ("file_name", "supercategory", "name")
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,26 +26,38 @@ def parse_annotations(documents: DataFrame) -> DataFrame:
     Entries that lack a required field are left out and counted in ``n_dropped``. A body that is not exactly
     one well-formed object of the declared shape has ``loaded`` false and contributes no entries at all.
     """
-    # Spark's parser stops after the first value. Inside an envelope, trailing text is noticed too.
-    envelope = F.concat(F.lit('{"values": ['), F.col("body"), F.lit('], "closed": true}'))
-    schema = f"`values` array<struct<{ANNOTATION_BODY}>>, closed boolean, unreadable string"
+    # Spark's parser stops after the first value, so the body is parsed inside a list, where trailing text is noticed.
+    # Its neighbours there carry its digest, which a body that breaks out of the list cannot imitate.
+    seal = F.format_string('{"seal": "%s"}', F.md5("body"))
+    envelope = F.concat(F.lit('{"values": ['), seal, F.lit(","), F.col("body"), F.lit(","), seal, F.lit("]}"))
+    # The parser would turn any value into a string, but a variant remembers what it was.
+    fields = ANNOTATION_BODY.replace("string", "variant")
+    schema = f"`values` array<struct<{fields}, seal string>>, unreadable string"
     # A generator keeps the optimizer from copying the parse into every expression that uses its result.
     parsed = documents.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, STRICT_JSON))))
-    first = F.get("_json.values", 0)
-    whole = F.col("_json.closed") & F.col("_json.unreadable").isNull() & (F.size("_json.values") == 1)
-    loaded = F.coalesce(whole & first.isNotNull(), F.lit(False))
-
-    listed = {name: F.coalesce(F.when(loaded, first[name]), F.array()) for name in REQUIRED_FIELDS}
+    before, body, after = (F.get("_json.values", place) for place in range(3))
+    sealed = (F.size("_json.values") == 3) & (before["seal"] == F.md5("body")) & (after["seal"] == before["seal"])
+    texts = [body[name][field] for name, fields in REQUIRED_FIELDS.items() for field in fields if field in TEXT_FIELDS]
+    mistyped = F.exists(F.flatten(F.array_compact(F.array(*texts))), lambda value: ~_has_type(value, "STRING", "VOID"))
+    loaded = sealed & F.col("_json.unreadable").isNull() & body.isNotNull() & ~mistyped.eqNullSafe(True)
+    parsed = parsed.withColumn("loaded", F.explode(F.array(F.coalesce(loaded, F.lit(False)))))
+
+    listed = {name: F.coalesce(F.when(F.col("loaded"), body[name]), F.array()) for name in REQUIRED_FIELDS}
     kept = {name: _complete_entries(listed[name], fields) for name, fields in REQUIRED_FIELDS.items()}
     dropped = sum(F.size(listed[name]) - F.size(kept[name]) for name in REQUIRED_FIELDS)
-    return parsed.withColumns({"loaded": loaded, **kept, "n_dropped": dropped.cast("long")}).drop("_json")
+    typed = {field.name: kept[field.name].cast(field.dataType) for field in StructType.fromDDL(ANNOTATION_BODY)}
+    return parsed.withColumns({**typed, "n_dropped": dropped.cast("long")}).drop("_json")
+
+
+def _has_type(value: Column, *types: str) -> Column:
+    return F.schema_of_variant(value).isin(*types)
 
 
 def _complete_entries(entries: Column, fields: tuple[str, ...]) -> Column:
     def is_complete(entry: Column) -> Column:
         present = F.lit(True)
         for field in fields:
-            present &= entry[field].isNotNull()
+            present &= _has_type(entry[field], "STRING") if field in TEXT_FIELDS else entry[field].isNotNull()
         return present
 
     return F.filter(entries, is_complete)
