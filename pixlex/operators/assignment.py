@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import to_lists, to_matrix
 from pixlex.functions.distances import nearest
 from pixlex.operators.bounds import bounded_slices
-from pixlex.operators.codebook import MAX_CENTRES, Codebook
+from pixlex.operators.codebook import CENTRES_PER_PASS, Codebook
 from pixlex.workspace import materialize
 
 CANDIDATES = "array<struct<dist2: double, cluster_id: long>>"
@@ -52,7 +52,7 @@ def _nearest_centres(points: DataFrame, codebook: DataFrame, count: int) -> tupl
     A codebook too large for a task is worked through slice by slice, storing the best so far in between.
     """
     best = F.array().cast(CANDIDATES)
-    slices = bounded_slices(codebook.select("cluster_id", "centroid"), MAX_CENTRES)
+    slices = bounded_slices(codebook.select("cluster_id", "centroid"), CENTRES_PER_PASS)
     for number, centres in enumerate(slices):
         found = _candidates(Codebook.from_table(centres), count)
         if number:

@@ -1,6 +1,6 @@
 """Size checks for everything that is sent to all tasks, each with a way to go on when the check fails."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -49,8 +49,16 @@ def map_against(
 
     The large side is scanned where it lies, once per slice, and is never shuffled.
     """
-    passes = [rows.mapInArrow(lambda batches, table=table: compare(batches, table), schema) for table in slices]
-    return union_all(rows.sparkSession, passes, schema)
+    passes = (rows.mapInArrow(lambda batches, table=table: compare(batches, table), schema) for table in slices)
+    return union_in_turn(rows.sparkSession, passes, schema)
+
+
+def union_in_turn(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The union of results whose plans each carry a slice. All but the last are stored, so no plan carries two."""
+    done: list[DataFrame] = []
+    for part in parts:
+        done[-1:] = [*map(materialize, done[-1:]), part]
+    return union_all(spark, done, schema)
 
 
 def union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import sorted_by, to_lists
 from pixlex.functions.vectors import squared_distance, vector_sum
-from pixlex.operators.bounds import join_lookup
+from pixlex.operators.bounds import MAX_BROADCAST_BYTES, join_lookup
 from pixlex.operators.codebook import Codebook
 from pixlex.schemas import DESCRIPTOR_WIDTH
 
@@ -48,10 +48,12 @@ def cluster_members(assigned: DataFrame) -> DataFrame:
 
 def iteration_summary(centroids: DataFrame | Codebook, members: DataFrame, loss: Column | float) -> DataFrame:
     """A snapshot: each row of member names with its cluster's new ``centroid`` and the iteration's ``loss``."""
-    if isinstance(centroids, Codebook):
-        joined = members.join(F.broadcast(centroids.to_frame(members.sparkSession)), "cluster_id")
+    in_memory = isinstance(centroids, Codebook)
+    centres = centroids.to_frame(members.sparkSession) if in_memory else centroids.select("cluster_id", "centroid")
+    if in_memory and centroids.centroids.nbytes <= MAX_BROADCAST_BYTES:
+        joined = members.join(F.broadcast(centres), "cluster_id")
     else:
-        joined = join_lookup(members, centroids.select("cluster_id", "centroid"), "cluster_id")
+        joined = join_lookup(members, centres, "cluster_id")
     return joined.select("cluster_id", "centroid", "images", F.lit(loss).alias("loss"))
 
 

@@ -10,8 +10,9 @@ from pixlex.functions.arrays import from_matrix, to_matrix
 from pixlex.operators.bounds import collect_model
 from pixlex.schemas import CODEBOOK
 
-# 128 MB of 128-dimensional centres.
+# 128 MB of 128-dimensional centres may be in training, and 64 MB of a stored codebook travel at a time.
 MAX_CENTRES = 1 << 17
+CENTRES_PER_PASS = 1 << 16
 MAX_WORDS = 1 << 21
 
 

@@ -29,7 +29,7 @@ def cluster_label_counts(labelled: DataFrame, cluster: Sequence[str] = CLUSTER)
 
 def cluster_purity(history: DataFrame, labels: DataFrame, on_missing: str = "empty") -> DataFrame:
     """``cluster_size`` and ``cluster_purity`` of every stored cluster; the purity is null without labels."""
-    tallies = _label_tallies(member_labels(postings(history), labels, on_missing), CLUSTER)
+    tallies = _label_tallies(member_labels(postings(history), labels, on_missing, hot=True), CLUSTER)
     return tallies.groupBy(*CLUSTER).agg(F.sum("members").alias("cluster_size"), _purity())
 
 
@@ -72,7 +72,7 @@ def unlabelled_members(history: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n_descriptors"), F.count("*").alias("n_clusters"))
     )
     reason = F.when(F.col("labels").isNull(), "no_row").when(F.size("labels") == 0, "no_labels")
-    explained = member_labels(images, labels, on_missing="null").withColumn("reason", reason)
+    explained = member_labels(images, labels, on_missing="null", hot=True).withColumn("reason", reason)
     return explained.dropna(subset="reason").select("run_id", "file_name", "reason", "n_descriptors", "n_clusters")
 
 

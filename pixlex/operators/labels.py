@@ -56,12 +56,17 @@ def label_map(lists: DataFrame, kind: str = "super_category", distinct: bool = F
     return lists.select("image_path", (F.array_distinct(labels) if distinct else labels).alias("labels"))
 
 
-def member_labels(members: DataFrame, labels: DataFrame, on_missing: str = "empty") -> DataFrame:
+def category_map(facts: DataFrame) -> DataFrame:
+    """A lookup table from ``image_path`` to the distinct category names of its facts, as ``labels``."""
+    return facts.groupBy("image_path").agg(F.sort_array(F.collect_set("category_name")).alias("labels"))
+
+
+def member_labels(members: DataFrame, labels: DataFrame, on_missing: str = "empty", hot: bool = False) -> DataFrame:
     """Add the ``labels`` that a label map gives for the last segment of ``file_name``.
 
     An image that the map lacks gets no labels (``empty``), gets null (``null``) or fails the job (``error``).
-    The map grows with the archive, so it is joined like any table rather than broadcast. Count the members
-    first, as postings and histograms do, so that an image with very many descriptors is not a hot key.
+    In a histogram or a bag the vocabulary bounds the rows of a name. Pass ``hot`` where nothing does, as across
+    stored runs, to have the names with the most rows split over tasks.
     """
     fallbacks = {
         "empty": F.array(),
@@ -70,7 +75,8 @@ def member_labels(members: DataFrame, labels: DataFrame, on_missing: str = "empt
     }
     if on_missing not in fallbacks:
         raise ValueError(f"on_missing must be one of {sorted(fallbacks)}, not {on_missing!r}")
-    joined = members.withColumn("image_path", base_name("file_name")).join(labels, "image_path", "left")
+    named = members.withColumn("image_path", base_name("file_name"))
+    joined = join_lookup(named, labels, "image_path", "left") if hot else named.join(labels, "image_path", "left")
     return joined.select(*members.columns, F.coalesce("labels", fallbacks[on_missing]).alias("labels"))
 
 

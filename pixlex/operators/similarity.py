@@ -36,7 +36,8 @@ def similar_pairs(histogram: DataFrame, threshold: Fraction = THRESHOLD, min_wor
 
     # The images of a much-copied set are dealt into parts too, so that many tasks share in listing their pairs.
     sizes = sets.select("set_id", "words", _parts(F.col("copies")).alias("parts"))
-    members = materialize(images.join(sizes, "words").select("set_id", _part("parts", ["file_name"]), "file_name"))
+    members = join_lookup(images, sizes, "words").select("set_id", _part("parts", ["file_name"]), "file_name")
+    members = materialize(members)
     for end in "ab":
         links = links.join(sizes.select("set_id", _each_part("parts")).toDF(end, f"part_{end}"), end)
     links = links.repartition(shuffle_partitions(links.sparkSession))
@@ -62,7 +63,7 @@ def scenes(histogram: DataFrame, threshold: Fraction = THRESHOLD, min_words: int
     grouped = materialize(_with_component(sets, components))
     named = grouped.groupBy("component").agg(F.min("first").alias("scene"), F.sum("copies").alias("scene_size"))
     shared = join_lookup(grouped.select("words", "component"), named.where("scene_size > 1"), "component")
-    return images.join(shared, "words", "left").select(
+    return join_lookup(images, shared, "words", "left").select(
         "file_name",
         F.coalesce("scene", "file_name").alias("scene"),
         F.coalesce("scene_size", F.lit(1)).alias("scene_size"),
@@ -95,7 +96,7 @@ def _file(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, bool]:
 
     # A set turns into about a hundred rows, so the sets are spread more thinly than their size suggests.
     spread = sets.select("set_id", "words").repartition(shuffle_partitions(sets.sparkSession), "set_id")
-    filed = spread.mapInArrow(file, "bucket long, set_id long, host boolean")
+    filed = materialize(spread.mapInArrow(file, "bucket long, set_id long, host boolean"))
     crowded = broadcast_if_small(filed.groupBy("bucket").agg(_parts(F.count("*")).alias("parts")).where("parts > 1"))
     return filed.join(crowded, "bucket", "left").fillna(1, ["parts"]), not crowded.isEmpty()
 

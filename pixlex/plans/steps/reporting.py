@@ -35,13 +35,13 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted member images of every stored cluster, with their super-categories."""
     data = Collection(spark, data_dir)
-    return labels.member_labels(history.postings(data.history()), data.labels())
+    return labels.member_labels(history.postings(data.history()), data.labels(), hot=True)
 
 
 def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored cluster broken down by the categories of its members' images."""
     data = Collection(spark, data_dir)
-    members = labels.member_labels(history.postings(data.history()), data.labels("category_name"))
+    members = labels.member_labels(history.postings(data.history()), data.labels("category_name"), hot=True)
     return evaluation.cluster_label_counts(members)
 
 

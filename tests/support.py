@@ -1,17 +1,23 @@
 """Helpers that several test modules share."""
 
+import json
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.sources.tables import TABLES, table_path
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -43,6 +49,36 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def recorded_events(spark: SparkSession, *kinds: str) -> Iterator[list[dict]]:
+    """A list that afterwards holds the events of these kinds which the session's event log gained meanwhile."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    bus, events = spark.sparkContext._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(0, os.SEEK_END)
+        yield events
+        bus.waitUntilEmpty()
+        events += [json.loads(line) for line in lines if any(kind.encode() in line[:100] for kind in kinds)]
+
+
+def shuffled_rows(stages: list[dict]) -> int:
+    """How many rows the stages of ``StageCompleted`` events wrote to shuffles."""
+    metrics = [metric for stage in stages for metric in stage["Stage Info"]["Accumulables"]]
+    return sum(metric["Value"] for metric in metrics if metric["Name"].endswith("shuffle.write.recordsWritten"))
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     """Exact columns decide first, so that rounding cannot pair a row with the wrong partner."""
     return repr([value for value in row if not isinstance(value, (float, list))]), _rough(row)

@@ -85,7 +85,7 @@ def test_a_codebook_too_large_for_one_task_gives_the_same_result(spark, monkeypa
     points = samples.points(spark, {"a": rng.integers(0, 4, (60, 2))})
     codebook = samples.codebook(spark, dict(zip(range(0, 21, 3), rng.integers(0, 4, (7, 2)))))
     whole = tuples(operator(points, codebook))
-    monkeypatch.setattr(assignment, "MAX_CENTRES", 3)
+    monkeypatch.setattr(assignment, "CENTRES_PER_PASS", 3)
     assert tuples(operator(points, codebook)) == whole
 
 

@@ -1,4 +1,4 @@
-"""Every analysis that SQL can state returns exactly the rows of that SQL."""
+"""Every analysis that SQL can state returns exactly the rows of that SQL, by plans that all scale."""
 
 import importlib
 import os
@@ -7,7 +7,7 @@ import pkgutil
 import pytest
 
 import pixlex.plans
-from tests.support import assert_same_rows, data_folder, physical_plan, run_sql
+from tests.support import assert_same_rows, data_folder, recorded_events, run_sql
 
 
 def stated_analyses():
@@ -29,9 +29,13 @@ def dirtiest_dir(data_dir):
 
 @pytest.mark.parametrize(("analysis", "sql"), list(stated_analyses()))
 def test_analysis_equals_its_sql(spark, dirtiest_dir, analysis, sql):
-    result, expected = analysis(spark, dirtiest_dir), run_sql(sql, dirtiest_dir)
+    with recorded_events(spark, "SQLExecutionStart") as executions:
+        result = analysis(spark, dirtiest_dir).toArrow()
+    expected = run_sql(sql, dirtiest_dir)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
+    plans = "".join(execution["physicalPlanDescription"] for execution in executions)
+    assert "Scan" in plans
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+        assert unscalable not in plans

@@ -10,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pixlex.operators import bounds, components, cooccurrence
+from pixlex.operators.labels import member_labels
 from pixlex.operators.ranking import consecutive_blocks, rank_large_groups, top_per_group
+from pixlex.operators.seeding import init_uniform
 from pixlex.session import DEFAULTS, build_session
 from pixlex.workspace import materialize, shared_folder
 from tests.brute_force import grouped
 from tests.samples import frame
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, recorded_events, settings, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -57,6 +59,26 @@ def test_a_lookup_beyond_its_bound_is_salted_instead_of_broadcast(spark, skewed,
     assert tuples(bounds.join_lookup(skewed, lookup, "g", how)) == expected
 
 
+def test_a_name_in_every_cluster_is_spread_and_no_other_is_copied(spark, skewed, monkeypatch):
+    monkeypatch.setattr(bounds, "MAX_BROADCAST_BYTES", 0)
+    members = skewed.selectExpr("id AS cluster_id", "if(g = 0, 'latest.jpg', string(id)) AS file_name")
+    labels = members.selectExpr("file_name AS image_path", "array('x') AS labels").distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.skewJoin.enabled": False}):
+        joined = member_labels(members, labels, hot=True).withColumn("task", F.spark_partition_id())
+        with recorded_events(spark, "StageCompleted") as stages:
+            per_task = Counter(row.task for row in joined.collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 2 * 3000 / 8
+    assert shuffled_rows(stages) < 3000 + labels.count() + 64
+
+
+def test_taking_top_rows_keeps_a_task_for_every_input_split(spark):
+    points = spark.range(0, 2000, 1, 200).selectExpr("id AS record_id", "0 AS pos", "array(double(id)) AS vec")
+    with recorded_events(spark, "StageCompleted") as stages:
+        drawn = tuples(init_uniform(points, 5))
+    assert max(stage["Stage Info"]["Number of Tasks"] for stage in stages) == 200
+    assert drawn == tuples(init_uniform(points.coalesce(1), 5))
+
+
 @pytest.mark.parametrize(("rows", "sizes"), [(0, []), (200, [200]), (450, [200, 200, 50])])
 def test_slices_hold_every_row_once_and_never_exceed_their_bound(spark, rows, sizes):
     slices = list(bounds.bounded_slices(spark.range(rows), 200))
@@ -65,11 +87,10 @@ def test_slices_hold_every_row_once_and_never_exceed_their_bound(spark, rows, si
 
 
 @pytest.mark.parametrize("edges_per_task", [1_000_000, 40])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = np.random.default_rng(0).permutation(150).tolist()
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 500)), (901, 900), (900, 901), (999, 999)]
-    found = components.connected_components(frame(spark, edges, "a long, b long")).collect()
+    found = components.connected_components(frame(spark, edges, "a long, b long"), edges_per_task).collect()
     members = sorted(sorted(row.node for row in rows) for rows in grouped(found, "component").values())
     assert members == [list(range(150)), list(range(400, 501)), [900, 901]]
 
