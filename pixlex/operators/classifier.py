@@ -1,10 +1,11 @@
 """A multi-label classifier: one logistic regression per label on the square roots of word shares.
 
-All labels are trained in the same passes. A fixed bound on the curvature (Böhning and Lindsay, 1988), which
-they also share, stands in for the Hessian, so every pass improves the fit without a line search.
+Every word is a feature of its own, and bags stay sparse, so the work follows the words that images have rather than
+the size of the vocabulary. Many labels are trained in the same passes, each by L-BFGS (Nocedal, 1980).
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,41 +15,34 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import from_matrix, to_matrix, with_columns
 from pixlex.operators.blocks import Blocks, sum_over
-from pixlex.operators.bounds import bounded_slices, map_against, union_all
+from pixlex.operators.bounds import bounded_slices, map_against, union_in_turn
 from pixlex.operators.histograms import Bags, narrow_batches
 
 CLASSIFIER = "label string, bias double, weights array<double>"
-# The words of a larger vocabulary share features, which bounds the size of the model.
-MAX_FEATURES = 1024
-LABELS_PER_PASS = 1024
+# Labels are taken in turns of about this many weights.
+WEIGHTS_PER_PASS = 1 << 20
+REMEMBERED_STEPS = 8
+TOLERANCE = 1e-4
 
 
-def fit_classifier(
-    images: DataFrame, vocabulary: np.ndarray, penalty: float = 0.3, passes: int = 6
-) -> DataFrame:
+def fit_classifier(images: DataFrame, vocabulary: np.ndarray, penalty: float = 0.3, passes: int = 20) -> DataFrame:
     """Learn ``CLASSIFIER`` rows from bags with distinct ``labels``, with an L2 ``penalty`` on the weights."""
-    spark, width = images.sparkSession, _width(vocabulary)
-    counted = images.select(F.explode("labels").alias("label")).groupBy("label").count()
-    penalties = np.diag([0.0] + [penalty] * (width - 1))
+    spark = images.sparkSession
+    names = images.select(F.explode("labels").alias("label")).distinct()
 
-    def add_products(products: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, part in narrow_batches(batch, width):
-            features = _features(part, vocabulary)
-            products += features.T @ features
+    def fit(labels: pa.ChunkedArray) -> DataFrame:
+        def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            loss, slope = _loss_and_slope(blocks, vocabulary, labels, weights)
+            slope[1:] += penalty * weights[1:]
+            return loss + penalty / 2 * np.square(weights[1:]).sum(axis=0), slope
+
+        weights = _minimize(evaluate, np.zeros((1 + len(vocabulary), len(labels))), passes)
+        model = {"label": labels, "bias": weights[0], "weights": from_matrix(weights[1:].T)}
+        return spark.createDataFrame(pa.table(model), CLASSIFIER)
 
-    fitted = []
     with Blocks(images.select("words", "counts", "labels")) as blocks:
-        products = sum_over(blocks, (width, width), add_products)
-        for labels in bounded_slices(counted, LABELS_PER_PASS):
-            positives = labels["count"].to_numpy()
-            weights = np.zeros((width, len(labels)))
-            weights[0] = np.log((positives + 0.5) / (products[0, 0] - positives + 0.5))
-            for _ in range(passes):
-                slope = _slope(blocks, vocabulary, labels["label"], weights) - penalties @ weights
-                weights = weights + np.linalg.solve(products / 4 + penalties, slope)
-            model = {"label": labels["label"], "bias": weights[0], "weights": from_matrix(weights[1:].T)}
-            fitted.append(spark.createDataFrame(pa.table(model), CLASSIFIER))
-    return union_all(spark, fitted, CLASSIFIER)
+        turns = bounded_slices(names, _labels_per_pass(vocabulary))
+        return union_in_turn(spark, (fit(turn["label"]) for turn in turns), CLASSIFIER)
 
 
 def score_labels(bags: DataFrame, model: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -57,45 +51,78 @@ def score_labels(bags: DataFrame, model: DataFrame, vocabulary: np.ndarray) -> D
     kept = others.columns
 
     def score(batches: Iterator[pa.RecordBatch], labels: pa.Table) -> Iterator[pa.RecordBatch]:
-        weights = np.column_stack([labels["bias"].to_numpy(), to_matrix(labels["weights"])]).T
+        weights = np.column_stack([labels["bias"].to_numpy(), to_matrix(labels["weights"])]).T.copy()
         names = labels["label"].combine_chunks()
-        for batch in batches:
-            for _, part in narrow_batches(batch, 16 * max(weights.shape)):
-                scores = _logistic(_features(part, vocabulary) @ weights)
-                image, label = np.indices(scores.shape).reshape(2, -1)
-                yield with_columns(part.select(kept).take(image), kept, label=names.take(label), score=scores.ravel())
+        for part, images, features, values in _sparse_parts(batches, vocabulary, len(names)):
+            scores = _logistic(weights[0] + images.per_bag(values * weights[features]))
+            image, label = np.indices(scores.shape).reshape(2, -1)
+            yield with_columns(part.select(kept).take(image), kept, label=names.take(label), score=scores.ravel())
 
-    slices = bounded_slices(model, LABELS_PER_PASS)
+    slices = bounded_slices(model, _labels_per_pass(vocabulary))
     return map_against(bags, slices, score, f"{others.schema.toDDL()}, label string, score double")
 
 
-def _width(vocabulary: np.ndarray) -> int:
-    return 1 + min(len(vocabulary), MAX_FEATURES)
+def _labels_per_pass(vocabulary: np.ndarray) -> int:
+    return max(1, WEIGHTS_PER_PASS // (1 + len(vocabulary)))
 
 
-def _features(batch: pa.RecordBatch, vocabulary: np.ndarray) -> np.ndarray:
-    """A constant 1 and then the square root of each word's share of the image."""
-    images, width = Bags.of(batch), _width(vocabulary)
-    columns = 1 + np.searchsorted(vocabulary, images.words) % (width - 1)
-    features = np.sqrt(images.dense(columns, images.counts / images.per_bag(images.counts)[images.rows], width))
-    features[:, 0] = 1.0
-    return features
+def _sparse_parts(batches, vocabulary: np.ndarray, labels: int) -> Iterator[tuple]:
+    """Parts of the batches, each with its bags, and the row of weights and the value of each of their entries."""
+    for batch in batches:
+        for _, part in narrow_batches(batch, labels * len(batch["words"].flatten()) // max(1, len(batch))):
+            images = Bags.of(part)
+            shares = images.counts / images.per_bag(images.counts)[images.rows].clip(min=1)
+            yield part, images, 1 + np.searchsorted(vocabulary, images.words), np.sqrt(shares)[:, None]
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _slope(blocks: Blocks, vocabulary: np.ndarray, labels: pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:
-    """One pass: the gradient of the log likelihood of all the given labels."""
+def _loss_and_slope(blocks: Blocks, vocabulary: np.ndarray, labels: pa.ChunkedArray, weights: np.ndarray):
+    """One pass: each label's negative log likelihood, and its gradient."""
 
-    def add(slope: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, part in narrow_batches(batch, max(weights.shape)):
-            features = _features(part, vocabulary)
-            errors = -_logistic(features @ weights)
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part, images, features, values in _sparse_parts([batch], vocabulary, len(labels)):
+            margins = weights[0] + images.per_bag(values * weights[features])
             rows = np.repeat(np.arange(len(part)), part["labels"].value_lengths().to_numpy())
             columns = pc.index_in(part["labels"].flatten(), labels).fill_null(-1).to_numpy()
-            errors[rows[columns >= 0], columns[columns >= 0]] += 1.0
-            slope += features.T @ errors
-
-    return sum_over(blocks, weights.shape, add)
+            actual = np.zeros(margins.shape)
+            actual[rows[columns >= 0], columns[columns >= 0]] = 1.0
+            errors = _logistic(margins) - actual
+            sums[0] += errors.sum(axis=0)
+            np.add.at(sums, features, values * errors[images.rows])
+            sums[-1] += (np.logaddexp(0, margins) - actual * margins).sum(axis=0)
+
+    sums = sum_over(blocks, (len(weights) + 1, len(labels)), add)
+    return sums[-1], sums[:-1]
+
+
+def _minimize(evaluate: Callable, weights: np.ndarray, passes: int) -> np.ndarray:
+    """L-BFGS for each column on its own. A step that raises a column's loss is taken back, and the next one halved."""
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->j", a, b)
+
+    loss, slope = evaluate(weights)
+    moves, damping, scale = deque(maxlen=REMEMBERED_STEPS), 1.0, 1 / np.sqrt(dot(slope, slope)).clip(min=1)
+    for _ in range(passes):
+        direction, shares = slope.copy(), []
+        for step, change, inverse in reversed(moves):
+            shares.append(inverse * dot(step, direction))
+            direction -= shares[-1] * change
+        direction *= scale
+        for step, change, inverse in moves:
+            direction += (shares.pop() - inverse * dot(change, direction)) * step
+        step = -damping * direction
+        new_loss, new_slope = evaluate(weights + step)
+        change = new_slope - slope
+        curved = (curvature := dot(step, change)) > 1e-12
+        moves.append((step, change, np.divide(1, curvature, out=np.zeros(len(loss)), where=curved)))
+        np.divide(curvature, dot(change, change), out=scale, where=curved)
+        better = new_loss <= loss
+        weights, loss, slope = weights + better * step, np.minimum(loss, new_loss), np.where(better, new_slope, slope)
+        damping = np.where(better, 1.0, damping / 2)
+        if (np.abs(slope).max(axis=0) < TOLERANCE * loss).all():
+            break
+    return weights
