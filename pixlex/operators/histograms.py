@@ -13,9 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import row_chunks
-from pixlex.operators.assignment import quantize
-from pixlex.operators.bounds import broadcast_if_small
+from pixlex.functions.arrays import row_chunks, to_matrix, with_columns
+from pixlex.functions.distances import nearest_positions
+from pixlex.functions.vectors import sound_vectors
+from pixlex.operators.assignment import assign_clusters, quantize
+from pixlex.operators.blocks import Task
+from pixlex.operators.bounds import broadcast_if_small, collect_within
+from pixlex.operators.codebook import CENTRES_PER_PASS, Codebook
+from pixlex.operators.descriptors import explode_vectors
 from pixlex.operators.ranking import rank_small_groups
 
 IMAGE = ("file_name",)
@@ -37,6 +42,43 @@ def rank_clusters(histogram: DataFrame, by: Sequence[str] = IMAGE) -> DataFrame:
     return rank_small_groups(histogram, by, [F.desc("n"), "cluster_id"])
 
 
+def rank_row_clusters(rows: DataFrame, codebook: DataFrame, examples: bool = False) -> DataFrame:
+    """Replace each row's sound ``features`` with ``cluster_id``, ``n`` and ``rank``. The other columns must be a key.
+
+    With ``examples``, the first descriptor of each cluster comes along as ``example``. A row is counted and ranked
+    where it lies. Only a codebook too large to travel at once takes the way through points and a shuffle.
+    """
+    by = rows.drop("features").columns
+    if (ranking := row_ranking(rows.select(by), codebook, examples)) is not None:
+        return rows.withColumn("features", sound_vectors("features")).mapInArrow(*ranking)
+    clusters = assign_clusters(explode_vectors(rows, *by), codebook).groupBy(*by, "cluster_id")
+    histogram = clusters.agg(F.count("*").alias("n"), F.min_by("vec", "pos").alias("example"))
+    return rank_clusters(histogram, by).select(*by, "cluster_id", "n", "rank", *["example"] * examples)
+
+
+def row_ranking(keys: DataFrame, codebook: DataFrame, examples: bool) -> tuple[Task, str] | None:
+    """The task behind ``rank_row_clusters`` with its schema, or None if the codebook cannot travel with it."""
+    if not (centres := collect_within(codebook.select("cluster_id", "centroid"), CENTRES_PER_PASS)):
+        return None
+    vocabulary, kept = Codebook.from_table(centres), keys.columns
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(vectors := batch["features"].flatten()):
+                continue
+            owners = np.repeat(np.arange(len(batch)), batch["features"].value_lengths().to_numpy())
+            cells = owners * len(vocabulary) + nearest_positions(to_matrix(vectors), vocabulary.centroids)
+            cells, first, counts = np.unique(cells, return_index=True, return_counts=True)
+            owners, words = np.divmod(cells, len(vocabulary))
+            order = np.lexsort((words, -counts, owners))
+            ranks = 1 + np.arange(len(cells)) - np.searchsorted(owners, owners)
+            found = {"cluster_id": vocabulary.ids[words[order]], "n": counts[order], "rank": ranks.astype(np.int32)}
+            found |= {"example": vectors.take(first[order])} if examples else {}
+            yield with_columns(batch.select(kept).take(owners), kept, **found)
+
+    return rank, f"{keys.schema.toDDL()}, cluster_id long, n long, rank int" + ", example array<double>" * examples
+
+
 def with_shares(histogram: DataFrame, by: Sequence[str] = IMAGE, count: str = "n") -> DataFrame:
     """Add ``share``: the count as a fraction of all the counts with the same ``by``."""
     return histogram.withColumn("share", F.col(count) / F.sum(count).over(Window.partitionBy(*by)))

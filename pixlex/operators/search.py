@@ -1,24 +1,27 @@
 """Searching by visual words: an image's ranked clusters, and the archive images most like a query."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import to_matrix, with_columns
-from pixlex.functions.distances import nearest_positions
-from pixlex.operators.assignment import assign_clusters
-from pixlex.operators.bounds import bounded_slices, join_lookup, map_against
-from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS, explode_vectors
-from pixlex.operators.extraction import describe_rasters, drop_unusable_images, extract_descriptors
-from pixlex.operators.histograms import QUERY, Bags, inverse_frequencies, rank_clusters, tfidf_weights, unit_length
+from pixlex.functions.arrays import gathered, sorted_by, to_lists, to_matrix, with_columns
+from pixlex.functions.distances import nearest_positions, take_smallest
+from pixlex.operators.bounds import bounded_slices, collect_model, join_lookup, map_against
+from pixlex.operators.codebook import MAX_WORDS
+from pixlex.operators.descriptors import QUERY_POINTS_PER_PASS
+from pixlex.operators.extraction import describe_rasters, extract_descriptors, map_described
+from pixlex.operators.histograms import QUERY, Bags, narrow_batches, rank_row_clusters, row_ranking, word_bags
 from pixlex.operators.history import codebook_arrays, last_snapshots, postings, snapshot_codebooks
-from pixlex.operators.ranking import rank_large_groups, top_per_group
-from pixlex.workspace import materialize
+from pixlex.operators.ranking import top_per_group
+from pixlex.workspace import materialize, materialize_counting
 
 QUERIES_PER_PASS = 2_000
+QUERIES_PER_PRODUCT = 64
+IMAGES_AT_A_TIME = 20_000
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 9
 
@@ -29,15 +32,10 @@ def search_images(images: DataFrame, codebook: DataFrame, examples: bool = False
     The images may be encoded (``content``) or decoded (``pixels``); unusable ones give no rows. With ``examples``,
     one of the descriptors counted comes along as ``example``.
     """
+    if (ranking := row_ranking(images.select("path"), codebook, examples)) is not None:
+        return map_described(images, *ranking)
     described = describe_rasters(images) if "pixels" in images.columns else extract_descriptors(images)
-    points = explode_vectors(drop_unusable_images(described), "path")
-    histogram = (
-        assign_clusters(points, codebook)
-        .groupBy("path", "cluster_id")
-        .agg(F.count("*").alias("n"), F.min_by("vec", "pos").alias("example"))
-    )
-    hits = rank_clusters(histogram, ["path"]).select("path", "cluster_id", "n", "rank", "example")
-    return hits if examples else hits.drop("example")
+    return rank_row_clusters(described.select("path", "features"), codebook, examples)
 
 
 def similar_images(archive: DataFrame, queries: DataFrame, count: int = 10, expansion: int = 0) -> DataFrame:
@@ -46,31 +44,55 @@ def similar_images(archive: DataFrame, queries: DataFrame, count: int = 10, expa
     With ``expansion``, the weights of that many first results are added to the query's before the search
     that counts, which finds further views of a scene (Chum et al., 2007).
     """
-    archive = materialize(archive)
-    idf = inverse_frequencies(archive)
-    images = tfidf_weights(archive, idf).select("file_name", "cluster_id", "weight")
-    wanted = tfidf_weights(queries, idf, QUERY).select("query_id", "cluster_id", "weight")
+    bags, images = materialize_counting(word_bags(archive))
+    users = bags.select(F.explode("words").alias("word")).groupBy("word").count()
+    users = collect_model(users, MAX_WORDS, "a vocabulary").sort_by("word")
+    # A last entry stands for every word that no image has.
+    known = np.append(users["word"].to_numpy(), np.iinfo(np.int64).max)
+    rarities = np.append(np.log(images / users["count"].to_numpy()), 0.0)
+
+    def unit_weights(own: Bags) -> tuple[np.ndarray, np.ndarray]:
+        places = np.searchsorted(known, own.words)
+        weights = own.counts * rarities[places] * (known[places] == own.words)
+        lengths = np.sqrt(own.per_bag(weights**2))
+        return weights / np.where(lengths > 0, lengths, 1)[own.rows], lengths
+
     if expansion:
-        images, wanted = materialize(images), materialize(wanted)
-        best = best_by_cosine(images, wanted, expansion).select("query_id", "file_name")
-        widened = wanted.unionByName(join_lookup(images, best, "file_name").drop("file_name"))
-        wanted = unit_length(widened.groupBy(*QUERY, "cluster_id").agg(F.sum("weight").alias("weight")), QUERY)
-    return best_by_cosine(images, wanted, count)
+        found = _best_by_cosine(bags, word_bags(queries, QUERY), unit_weights, expansion)
+        added = found.selectExpr("query_id", "scale", "inline(arrays_zip(words, counts))")
+        widened = queries.select(*QUERY, "cluster_id", "n").union(added.selectExpr(*QUERY, "words", "counts * scale"))
+        queries = widened.groupBy(*QUERY, "cluster_id").agg(F.sum("n").alias("n"))
+    best = _best_by_cosine(bags, word_bags(queries, QUERY), unit_weights, count)
+    return best.select("query_id", "rank", "file_name", "score")
 
 
-def best_by_cosine(images: DataFrame, queries: DataFrame, count: int) -> DataFrame:
-    """``query_id``, ``rank``, ``file_name`` and a positive ``score``, from unit-length weights per cluster.
+def _best_by_cosine(bags: DataFrame, query_bags: DataFrame, unit_weights: Callable, count: int) -> DataFrame:
+    """Each query's best bags of positive ``score``, with the ``scale`` that gives their weights the query's length.
 
-    This is an inverted-index join: an image is scored only for the queries that it shares a word with.
+    A task multiplies its bags with the queries over the words that both use, and passes on only each batch's best.
     """
-    wanted = queries.where("weight > 0").withColumnRenamed("weight", "query_weight")
-    scores = (
-        join_lookup(images.where("weight > 0"), wanted, "cluster_id")
-        .groupBy("file_name", "query_id")
-        .agg(F.sum(F.col("weight") * F.col("query_weight")).alias("score"))
-    )
-    best = top_per_group(scores, QUERY, [F.round("score", SCORE_DECIMALS).desc(), "file_name"], count)
-    return best.select("query_id", "rank", "file_name", "score")
+
+    def compare(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, IMAGES_AT_A_TIME):
+            batch = sorted_by(batch, "file_name")
+            for asking in queries.to_batches(QUERIES_PER_PRODUCT):
+                wanted = Bags.of(asking)
+                (words, columns), (weights, reach) = np.unique(wanted.words, return_inverse=True), unit_weights(wanted)
+                matrix = wanted.dense(columns, weights, len(words))
+                scores, lengths = np.empty((len(asking), len(batch))), np.empty(len(batch))
+                for rows, part in narrow_batches(batch, len(words)):
+                    have = Bags.of(part)
+                    weights, lengths[rows] = unit_weights(have)
+                    columns = np.searchsorted(words, have.words).clip(max=len(words) - 1)
+                    weights[words[columns] != have.words] = 0.0
+                    scores[:, rows] = matrix @ have.dense(columns, weights, len(words)).T
+                query, image, order = take_smallest(np.where(scores > 0, -scores.round(SCORE_DECIMALS), np.inf), count)
+                found = {"query_id": asking["query_id"].take(query), "score": scores[query, image], "order": order}
+                yield with_columns(batch.take(image), batch.schema.names, **found, scale=reach[query] / lengths[image])
+
+    slices = bounded_slices(query_bags.select("query_id", "words", "counts"), QUERIES_PER_PASS)
+    schema = f"{bags.schema.toDDL()}, query_id long, score double, order double, scale double"
+    return top_per_group(map_against(bags, slices, compare, schema), QUERY, ["order", "file_name"], count)
 
 
 def overlaps(bags: DataFrame, query_bags: DataFrame, at_least: float = 0.0) -> DataFrame:
@@ -82,47 +104,74 @@ def overlaps(bags: DataFrame, query_bags: DataFrame, at_least: float = 0.0) -> D
     kept = others.columns
 
     def compare(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        wanted = [(row["query_id"], np.array(row["words"]), np.array(row["counts"])) for row in queries.to_pylist()]
+        wanted = queries.to_pylist()
         for batch in batches:
-            have = Bags.of(batch)
-            sizes, (seen, entries) = have.per_bag(have.counts), np.unique(have.words, return_inverse=True)
-            for query_id, words, counts in wanted:
-                places = np.searchsorted(words, seen).clip(max=len(words) - 1)
-                asked = np.where(words[places] == seen, counts[places], 0)
-                shared = have.per_bag(np.minimum(have.counts, asked[entries]))
-                overlap = shared / (sizes + counts.sum() - shared)
-                hits = np.flatnonzero(overlap >= at_least)
-                if len(hits):
-                    found = batch.select(kept).take(hits)
-                    yield with_columns(found, kept, query_id=np.full(len(hits), query_id), overlap=overlap[hits])
+            for query, overlap in _overlaps(batch, wanted):
+                if len(hits := np.flatnonzero(overlap >= at_least)):
+                    found = {"query_id": np.full(len(hits), query["query_id"]), "overlap": overlap[hits]}
+                    yield with_columns(batch.select(kept).take(hits), kept, **found)
 
     slices = bounded_slices(query_bags.select("query_id", "words", "counts"), QUERIES_PER_PASS)
     return map_against(bags, slices, compare, f"{others.schema.toDDL()}, query_id long, overlap double")
 
 
+def _overlaps(batch: pa.RecordBatch, queries: list[dict]) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each query with its overlap with every bag of the batch."""
+    have = Bags.of(batch)
+    sizes, (seen, entries) = have.per_bag(have.counts), np.unique(have.words, return_inverse=True)
+    for query in queries:
+        words, counts = np.array(query["words"]), np.array(query["counts"])
+        places = np.searchsorted(words, seen).clip(max=len(words) - 1)
+        asked = np.where(words[places] == seen, counts[places], 0)
+        shared = have.per_bag(np.minimum(have.counts, asked[entries]))
+        yield query, shared / (sizes + counts.sum() - shared)
+
+
 def retrieval_metrics(bags: DataFrame, query_bags: DataFrame, cutoff: int = 10) -> DataFrame:
     """How early a ranking of all images by overlap brings those with a query's ``wanted_category``.
 
     ``bags`` carries ``file_name`` and ``labels``. Gives ``n_relevant``, ``precision`` among the first
     ``cutoff`` images and ``average_precision`` for each query.
+
+    The rankings are never listed. A task takes a stretch of consecutive names, and reports for each query and overlap
+    how many images tie there and at which places among them the relevant ones stand. Running sums give the ranks.
     """
+
+    def tally(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
+        wanted = queries.to_pylist()
+        for batch in gathered(batches, IMAGES_AT_A_TIME):
+            labels, owners = batch["labels"].flatten(), batch["labels"].value_parent_indices()
+            for query, overlap in _overlaps(batch, wanted):
+                order = np.argsort(overlap, kind="stable")
+                levels, starts, sizes = np.unique(overlap[order], return_index=True, return_counts=True)
+                relevant = np.flatnonzero(np.isin(order, owners.filter(pc.equal(labels, query["wanted_category"]))))
+                level = np.searchsorted(starts, relevant, side="right") - 1
+                places = to_lists(pa.array(1 + relevant - starts[level]), np.bincount(level, minlength=len(levels)))
+                key = [np.full(len(levels), query["query_id"]), levels, pa.repeat(batch["file_name"][0], len(levels))]
+                yield pa.record_batch([*key, sizes, places], ["query_id", "overlap", "stretch", "images", "places"])
+
     query_bags = materialize(query_bags.where(F.col("wanted_category").isNotNull()))
-    wishes = query_bags.select("query_id", "wanted_category")
-    scored = overlaps(bags.select("file_name", "labels", "words", "counts"), query_bags)
-    relevant = F.array_contains("labels", F.col("wanted_category")).alias("relevant")
-    marked = join_lookup(scored, wishes, "query_id").select("query_id", "overlap", "file_name", relevant)
-    ranked = rank_large_groups(marked, QUERY, [F.desc("overlap"), "file_name"])
-    places = ranked.where("relevant").select("query_id", F.col("rank").alias("place"))
-    metrics = (
-        rank_large_groups(places, QUERY, ["place"])
-        .groupBy("query_id")
-        .agg(
-            F.count("*").alias("n_relevant"),
-            (F.count_if(F.col("place") <= cutoff) / cutoff).alias("precision"),
-            F.avg(F.col("rank") / F.col("place")).alias("average_precision"),
-        )
+    named = materialize(bags.select("file_name", "labels", "words", "counts")).orderBy("file_name")
+    schema = "query_id long, overlap double, stretch string, images long, places array<long>"
+    ties = map_against(named, bounded_slices(query_bags, QUERIES_PER_PASS), tally, schema)
+    ties = materialize(ties.withColumn("hits", F.size("places")))
+
+    def earlier(name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window) - F.col(name)
+
+    totals, by_overlap = ("images", "hits"), Window.partitionBy("query_id").orderBy(F.desc("overlap"))
+    levels = ties.groupBy("query_id", "overlap").agg(*[F.sum(name).alias(name) for name in totals])
+    above = levels.select("query_id", "overlap", *[earlier(name, by_overlap).alias(f"{name}_above") for name in totals])
+    by_name = Window.partitionBy("query_id", "overlap").orderBy("stretch")
+    before = [(F.col(f"{name}_above") + earlier(name, by_name)).alias(name) for name in totals]
+    hits = ties.join(above, ["query_id", "overlap"]).select("query_id", "places", *before)
+    rank = F.col("images") + F.col("col")
+    metrics = hits.select("*", F.posexplode("places")).groupBy("query_id").agg(
+        F.count("*").alias("n_relevant"),
+        (F.count_if(rank <= cutoff) / cutoff).alias("precision"),
+        F.avg((F.col("hits") + F.col("pos") + 1) / rank).alias("average_precision"),
     )
-    return wishes.select("query_id").join(metrics, "query_id", "left").fillna(0, ["n_relevant", "precision"])
+    return query_bags.select("query_id").join(metrics, "query_id", "left").fillna(0, ["n_relevant", "precision"])
 
 
 def search_runs(history: DataFrame, query_points: DataFrame, count: int = 3) -> DataFrame:

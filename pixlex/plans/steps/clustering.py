@@ -96,5 +96,6 @@ def cluster_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked clusters of each single extraction."""
-    histogram = histograms.cluster_histogram(Collection(spark, data_dir).quantized("record_id"), ["record_id"])
-    return histograms.rank_clusters(histogram, ["record_id"])
+    data = Collection(spark, data_dir)
+    named = data.descriptors().where("file_name IS NOT NULL")
+    return histograms.rank_row_clusters(named.select("record_id", "features"), data.codebook())

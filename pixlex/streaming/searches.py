@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pixlex.operators.descriptors import explode_descriptors, explode_queries
-from pixlex.operators.histograms import QUERY, count_words, rank_clusters, word_bags
+from pixlex.operators.histograms import QUERY, count_words, rank_row_clusters, word_bags
 from pixlex.operators.search import overlaps
 from pixlex.sources.generations import GENERATION, Generations
 from pixlex.streaming.runner import start_batchwise
@@ -21,7 +21,7 @@ def start_cluster_search(
     """Append the ranked clusters of every arriving row to a table."""
 
     def rank(batch: DataFrame) -> DataFrame:
-        return rank_clusters(count_words(explode_descriptors(batch), codebook, RECORD), RECORD)
+        return rank_row_clusters(batch.where("file_name IS NOT NULL").select(*RECORD, "features"), codebook)
 
     return start_batchwise(descriptors, rank, output, interval)
 
