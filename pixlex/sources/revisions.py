@@ -13,8 +13,8 @@ class RevisedTable:
     """Rows identified by ``key``, where greater ``version`` columns win and null is least.
 
     A merge appends only the rows that beat what is stored, each noting the generation that it ``replaces``.
-    Of the stored rows it reads nothing but keys and versions, and it rewrites none of them. There must be one
-    writer at a time.
+    Of the stored rows it reads nothing but keys and versions, shuffles only those that the batch names, and
+    rewrites none. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, version: Sequence[str]):
@@ -37,7 +37,8 @@ class RevisedTable:
         for each and keep the key, the version and ``replaces``.
         """
         values = [F.max_by(name, self._version).alias(name) for name in batch.columns if name != self._key]
-        current = self._generations.read(self._schema).groupBy(self._key)
+        touched = broadcast_if_small(batch.select(self._key).distinct())
+        current = self._generations.read(self._schema).join(touched, self._key, "left_semi").groupBy(self._key)
         current = current.agg(F.max(self._version).alias("stored"), F.max(GENERATION).alias("replaces"))
         winners = (
             batch.where(F.col(self._key).isNotNull())

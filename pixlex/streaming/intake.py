@@ -1,8 +1,6 @@
 """Streams that fill descriptor tables: from arriving image files, and from arriving descriptor rows."""
 
-import itertools
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +53,7 @@ def start_intake(descriptors: DataFrame, output: str, interval: str | None = Non
         "status",
         F.unhex(F.md5(identity)).alias("fingerprint"),
     )
-    new = rows.where(_first_in_task("fingerprint")).dropDuplicates(["fingerprint"])
+    new = rows.where(_first_in_batch("fingerprint")).dropDuplicates(["fingerprint"])
     return _start_table(new.drop("fingerprint"), output, interval)
 
 
@@ -64,17 +62,17 @@ def read_intake(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(f"{DESCRIPTORS}, status string").parquet(str(output))
 
 
-def _first_in_task(key: str) -> Column:
-    """True for the first row with each key in a task.
+def _first_in_batch(key: str) -> Column:
+    """True for the first row with each key in an Arrow batch.
 
     Streaming de-duplication does not combine before its shuffle, so a flood of copies would all go to one task.
     """
 
     @F.arrow_udf("boolean")
-    def is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first_rows, rows = {}, itertools.count()
-        for keys in batches:
-            yield pa.array([first_rows.setdefault(key, row) == row for key, row in zip(keys.to_pylist(), rows)])
+    def is_first(keys: pa.Array) -> pa.Array:
+        # Keys are numbered as they first appear, so a new one raises the greatest number so far.
+        greatest = np.maximum.accumulate(keys.dictionary_encode(null_encoding="encode").indices.to_numpy())
+        return pa.array(np.diff(greatest, prepend=-1) > 0)
 
     return is_first.asNondeterministic()(key)
 

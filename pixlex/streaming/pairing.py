@@ -18,7 +18,8 @@ def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval:
     """Append ``PAIRS``: each file with each document that lists its name, and that document's categories for it.
 
     Either side may wait for ever, so the names seen so far are kept in narrow tables rather than in the state
-    store, where a common name would pile up in one partition. A batch joins its new rows to those tables.
+    store, where a common name would pile up in one partition. A batch sends its new rows to those tables, which
+    are scanned but not shuffled unless the batch is too large for that.
     """
     seen_files, seen_listings, pairs = (
         Generations(files.sparkSession, f"{output}/{name}") for name in ("files", "listings", "pairs")
@@ -26,13 +27,14 @@ def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval:
 
     def pair(batch: DataFrame, number: int) -> None:
         earlier = list(range(number))
-        known = seen_listings.read(LISTINGS, earlier).select("doc_id").distinct()
-        fresh = _listings(batch.where("doc_id IS NOT NULL")).join(known, "doc_id", "left_anti")
-        seen_listings.write_once(number, fresh)
+        delivered = batch.where("doc_id IS NOT NULL")
+        known = seen_listings.read(LISTINGS, earlier).select("doc_id")
+        known = known.join(broadcast_if_small(delivered.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
+        seen_listings.write_once(number, _listings(delivered).join(known, "doc_id", "left_anti"))
         seen_files.write_once(number, batch.where("path IS NOT NULL").select(base_name("path").alias("name"), "path"))
 
-        with_new_file = seen_files.read(FILES, [number]).join(seen_listings.read(LISTINGS), "name")
-        with_new_listing = seen_files.read(FILES, earlier).join(seen_listings.read(LISTINGS, [number]), "name")
+        with_new_file = join_lookup(seen_listings.read(LISTINGS), seen_files.read(FILES, [number]), "name")
+        with_new_listing = join_lookup(seen_files.read(FILES, earlier), seen_listings.read(LISTINGS, [number]), "name")
         pairs.write_once(number, with_new_file.union(with_new_listing).select("path", "doc_id", "category_ids"))
 
     arrivals = files.select("path").unionByName(documents, allowMissingColumns=True)
