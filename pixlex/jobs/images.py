@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex.jobs.arguments import check_counts, check_paths
-from pixlex.operators.extraction import describe_rasters, extract_descriptors
+from pixlex.operators.extraction import describe_rasters
 from pixlex.sources.descriptors import as_extractions, write_descriptors
-from pixlex.sources.images import read_image_pack, read_images, read_rasters, write_image_pack
+from pixlex.sources.images import describe_images, read_image_pack, read_images, read_rasters, write_image_pack
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def extract(spark: SparkSession, pack: str, output: str, partitions: int | None
     check_counts(partitions=partitions)
     check_paths(spark, [pack], output)
     images = read_image_pack(spark, pack, partitions or spark.sparkContext.defaultParallelism)
-    return _store(extract_descriptors(images), output)
+    return _store(describe_images(images), output)
 
 
 def extract_files(spark: SparkSession, images: str, output: str) -> DataFrame:

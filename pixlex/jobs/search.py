@@ -9,7 +9,7 @@ from pixlex.operators.descriptors import explode_queries
 from pixlex.operators.histograms import QUERY, count_words, rank_clusters
 from pixlex.operators.search import search_images
 from pixlex.schemas import QUERIES
-from pixlex.sources.images import read_images, read_rasters
+from pixlex.sources.images import decode_other_variants, read_images, read_rasters
 from pixlex.sources.reports import result_line, write_search_results
 from pixlex.sources.snapshots import find_snapshot, read_codebook
 from pixlex.sources.tables import write_table
@@ -28,11 +28,13 @@ def search_files(
     """Rank the clusters of a snapshot for one image file or a whole folder of them.
 
     The result is a Parquet table or, with ``text``, one file of ``(cluster_id, count)`` lines per image. With
-    ``any_format`` the JVM decodes the files, which also covers progressive JPEG, BMP and GIF.
+    ``any_format`` the JVM decodes all the files, which is faster for large ones and also covers BMP and GIF.
     """
     check_paths(spark, [images, find_snapshot(spark, snapshot)], output)
-    read = read_rasters if any_format else read_images
-    hits = search_images(read(spark, images), read_codebook(spark, snapshot), examples)
+    files, codebook = (read_rasters if any_format else read_images)(spark, images), read_codebook(spark, snapshot)
+    hits = search_images(files, codebook, examples)
+    if not any_format and (others := decode_other_variants(files)) is not None:
+        hits = hits.union(search_images(others, codebook, examples))
     if not text:
         return write_table(hits, output)
     hits = materialize(hits)

@@ -20,8 +20,7 @@ def export_annotation_files(spark: SparkSession, data_dir: str) -> str:
     """Write each document once as ``<doc_id>.json`` in a scratch folder, and return that folder."""
     folder = scratch_folder(spark, "documents")
     documents = Collection(spark, data_dir).table("annotation_docs").dropDuplicates(["doc_id"])
-    # The closing newline also keeps a document without a body from being an empty file, which Spark skips.
-    content = F.concat(F.coalesce("body", F.lit("")), F.lit("\n"))
+    content = F.coalesce("body", F.lit(""))
     write_files(documents.select(F.format_string("%d.json", "doc_id").alias("path"), content.alias("content")), folder)
     return folder
 

@@ -76,7 +76,7 @@ def read_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all runs as snapshot folders, and read them back in one scan."""
     path = _new_path(spark)
-    snapshots.RunStore(spark, path).write(Collection(spark, data_dir).history())
+    snapshots.write_runs(Collection(spark, data_dir).history(), path)
     return stored_clusters(snapshots.read_history(spark, path))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pixlex.operators.annotations import parse_annotations
 from pixlex.schemas import ANNOTATION_DOCS
+from pixlex.sources.folders import read_files
 from pixlex.sources.tables import is_table
 
 
@@ -14,10 +15,10 @@ def read_annotations(spark: SparkSession, path: str) -> DataFrame:
     Gives the columns of ``parse_annotations`` and ``document``, the file's location or the row's ``doc_id``.
     ``body`` is kept only for documents that could not be loaded.
     """
-    if is_table(path):
+    if is_table(spark, path):
         rows = spark.read.schema(ANNOTATION_DOCS).parquet(str(path))
         documents = rows.select(F.col("doc_id").cast("string").alias("document"), "body")
     else:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+        files = read_files(spark, path)
         documents = files.select(F.col("path").alias("document"), F.col("content").cast("string").alias("body"))
     return parse_annotations(documents).withColumn("body", F.when(~F.col("loaded"), F.col("body")))

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlex.operators.extraction import OK
 from pixlex.schemas import DESCRIPTORS
+from pixlex.sources.current import read_current_descriptors
+from pixlex.sources.generations import Generations
 from pixlex.sources.tables import write_table
 
 
 def as_extractions(described: DataFrame) -> DataFrame:
     """Described images as rows of a descriptor table: named ``file_name``, stamped in UTC, without keypoints."""
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return described.withColumnRenamed("path", "file_name").withColumn("extracted_at", now).drop("keypoints")
+    rows = described.withColumnRenamed("path", "file_name").drop("keypoints")
+    # The id leaves the time out, so that extracting the same files again leads to the same random draws.
+    return rows.withColumns({"record_id": F.xxhash64("file_name", "features"), "extracted_at": now})
 
 
 def write_descriptors(descriptors: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -26,10 +31,13 @@ def write_descriptors(descriptors: DataFrame, path: str, mode: str = "overwrite"
 def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
     """A descriptor table with the declared columns, leaving out images that extraction rejected.
 
-    The name may be stored as ``file_name`` or ``fileName``. Without a ``record_id``, the name's hash stands in.
+    The name may be stored as ``file_name`` or ``fileName``. Without a ``record_id``, a hash of the whole row stands
+    in. A table that ``upsert_descriptors`` keeps gives its current rows.
     """
+    if Generations(spark, path).exist():
+        return read_current_descriptors(spark, path).select(StructType.fromDDL(DESCRIPTORS).names)
     stored = spark.read.schema(f"{DESCRIPTORS}, fileName string, status string").parquet(str(path))
     name = F.coalesce("file_name", "fileName")
-    record_id = F.coalesce("record_id", F.xxhash64(name))
+    record_id = F.coalesce("record_id", F.xxhash64(name, "extracted_at", "features"))
     accepted = stored.where(F.col("status").isNull() | (F.col("status") == OK))
     return accepted.select(record_id.alias("record_id"), name.alias("file_name"), "extracted_at", "features")

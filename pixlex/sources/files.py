@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
-# Reserved and control characters; the marks of hidden and unfinished files; slashes around an empty name.
-UNSAFE_IN_PATH = r"[%+:\\\x00-\x1f]|(?<![^/])[._]|(?<=\.)_|(?<![^/])/|/(?![^/])"
+# The first character of hidden names and of what writers leave beside the data, and the mark of an unfinished copy.
+NOT_DATA = r"(?<![^/])(?:\.|_(?=SUCCESS|temporary|spark_metadata|committed_|started_))|(?<=\.)_(?=COPYING_)"
+# Those, reserved and control characters, and slashes around an empty name.
+UNSAFE_IN_PATH = rf"{NOT_DATA}|[%+:\\\x00-\x1f]|(?<![^/])/|/(?![^/])"
 
 
 class Location:
@@ -24,7 +26,6 @@ class Location:
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self._text = self._path.toString()
-        self._made_here = False
 
     def __str__(self) -> str:
         return self._text
@@ -37,6 +38,29 @@ class Location:
         found = self._system.globStatus((self / pattern if pattern else self)._path)
         return sorted(status.getPath().toString() for status in found or [])
 
+    def first_file(self) -> "Location | None":
+        """This file, or one data file in this folder or its ``key=value`` folders, without listing them all."""
+        if not self._system.isDirectory(self._path):
+            return self if self.exists() else None
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if name[0] not in "._":
+                return (self / name).first_file() if "=" in name or entry.isFile() else None
+        return None
+
+    def starts_with(self, mark: bytes) -> bool:
+        stream = self._system.open(self._path)
+        try:
+            return all(stream.read() == octet for octet in mark)
+        finally:
+            stream.close()
+
+    def uri(self) -> str:
+        """This location as PyArrow's file systems take it, which is how tasks reach single files."""
+        return quote(self._text, safe="/:@")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -63,28 +87,21 @@ class Location:
         """Make this folder, which must be new."""
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(f"cannot make a new folder {self}")
-        self._made_here = True
 
     def create_temporary(self) -> None:
         """Make this folder, which must be new, for as long as the application runs."""
         self.create()
         self._system.deleteOnExit(self._path)
 
-    def discard(self, name: str) -> None:
-        """Remove an entry of a folder that this very object made. No other path can be removed."""
-        if not self._made_here or "/" in name or name in ("", ".", ".."):
-            raise PermissionError(f"{name!r} in {self} was not made here")
-        self._system.delete((self / name)._path, True)
-
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each (``path``, ``content``) row as a file under ``folder``, from the executors.
 
-    A path is kept as it is, except that characters which would take it out of the folder, hide it from Spark
+    A path is kept as it is, except that characters which would take it out of the folder, hide it
     or be unreadable to the JVM are percent-encoded. ``original_path`` undoes that.
     """
     spark = files.sparkSession
-    root = quote(str(Location(spark, folder)), safe="/:@")
+    root = Location(spark, folder).uri()
     unicode_names = spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
     unsafe = re.compile(UNSAFE_IN_PATH if unicode_names else f"{UNSAFE_IN_PATH}|[^ -~]")
 

@@ -20,12 +20,21 @@ class Generations:
     def folder(self, number: int) -> Location:
         return self.root / f"{GENERATION}={number}"
 
+    def exist(self) -> bool:
+        """Whether the root is laid out in generations, complete or not."""
+        return bool(self.root.matches(f"{GENERATION}=*"))
+
     def numbers(self) -> list[int]:
         """The complete generations that have not been replaced, oldest first."""
         complete = self._marked(COMPLETE_MARKER)
         base = max(complete & self._marked(BASE_MARKER), default=0)
         return sorted(number for number in complete if number >= base)
 
+    def latest(self) -> Location | None:
+        """The folder of the newest complete generation, if there is one."""
+        numbers = self.numbers()
+        return self.folder(numbers[-1]) if numbers else None
+
     def next_folder(self) -> Location:
         """A folder that does not exist yet, numbered after all that do, complete or not."""
         return self.folder(max(map(_number, self.root.matches(f"{GENERATION}=*")), default=-1) + 1)
@@ -53,10 +62,7 @@ class Generations:
     def read(self, schema: str, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given generations, by default all complete ones, each with its ``generation``."""
         numbers = self.numbers() if numbers is None else numbers
-        return self.read_folders(schema, [f"{self.root}/{GENERATION}={number}" for number in numbers])
-
-    def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
-        """Like ``read``, for generations or for partition folders inside them."""
+        folders = [f"{self.root}/{GENERATION}={number}" for number in numbers]
         schema = f"{schema}, {GENERATION} long"
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)

@@ -1,5 +1,6 @@
 """Image files, and packs: SequenceFiles of location and bytes that stand in for many small files."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,11 +10,25 @@ from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import with_columns
 from pixlex.functions.formats import LUMA_WEIGHTS
-from pixlex.operators.extraction import OK, RASTER, raster_columns
+from pixlex.functions.names import base_name
+from pixlex.operators.bounds import join_lookup
+from pixlex.operators.extraction import (
+    OK,
+    RASTER,
+    UNSUPPORTED,
+    describe_rasters,
+    extract_descriptors,
+    is_unsupported,
+    raster_columns,
+)
 from pixlex.schemas import IMAGES
+from pixlex.sources.files import write_files
+from pixlex.sources.folders import read_files, read_overlooked_files
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table
-from pixlex.workspace import spread
+from pixlex.workspace import materialize_counting, scratch_folder, spread
+
+log = logging.getLogger(__name__)
 
 SEQUENCE_FILE = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
 PACK_TYPES = ("org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
@@ -22,14 +37,10 @@ PACK_TYPES = ("org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable")
 def read_images(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """``path`` and ``content`` of a file, of all files under a folder, or from a Parquet listing of files.
 
-    There will be at least ``partitions`` partitions, by default one per core. Spark does not list empty files,
-    nor those whose names begin with a dot or an underscore.
+    There will be at least ``partitions`` partitions, by default one per core.
     """
-    if is_table(path):
-        files = spark.read.schema(IMAGES).parquet(str(path))
-    else:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return spread(files.select("path", "content"), partitions)
+    files = spark.read.schema(IMAGES).parquet(str(path)) if is_table(spark, path) else read_files(spark, path)
+    return spread(files, partitions)
 
 
 def read_rasters(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +48,37 @@ def read_rasters(spark: SparkSession, path: str) -> DataFrame:
 
     This cannot read packs, but it also takes progressive JPEG, BMP and GIF.
     """
+    rasters, overlooked = _read_with_jvm(spark, path), read_overlooked_files(spark, path)
+    others = None if overlooked is None else _decode_with_jvm(overlooked.where(F.length("content") > 0))
+    return rasters if others is None else rasters.unionByName(others)
+
+
+def decode_other_variants(images: DataFrame) -> DataFrame | None:
+    """The rasters of the images that ``decode_grayscale`` calls ``unsupported``, if there are any."""
+    return _decode_with_jvm(images.where(is_unsupported(F.col("content"))))
+
+
+def describe_images(images: DataFrame) -> DataFrame:
+    """Like ``extract_descriptors``, but for every variant of JPEG and PNG that either decoder reads."""
+    described, others = extract_descriptors(images), decode_other_variants(images)
+    if others is None:
+        return described
+    return described.where(F.col("status") != UNSUPPORTED).unionByName(describe_rasters(others))
+
+
+def _decode_with_jvm(images: DataFrame) -> DataFrame | None:
+    """Spark's image source reads only files, so the images are laid out in the shared folder under plain numbers."""
+    spark = images.sparkSession
+    numbered, count = materialize_counting(images.withColumn("_file", F.monotonically_increasing_id().cast("string")))
+    if not count:
+        return None
+    folder = scratch_folder(spark, "variants")
+    write_files(numbered.select(F.col("_file").alias("path"), "content"), folder)
+    rasters = _read_with_jvm(spark, folder).withColumn("_file", base_name("path")).drop("path")
+    return join_lookup(rasters, numbered.drop("content"), "_file").drop("_file")
+
+
+def _read_with_jvm(spark: SparkSession, path: str) -> DataFrame:
     decoded = spark.read.format("image").option("recursiveFileLookup", True).load(str(path))
     location = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
     images = decoded.select(
@@ -60,10 +102,12 @@ def _grey(height: int, width: int, data: bytes) -> np.ndarray | None:
     return pixels[..., 0] if pixels.shape[2] == 1 else np.rint(pixels[..., 2::-1] @ LUMA_WEIGHTS).astype(np.uint8)
 
 
-def write_image_pack(images: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> None:
-    """Pack (``path``, ``content``) rows into ``partitions`` SequenceFiles. Null content is packed as no bytes.
+def write_image_pack(images: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> str:
+    """Pack (``path``, ``content``) rows into ``partitions`` SequenceFiles, and return the folder that holds them.
 
-    The files go into a new generation under ``path``, which replaces an earlier pack once it is complete.
+    That folder is ``path`` itself if it is new. SequenceFile output cannot overwrite, so a later pack goes into a
+    ``generation=N`` folder beneath it, which ``read_image_pack`` reads once it is complete. What it replaced is
+    logged and left to its owner to remove. Null content is packed as no bytes.
     """
     if mode not in ("overwrite", "error"):
         raise ValueError(f"mode must be 'overwrite' or 'error', not {mode!r}")
@@ -71,18 +115,24 @@ def write_image_pack(images: DataFrame, path: str, partitions: int | None = None
     if mode == "error" and generations.root.exists():
         raise FileExistsError(f"{path} already exists")
     files = images.select("path", F.coalesce("content", F.lit(b"")))
-    if partitions:
-        fewer = partitions <= files.rdd.getNumPartitions()
-        files = files.coalesce(partitions) if fewer else files.repartition(partitions)
-    folder = generations.next_folder()
+    if partitions and partitions != files.rdd.getNumPartitions():
+        files = files.repartition(partitions)
+    replaced = generations.root.matches("{part-,generation=}*")
+    folder = generations.next_folder() if generations.root.exists() else generations.root
     files.rdd.map(tuple).saveAsHadoopFile(str(folder), SEQUENCE_FILE, *PACK_TYPES)
     folder.mark_complete()
+    if replaced:
+        log.warning("the pack is now %s; no longer read, and safe to remove: %s", folder, ", ".join(replaced))
+    return str(folder)
 
 
 def read_image_pack(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
     """``path`` and ``content`` from the newest pack under ``path``, or from plain SequenceFiles there."""
     generations = Generations(spark, path)
-    numbers = generations.numbers()
-    pack = generations.folder(numbers[-1]) if numbers else generations.root
-    files = spark.sparkContext.sequenceFile(str(pack), *PACK_TYPES, minSplits=min_splits)
+    pack = generations.latest() or generations.root
+    if (pack / "_temporary").exists():
+        raise FileNotFoundError(f"the pack {pack} was not written to the end")
+    # Beside a later pack that was never finished, the first one's files have to be named.
+    parts = pack / "part-*" if pack is generations.root and generations.exist() else pack
+    files = spark.sparkContext.sequenceFile(str(parts), *PACK_TYPES, minSplits=min_splits)
     return spark.createDataFrame(files, IMAGES, verifySchema=False)

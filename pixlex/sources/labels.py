@@ -21,7 +21,7 @@ def write_label_tables(facts: DataFrame, root: str, mode: str = "overwrite") ->
 
 def read_label_lists(spark: SparkSession, path: str, kind: str = "super_category") -> DataFrame:
     """``image_path`` and one ``kind`` of comma-joined list, from two-column CSV or from a Parquet table."""
-    return read_report(spark, path, f"image_path string, {kind} string", "parquet" if is_table(path) else "csv")
+    return read_report(spark, path, f"image_path string, {kind} string", "parquet" if is_table(spark, path) else "csv")
 
 
 def read_label_map(spark: SparkSession, path: str, kind: str = "super_category") -> DataFrame:

@@ -1,9 +1,14 @@
 """Saved principal component models."""
 
+import json
+import time
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCAModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pixlex.functions.arrays import from_matrix, to_matrix
 from pixlex.operators.bounds import collect_model
@@ -27,6 +32,23 @@ def save_projection(spark: SparkSession, model: Projection, path: str, mode: str
     spark.createDataFrame(pa.table(table), SAVED).coalesce(1).write.parquet(str(path), mode=mode)
 
 
+def save_as_spark_model(spark: SparkSession, model: Projection, path: str, mode: str = "overwrite") -> None:
+    """Save a model so that Spark ML's ``PCAModel.load`` reads it. It turns ``features`` into ``pca_features``."""
+    count, width = model.loadings.shape
+    variance = np.full(count, np.nan) if model.explained_variance is None else model.explained_variance
+    data = [(DenseMatrix(width, count, model.loadings.ravel()), DenseVector(variance))]
+    spark.createDataFrame(data, ["pc", "explainedVariance"]).repartition(1).write.parquet(f"{path}/data", mode=mode)
+    metadata = {
+        "class": "org.apache.spark.ml.feature.PCAModel",
+        "timestamp": time.time_ns() // 10**6,
+        "sparkVersion": spark.version,
+        "uid": "projection",
+        "paramMap": {"k": count, "inputCol": "features", "outputCol": "pca_features"},
+        "defaultParamMap": {},
+    }
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.mode(mode).text(f"{path}/metadata")
+
+
 def load_projection(spark: SparkSession, path: str) -> Projection:
     """Load such a table, which needs only ``component`` and ``loadings``, or a saved Spark ML ``PCAModel``."""
     if Location(spark, path).matches("metadata"):

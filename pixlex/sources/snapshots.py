@@ -1,42 +1,58 @@
 """Training runs on disk: one Parquet snapshot per iteration, and codebooks, which are snapshots without members.
 
-A run is a table partitioned by ``snapshot_dir``, so its folders are ``snapshot_dir=Iteration-00000`` and so
-on. The readers also take runs whose folders are plainly named ``Iteration-00000``.
+A run is a folder of snapshots, named ``Iteration-00000`` and so on. Only those marked complete are read.
 """
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlex.operators.history import CLUSTER, as_history
+from pixlex.operators.history import as_history
 from pixlex.schemas import CODEBOOK, SNAPSHOT, STORED_RUNS
 from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table, write_table
-from pixlex.workspace import shuffle_partitions
+from pixlex.workspace import scratch_folder
 
 # The name of a snapshot; iterations count from 0.
 SNAPSHOT_NAME = "Iteration-%05d"
 PARTITION = "snapshot_dir"
+RUNS_AT_A_TIME = 16
 
 
 def write_snapshot(snapshot: DataFrame, run: str, iteration: int, mode: str = "overwrite") -> None:
-    """Store one iteration of a run, in at most one file per core.
+    """Store one iteration of a run, with a file for each partition.
 
-    Iteration 0 begins the run's table, in the given ``mode``. A later one replaces only its own folder.
+    Iteration 0 begins the run, in the given ``mode``. A later one replaces only its own folder.
     """
-    spark = snapshot.sparkSession
-    root = Location(spark, run)
-    if iteration == 0:
-        require_run_folder(root)
-    (
-        _stored_form(snapshot.withColumn("iteration", F.lit(iteration)))
-        .coalesce(spark.sparkContext.defaultParallelism)
-        .write.option("partitionOverwriteMode", "dynamic" if iteration else "static")
-        .parquet(str(root), mode="overwrite" if iteration else mode, partitionBy=PARTITION)
-    )
-    (root / f"{PARTITION}={SNAPSHOT_NAME % iteration}").mark_complete()
+    stored = _stored_form(snapshot.withColumn("iteration", F.lit(iteration)))
+    root = Location(snapshot.sparkSession, run)
+    folder = root / (SNAPSHOT_NAME % iteration)
+    if iteration:
+        stored.drop(PARTITION).write.parquet(str(folder), mode="overwrite")
+    else:
+        _write_run(stored, root, mode)
+    folder.mark_complete()
+
+
+def write_runs(history: DataFrame, root: str) -> None:
+    """Store each run of a history as the run folder ``run_id=N`` under ``root``.
+
+    A run that is already there is overwritten as a whole, so none of its snapshots goes stale, and other runs are
+    left alone. The history is computed once, and may itself be read from ``root``.
+    """
+    spark = history.sparkSession
+    staged = Location(spark, scratch_folder(spark, "runs")) / "staged"
+    _stored_form(history, "run_id").write.parquet(str(staged), partitionBy="run_id")
+
+    def publish(folder: str) -> None:
+        run = spark.read.schema(f"{PARTITION} string, {SNAPSHOT}").parquet(folder)
+        _write_run(run, Location(spark, root) / posixpath.basename(folder), "overwrite")
+
+    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
+        list(pool.map(publish, staged.matches("run_id=*")))
 
 
 def require_run_folder(root: Location) -> None:
@@ -53,12 +69,16 @@ def complete_snapshots(spark: SparkSession, run: str) -> dict[int, str]:
 
 
 def find_snapshot(spark: SparkSession, path: str) -> str:
-    """Resolve a codebook table, a snapshot such as ``run/Iteration-00009``, or a run, meaning its last snapshot."""
-    run, name = posixpath.split(str(path).rstrip("/"))
-    if name.startswith("Iteration-") and not Location(spark, path).exists():
-        return posixpath.join(run, f"{PARTITION}={name}")
-    snapshots = {} if is_table(path) else complete_snapshots(spark, path)
-    return snapshots[max(snapshots)] if snapshots else str(path)
+    """Resolve a codebook table, a snapshot such as ``run/Iteration-00009``, or the latest of a run or publication."""
+    location = Location(spark, path)
+    if published := Generations(spark, path).latest():
+        return str(published / "codebook")
+    if snapshots := complete_snapshots(spark, path):
+        return snapshots[max(snapshots)]
+    named = posixpath.basename(str(location)).startswith("Iteration-")
+    if (named and not location.is_complete()) or location.matches("{*Iteration-,generation=}[0-9]*"):
+        raise FileNotFoundError(f"no completely written snapshot at {path}")
+    return str(path)
 
 
 def read_codebook(spark: SparkSession, path: str) -> DataFrame:
@@ -72,52 +92,27 @@ def write_codebook(clusters: DataFrame, path: str, mode: str = "overwrite") -> D
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All complete snapshots, in one scan, of a run folder (as run 0), a ``RunStore`` or a table of runs."""
-    if is_table(path):
-        return as_history(spark.read.schema(STORED_RUNS).parquet(str(path)))
-    folders = complete_snapshots(spark, path).values()
+    """All complete snapshots, in one scan, of a run folder (as run 0), a folder of runs or a table of runs."""
+    markers = Location(spark, path).matches(f"run_id=*/Iteration-[0-9]*/{COMPLETE_MARKER}")
+    folders = [*complete_snapshots(spark, path).values(), *map(posixpath.dirname, markers)]
     if not folders:
-        return RunStore(spark, path).read()
-    name = F.regexp_extract("_metadata.file_path", r"(Iteration-[0-9]+)/[^/]*$", 1)
-    stored = spark.read.schema(SNAPSHOT).parquet(*folders)
-    return as_history(stored.withColumns({"run_id": F.lit(0).cast("long"), PARTITION: name}))
-
-
-class RunStore:
-    """Many runs under one root, each a folder of snapshots. Any number of runs is written by a single job.
-
-    A run that is written again is replaced as a whole, and only once the new copy is complete, so its history
-    never mixes two attempts. A replaced copy is removed if this object wrote it; older ones are no longer
-    read, and ``replaced_folders`` lists them for whoever manages the storage.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._generations = Generations(spark, root)
-        self._written: list[Location] = []
-
-    def write(self, history: DataFrame) -> None:
-        folder = self._generations.next_folder()
-        folder.create()
-        stored = _stored_form(history.repartitionByRange(shuffle_partitions(history.sparkSession), *CLUSTER), "run_id")
-        stored.write.parquet(str(folder), mode="append", partitionBy=["run_id", PARTITION])
-        folder.mark_complete()
-        for run in map(posixpath.basename, folder.matches("run_id=*")):
-            for earlier in self._written:
-                earlier.discard(run)
-        self._written.append(folder)
-
-    def read(self) -> DataFrame:
-        return as_history(self._generations.read_folders(STORED_RUNS, self._current_folders()))
-
-    def replaced_folders(self) -> list[str]:
-        return sorted(set(self._run_folders()) - set(self._current_folders()))
-
-    def _run_folders(self) -> list[str]:
-        folders = map(self._generations.folder, self._generations.numbers())
-        return [run for folder in folders for run in folder.matches("run_id=*")]
-
-    def _current_folders(self) -> list[str]:
-        return list({posixpath.basename(run): run for run in self._run_folders()}.values())
+        if not (is_table(spark, path) and {"run_id", PARTITION} <= set(spark.read.parquet(str(path)).columns)):
+            raise FileNotFoundError(f"{path} holds no training run")
+        return as_history(spark.read.schema(STORED_RUNS).parquet(str(path)))
+    place = r"(?:run_id=(-?[0-9]+)/)?(Iteration-[0-9]+)/[^/]*$"
+    run_id, name = (F.regexp_extract("_metadata.file_path", place, group) for group in (1, 2))
+    stored = spark.read.schema(SNAPSHOT).option("recursiveFileLookup", True).parquet(*folders)
+    return as_history(stored.withColumns({"run_id": F.coalesce(run_id.try_cast("long"), F.lit(0)), PARTITION: name}))
+
+
+def _write_run(stored: DataFrame, run: Location, mode: str) -> None:
+    """Write snapshots as the whole of a run, then take the ``key=`` off the folders that Spark has just made."""
+    require_run_folder(run)
+    stored.write.option("partitionOverwriteMode", "static").parquet(str(run), mode=mode, partitionBy=PARTITION)
+    for name in map(posixpath.basename, run.matches(f"{PARTITION}=*")):
+        snapshot = run / name.removeprefix(f"{PARTITION}=")
+        (run / name).move_to(snapshot)
+        snapshot.mark_complete()
 
 
 def _stored_form(history: DataFrame, *leading: str) -> DataFrame:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pixlex import schemas
+from pixlex.sources.files import Location
 
+PARQUET_MARK = b"PAR1"
 TABLES = {
     "image_files": schemas.IMAGE_FILES,
+    "camera_files": schemas.IMAGE_FILES,
     "annotation_docs": schemas.ANNOTATION_DOCS,
     "image_descriptors": schemas.DESCRIPTORS,
     "label_lists": schemas.LABEL_LISTS,
@@ -27,9 +30,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def is_table(path: str) -> bool:
-    """Whether a path names a Parquet table, as opposed to a folder of files in their own format."""
-    return str(path).rstrip("/").endswith(".parquet")
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a Parquet table, as opposed to files in their own format or in folders of their own.
+
+    The first bytes of a file decide. Only where there is none, as with wildcards, does the path's suffix.
+    """
+    file = Location(spark, path).first_file()
+    return file.starts_with(PARQUET_MARK) if file else str(path).rstrip("/").endswith(".parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

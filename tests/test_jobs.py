@@ -12,11 +12,11 @@ from pixlex.jobs.descriptors import load_text_vectors
 from pixlex.jobs.images import extract, extract_files, pack
 from pixlex.jobs.search import search_files
 from pixlex.operators.history import postings, stored_clusters
-from pixlex.schemas import IMAGES, SNAPSHOT
+from pixlex.schemas import IMAGES, SNAPSHOT, STORED_RUNS
 from pixlex.sources.descriptors import read_descriptors
 from pixlex.sources.files import Location, original_path, write_files
 from pixlex.sources.images import read_image_pack, read_images, write_image_pack
-from pixlex.sources.snapshots import RunStore, read_codebook, read_history, write_codebook
+from pixlex.sources.snapshots import read_codebook, read_history, write_codebook, write_runs
 from tests import samples
 from tests.samples import frame, picture, png
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -31,7 +31,7 @@ def stamps(folder: Path) -> dict[Path, int]:
 
 
 def snapshot_names(run: Path) -> list[str]:
-    return sorted(path.name.rpartition("=")[2] for path in run.iterdir() if path.is_dir())
+    return sorted(path.name for path in run.iterdir() if path.is_dir())
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,32 @@ def test_a_second_pack_replaces_the_first(spark, photos, tmp_path):
         write_image_pack(read_images(spark, photos), tmp_path, mode="error")
 
 
+def test_a_pack_is_a_plain_sequence_file_and_says_what_it_replaces(spark, tmp_path, caplog):
+    for content, folder in [(b"first", "pack"), (b"second", "pack/generation=0")]:
+        written = write_image_pack(frame(spark, [("a", content)], IMAGES), tmp_path / "pack", 1)
+        assert written == f"file:{tmp_path}/{folder}"
+        assert spark.sparkContext.sequenceFile(written).collect() == [("a", content)]
+    assert f"safe to remove: file:{tmp_path}/pack/part-00000" in caplog.text
+
+
+def test_camera_names_and_progressive_files_reach_the_descriptor_table(spark, tmp_path):
+    whole, card = png(picture(1)), tmp_path / "card"
+    progressive = samples.reencode(spark, whole, "jpeg", progressive=True)
+    files = {"_DSC0001.png": whole, "_raw/_MG 2.jpg": progressive, "IMG_3.png": whole}
+    (card / "_raw").mkdir(parents=True)
+    for name, content in {**files, "cut.jpg": progressive[:-99], "blank": b"", "_SUCCESS": b"", ".hidden": whole}.items():
+        (card / name).write_bytes(content)
+    usable = [(f"file:{card}/{name}",) for name in files]
+    pack(spark, card, tmp_path / "pack")
+    stored = extract(spark, tmp_path / "pack", tmp_path / "table")
+    assert tuples(stored, "status") == [("corrupt",), ("empty",), ("ok",), ("ok",), ("ok",)]
+    assert_same_rows(stored.where("status = 'ok'").select("file_name"), usable)
+    assert set(usable) <= set(tuples(extract_files(spark, card, tmp_path / "table").where("status = 'ok'"), "file_name"))
+    write_codebook(samples.codebook(spark, {1: samples.descriptor(90)}), tmp_path / "words")
+    assert_same_rows(search_files(spark, card, tmp_path / "words", tmp_path / "hits").select("path"), usable)
+    assert tuples(read_images(spark, card / "_DSC0001.png")) == [(*usable[0], whole)]
+
+
 def test_an_empty_folder_makes_an_empty_pack(spark, tmp_path):
     (tmp_path / "photos").mkdir()
     assert pack(spark, tmp_path / "photos", tmp_path / "pack", 2).isEmpty()
@@ -142,20 +168,11 @@ def test_training_refuses_a_folder_that_is_not_a_run(spark, descriptors, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_only_a_folder_made_here_can_lose_entries(spark, tmp_path):
-    (tmp_path / "given").mkdir()
-    made = Location(spark, tmp_path / "made")
-    made.create()
-    for folder, name in [(Location(spark, tmp_path), "given"), (made, ".."), (made, "../given")]:
-        with pytest.raises(PermissionError):
-            folder.discard(name)
-    assert (tmp_path / "given").exists()
-
-
 def test_a_shorter_run_leaves_no_stale_snapshot(spark, descriptors, tmp_path):
     training.train(spark, descriptors, tmp_path, k=5, max_iter=3)
     history = training.train(spark, descriptors, tmp_path, k=2, max_iter=2)
     assert snapshot_names(tmp_path) == ["Iteration-00000", "Iteration-00001"]
+    assert spark.read.parquet(f"{tmp_path}/Iteration-00001").columns == ["cluster_id", "centroid", "images", "loss"]
     assert_same_rows(stored_clusters(read_history(spark, tmp_path)).drop("run_id"), history.drop("sse"))
     for path, iteration in [(tmp_path / "Iteration-00000", 0), (tmp_path, 1)]:
         codebook = read_codebook(spark, path)
@@ -168,8 +185,8 @@ def test_a_stopped_run_goes_on_from_its_last_complete_snapshot(spark, descriptor
 
     def stop_in_snapshot_two(snapshot, run, iteration):
         if iteration == 2:
-            (run / "snapshot_dir=Iteration-00002").mkdir()
-            (run / "snapshot_dir=Iteration-00002" / "part-0.parquet").write_bytes(b"PAR1 made-up torn file")
+            (run / "Iteration-00002").mkdir()
+            (run / "Iteration-00002" / "part-0.parquet").write_bytes(b"PAR1 made-up torn file")
             raise Stop
         write(snapshot, run, iteration)
 
@@ -178,8 +195,10 @@ def test_a_stopped_run_goes_on_from_its_last_complete_snapshot(spark, descriptor
         patch.setattr(training, "write_snapshot", stop_in_snapshot_two)
         training.train(spark, descriptors, stopped, k=5, max_iter=4)
     assert tuples(read_history(spark, stopped).select("iteration").distinct()) == [(0,), (1,)]
+    with pytest.raises(FileNotFoundError, match="no completely written snapshot"):
+        read_codebook(spark, stopped / "Iteration-00002")
 
-    early = stamps(stopped / "snapshot_dir=Iteration-00001")
+    early = stamps(stopped / "Iteration-00001")
     resumed = training.train(spark, descriptors, stopped, k=5, max_iter=4, resume=True)
     assert tuples(resumed.select("iteration").distinct()) == [(2,), (3,)] and early.items() <= stamps(stopped).items()
     for view in (stored_clusters, postings):
@@ -207,16 +226,22 @@ def test_rewriting_one_run_leaves_the_others_alone(spark, tmp_path):
     def history(*snapshots):
         return frame(spark, [(*snapshot, 0, [1.0], ["a"], 0.1) for snapshot in snapshots], samples.HISTORY)
 
-    store = RunStore(spark, tmp_path)
-    store.write(history((1, 0), (1, 3), (1, 4), (2, 0), (2, 1)))
-    store.write(history((1, 0), (1, 3)))
-    assert_same_rows(store.read(), history((1, 0), (1, 3), (2, 0), (2, 1)))
-    assert not list(tmp_path.rglob("*Iteration-00004")) and not store.replaced_folders()
-
-    later = RunStore(spark, tmp_path)
-    later.write(history((2, 0)))
-    assert_same_rows(read_history(spark, tmp_path), history((1, 0), (1, 3), (2, 0)))
-    assert later.replaced_folders() == [f"file:{tmp_path}/generation=0/run_id=2"]
+    write_runs(history((1, 0), (1, 3), (1, 4), (2, 0), (2, 1)), tmp_path)
+    other = stamps(tmp_path / "run_id=2")
+    write_runs(read_history(spark, tmp_path).where("run_id = 1 AND iteration < 4"), tmp_path)
+    assert_same_rows(read_history(spark, tmp_path), history((1, 0), (1, 3), (2, 0), (2, 1)))
+    assert snapshot_names(tmp_path) == ["run_id=1", "run_id=2"] and stamps(tmp_path / "run_id=2") == other
+    assert snapshot_names(tmp_path / "run_id=1") == ["Iteration-00000", "Iteration-00003"]
+    assert spark.read.parquet(f"{tmp_path}/run_id=1/Iteration-*").count() == 2
+
+
+def test_a_table_of_runs_is_told_by_its_content_and_no_run_is_an_error(spark, descriptors, tmp_path):
+    frame(spark, [(7, "Iteration-00002", 4, [1.0], ["a"], "0.5")], STORED_RUNS).write.parquet(f"{tmp_path}/runs_table")
+    assert tuples(read_history(spark, tmp_path / "runs_table")) == [(7, 2, 4, [1.0], ["a"], 0.5)]
+    (tmp_path / "empty").mkdir()
+    for path in (tmp_path / "empty", descriptors):
+        with pytest.raises(FileNotFoundError, match="holds no training run"):
+            read_history(spark, path)
 
 
 def test_images_to_reports_skips_finished_stages(spark, photos, annotations, tmp_path, monkeypatch):

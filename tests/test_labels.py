@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from pixlex.jobs.labels import build_labels
+from pixlex.jobs.labels import build_labels, load_annotations
 from pixlex.operators.annotations import load_report, parse_annotations
 from pixlex.operators.charts import trajectory_frames
 from pixlex.operators.evaluation import analysis_report, cluster_purity, visual_report
@@ -42,10 +42,19 @@ def test_anything_but_one_well_formed_object_is_rejected_whole(spark):
     bodies = [None, "", " ", "null", "7", "[]", f"[{whole}]", whole[:-40], whole[:-1], f"{whole}}}", f"{whole} x"]
     bodies += [whole + whole, f"{whole},{whole}", f"{whole}]}}", "{'images': []}", '{"images": 5}']
     bodies += ['{"images": [{"id": "one", "file_name": "a"}], "annotations": [{"image_id": 1, "category_id": 1}]}']
+    bodies += [f'{whole}], "x": [1', f'{{}}], "values": [{{}}, {whole}', '{"categories": [{"id": 1, "name": 5}]}']
+    bodies += ['{"images": [{"id": 1, "file_name": {"k": [1]}}]}']
     report = tuples(load_report(parsed(spark, *bodies), "doc_id"))
     assert [bodies[row[0]] for row in report if row[1:] != ("rejected", 0, 0, 0, 0)] == []
 
 
+def test_an_empty_file_is_reported_as_rejected(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.json").touch()
+    report = load_annotations(spark, tmp_path / "in", tmp_path / "out")
+    assert tuples(report) == [(f"file:{tmp_path}/in/empty.json", "rejected", 0, 0, 0, 0)]
+
+
 def test_incomplete_entries_are_dropped_and_counted(spark):
     images = [{"id": 1, "file_name": "a"}, {"id": 2}, None, {"id": None, "file_name": "b"}]
     partial = json.dumps({"images": images, "categories": None})
