@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixlex.jobs import descriptors, end_to_end, images, labels, reports, search, training, upkeep
+from pixlex.jobs import descriptors, end_to_end, images, labels, reports, search, tagging, training, upkeep
 from pixlex.jobs.arguments import check_paths
 from pixlex.session import build_session
 from pixlex.sources.tables import write_table
@@ -41,8 +41,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "analyze": reports.analyze,
     "export-charts": reports.export_charts,
     "images-to-reports": end_to_end.images_to_reports,
+    "train-tagger": tagging.train_tagger,
+    "tag": tagging.tag_files,
     "upsert": upkeep.upsert,
     "update-index": upkeep.update_index,
+    "refresh": upkeep.refresh,
     "merge-labels": upkeep.merge_labels,
     "watch-images": upkeep.watch_images,
     "watch-descriptors": upkeep.watch_descriptors,

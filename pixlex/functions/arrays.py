@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORKING_CELLS = 1 << 21
 
@@ -27,6 +28,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes: one per value if all are whole numbers from 0 to 255, as in a descriptor, and else eight."""
+    with np.errstate(invalid="ignore"):
+        octets = matrix.astype(np.uint8)
+    rows = zip((octets == matrix).all(axis=1), octets, matrix)
+    return pa.array([(small if exact else wide).tobytes() for exact, small, wide in rows], pa.binary())
+
+
+def unpack_rows(packed: pa.Array, width: int) -> np.ndarray:
+    """The matrix that ``pack_rows`` was given."""
+    rows, matrix = packed.to_numpy(zero_copy_only=False), np.empty((len(packed), width))
+    small = pc.binary_length(packed).to_numpy() == width
+    for chosen, kind in ((small, np.uint8), (~small, np.float64)):
+        matrix[chosen] = np.frombuffer(b"".join(rows[chosen]), kind).reshape(-1, width)
+    return matrix
+
+
 def to_lists(values: pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -4,8 +4,13 @@ A batch only ever adds to what is stored. Now and then, pass ``compact`` to also
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixlex.jobs.arguments import check_counts, check_paths
+from pixlex.operators.assignment import quantize
+from pixlex.operators.codebook import Codebook
+from pixlex.operators.descriptors import explode_descriptors
+from pixlex.operators.kmeans import fit_kmeans
 from pixlex.schemas import ANNOTATION_DOCS, DESCRIPTORS, IMAGE_FILES
 from pixlex.sources import current, indexes
 from pixlex.sources.descriptors import read_descriptors
@@ -32,6 +37,22 @@ def update_index(spark: SparkSession, batch: str, snapshot: str, index: str, com
     return indexes.read_live_index(spark, index)
 
 
+def refresh(spark: SparkSession, table: str, start: str, output: str, max_iter: int = 10) -> DataFrame:
+    """Refine a vocabulary on a table's current extractions, index them with it, and publish both together.
+
+    ``start`` is a codebook, a snapshot, or the output itself to go on from what was published last. Searches that name
+    the output see the old pair until the new one is whole. Returns the published postings.
+    """
+    check_counts(max_iter=max_iter)
+    check_paths(spark, [table], output)
+    points, centres = explode_descriptors(read_descriptors(spark, table)), read_codebook(spark, start)
+    if not points.isEmpty():
+        centres = fit_kmeans(points, init=Codebook.collect(centres), max_iter=max_iter).codebook.to_frame(spark)
+    clusters = quantize(points.select("file_name", "vec"), centres).groupBy("cluster_id", "file_name")
+    indexes.publish(centres.coalesce(1), clusters.agg(F.count("*").alias("n"), F.sum("dist2").alias("sse")), output)
+    return indexes.read_published(spark, output)[1]
+
+
 def merge_labels(spark: SparkSession, delivery: str, table: str, compact: bool = False) -> DataFrame:
     """Merge a Parquet table of delivered annotation documents into a table of every image's current categories."""
     check_paths(spark, [delivery], table)

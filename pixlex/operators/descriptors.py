@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixlex.functions.vectors import is_sound, vector_fault
+from pixlex.operators.bounds import broadcast_if_small
 from pixlex.schemas import DESCRIPTOR_WIDTH
 
 POINT_KEY = ("record_id", "pos")
@@ -29,6 +30,13 @@ def explode_descriptors(descriptors: DataFrame, *also: str, width: int = DESCRIP
     return points.select("record_id", "pos", "file_name", *also, "vec")
 
 
+def current_extractions(descriptors: DataFrame) -> DataFrame:
+    """Each named image's latest row. A null time is the earliest, and the highest ``record_id`` breaks a tie."""
+    latest = F.max(F.struct("extracted_at", "record_id"))["record_id"].alias("record_id")
+    winners = descriptors.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(latest)
+    return descriptors.join(broadcast_if_small(winners.select("record_id")), "record_id", "left_semi")
+
+
 def explode_queries(queries: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
     """Points (``query_id``, ``query_pos``, ``vec``) of the pictures that users search with."""
     return explode_vectors(queries, "query_id", width=width).withColumnRenamed("pos", "query_pos")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import to_matrix, with_columns
 from pixlex.functions.distances import nearest, squared_norms
 from pixlex.functions.names import iteration_number
-from pixlex.operators.bounds import join_lookup
+from pixlex.functions.vectors import sound_vectors
+from pixlex.operators.bounds import join_lookup, join_skewed
+from pixlex.workspace import materialize
 
 SNAPSHOT = ["run_id", "iteration"]
 CLUSTER = [*SNAPSHOT, "cluster_id"]
+DESCRIPTORS_PER_PART = 50_000
 
 
 def as_history(stored: DataFrame) -> DataFrame:
@@ -77,6 +80,34 @@ def codebook_arrays(centres: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     return ids.to_numpy(), to_matrix(centroids)
 
 
+def snapshot_errors(history: DataFrame, images: DataFrame) -> DataFrame:
+    """Each snapshot's true squared error, ``sse`` and ``mean_error``, on its run's images as ``images`` describes them.
+
+    ``images`` has one row of ``features`` per ``file_name``. The stored loss cannot tell this: it is only how far the
+    centres moved. A run's images are dealt into parts, each of which meets the run's centres in a task of its own.
+    """
+
+    def measure(members: pa.Table, snapshots: pa.Table) -> pa.Table:
+        vectors = to_matrix(members["features"].combine_chunks().flatten())
+        codebooks = (codebook_arrays(centres)[1] for centres in snapshots["centres"])
+        errors = [nearest(vectors, centroids)[1].sum() if len(vectors) else None for centroids in codebooks]
+        counts = {"n_images": [len(members)] * len(errors), "n_descriptors": [len(vectors)] * len(errors)}
+        return pa.table({**{key: snapshots[key] for key in SNAPSHOT}, **counts, "sse": pa.array(errors, pa.float64())})
+
+    named = history.select("run_id", F.explode("images").alias("file_name")).distinct()
+    described = images.select("file_name", sound_vectors("features").alias("features"))
+    members = join_skewed(materialize(named), described, ["file_name"])
+    members = materialize(members.withColumn("n", F.size("features"))).where("n > 0")
+    parts = members.groupBy("run_id").agg(F.ceil(F.sum("n") / DESCRIPTORS_PER_PART).alias("parts"))
+    dealt = join_lookup(members, parts, "run_id").withColumn("part", F.pmod(F.xxhash64("file_name"), "parts"))
+    copies = join_lookup(materialize(snapshot_codebooks(history)), parts, "run_id", "left")
+    copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+    schema = "run_id long, iteration int, n_images long, n_descriptors long, sse double"
+    measured = dealt.groupBy("run_id", "part").cogroup(copies.groupBy("run_id", "part")).applyInArrow(measure, schema)
+    totals = measured.groupBy(*SNAPSHOT).agg(*[F.sum(name).alias(name) for name in measured.columns[2:]])
+    return totals.withColumn("mean_error", F.try_divide("sse", "n_descriptors"))
+
+
 def follow_centroids(history: DataFrame) -> DataFrame:
     """Compare every centre with the run's previous stored snapshot, whose number is ``previous_iteration``.
 

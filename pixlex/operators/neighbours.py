@@ -3,15 +3,15 @@
 The query descriptors travel to the archive in slices of bounded size, and each task passes on only its best.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pixlex.functions.arrays import row_chunks, rows_by_value, sorted_by, to_matrix
+from pixlex.functions.arrays import row_chunks, rows_by_value, sorted_by, to_matrix, unpack_rows
 from pixlex.functions.distances import pairwise, take_smallest
-from pixlex.operators.bounds import bounded_slices, map_against, union_all
+from pixlex.operators.bounds import bounded_slices, map_against, union_in_turn
 from pixlex.operators.descriptors import POINT_KEY, QUERY_POINT, QUERY_POINTS_PER_PASS
 from pixlex.operators.ranking import top_per_group
 from pixlex.operators.tree import MAX_FAN_OUT, collect_tree
@@ -21,18 +21,23 @@ PROBES_PER_ROOT = 1.5
 # Distances are computed in squares of this many queries by this many points.
 SQUARE = 768
 
+# Turns a batch's ``vec`` column, in whatever form it is stored, into a matrix.
+Decoder = Callable[[pa.Array], np.ndarray]
 
-def exact_neighbours(points: DataFrame, query_points: DataFrame, count: int = 5) -> DataFrame:
+
+def exact_neighbours(
+    points: DataFrame, query_points: DataFrame, count: int = 5, decode: Decoder = to_matrix
+) -> DataFrame:
     """The ``count`` points nearest to each query point, ranked by ``dist2``, ``record_id`` and ``pos``."""
 
     def compare(batches: Iterator[pa.RecordBatch], queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        shortlists = Shortlists(queries, count)
+        shortlists = Shortlists(queries, count, decode)
         for batch in batches:
             shortlists.offer(batch, np.arange(len(queries)))
         yield from shortlists.to_batches()
 
     slices = bounded_slices(query_points, QUERY_POINTS_PER_PASS)
-    return _best(map_against(points, slices, compare, NEIGHBOURS), count)
+    return best_neighbours(map_against(points, slices, compare, NEIGHBOURS), count)
 
 
 def indexed_neighbours(
@@ -40,28 +45,32 @@ def indexed_neighbours(
 ) -> DataFrame:
     """Like ``exact_neighbours``, but each query point looks only into its ``probes`` nearest leaves of a tree.
 
-    ``entries`` are points with the ``branch_id`` and ``leaf_id`` from ``assign_leaves``. The default number of
-    probes grows with the square root of the number of leaves. Distances are true; a neighbour may be missed.
+    ``entries`` are points with ``vec`` as ``pack_rows`` gives it, and the ``branch_id`` and ``leaf_id`` from
+    ``assign_leaves``. The default number of probes grows with the square root of the number of leaves. Distances are
+    true; a neighbour may be missed.
     """
     leaves = collect_tree(tree)
     cells, centres = _cells(leaves), to_matrix(leaves["leaf_centroid"])
     # No leaf is empty, so ``count`` leaves always hold enough points.
     probes = min(len(leaves), max(count, probes or round(PROBES_PER_ROOT * len(leaves) ** 0.5)))
-    found = []
-    for queries in bounded_slices(query_points, QUERY_POINTS_PER_PASS) if probes else []:
+
+    def search(queries: pa.Table) -> DataFrame:
         vectors = to_matrix(queries["vec"])
         chunks = row_chunks(len(vectors), len(centres))
         probed = np.concatenate([take_smallest(pairwise(vectors[rows], centres), probes)[1] for rows in chunks])
         askers = {cell: (places // probes).astype(np.int32) for cell, places in rows_by_value(cells[probed])}
-        found.append(_search_cells(entries, queries, askers, count))
-    return _best(union_all(entries.sparkSession, found, NEIGHBOURS), count)
+        return _search_cells(entries, queries, askers, count)
+
+    slices = bounded_slices(query_points, QUERY_POINTS_PER_PASS) if probes else []
+    return best_neighbours(union_in_turn(entries.sparkSession, map(search, slices), NEIGHBOURS), count)
 
 
 class Shortlists:
     """The best points that one task has seen so far for each query point."""
 
-    def __init__(self, queries: pa.Table, count: int):
+    def __init__(self, queries: pa.Table, count: int, decode: Decoder):
         self._queries = queries
+        self._decode = decode
         self._vectors = to_matrix(queries["vec"])
         self._count = count
         self._held: list[pa.Table] = []
@@ -71,7 +80,7 @@ class Shortlists:
     def offer(self, points: pa.RecordBatch, askers: np.ndarray) -> None:
         """Compare the points with the query points at the positions ``askers``."""
         points = sorted_by(points, *POINT_KEY)
-        vectors, names = to_matrix(points["vec"]), pa.table(points.select([*POINT_KEY, "file_name"]))
+        vectors, names = self._decode(points["vec"]), pa.table(points.select([*POINT_KEY, "file_name"]))
         for first in range(0, len(points), SQUARE):
             for asking in np.split(askers, range(SQUARE, len(askers), SQUARE)):
                 distances = pairwise(self._vectors[asking], vectors[first : first + SQUARE])
@@ -108,7 +117,7 @@ def _cells(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def _search_cells(entries: DataFrame, queries: pa.Table, askers: dict[int, np.ndarray], count: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shortlists = Shortlists(queries, count)
+        shortlists = Shortlists(queries, count, lambda packed: unpack_rows(packed, len(queries["vec"][0])))
         for batch in batches:
             for cell, rows in rows_by_value(_cells(batch)):
                 shortlists.offer(batch.take(rows), askers[cell])
@@ -125,6 +134,7 @@ def _search_cells(entries: DataFrame, queries: pa.Table, askers: dict[int, np.nd
     return entries.mapInArrow(compare, NEIGHBOURS)
 
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
+def best_neighbours(candidates: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` of each query point's ``NEIGHBOURS`` rows, with their ``rank``."""
     best = top_per_group(candidates, QUERY_POINT, ["dist2", *POINT_KEY], count)
     return best.select(*QUERY_POINT, "rank", *POINT_KEY, "file_name", "dist2")

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pixlex.functions.arrays import from_matrix, rows_by_value, to_matrix, to_stored_matrix
 from pixlex.functions.distances import nearest
 from pixlex.functions.vectors import vector_literal
-from pixlex.operators.bounds import collect_model
+from pixlex.operators.bounds import collect_model, join_lookup
 from pixlex.operators.codebook import MAX_CENTRES
-from pixlex.operators.descriptors import POINT_KEY
+from pixlex.operators.descriptors import POINT_KEY, QUERY_POINT
 from pixlex.operators.lloyd import fit_models
+from pixlex.operators.neighbours import exact_neighbours
 from pixlex.operators.seeding import training_blocks
 
 QUANTIZER = "part int, code int, centroid array<double>"
+GRID_BITS = 16
 
 
 def train_quantizer(
@@ -38,7 +40,7 @@ def train_quantizer(
     centres = [
         {"part": part, "code": code, "centroid": centroid}
         for part, model in models.items()
-        for code, centroid in enumerate(model.centroids)
+        for code, centroid in enumerate(_on_grid(model.centroids))
     ]
     return points.sparkSession.createDataFrame(pa.Table.from_pylist(centres) if centres else [], QUANTIZER)
 
@@ -62,6 +64,28 @@ def restore_vectors(encoded: DataFrame, quantizer: DataFrame) -> DataFrame:
     return encoded.withColumn("restored", F.flatten(F.zip_with(centres, "codes", lambda part, code: part[code])))
 
 
+def coded_neighbours(encoded: DataFrame, quantizer: DataFrame, query_points: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` encoded points whose ``restored`` vectors lie nearest to each uncompressed query point.
+
+    Only the codes are read, and each task restores a batch at a time.
+    """
+    centres = _centres_by_part(quantizer)
+
+    def restore(codes: pa.Array) -> np.ndarray:
+        return np.hstack([part[code] for part, code in zip(centres, to_stored_matrix(codes).T)])
+
+    points = encoded.selectExpr(*POINT_KEY, "string(NULL) AS file_name", "codes AS vec")
+    best = exact_neighbours(points, query_points, count, restore).drop("file_name")
+    found = restore_vectors(join_lookup(encoded.select(*POINT_KEY, "codes"), best, POINT_KEY), quantizer)
+    return found.select(*QUERY_POINT, "rank", *POINT_KEY, "codes", "restored", "dist2")
+
+
+def _on_grid(centres: np.ndarray) -> np.ndarray:
+    """Centres rounded to ``GRID_BITS`` bits. Distances from whole numbers are then exact, so equal codes tie."""
+    step = 2.0 ** (np.frexp(np.abs(centres).max(initial=0))[1] - GRID_BITS)
+    return np.rint(centres / step) * step
+
+
 def _cut(vectors: pa.Array, parts: int) -> Iterator[np.ndarray]:
     return map(np.ascontiguousarray, np.array_split(to_stored_matrix(vectors), parts, axis=1))
 

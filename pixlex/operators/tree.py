@@ -23,6 +23,14 @@ TREE = (
 MAX_FAN_OUT = int(MAX_CENTRES**0.5)
 
 
+class TooManyPoints(ValueError):
+    """Two levels cannot give this many points leaves of the usual size."""
+
+    def __init__(self, count: int):
+        super().__init__(f"{count} points need more than {MAX_FAN_OUT} branches; give a fan_out, or split them")
+        self.trees = -(-count // MAX_FAN_OUT**4)
+
+
 def train_tree(
     points: DataFrame,
     fan_out: int | None = None,
@@ -38,7 +46,10 @@ def train_tree(
     if fan_out is not None and not 1 <= fan_out <= MAX_FAN_OUT:
         raise ValueError(f"fan_out must be from 1 to {MAX_FAN_OUT}, not {fan_out}")
     with training_blocks(points, ["vec"], key, seed) as blocks:
-        fan_out = fan_out or int(np.clip(np.ceil(_count(blocks) ** 0.25), 1, MAX_FAN_OUT))
+        if fan_out is None:
+            if (count := int(_count(blocks))) > MAX_FAN_OUT**4:
+                raise TooManyPoints(count)
+            fan_out = max(1, int(np.ceil(count**0.25)))
         branches = fit_models(blocks, [fan_out], seed, max_iter)[0].centroids
         split = _by_branch(branches)
         steps = lloyd_step(blocks, fit_models(blocks, [fan_out] * len(branches), seed, max_iter, split), split)

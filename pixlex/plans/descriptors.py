@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlex.jobs import descriptors as jobs
+from pixlex.jobs.upkeep import refresh
 from pixlex.plans.collection import Collection, share_number
 from pixlex.sources.current import read_current_descriptors, upsert_descriptors
 from pixlex.sources.text_vectors import write_lines
@@ -39,8 +40,18 @@ def parse_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_descriptor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive, in batches that ignore time, into a table of each image's latest extraction."""
+    current = read_current_descriptors(spark, _merged_archive(spark, data_dir))
+    return current.select("file_name", "record_id", "features", F.size("features").alias("n_descriptors"))
+
+
+def refresh_vocabulary_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive, refine the vocabulary on the current extractions, and publish it with a new index."""
+    start = Collection(spark, data_dir).path("codebook")
+    return refresh(spark, _merged_archive(spark, data_dir), start, scratch_folder(spark, "published"))
+
+
+def _merged_archive(spark: SparkSession, data_dir: str) -> str:
     rows, table = Collection(spark, data_dir).descriptors(), scratch_folder(spark, "current-descriptors")
     for batch in range(UPSERT_BATCHES):
         upsert_descriptors(rows.where(share_number("record_id", UPSERT_BATCHES) == batch), table)
-    current = read_current_descriptors(spark, table)
-    return current.select("file_name", "record_id", "features", F.size("features").alias("n_descriptors"))
+    return table

@@ -6,9 +6,10 @@ from pixlex.jobs.training import fit_projection
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.mixture import fit_mixture
 from pixlex.operators.pca import TooFewPoints, density_grid, fit_pca, project_points
-from pixlex.operators.quantization import encode_vectors, restore_vectors, train_quantizer
+from pixlex.operators.quantization import restore_vectors
 from pixlex.operators.residuals import image_residuals
 from pixlex.plans.collection import Collection
+from pixlex.sources.indexes import read_compressed, search_compressed, write_compressed
 from pixlex.sources.projections import save_projection
 from pixlex.sources.tables import write_table
 from pixlex.workspace import scratch_folder
@@ -44,10 +45,16 @@ def reduce_descriptor_dimensions(spark: SparkSession, data_dir: str) -> DataFram
 
 def compress_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every descriptor as 16 four-bit codes, and show what can be restored from them."""
-    points, folder = Collection(spark, data_dir).points().drop("file_name"), scratch_folder(spark, "compression")
-    quantizer = write_table(train_quantizer(points).coalesce(1), f"{folder}/centres")
-    encoded = write_table(encode_vectors(points, quantizer), f"{folder}/codes")
-    return restore_vectors(encoded, quantizer).select(*POINT_KEY, "codes", "restored", "error")
+    folder = scratch_folder(spark, "compression")
+    write_compressed(Collection(spark, data_dir).points(), folder)
+    return restore_vectors(*read_compressed(spark, folder)).select(*POINT_KEY, "codes", "restored", "error")
+
+
+def search_compressed_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress the archive, then find five near descriptors for each query descriptor from the stored codes alone."""
+    data, folder = Collection(spark, data_dir), scratch_folder(spark, "compression")
+    write_compressed(data.points(), folder)
+    return search_compressed(data.query_points(), folder)
 
 
 def encode_image_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

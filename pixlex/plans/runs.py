@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pixlex.jobs.reports import analyze
 from pixlex.operators import evaluation
 from pixlex.operators.charts import chart_series, trajectory_frames
-from pixlex.operators.history import follow_centroids, member_churn, postings
+from pixlex.operators.descriptors import current_extractions
+from pixlex.operators.history import follow_centroids, member_churn, postings, snapshot_errors
 from pixlex.operators.labels import member_labels
 from pixlex.plans.collection import Collection
 from pixlex.schemas import ANALYSIS_REPORT, VISUAL_REPORT
@@ -55,7 +56,7 @@ def sql_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every stored cluster down by the super-categories of its members' images."""
     data = Collection(spark, data_dir)
-    return evaluation.cluster_label_counts(member_labels(postings(data.history()), data.labels()))
+    return evaluation.cluster_label_counts(member_labels(postings(data.history()), data.labels(), hot=True))
 
 
 def find_unlabelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,12 @@ def membership_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_churn(Collection(spark, data_dir).history())
 
 
+def measure_snapshot_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored snapshot's squared error on its run's images as they are now described."""
+    data = Collection(spark, data_dir)
+    return snapshot_errors(data.history(), current_extractions(data.descriptors()))
+
+
 def _through_csv(report: DataFrame, schema: str) -> DataFrame:
     path = f"{scratch_folder(report.sparkSession, 'export')}/report"
     write_report(report, path, "csv")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the analyses of stored training runs."""
 
-from pixlex.plans.collection_sql import HISTORY, base_name, dist2, labels, pieces
+from pixlex.plans.collection_sql import HISTORY, NEWEST_EXTRACTION, POINTS, base_name, dist2, labels, pieces
 
 REPORTS = f"""{HISTORY}, {labels("super_category")},
 purities AS (
@@ -114,3 +114,18 @@ FROM (SELECT * FROM counts SEMI JOIN successions USING (run_id, iteration))
 FULL JOIN earlier USING (run_id, iteration, cluster_id, file_name)
 GROUP BY run_id, iteration
 """
+
+MEASURE_SNAPSHOT_ERROR = f"""
+WITH {HISTORY}, {POINTS},
+own AS (
+    SELECT run_id, points.* FROM (SELECT DISTINCT run_id, file_name FROM members) JOIN points USING (file_name)
+    WHERE record_id IN (SELECT record_id FROM image_descriptors QUALIFY {NEWEST_EXTRACTION})
+),
+errors AS (
+    SELECT run_id, iteration, file_name, pos, min({dist2("vec", "centroid")}) AS error
+    FROM own JOIN history USING (run_id) GROUP BY ALL
+)
+SELECT run_id, iteration, count(DISTINCT file_name) AS n_images, count(error) AS n_descriptors,
+       sum(error) AS sse, avg(error) AS mean_error
+FROM (SELECT DISTINCT run_id, iteration FROM history) LEFT JOIN errors USING (run_id, iteration) GROUP BY ALL
+"""

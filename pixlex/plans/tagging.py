@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixlex.jobs.tagging import fit_tagger, tag_images
 from pixlex.operators.classifier import fit_classifier, score_labels
 from pixlex.operators.codebook import word_ids
 from pixlex.operators.histograms import IMAGE, word_bags
-from pixlex.operators.labels import member_labels
+from pixlex.operators.labels import category_map, label_facts, member_labels
 from pixlex.operators.tagging import fit_naive_bayes, predict_naive_bayes, signature_words, suggest_labels
-from pixlex.plans.collection import Collection
+from pixlex.plans.collection import Collection, period_number
 from pixlex.sources.tables import write_table
-from pixlex.workspace import materialize, scratch_folder
+from pixlex.workspace import materialize, scratch_folder, spread
 
 HOLD_OUT_ONE_IN = 5
+TAGGED_FROM = "2024-03-22"
 
 
 def suggest_query_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,15 @@ def learn_image_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     model = write_table(fit_classifier(images.where(~held_out), vocabulary), path)
     scored = score_labels(images.where(held_out), model, vocabulary)
     return scored.select("file_name", "label", F.array_contains("labels", F.col("label")).alias("actual"), "score")
+
+
+def tag_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a tagger on the earlier annotated files, and tag the later ones from their pixels alone."""
+    data, folder = Collection(spark, data_dir), scratch_folder(spark, "tagger")
+    labels = materialize(category_map(label_facts(materialize(data.annotations()))))
+    period = period_number("modified_at", TAGGED_FROM)
+    earlier, later = (spread(data.table("image_files").where(period == at).select("path", "content")) for at in (0, 1))
+    fit_tagger(earlier, labels, f"{folder}/tagger")
+    tags = write_table(tag_images(later, f"{folder}/tagger"), f"{folder}/tags")
+    checked = member_labels(tags.withColumn("file_name", F.col("path")), labels, on_missing="null", hot=True)
+    return checked.select(*tags.columns, F.array_contains("labels", F.col("label")).alias("actual"))

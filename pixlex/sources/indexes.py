@@ -1,21 +1,37 @@
 """Stored indexes: from visual words to images, and from regions of descriptor space to descriptors."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixlex.operators.bounds import join_lookup
-from pixlex.operators.descriptors import POINT_KEY, explode_descriptors
+from pixlex.functions.arrays import from_matrix, pack_rows, to_matrix
+from pixlex.functions.distances import pairwise, take_smallest
+from pixlex.operators.assignment import assign_clusters
+from pixlex.operators.bounds import broadcast_if_small, join_lookup, union_in_turn
+from pixlex.operators.codebook import Codebook, word_ids
+from pixlex.operators.descriptors import POINT_KEY, explode_vectors
 from pixlex.operators.histograms import count_words
-from pixlex.operators.neighbours import indexed_neighbours
+from pixlex.operators.neighbours import NEIGHBOURS, PROBES_PER_ROOT, best_neighbours, indexed_neighbours
+from pixlex.operators.quantization import QUANTIZER, coded_neighbours, encode_vectors, train_quantizer
 from pixlex.operators.ranking import rank_large_groups
-from pixlex.operators.tree import TREE, assign_leaves, train_tree
+from pixlex.operators.tree import TREE, TooManyPoints, assign_leaves, train_tree
+from pixlex.operators.vocabularies import train_vocabularies
+from pixlex.schemas import CODEBOOK
 from pixlex.sources.current import EXTRACTION_ORDER
+from pixlex.sources.files import Location
+from pixlex.sources.generations import Generations
 from pixlex.sources.revisions import RevisedTable
+from pixlex.sources.snapshots import read_codebook, write_codebook
 from pixlex.sources.tables import write_table
+from pixlex.workspace import scratch_folder
 
 POSTINGS = "cluster_id long, file_name string, n long, rank long, cluster_size long"
 LIVE_POSTINGS = "file_name string, extracted_at timestamp_ntz, record_id long, cluster_id long, n long"
-ENTRIES = "record_id long, pos int, file_name string, vec array<double>, leaf_id int, branch_id int"
+ENTRIES = "record_id long, pos int, file_name string, vec binary, leaf_id int, branch_id int"
+CODES = "record_id long, pos int, codes array<int>, error double"
+PUBLISHED_POSTINGS = "cluster_id long, file_name string, n long, sse double"
 # The cells of a neighbour index only have to be compact, not converged.
 INDEX_ITERATIONS = 4
 POINTS_PER_RANGE = 100_000
@@ -41,22 +57,22 @@ def live_index(spark: SparkSession, path: str) -> RevisedTable:
 def update_live_index(batch: DataFrame, codebook: DataFrame, path: str) -> None:
     """Merge descriptor rows into an index of every image's latest extraction, creating it if need be.
 
-    Only the batch is assigned to clusters, and only its word counts are shuffled. An extraction that is newer than
-    the indexed one replaces all the postings of its image.
+    An extraction that is newer than the indexed one replaces all the postings of its image. Those are picked by name
+    and time first, so that no other is assigned to clusters, and only their word counts are shuffled.
     """
-    extraction = ["file_name", *EXTRACTION_ORDER]
-    counted = count_words(explode_descriptors(batch, "extracted_at"), codebook, extraction)
-    # A posting without a cluster records the extraction itself, even if it has no descriptors.
-    extractions = (
-        counted.unionByName(batch.select(extraction), allowMissingColumns=True)
-        .groupBy(extraction)
-        .agg(F.collect_set(F.struct("cluster_id", "n")).alias("postings"))
-    )
+    extraction = F.struct("file_name", *EXTRACTION_ORDER).alias("extraction")
 
-    def by_cluster(winners: DataFrame) -> DataFrame:
-        return winners.select("*", F.inline("postings")).drop("postings").sortWithinPartitions("cluster_id")
+    def postings(winners: DataFrame) -> DataFrame:
+        chosen = broadcast_if_small(winners.select(extraction, "replaces", "copies"))
+        rows = batch.select(extraction, "features").join(chosen, "extraction")
+        counted = count_words(explode_vectors(rows, *chosen.columns), codebook, chosen.columns)
+        # A posting without a cluster records the extraction itself, even if it has no descriptors.
+        found = counted.unionByName(chosen, allowMissingColumns=True)
+        stored = found.selectExpr("extraction.*", "cluster_id", "n div copies AS n", "replaces")
+        return stored.sortWithinPartitions("cluster_id")
 
-    live_index(batch.sparkSession, path).merge(extractions, by_cluster)
+    deliveries = batch.groupBy("file_name", *EXTRACTION_ORDER).agg(F.count("*").alias("copies"))
+    live_index(batch.sparkSession, path).merge(deliveries, postings)
 
 
 def read_live_index(spark: SparkSession, path: str) -> DataFrame:
@@ -76,15 +92,36 @@ def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def write_neighbour_index(points: DataFrame, path: str, seed: int = 0) -> None:
-    """Store a vocabulary tree, and all points sorted by their leaf so that a search reads few of them."""
-    tree = train_tree(points, seed=seed, max_iter=INDEX_ITERATIONS)
+    """Store a vocabulary tree, and all points as bytes, sorted by their leaf so that a search reads few of them.
+
+    If one tree's leaves would grow too large, a level of regions is added above it, each with an index of its own.
+    """
+    try:
+        tree = train_tree(points, seed=seed, max_iter=INDEX_ITERATIONS)
+    except TooManyPoints as crowd:
+        regions = train_vocabularies(points, [crowd.trees], seed, INDEX_ITERATIONS)
+        if len(ids := word_ids(regions).tolist()) > 1:
+            write_table(points.sparkSession.createDataFrame([], TREE).limit(0), f"{path}/tree")
+            placed = assign_clusters(points, write_codebook(regions, f"{path}/regions"))
+            placed = write_table(placed, scratch_folder(points.sparkSession, "regions"), "append", ["cluster_id"])
+            for region in ids:
+                own = placed.where(F.col("cluster_id") == region).select(points.columns)
+                write_neighbour_index(own, f"{path}/region={region}", seed)
+            return
+        # The points are all the same, and no further level could part them.
+        tree = train_tree(points, fan_out=1)
     write_table(tree.coalesce(1), f"{path}/tree")
     # The tree knows its leaves' sizes, so even ranges need no sampling pass, and a crowded leaf spans several.
     leaf, in_order = ["branch_id", "leaf_id"], Window.partitionBy("branch_id").orderBy("leaf_id")
     extents = tree.select(*leaf, "leaf_size", F.sum("leaf_size").over(in_order).alias("leaf_end"))
     place = F.col("leaf_end") - F.pmod(F.xxhash64(*POINT_KEY), "leaf_size")
+
+    @F.arrow_udf("binary")
+    def packed(vectors: pa.Array) -> pa.Array:
+        return pack_rows(to_matrix(vectors))
+
     entries = (
-        join_lookup(assign_leaves(points, tree), extents, leaf)
+        join_lookup(assign_leaves(points, tree).withColumn("vec", packed("vec")), extents, leaf)
         .repartition("branch_id", F.floor(place / POINTS_PER_RANGE))
         .drop("leaf_size", "leaf_end")
         .sortWithinPartitions(*leaf)
@@ -96,4 +133,52 @@ def search_neighbour_index(query_points: DataFrame, path: str, count: int = 5, p
     """Approximate nearest neighbours from an index that ``write_neighbour_index`` stored."""
     spark = query_points.sparkSession
     tree = spark.read.schema(TREE).parquet(f"{path}/tree")
-    return indexed_neighbours(spark.read.schema(ENTRIES).parquet(f"{path}/entries"), tree, query_points, count, probes)
+    if not (Location(spark, f"{path}/regions").exists() and tree.isEmpty()):
+        entries = spark.read.schema(ENTRIES).parquet(f"{path}/entries")
+        return indexed_neighbours(entries, tree, query_points, count, probes)
+
+    regions = Codebook.collect(read_codebook(spark, f"{path}/regions"))
+    visits = min(len(regions), max(count, math.ceil(PROBES_PER_ROOT * len(regions) ** 0.5)))
+
+    @F.arrow_udf("array<long>")
+    def nearest_regions(vectors: pa.Array) -> pa.Array:
+        _, nearest, _ = take_smallest(pairwise(to_matrix(vectors), regions.centroids), visits)
+        return from_matrix(regions.ids[nearest].reshape(-1, visits))
+
+    def search(region: int) -> DataFrame:
+        visitors = query_points.where(F.array_contains(nearest_regions("vec"), region))
+        return search_neighbour_index(visitors, f"{path}/region={region}", count, probes).drop("rank")
+
+    return best_neighbours(union_in_turn(spark, map(search, regions.ids.tolist()), NEIGHBOURS), count)
+
+
+def write_compressed(points: DataFrame, path: str) -> None:
+    """Store the centres of a product quantizer trained on the points, and every point as its ``CODES``."""
+    points = points.select(*POINT_KEY, "vec")
+    quantizer = write_table(train_quantizer(points).coalesce(1), f"{path}/centres")
+    write_table(encode_vectors(points, quantizer), f"{path}/codes")
+
+
+def read_compressed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The codes and the quantizer that ``write_compressed`` stored."""
+    return spark.read.schema(CODES).parquet(f"{path}/codes"), spark.read.schema(QUANTIZER).parquet(f"{path}/centres")
+
+
+def search_compressed(query_points: DataFrame, path: str, count: int = 5) -> DataFrame:
+    """Near neighbours from stored codes alone. The descriptors themselves need no longer exist."""
+    return coded_neighbours(*read_compressed(query_points.sparkSession, path), query_points, count)
+
+
+def publish(codebook: DataFrame, postings: DataFrame, path: str) -> None:
+    """Store a vocabulary and the index built with it as one generation, which replaces the last only once whole."""
+    folder = Generations(codebook.sparkSession, path).next_folder()
+    write_codebook(codebook, folder / "codebook", "error")
+    write_table(postings.sortWithinPartitions("cluster_id"), folder / "index", "error")
+    folder.mark_complete()
+
+
+def read_published(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The codebook and the postings of the pair that was published last."""
+    if (folder := Generations(spark, path).latest()) is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return read_codebook(spark, folder / "codebook"), spark.read.schema(PUBLISHED_POSTINGS).parquet(f"{folder}/index")

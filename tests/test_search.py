@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from pixlex.operators import matching, neighbours, search
+from pixlex.operators import histograms, matching, neighbours, search, tree
 from pixlex.operators.histograms import QUERY, word_bags
-from pixlex.plans import vocabulary
+from pixlex.plans import encodings, vocabulary
 from pixlex.plans.search import approximate_nearest_descriptors
 from pixlex.sources import indexes
 from tests import samples
@@ -133,3 +133,45 @@ def test_sketched_quantiles_are_close(spark, data_dir, archive):
         for level, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             places = 1 + np.flatnonzero(errors == value)
             assert np.abs(places - level * len(errors)).min() <= 0.005 * len(errors) + 1
+
+
+@pytest.mark.parametrize("centres_per_pass", [100, 1])
+def test_a_row_is_ranked_alike_whether_or_not_the_codebook_travels(spark, monkeypatch, centres_per_pass):
+    monkeypatch.setattr(histograms, "CENTRES_PER_PASS", centres_per_pass)
+    vectors = [samples.descriptor(value) for value in (8, 1, 9, 20)]
+    rows = frame(spark, [(1, [None, *vectors]), (2, None), (3, vectors[3:])], "id long, features array<array<double>>")
+    codebook = samples.codebook(spark, {7: samples.descriptor(9), 5: samples.descriptor(20), 6: samples.descriptor()})
+    expected = [(1, 5, 1, 2, vectors[3]), (1, 6, 1, 3, vectors[1]), (1, 7, 2, 1, vectors[0]), (3, 5, 1, 1, vectors[3])]
+    assert tuples(histograms.rank_row_clusters(rows, codebook, examples=True)) == expected
+
+
+def test_searching_images_is_one_python_step_without_a_shuffle(spark):
+    images = frame(spark, [("a", samples.png(samples.picture(1)))], "path string, content binary")
+    plan = physical_plan(search.search_images(images, samples.codebook(spark, {1: samples.descriptor()})))
+    assert "Exchange" not in plan and plan.count("Arrow") == 1
+
+
+def test_an_index_too_large_for_one_tree_gains_a_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree, "MAX_FAN_OUT", 3)
+    rng = np.random.default_rng(0)
+    clouds = {"a": rng.integers(0, 20, (70, 2)), "b": rng.normal(500, 5, (70, 2)), "same": np.full((90, 2), -900)}
+    points, queries = samples.points(spark, clouds), query_points(spark, {1: [(3, 4), (499, 501), (-800, -800)]})
+    indexes.write_neighbour_index(points, tmp_path)
+    assert len(list(tmp_path.glob("region=*"))) == 3
+    found = indexes.search_neighbour_index(queries, tmp_path)
+    assert_same_rows(found, neighbours.exact_neighbours(points, queries))
+
+
+def test_search_compressed_descriptors_ranks_by_the_codes_and_stays_near_the_truth(spark, data_dir, archive):
+    stored = sorted(encodings.compress_descriptors(spark, data_dir).collect())
+    rows = sorted(encodings.search_compressed_descriptors(spark, data_dir).collect())
+    assert [row[:3] for row in rows] == [(*query, rank) for query in sorted(archive.queries) for rank in range(1, 6)]
+    restored, found, best, recalled = np.array([row.restored for row in stored]), 0.0, 0.0, []
+    for start in range(0, len(rows), 5):
+        own, query = rows[start : start + 5], [archive.queries[rows[start][:2]]]
+        coded, true = distances(restored, query)[:, 0], distances(archive.points, query)[:, 0]
+        places = np.argsort(coded, kind="stable")[:5]
+        assert [row[3:] for row in own] == [(*stored[place][:4], coded[place]) for place in places]
+        found, best = found + true[places].sum(), best + np.sort(true)[:5].sum()
+        recalled += list(true[places] <= np.sort(true)[4])
+    assert found <= 1.5 * best and np.mean(recalled) > 0.2, (found / best, np.mean(recalled))

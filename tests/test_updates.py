@@ -1,21 +1,36 @@
 """Tables that are kept current batch by batch, whatever the order, repeats and stops."""
 
+from collections import defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pixlex.functions.sift import sift
 from pixlex.jobs import upkeep
+from pixlex.jobs.training import train
+from pixlex.plans.collection_sql import NEWEST_EXTRACTION
+from pixlex.plans.descriptors import refresh_vocabulary_and_index
 from pixlex.schemas import ANNOTATION_DOCS, IMAGE_FILES
 from pixlex.sources.current import merge_delivery, read_current_descriptors, read_current_labels, upsert_descriptors
-from pixlex.sources.indexes import index_changes, read_live_index, update_live_index
+from pixlex.sources.descriptors import read_descriptors
+from pixlex.sources.indexes import (
+    PUBLISHED_POSTINGS,
+    index_changes,
+    publish,
+    read_live_index,
+    read_published,
+    update_live_index,
+)
 from pixlex.sources.revisions import RevisedTable
+from pixlex.sources.snapshots import read_codebook
 from pixlex.sources.tables import write_table
 from tests import samples
+from tests.brute_force import distances, lloyd
 from tests.samples import descriptor, document, frame
-from tests.support import tuples
+from tests.support import assert_same_rows, recorded_events, run_sql, shuffled_rows, tuples
 
 MONDAY, TUESDAY = datetime(2024, 3, 4), datetime(2024, 3, 5)
 BATCHES = [
@@ -106,3 +121,53 @@ def test_a_delivery_is_merged_from_its_path(spark, tmp_path):
     write_table(frame(spark, [(8, MONDAY, document({1: "a.png"}, None, [(1, 5)]))], ANNOTATION_DOCS), tmp_path / "docs")
     labels = upkeep.merge_labels(spark, tmp_path / "docs", tmp_path / "labels", compact=True)
     assert tuples(labels, "category_ids") == [([5],)]
+
+
+def test_training_on_an_upserted_table_sees_only_the_current_rows(spark, tmp_path):
+    for number, batch in enumerate(BATCHES):
+        write_table(samples.descriptor_rows(spark, batch), tmp_path / "batch")
+        upkeep.upsert(spark, tmp_path / "batch", tmp_path / "table", compact=number == 1)
+    assert tuples(read_descriptors(spark, tmp_path / "table"), "record_id") == [(3,), (6,)]
+    history = train(spark, tmp_path / "table", tmp_path / "run", k=1, max_iter=1)
+    assert tuples(history, "centroid", "cluster_size") == [(descriptor(6), 3)]
+
+
+def test_two_extractions_of_a_name_without_ids_or_times_are_not_pooled(spark, tmp_path):
+    rows = [("a", [descriptor(0)]), ("a", [descriptor(9)])] * 2
+    write_table(frame(spark, rows, "file_name string, features array<array<double>>"), tmp_path / "batch")
+    codebook = samples.codebook(spark, {10: descriptor(0), 20: descriptor(9)})
+    update_live_index(read_descriptors(spark, tmp_path / "batch"), codebook, tmp_path / "index")
+    assert tuples(read_live_index(spark, tmp_path / "index"), "file_name", "n") == [("a", 1)]
+
+
+def test_what_a_small_batch_shuffles_does_not_grow_with_the_table(spark, tmp_path):
+    shuffled = []
+    for size in (100, 50_000):
+        table = RevisedTable(spark, tmp_path / str(size), "key long, version long", "key", ["version"])
+        table.merge(spark.range(size).selectExpr("id AS key", "1L AS version"))
+        with recorded_events(spark, "StageCompleted") as stages:
+            table.merge(frame(spark, [(5, 2), (-1, 1)], "key long, version long"))
+        shuffled.append(shuffled_rows(stages))
+    assert 0 < shuffled[0] == shuffled[1] < 20
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_pair(spark, tmp_path):
+    postings = frame(spark, [(1, "a", 1, 0.0)], PUBLISHED_POSTINGS)
+    publish(samples.codebook(spark, {1: [0]}), postings, tmp_path)
+    with pytest.raises(PySparkException):
+        publish(samples.codebook(spark, {2: [9]}), postings.withColumn("n", F.col("file_name").cast("long")), tmp_path)
+    assert list(map(tuples, read_published(spark, tmp_path))) == [[(1, [0.0])], [(1, "a", 1, 0.0)]]
+    assert tuples(read_codebook(spark, tmp_path)) == [(1, [0.0])]
+
+
+def test_refresh_vocabulary_and_index_equals_training_on_the_current_rows(spark, data_dir, archive):
+    current = run_sql(f"SELECT record_id FROM image_descriptors QUALIFY {NEWEST_EXTRACTION}", data_dir)
+    chosen = np.isin([record_id for record_id, _ in archive.place], current["record_id"])
+    points, centres = archive.points[chosen], dict(zip(archive.word_ids, archive.centres))
+    for _ in range(10):
+        centres = {cluster: np.array(centroid) for cluster, centroid, *_ in lloyd(points, centres)}
+    gaps, errors = distances(points, list(centres.values())), defaultdict(list)
+    for name, row in zip(archive.names[chosen].tolist(), gaps):
+        errors[list(centres)[row.argmin()], name].append(float(row.min()))
+    expected = [(*posting, len(own), sum(own)) for posting, own in errors.items()]
+    assert_same_rows(refresh_vocabulary_and_index(spark, data_dir), expected)
