@@ -105,7 +105,8 @@ def _containers(paths: list[TagPath]) -> dict[TagPath, TagPath]:
     containers = {paths[0]: paths[0]}
     for path in paths[1:]:
         running = path.tag in PROSE and not (path.tag == "td" and path in holders)
-        within_article = path.tag in ("header", "section") and containers[path.parent].tag == "article"
+        dividing = path.tag in ("header", "section") or (path.tag == "div" and not path.names)
+        within_article = dividing and containers[path.parent].tag == "article"
         containers[path] = containers[path.parent] if running or within_article else path
     return containers
 

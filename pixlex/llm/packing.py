@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pixlex.functions.arrays import row_chunks, to_lists, with_columns
-from pixlex.llm.batches import places_within, text_batches, text_bytes
+from pixlex.llm.batches import text_batches, text_bytes
 from pixlex.llm.tables import ids_and_texts
 from pixlex.llm.vocabulary import SPLIT_PATTERN, TOKENIZED_BYTES, encode_distinct, read_ranks
 from pixlex.sources.tables import write_table

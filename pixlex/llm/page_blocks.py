@@ -8,9 +8,10 @@ from html.parser import HTMLParser
 # Elements by their part in HTML: those that structure running text, those that lay out a page, those without
 # content, and those whose content is never read as text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd table caption thead tbody tfoot tr td th hgroup".split())
+TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
+PROSE = HEADINGS | TABLE | set("hgroup p pre blockquote ul ol li dl dt dd figure figcaption details summary".split())
 FURNITURE = frozenset("nav menu header footer aside form dialog search".split())
-LAYOUT = FURNITURE | set("main article section div center figure figcaption details summary address fieldset".split())
+LAYOUT = FURNITURE | set("main article section div center address fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("title script style noscript template svg iframe object video audio button select textarea".split())
 BLOCKS = PROSE | LAYOUT
@@ -68,10 +69,11 @@ class PageReader(HTMLParser):
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID or tag in ("html", "head", "body"):
+        attributes = dict(attrs)
+        if tag in VOID or tag in ("html", "head", "body") or (tag == "a" and "href" not in attributes):
             self._pieces.append(" " if tag in ("br", "hr") else "")
             return
-        names, hidden = _describe(dict(attrs)) if attrs else ("", False)
+        names, hidden = _describe(attributes) if attrs else ("", False)
         if tag in BLOCKS:
             while self._path.tag in ENDED_BY_ANY_BLOCK or self._path.tag in CLOSES.get(tag, ()):
                 self.handle_endtag(self._path.tag)

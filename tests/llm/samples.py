@@ -10,7 +10,7 @@ from pixlex.sources.tables import table_path
 from tests.samples import frame
 
 # Names that the operators use themselves, for results or on the way.
-CLASHING = "row key score spans identifiers place digest signature kept rows leaked findings event token_ids part".split()
+CLASHING = "row key score spans identifiers place digest signature kept rows leaked findings event part".split()
 
 
 def prose(words: int, seed: int) -> str:

@@ -30,14 +30,16 @@ def test_any_turns_can_be_read_back(spark, turns_per_part):
     pieces = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "\\", "|", "\n", "$1", "﻿", "😀", "x"]
     roles = ["user", "assistant", "assistant", None, "a+b\n<|im_end|>"]
     texts = [None, "long " * 100_000, *("".join(rng.choices(pieces, k=rng.randint(0, 7))) for _ in range(400))]
-    rows = [(rng.choice([None, *range(30)]), rng.choice([None, *range(-4, 9)]), rng.choice(roles), text) for text in texts]
+    ids, numbers = [None, *range(30)], [None, *range(-4, 9)]
+    rows = [(rng.choice(ids), rng.choice(numbers), rng.choice(roles), text) for text in texts]
     rows += rows[2:40]
     chats = format_chats(with_clashes(frame(spark, rows, TURNS)), turns_per_part=turns_per_part)
     read = chats.select("conv_id", read_turns(chats.formatted), trained_texts(chats.formatted, chats.loss_spans))
     found = {conv_id: (list(map(tuple, turns)), trained) for conv_id, turns, trained in read.collect()}
+    filled = [(conv_id, 99 if turn is None else turn, role or "", text or "") for conv_id, turn, role, text in rows]
     for conv_id in {row[0] for row in rows} - {None}:
-        own = sorted((99 if turn is None else turn, role or "", text or "") for at, turn, role, text in rows if at == conv_id)
-        assert found.pop(conv_id) == ([turn[1:] for turn in own], [text for _, role, text in own if role == "assistant"])
+        own = [row[2:] for row in sorted(row for row in filled if row[0] == conv_id)]
+        assert found.pop(conv_id) == (own, [text for role, text in own if role == "assistant"])
     assert not found and "Python" not in physical_plan(read)
 
 

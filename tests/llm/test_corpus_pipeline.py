@@ -20,7 +20,8 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path):
     # The insult and the address are made up.
     toxic = {doc_id: f"{prose(9, doc_id)} blarg {prose(9, -doc_id - 1000)} blarg" for doc_id in range(100, 130)}
     clean = {doc_id: prose(40, doc_id) for doc_id in range(200, 300)} | {1: None, 2: "", 3: prose(30_000, 3)}
-    planted = {300: clean[200], 301: f"{clean[201]} more", 302: f"{prose(80, 4)} {prose(30, 5)}", 303: "to a@example.org"}
+    planted = {300: clean[200], 301: f"{clean[201]} more", 302: f"{prose(80, 4)} {prose(30, 5)}"}
+    planted[303] = "to a@example.org"
     rows = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in (toxic | clean | planted).items()]
     labels = [(doc_id, None, int(doc_id in toxic)) for doc_id in toxic | clean]
     folder = data_folder(spark, tmp_path, documents=[*rows, rows[40]], labels=labels, benchmark=[(1, prose(30, 5))])

@@ -69,8 +69,10 @@ def test_language_model_scores_of_the_sample(spark, data_dir):
     def trains(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 7 != 2
 
-    rows, found = stored(data_dir, "documents", "doc_id", "text"), queries.language_model_scores(spark, data_dir).toArrow()
-    assert_same_rows(found.select(["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]), unigram_rows(rows, trains))
+    rows = stored(data_dir, "documents", "doc_id", "text")
+    found = queries.language_model_scores(spark, data_dir).toArrow()
+    baseline = found.select(["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"])
+    assert_same_rows(baseline, unigram_rows(rows, trains))
     texts = {doc_id: " ".join(brute_force.words(text)).encode() for doc_id, text in rows}
     model = brute_force.PartialMatching([text for doc_id, text in texts.items() if trains(doc_id)], 4)
     held_out = [row for row in found.to_pylist() if row["held_out"]]

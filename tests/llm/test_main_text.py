@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixlex.llm import queries
+from pixlex.llm.__main__ import main
 from pixlex.llm.main_text import extract_main_text, main_text
 from tests.llm.samples import stored
 from tests.samples import frame
@@ -17,6 +18,7 @@ ONE = "The river rose overnight, and by morning the lower town, the mill and the
 TWO = "Nobody was hurt. Still, the council met at noon, and it asked the county for pumps, sand and boats."
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "Weather"))
+PIECES = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <header> </b> <b> <![ <!-- < & x.".split()
 REMARK = "I was there, and I can tell you, it was worse than that, much worse. Ask anyone."
 
 
@@ -25,8 +27,9 @@ REMARK = "I was there, and I can tell you, it was worse than that, much worse. A
     [
         f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{BODY}</article></main>"
         f"<aside><p>{REMARK}</p></aside><footer>&copy; Site. All rights reserved.</footer>",
-        f'<div id="cookieNotice">We use cookies, sadly.</div><div class="story">{BODY}<div class="ad-300">Buy, buy!</div>'
-        f'</div><div class="comments">{f"<article><p>{REMARK}</p></article>" * 30}</div>',
+        f'<div id="cookieNotice">We use cookies, sadly.</div><div class="story">{BODY}'
+        '<div class="ad-300">Buy, buy!</div></div>'
+        f'<div class="comments">{f"<article><p>{REMARK}</p></article>" * 30}</div>',
         f'<div class="q"><ul>{LINKS}</ul></div><div class="w">Sale today</div><div class="e">{BODY}</div>'
         f'<div class="r">{f"<div class=t><p>{REMARK}</p></div>" * 12}</div><div class="z">Imprint</div>',
         f"<table><tr><td class=a><ul>{LINKS}</ul>Since 1998<td class=b>{BODY}<tr><td class=c>Webmaster</table>",
@@ -49,16 +52,22 @@ def test_short_blocks_inside_an_article_are_lifted_by_its_paragraphs():
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<article><header><h1>A</h1><p>By X</p></header><p><b>caf&eacute;\n &amp;amp; <i>t</i>ea<br>x<p>&#x1F600; <a>y"
+    page = "<article><header><h1>A</h1><p>By X</p></header>"
+    page += "<p><b>caf&eacute;\n &amp;amp; <i>t</i>ea<br>x<p>&#x1F600; <a>y"
     assert main_text(page) == "A café &amp; tea x 😀 y"
 
 
+def test_captions_plain_divisions_and_anchors_belong_to_the_article():
+    page = f'<article><a name="top">{BODY}<figure><figcaption>Mill</figcaption></figure><div><div>End</div></article>'
+    assert main_text(page) == f"{ONE} {TWO} Mill End"
+
+
 def test_a_one_word_article_beats_longer_furniture():
     assert main_text(f'<div class="ad">{ONE}</div><article><p>Hi</p></article><footer>{TWO}</footer>') == "Hi"
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <header> </b> <b> <![ <!-- < & x.".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_raises(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
@@ -81,3 +90,8 @@ def test_page_articles_are_the_article_elements_of_the_sample(spark, data_dir):
     found = queries.page_articles(spark, data_dir)
     assert_same_rows(found, expected)
     assert "Exchange" not in physical_plan(found) and physical_plan(found).count("ArrowEvalPython") <= 2
+
+
+def test_the_command_line_stores_an_analysis(spark, data_dir, tmp_path):
+    main(["page_articles", data_dir, f"{tmp_path}/articles"])
+    assert spark.read.parquet(f"{tmp_path}/articles").count() == len(stored(data_dir, "pages", "page_id"))

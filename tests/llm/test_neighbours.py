@@ -28,7 +28,8 @@ def test_ties_crowds_and_odd_rows(spark, monkeypatch, block_values):
     monkeypatch.setattr(neighbours, "STRIP_ROWS", 16)
     rng = np.random.default_rng(0)
     crowd = [*np.ones((100, 8)), *(1 + rng.normal(size=(100, 8)) * 1e-5), *rng.normal(size=(200, 8))]
-    usable = dict(enumerate(np.float32(rng.permutation(crowd)).tolist())) | {-10: [1.0, 2.0], -9: [3.0, 4.0], 400: [5.0]}
+    usable = dict(enumerate(np.float32(rng.permutation(crowd)).tolist()))
+    usable |= {-10: [1.0, 2.0], -9: [3.0, 4.0], 400: [5.0]}
     unusable = [None, [], [0.0] * 8, *([1.0] * 7 + [bad] for bad in (None, np.nan, np.inf, -np.inf))]
     rows = [*usable.items(), *list(usable.items())[:50], *zip(range(410, 500, 10), unusable), (None, [1.0] * 8)]
     table = with_clashes(frame(spark, rows, VECTORS))

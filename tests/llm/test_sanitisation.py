@@ -22,7 +22,7 @@ def identified(spark, texts: list[str]) -> list[list[tuple]]:
 
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
-    pieces = ["a@b.c", "@", ".", "-", "+", "_", " ", "😀", "x", "1.2.3.4", "255", "256", "007", CARD, "4111 ", "+1 (555) "]
+    pieces = [*"@.-+_ 😀x", "a@b.c", "1.2.3.4", "255", "256", "007", CARD, "4111 ", "+1 (555) "]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(2000)]
     for text, spans in zip(texts, identified(spark, texts)):
         assert sorted(span for span in spans if span[0] in KINDS) == sorted(brute_force.identifiers(text)), text

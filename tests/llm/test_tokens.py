@@ -34,7 +34,8 @@ ODD_ROWS = [
 
 @pytest.fixture(scope="module")
 def encode():
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")

@@ -58,8 +58,8 @@ def model(spark):
 
 def test_each_passage_is_found_however_long_the_text(spark, model):
     long = f"é {prose(20_000, -1)} Blarg, snerk WOMPUS {prose(20_000, -2)} snerk blarg snerk."
-    rows = [(1, long), (2, prose(40_000, -3)), (3, "zebra zebra zebra"), (4, None), (5, ""), *[(None, "blarg snerk")] * 2]
-    docs = documents(spark, rows)
+    rows = [(1, long), (2, prose(40_000, -3)), (3, "zebra zebra zebra"), (4, None), (5, "")]
+    docs = documents(spark, rows + [(None, "blarg snerk")] * 2)
     found = score_toxicity(docs, model).toArrow()
     assert tuples(found, "doc_id", "predicted") == [(1, 1), (2, 0), (3, 0), (4, 0), (5, 0), (None, 1), (None, 1)]
     assert all(0 <= score <= 1 for score in found["score"].to_pylist())
