@@ -5,6 +5,8 @@ but the last return the columns of ``documents``, and drop any others. Null and
 columns, pass every stage unchanged; a text of any length is handled whole; no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pixlex.llm.queries import toxicity_model
 from pixlex.llm.sanitisation import sanitise
 from pixlex.llm.tables import read_corpus_table
 from pixlex.llm.toxicity import drop_toxic
+from pixlex.session import build_session
 from pixlex.workspace import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as Parquet tables")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
