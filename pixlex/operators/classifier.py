@@ -122,7 +122,7 @@ def _minimize(evaluate: Callable, weights: np.ndarray, passes: int) -> np.ndarra
         np.divide(curvature, dot(change, change), out=scale, where=curved)
         better = new_loss <= loss
         weights, loss, slope = weights + better * step, np.minimum(loss, new_loss), np.where(better, new_slope, slope)
-        damping = np.where(better, 1.0, damping / 2)
-        if (np.abs(slope).max(axis=0) < TOLERANCE * loss).all():
+        damping = np.where(better, 1.0, damping / 2) * (np.abs(slope).max(axis=0) >= TOLERANCE * loss)
+        if not damping.any():
             break
     return weights

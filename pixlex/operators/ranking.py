@@ -21,7 +21,8 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` of all rows.
 
     Every input split keeps its own task, which passes on its first ``count``. A small shuffle merges those in
-    ``MERGE_TASKS`` lanes, so the last task reads a fixed number of rows however many splits there are.
+    ``MERGE_TASKS`` lanes, so the last task reads a fixed number of rows however many splits there are. Spark cuts a
+    lane short only up to its window limit threshold; for more rows than that, the splits are merged directly.
     """
     lanes = rank_small_groups(rows.withColumn("_lane", F.spark_partition_id() % MERGE_TASKS), ["_lane"], order)
     cut_in_tasks = count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

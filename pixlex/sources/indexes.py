@@ -18,7 +18,6 @@ from pixlex.operators.quantization import QUANTIZER, coded_neighbours, encode_ve
 from pixlex.operators.ranking import rank_large_groups
 from pixlex.operators.tree import TREE, TooManyPoints, assign_leaves, train_tree
 from pixlex.operators.vocabularies import train_vocabularies
-from pixlex.schemas import CODEBOOK
 from pixlex.sources.current import EXTRACTION_ORDER
 from pixlex.sources.files import Location
 from pixlex.sources.generations import Generations

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixlex.functions.names import base_name
 from pixlex.operators.annotations import image_statements, parse_annotations
+from pixlex.operators.bounds import broadcast_if_small, join_lookup
 from pixlex.sources.generations import GENERATION, Generations
 from pixlex.streaming.runner import start
 
@@ -35,7 +36,8 @@ def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval:
 
         with_new_file = join_lookup(seen_listings.read(LISTINGS), seen_files.read(FILES, [number]), "name")
         with_new_listing = join_lookup(seen_files.read(FILES, earlier), seen_listings.read(LISTINGS, [number]), "name")
-        pairs.write_once(number, with_new_file.union(with_new_listing).select("path", "doc_id", "category_ids"))
+        columns = ["path", "doc_id", "category_ids"]
+        pairs.write_once(number, with_new_file.select(columns).union(with_new_listing.select(columns)))
 
     arrivals = files.select("path").unionByName(documents, allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(pair), output, interval)

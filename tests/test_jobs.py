@@ -83,14 +83,16 @@ def test_camera_names_and_progressive_files_reach_the_descriptor_table(spark, tm
     progressive = samples.reencode(spark, whole, "jpeg", progressive=True)
     files = {"_DSC0001.png": whole, "_raw/_MG 2.jpg": progressive, "IMG_3.png": whole}
     (card / "_raw").mkdir(parents=True)
-    for name, content in {**files, "cut.jpg": progressive[:-99], "blank": b"", "_SUCCESS": b"", ".hidden": whole}.items():
+    others = {"cut.jpg": progressive[:-99], "blank": b"", "_SUCCESS": b"", ".hidden": whole}
+    for name, content in (files | others).items():
         (card / name).write_bytes(content)
     usable = [(f"file:{card}/{name}",) for name in files]
     pack(spark, card, tmp_path / "pack")
     stored = extract(spark, tmp_path / "pack", tmp_path / "table")
     assert tuples(stored, "status") == [("corrupt",), ("empty",), ("ok",), ("ok",), ("ok",)]
     assert_same_rows(stored.where("status = 'ok'").select("file_name"), usable)
-    assert set(usable) <= set(tuples(extract_files(spark, card, tmp_path / "table").where("status = 'ok'"), "file_name"))
+    by_the_jvm = extract_files(spark, card, tmp_path / "table")
+    assert set(usable) <= set(tuples(by_the_jvm.where("status = 'ok'"), "file_name"))
     write_codebook(samples.codebook(spark, {1: samples.descriptor(90)}), tmp_path / "words")
     assert_same_rows(search_files(spark, card, tmp_path / "words", tmp_path / "hits").select("path"), usable)
     assert tuples(read_images(spark, card / "_DSC0001.png")) == [(*usable[0], whole)]

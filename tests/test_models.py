@@ -2,18 +2,18 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, PCAModel
 from pyspark.sql import functions as F
 
-from pixlex.functions.vectors import component, to_vector
+from pixlex.functions.vectors import component, to_vector, vector_literal
 from pixlex.operators import classifier, tagging
 from pixlex.operators.histograms import word_bags
 from pixlex.operators.mixture import fit_mixture
-from pixlex.operators.pca import TooFewPoints, fit_pca, project_centroids, project_points
+from pixlex.operators.pca import Projection, TooFewPoints, fit_pca, project_centroids, project_points
 from pixlex.plans import encodings, grouping
 from pixlex.plans.steps import reporting
 from pixlex.plans.tagging import learn_image_labels
-from pixlex.sources.projections import load_projection, save_projection
+from pixlex.sources.projections import load_projection, save_as_spark_model, save_projection
 from tests import samples
 from tests.brute_force import grouped, principal_axes, spread
 from tests.support import assert_same_rows, tuples
@@ -139,7 +139,7 @@ def test_more_labels_than_fit_one_pass_change_no_model(labelled_bags, monkeypatc
     scores, predictions = results()
     assert all((score > 0.5) == (label == name[0]) for name, label, score in tuples(scores))
     assert all(label == name[0] for name, label, _ in tuples(predictions))
-    monkeypatch.setattr(classifier, "LABELS_PER_PASS", 1)
+    monkeypatch.setattr(classifier, "WEIGHTS_PER_PASS", 1)
     monkeypatch.setattr(tagging, "MODEL_CELLS_PER_PASS", 1)
     for sliced, whole in zip(results(), (scores, predictions)):
         assert_same_rows(sliced, whole)
@@ -149,3 +149,11 @@ def test_naive_bayes_without_any_label_predicts_nothing(labelled_bags):
     model = tagging.fit_naive_bayes(labelled_bags.withColumn("labels", F.slice("labels", 1, 0)))
     predictions = tagging.predict_naive_bayes(labelled_bags, model, np.array([0, 1, 2, 99]))
     assert tuples(predictions, "predicted", "score") == [(None, None)] * 9
+
+
+def test_a_projection_can_be_saved_for_spark_ml(spark, tmp_path):
+    model = Projection(np.array([[1.0, 2.0, 3.0], [0.0, -1.0, 0.5]]), np.array([0.7, 0.2]))
+    save_as_spark_model(spark, model, tmp_path)
+    assert np.array_equal(load_projection(spark, tmp_path).loadings, model.loadings)
+    point = spark.range(1).select(to_vector(vector_literal([1, 1, 2])).alias("features"))
+    assert PCAModel.load(str(tmp_path)).transform(point).first().pca_features.tolist() == [9.0, 0.0]

@@ -27,7 +27,8 @@ def test_a_saved_tagger_tags_usable_files_by_their_pixels(spark, tmp_path):
         for name, pixels in files.items():
             (tmp_path / folder / name).write_bytes(png(pixels))
     objects = [(image, int(name[0])) for image, name in enumerate(known)]
-    (tmp_path / "objects.json").write_text(document(dict(enumerate(known)), {1: ("s", "one"), 2: ("s", "two")}, objects))
+    categories = {1: ("s", "one"), 2: ("s", "two")}
+    (tmp_path / "objects.json").write_text(document(dict(enumerate(known)), categories, objects))
 
     cli.main(f"train-tagger {tmp_path}/known {tmp_path}/objects.json {tmp_path}/tagger --words 40".split())
     cli.main(f"tag {tmp_path}/new {tmp_path}/tagger {tmp_path}/tags".split())
