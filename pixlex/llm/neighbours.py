@@ -6,6 +6,7 @@ the nearest is set aside, so the result is that of brute force.
 """
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from pixlex.workspace import shuffle_partitions
 TILE = ["dimension", "query_block", "candidate_block"]
 # Candidates that are multiplied with a tile's queries at a time.
 STRIP_ROWS = 4096
+MAX_BLOCK_SPLITS = 16
 # Covers the rounding of doubles in the bounds, as a share of a vector's length.
 ROUNDING = 1e-6
 
@@ -48,8 +50,10 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    partitions, height = shuffle_partitions(candidates.sparkSession), _block_count(queries, block_values)
-    width = max(_block_count(candidates, block_values), -(-partitions // height))
+    partitions, blocks = shuffle_partitions(candidates.sparkSession), _values(candidates) / block_values
+    height = math.ceil(_values(queries) / block_values)
+    # Smaller blocks keep more tasks busy, but each returns its own k for every query.
+    width = math.ceil(min(max(blocks, partitions / height), blocks * MAX_BLOCK_SPLITS))
     tasks = max(partitions, width)
     left = _usable(queries).withColumns({"query_block": _own(height), "candidate_block": _all(width)})
     right = _usable(candidates).withColumns({"query_block": _all(height), "candidate_block": _own(width)})
@@ -120,9 +124,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return chosen.where(usable).withColumn("dimension", F.size("embedding"))
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    (values,) = vectors.select(F.sum(F.array_size("embedding"))).first()
-    return -(-(values or 1) // block_values)
+def _values(vectors: DataFrame) -> int:
+    return vectors.select(F.sum(F.array_size("embedding"))).first()[0] or 1
 
 
 def _own(blocks: int) -> Column:
