@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pixlex.operators.extraction import OK
 from pixlex.schemas import DESCRIPTORS
@@ -35,7 +34,7 @@ def read_descriptors(spark: SparkSession, path: str) -> DataFrame:
     in. A table that ``upsert_descriptors`` keeps gives its current rows.
     """
     if Generations(spark, path).exist():
-        return read_current_descriptors(spark, path).select(StructType.fromDDL(DESCRIPTORS).names)
+        return read_current_descriptors(spark, path)
     stored = spark.read.schema(f"{DESCRIPTORS}, fileName string, status string").parquet(str(path))
     name = F.coalesce("file_name", "fileName")
     record_id = F.coalesce("record_id", F.xxhash64(name, "extracted_at", "features"))

@@ -26,6 +26,7 @@ class Location:
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self._text = self._path.toString()
+        self._temporary = False
 
     def __str__(self) -> str:
         return self._text
@@ -92,6 +93,15 @@ class Location:
         """Make this folder, which must be new, for as long as the application runs."""
         self.create()
         self._system.deleteOnExit(self._path)
+        self._temporary = True
+
+    def discard(self) -> None:
+        """Remove a temporary folder early. Only the object that made it can."""
+        if not self._temporary:
+            raise PermissionError(f"{self} was not made here")
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+        self._temporary = False
 
 
 def write_files(files: DataFrame, folder: str) -> None:

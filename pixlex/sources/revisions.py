@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixlex.operators.bounds import broadcast_if_small
 from pixlex.sources.generations import GENERATION, Generations
+from pixlex.workspace import scratch_scope
 
 
 class RevisedTable:
@@ -20,16 +22,20 @@ class RevisedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, version: Sequence[str]):
         self._generations = Generations(spark, root)
         self._schema = f"{schema}, replaces long"
+        self._columns = StructType.fromDDL(schema).names
         self._key = key
         self._version = F.struct(*version)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later merges do not change this DataFrame."""
-        stored = self._generations.read(self._schema)
-        replaced = stored.where("replaces IS NOT NULL").select(self._key, F.col("replaces").alias(GENERATION))
-        current = stored.join(broadcast_if_small(replaced.distinct()), [self._key, GENERATION], "left_anti")
-        return current.drop(GENERATION, "replaces")
-
+        numbers = self._generations.numbers()
+        stored = self._generations.read(self._schema, numbers)
+        if len(numbers) > 1:
+            replaced = stored.where("replaces IS NOT NULL").select(self._key, F.col("replaces").alias(GENERATION))
+            stored = stored.join(broadcast_if_small(replaced.distinct()), [self._key, GENERATION], "left_anti")
+        return stored.select(self._columns)
+
+    @scratch_scope()
     def merge(self, batch: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Apply a batch. Applying it again changes nothing, and neither does a merge that stops midway.
 

@@ -14,7 +14,7 @@ from pixlex.schemas import CODEBOOK, SNAPSHOT, STORED_RUNS
 from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table, write_table
-from pixlex.workspace import scratch_folder
+from pixlex.workspace import scratch_folder, scratch_scope
 
 # The name of a snapshot; iterations count from 0.
 SNAPSHOT_NAME = "Iteration-%05d"
@@ -37,6 +37,7 @@ def write_snapshot(snapshot: DataFrame, run: str, iteration: int, mode: str = "o
     folder.mark_complete()
 
 
+@scratch_scope()
 def write_runs(history: DataFrame, root: str) -> None:
     """Store each run of a history as the run folder ``run_id=N`` under ``root``.
 

@@ -33,10 +33,12 @@ def table_path(folder: str, name: str) -> str:
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether a path holds a Parquet table, as opposed to files in their own format or in folders of their own.
 
-    The first bytes of a file decide. Only where there is none, as with wildcards, does the path's suffix.
+    Unless the path's suffix says so, the first bytes of one of its files decide.
     """
+    if str(path).rstrip("/").endswith(".parquet"):
+        return True
     file = Location(spark, path).first_file()
-    return file.starts_with(PARQUET_MARK) if file else str(path).rstrip("/").endswith(".parquet")
+    return file is not None and file.starts_with(PARQUET_MARK)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

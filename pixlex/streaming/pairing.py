@@ -9,6 +9,7 @@ from pixlex.operators.annotations import image_statements, parse_annotations
 from pixlex.operators.bounds import broadcast_if_small, join_lookup
 from pixlex.sources.generations import GENERATION, Generations
 from pixlex.streaming.runner import start
+from pixlex.workspace import scratch_scope
 
 FILES = "name string, path string"
 LISTINGS = "name string, doc_id long, category_ids array<long>"
@@ -26,6 +27,7 @@ def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval:
         Generations(files.sparkSession, f"{output}/{name}") for name in ("files", "listings", "pairs")
     )
 
+    @scratch_scope()
     def pair(batch: DataFrame, number: int) -> None:
         earlier = list(range(number))
         delivered = batch.where("doc_id IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pixlex.sources.files import Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import write_table
-from pixlex.workspace import scratch_folder
+from pixlex.workspace import scratch_folder, scratch_scope
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
@@ -28,8 +28,12 @@ def start_batchwise(
 ) -> StreamingQuery:
     """Append ``transform`` of every batch to a table, exactly once, as the generation with the batch's number."""
     results = Generations(stream.sparkSession, output)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: results.write_once(number, transform(batch)))
-    return start(writer, output, interval)
+
+    @scratch_scope()
+    def append(batch: DataFrame, number: int) -> None:
+        results.write_once(number, transform(batch))
+
+    return start(stream.writeStream.foreachBatch(append), output, interval)
 
 
 def replay(rows: DataFrame, delivery: Column, deliveries: int) -> Iterator[DataFrame]:

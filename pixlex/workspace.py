@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pixlex.sources.files import Location
 from pixlex.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPED_FOLDERS: ContextVar[list[Location]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,17 +24,36 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pixlex-"))
+    own = Location(spark, f"file:{tempfile.gettempdir()}") / f"pixlex-{uuid.uuid4().hex}"
+    own.create_temporary()
+    context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder inside the shared one. It lasts until the application ends."""
+    """Make a new, uniquely named folder inside the shared one, for the ``scratch_scope`` or else the application."""
     folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
+    _SCOPED_FOLDERS.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Afterwards, remove the scratch folders that this thread made meanwhile, so that repeated work leaves nothing.
+
+    The work must store its result elsewhere. This can also decorate a function.
+    """
+    made: list[Location] = []
+    token = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds. Asking for this number keeps Spark from merging small but costly tasks."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

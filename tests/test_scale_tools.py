@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,7 +15,8 @@ from pixlex.operators.labels import member_labels
 from pixlex.operators.ranking import consecutive_blocks, rank_large_groups, top_per_group
 from pixlex.operators.seeding import init_uniform
 from pixlex.session import DEFAULTS, build_session
-from pixlex.workspace import materialize, shared_folder
+from pixlex.sources.files import Location
+from pixlex.workspace import materialize, scratch_scope, shared_folder
 from tests.brute_force import grouped
 from tests.samples import frame
 from tests.support import assert_same_rows, physical_plan, recorded_events, settings, shuffled_rows, tuples
@@ -112,6 +114,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else_can_be_removed(spark, tmp_path):
+    shared, outer = Path(shared_folder(spark)), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        assert materialize(outer).count() == 3 and set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+    with pytest.raises(PermissionError):
+        Location(spark, tmp_path).discard()
+
+
 def test_default_settings_give_way_to_chosen_ones(spark):
     key = "spark.sql.parquet.columnarReaderBatchSize"
     assert all(spark.conf.get(name) == value for name, value in DEFAULTS.items())
