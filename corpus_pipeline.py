@@ -18,7 +18,8 @@ from pixlex.llm.sanitisation import sanitise
 from pixlex.llm.tables import read_corpus_table
 from pixlex.llm.toxicity import drop_toxic
 from pixlex.session import build_session
-from pixlex.workspace import materialize
+from pixlex.sources.tables import write_table
+from pixlex.workspace import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,8 +68,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", mode="error")
     return docs
 
 
