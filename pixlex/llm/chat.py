@@ -61,21 +61,24 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     )
     collected = grouped.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
-    def piece(own: Column, place: Column) -> Column:
-        before = F.coalesce(F.get("turns", place - 1)["role"], "role_before")
-        header = F.concat(F.lit(START), F.url_encode(own["role"]), F.lit("\n"))
-        lead = F.when(before.isNull(), header).when(before == own["role"], SEPARATOR)
-        return F.struct(
-            lead.otherwise(F.concat(F.lit(END), header)).alias("lead"),
-            escape(own["text"]).alias("text"),
-            (own["role"] == trained_role).alias("trained"),
-        )
+    def pieces(message: Column, place: Column) -> Column:
+        """Each text of a message with the markers that lead up to it."""
+        role, before = message["role"], F.col("role_before")
+        header = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+        opening = F.when((place == 0) & before.isNull(), header).when((place == 0) & (before == role), SEPARATOR)
+        opening = opening.otherwise(F.concat(F.lit(END), header))
+
+        def piece(text: Column, at: Column) -> Column:
+            lead = F.when(at == 0, opening).otherwise(SEPARATOR)
+            return F.struct(lead.alias("lead"), escape(text).alias("text"), (role == trained_role).alias("trained"))
+
+        return F.transform(message["texts"], piece)
 
     written = F.transform("pieces", lambda own: F.concat(own["lead"], own["text"]))
     ends = running(F.transform("pieces", lambda own: F.length(own["lead"]) + F.length(own["text"])))
     spans = F.zip_with("pieces", ends, lambda own, end: F.when(own["trained"], span(end - F.length(own["text"]), end)))
     parts = collected.join(borders.hint("shuffle_hash"), ["conv_id", "part"])
-    return parts.withColumn("pieces", F.transform("turns", piece)).select(
+    return parts.withColumn("pieces", F.flatten(F.transform(merge_turns(F.col("turns")), pieces))).select(
         "conv_id",
         "part",
         F.col("role_before").isNull().alias("opens"),
@@ -85,6 +88,19 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     )
 
 
+def merge_turns(turns: Column) -> Column:
+    """Fold ordered turns into messages, each with a ``role`` and the ``texts`` of adjacent turns that have it."""
+
+    def add(messages: Column, turn: Column) -> Column:
+        last, earlier = F.try_element_at(messages, F.lit(-1)), F.slice(messages, 1, F.size(messages) - 1)
+        longer = last.withField("texts", F.array_append(last["texts"], turn["text"]))
+        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
+        merged = F.when(last["role"] == turn["role"], F.array_append(earlier, longer))
+        return merged.otherwise(F.array_append(messages, fresh))
+
+    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+
+
 def read_turns(formatted: Column) -> Column:
     """The (``role``, ``text``) turns that a formatted conversation was made from."""
 

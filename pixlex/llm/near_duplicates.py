@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets are reduced to one before anything is compared. The forest's neighbours then link
 most of each group with two pairs per document, and two sweeps settle every pair that still shares a region but not a
-component. Every link is confirmed on the full sets, and only texts that have a candidate are ever shuffled for that.
+component. Every link is confirmed on the full sets, from a table of just the texts that have a candidate.
 """
 
 import hashlib
