@@ -48,7 +48,7 @@ def test_the_last_sentence_is_the_answer(spark):
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
-def test_planted_items_are_found_and_clean_documents_are_not(spark, shard_bytes):
+def test_planted_items_are_found_and_clean_documents_are_not(spark, either_join, shard_bytes):
     question, answer, essay, edited = prose(20, 1), prose(50, 2), prose(400, 3), prose(40, 4).split()
     items = [(1, question, answer), (2, essay, None), (3, " ".join(edited), "7"), (4, None, None), (5, "kalomi", "")]
     edited[10] = edited[25] = "other"

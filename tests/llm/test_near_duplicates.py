@@ -54,7 +54,7 @@ def test_a_crowd_around_the_threshold_a_chain_and_odd_rows(spark):
     assert_same_rows(found, [*brute_force.near_duplicates(rows, "0.85"), (None, 1, None, True)])
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns(spark, either_join):
     text = prose(100, 1)
     docs = documents(spark, [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (None, text)])
     kept = drop_near_duplicates(docs)

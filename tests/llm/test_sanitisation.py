@@ -40,7 +40,7 @@ def test_numbers_that_run_together_are_still_found(spark):
     ]
 
 
-def test_revealing_terms_are_generalised_or_removed(spark):
+def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     filler = [f"please write or call a doctor about gardens today {prose(3, seed)}" for seed in range(60)]
     far = "today " * 40
     cases = {
