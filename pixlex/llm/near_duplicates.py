@@ -89,7 +89,7 @@ def _link(members: DataFrame, texts: DataFrame, similarity: float, shingle_words
 
     involved = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "semi").distinct()
     involved = materialize(involved.mapInArrow(add_parity, "doc_id long, text string, n_shingles long, parity binary"))
-    links = _confirm(materialize(nearest_pairs(members)), involved, similarity, shingle_words)
+    links = materialize(_confirm(materialize(nearest_pairs(members)), involved, similarity, shingle_words))
     components = materialize(connected_components(links).toDF("doc_id", "component"))
     for closest_only in (True, False):
         sketches = involved.drop("text").join(components, "doc_id", "left")
