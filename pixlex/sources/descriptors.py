@@ -14,8 +14,9 @@ def as_extractions(described: DataFrame) -> DataFrame:
     """Described images as rows of a descriptor table: named ``file_name``, stamped in UTC, without keypoints."""
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     rows = described.withColumnRenamed("path", "file_name").drop("keypoints")
-    # The id leaves the time out, so that extracting the same files again leads to the same random draws.
-    return rows.withColumns({"record_id": F.xxhash64("file_name", "features"), "extracted_at": now})
+    # The id leaves the time of extraction out, so that extracting the same files again leads to the same random draws.
+    identity = [name for name in ("file_name", "modified_at", "features") if name in rows.columns]
+    return rows.withColumns({"record_id": F.xxhash64(*identity), "extracted_at": now})
 
 
 def write_descriptors(descriptors: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
