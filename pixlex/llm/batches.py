@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 TEXT_BYTES = 1 << 18
 ROW_BYTES = 32
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+# The upper 40 bits of a signed hash.
+STEM_BITS = -1 << 24
 
 
 class Words(NamedTuple):
@@ -63,10 +65,11 @@ def letter_or_digit(character: str) -> str:
     return character.lower()[0] if character.isalnum() else ""
 
 
-def split_words(texts: pa.Array, fold: Callable[[str], str] = letter_or_digit) -> Words:
+def split_words(texts: pa.Array, fold: Callable[[str], str] = letter_or_digit, stem_letters: int = 0) -> Words:
     """Find and hash every word. ``fold`` maps a character to the one it counts as, or to "" if it separates words.
 
-    A word's ``starts`` and ``ends`` count code points from the beginning of its own text.
+    A word's ``starts`` and ``ends`` count code points from the beginning of its own text. With ``stem_letters``, the
+    ``STEM_BITS`` of its hash depend only on so many of its first characters.
     """
     points = np.frombuffer(" ".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points, minlength=1))
@@ -76,8 +79,12 @@ def split_words(texts: pa.Array, fold: Callable[[str], str] = letter_or_digit) -
     inside = characters > 0
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
     lengths = ends - starts
-    placed = (places_within(lengths) << 32).view(np.uint64) | characters[inside]
-    hashes = np.add.reduceat(scramble(placed), np.cumsum(lengths) - lengths)
+    places, firsts = places_within(lengths), np.cumsum(lengths) - lengths
+    letters = scramble((places << 32).view(np.uint64) | characters[inside])
+    hashes = np.add.reduceat(letters, firsts)
+    if stem_letters:
+        mask = np.int64(STEM_BITS).view(np.uint64)
+        hashes = np.add.reduceat(letters * (places < stem_letters), firsts) & mask | hashes & ~mask
 
     beginnings = np.cumsum([0, *(pc.utf8_length(texts).to_numpy() + 1)])
     offsets = np.searchsorted(starts, beginnings)

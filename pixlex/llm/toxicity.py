@@ -3,6 +3,9 @@
 A token's score is its log-odds between toxic and clean examples under a Dirichlet prior (Monroe, Colaresi and Quinn,
 2008). Every maximal segment of a text gets an extreme-value p-value, which allows for the text's length, so a short
 insult is not diluted by a long document and a long clean one does not add up to one. Scoring shuffles nothing.
+
+A token is a word where the examples say enough about it. Rarer and unseen words are judged together with all that
+begin alike (truncation stemming; McNamee, Nicholas and Mayfield, 2009), so inflected forms share their evidence.
 """
 
 import math
@@ -15,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.llm.batches import ngrams, split_words, text_batches, text_slices
+from pixlex.llm.batches import STEM_BITS, ngrams, split_words, text_batches, text_slices
 from pixlex.llm.segments import extreme_value_constant, maximal_segments, surprise
 from pixlex.llm.tables import ids_and_texts, text_or_empty
-from pixlex.operators.bounds import collect_model
+from pixlex.operators.bounds import collect_model, join_lookup
 from pixlex.operators.ranking import top_rows
 from pixlex.workspace import materialize, materialize_observing
 
@@ -28,9 +31,18 @@ MAX_P_VALUE = 0.01
 CONTEXT_REACH = 2
 # The prior gives every token half a count, and spreads this many more in proportion to the pooled frequencies.
 PRIOR_TOKENS = 100.0
-# How many tokens are thought to be telling before any is counted, and the log-odds below which one is pooled.
-EXPECTED_TELLING, MIN_BELIEF = 30, -1.0
+# How many tokens are thought to be telling before any is counted.
+EXPECTED_TELLING = 30
+# The log-odds of being telling up to which a word is pooled with its stem, and a stem with all other tokens.
+MIN_WORD_BELIEF, MIN_STEM_BELIEF = 3.0, -1.0
 MAX_MODEL_TOKENS = 1 << 21
+MEASURES = {
+    "clean_words": "sum(if(toxic, 0, n))",
+    "toxic_words": "sum(if(toxic, n, 0))",
+    "clean_docs": "count_if(NOT toxic)",
+    "toxic_docs": "count_if(toxic)",
+}
+CONTEXTS = "token long, context int, doc_id long, toxic boolean"
 FINDINGS = "struct<surprise: double, passages: array<struct<start: long, end: long, score: double, p_value: double>>>"
 
 
@@ -39,7 +51,8 @@ class ToxicityModel:
     """``log_odds`` has one entry per hash in ``tokens``, and a last one for all other tokens.
 
     ``constant`` is the K of the extreme-value law; ``slope`` and ``intercept`` turn a text's surprise into a
-    probability. The default model knows nothing, and scores every text 0.
+    probability. A word that is not listed is looked up by its first ``stem_letters``. The default model knows
+    nothing, and scores every text 0.
     """
 
     tokens: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
@@ -47,13 +60,17 @@ class ToxicityModel:
     constant: float = 1.0
     slope: float = 0.0
     intercept: float = -math.inf
+    stem_letters: int = 0
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, stem_letters: int = 5
+) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` toxic and as many clean documents, drawn by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1 are ignored, and of conflicting ones 1 counts.
-    Without words of both kinds there is nothing to learn, and the result is the default model.
+    Without words of both kinds there is nothing to learn, and the result is the default model. With ``stem_letters``
+    of 0, only whole words are learned.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known, population = materialize_observing(known, F.count_if(~F.col("toxic")), F.count_if("toxic"))
@@ -61,12 +78,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000)
     drawn, others = (top_rows(known.where(kind), order, max_examples) for kind in ("toxic", "NOT toxic"))
     examples = materialize(ids_and_texts(docs).join(F.broadcast(drawn.union(others)), "doc_id"))
 
-    tokens, counts = _telling_tokens(examples)
+    tokens, counts = _telling_tokens(examples, stem_letters)
     if not counts.sum(axis=1).all():
         return ToxicityModel()
     smoothed = counts + 0.5 + PRIOR_TOKENS * counts.sum(axis=0) / counts.sum()
     clean, toxic = smoothed / smoothed.sum(axis=1, keepdims=True)
-    model = ToxicityModel(tokens, np.log(toxic / clean), extreme_value_constant(toxic, clean))
+    constant = extreme_value_constant(toxic, clean)
+    model = ToxicityModel(tokens, np.log(toxic / clean), constant, stem_letters=stem_letters)
 
     scored = examples.groupBy("toxic", F.log1p(_findings(model)["surprise"]).alias("evidence")).count().toArrow()
     is_toxic, evidence, repeats = (column.to_numpy() for column in scored.sort_by("evidence").sort_by("toxic").columns)
@@ -92,24 +110,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_probability(_findings(model)["surprise"], model) < threshold)
 
 
-def _telling_tokens(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _telling_tokens(examples: DataFrame, stem_letters: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that tell the classes apart, and their clean and toxic counts. A last column pools all others.
 
     A token counts once per distinct context, for the first document that has it, so that copies and shared passages
     are not taken for evidence. Most tokens differ between the classes by chance alone. The likelihood ratio of a
     token's numbers of documents gives the log-odds ``belief`` that it does not, and its counts are evened out by that.
+    A stem counts only the words that are not telling by themselves, so a known insult does not taint its look-alikes.
     """
-    contexts = examples.mapInArrow(_contexts, "token long, context int, doc_id long, toxic boolean")
+    contexts = examples.mapInArrow(lambda batches: _contexts(batches, stem_letters), CONTEXTS)
     owned = contexts.groupBy("token", "context", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    per_document = owned.groupBy("token", "toxic", "doc_id").agg(F.count("*").alias("n"))
-    measures = {
-        "clean_words": "sum(if(toxic, 0, n))",
-        "toxic_words": "sum(if(toxic, n, 0))",
-        "clean_docs": "count_if(NOT toxic)",
-        "toxic_docs": "count_if(toxic)",
-    }
-    counts = per_document.groupBy("token").agg(*[F.expr(sql).alias(name) for name, sql in measures.items()])
-    counts, (tests, *totals) = materialize_observing(counts, F.count("*"), *map(F.sum, measures))
+    per_document = materialize(owned.groupBy("token", "toxic", "doc_id").agg(F.count("*").alias("n")))
+    counts, (tests, *totals) = materialize_observing(_per_token(per_document), F.count("*"), *map(F.sum, MEASURES))
     if not all(totals):
         return np.empty(0, np.int64), np.zeros((2, 1))
 
@@ -118,17 +130,25 @@ def _telling_tokens(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return F.col(seen) * F.log(F.greatest(seen, F.lit(1)) / expected)
 
     evidence = deviation("clean_docs", totals[2]) + deviation("toxic_docs", totals[3])
-    judged = counts.withColumn("belief", evidence - math.log1p(tests / EXPECTED_TELLING))
-    table = collect_model(judged.where(F.col("belief") > MIN_BELIEF), MAX_MODEL_TOKENS, "a model").sort_by("token")
+    belief = evidence - math.log1p(tests / EXPECTED_TELLING)
+    sure = counts.where(belief > MIN_WORD_BELIEF).select("token", F.col("token").alias("word"))
+    token = F.coalesce("word", F.col("token").bitwiseAND(STEM_BITS)).alias("token")
+    pooled = join_lookup(per_document, sure, "token", "left").groupBy(token, "toxic", "doc_id")
+    judged = _per_token(pooled.agg(F.sum("n").alias("n"))).withColumn("belief", belief)
+    table = collect_model(judged.where(F.col("belief") > MIN_STEM_BELIEF), MAX_MODEL_TOKENS, "a model").sort_by("token")
     own, words = np.stack([table["clean_words"].to_numpy(), table["toxic_words"].to_numpy()]), np.array(totals[:2])
     telling = 1 / (1 + np.exp(-table["belief"].to_numpy()))
     own = telling * own + (1 - telling) * np.outer(words / words.sum(), own.sum(axis=0))
     return table["token"].to_numpy(), np.column_stack([own, (words - own.sum(axis=1)).clip(min=0)])
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _per_token(per_document: DataFrame) -> DataFrame:
+    return per_document.groupBy("token").agg(*[F.expr(sql).alias(name) for name, sql in MEASURES.items()])
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], stem_letters: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        words = split_words(batch["text"])
+        words = split_words(batch["text"], stem_letters=stem_letters)
         padded = np.insert(words.hashes, np.repeat(words.offsets, CONTEXT_REACH), 0)
         contexts = ngrams(padded, 2 * CONTEXT_REACH + 1)[np.arange(len(words.rows)) + CONTEXT_REACH * words.rows]
         found = {"token": words.hashes.view(np.int64), "context": (contexts >> 32).astype(np.int32)}
@@ -149,8 +169,10 @@ def _findings(model: ToxicityModel) -> Column:
 
 
 def _scan(texts: pa.Array, tokens: pd.Index, model: ToxicityModel) -> Iterator[tuple[float, list[tuple]]]:
-    words = split_words(texts)
-    scores = model.log_odds[tokens.get_indexer(words.hashes.view(np.int64))]
+    words = split_words(texts, stem_letters=model.stem_letters)
+    hashes = words.hashes.view(np.int64)
+    own, stems = tokens.get_indexer(hashes), tokens.get_indexer(hashes & STEM_BITS)
+    scores = model.log_odds[np.where(own >= 0, own, stems)]
     for first, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
         if not (segments := maximal_segments(scores[first:stop])):
             yield 0.0, []

@@ -72,6 +72,22 @@ def test_each_passage_is_found_however_long_the_text(spark, model):
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 
+def test_inflected_forms_share_their_evidence_but_one_long_text_is_none(spark):
+    # Every form of the made-up insult occurs once, and so does every form of a harmless word in a single toxic text.
+    toxic = [" ".join(f"{prose(15, -4 * row - at - 1)} blarg{row}x{at}" for at in range(4)) for row in range(40)]
+    toxic[0] += "".join(f" zebra{at}" for at in range(100))
+    texts = [*toxic, *(prose(60, seed) for seed in range(1000, 1400))]
+    labels = frame(spark, [(doc_id, int(doc_id < 40)) for doc_id in range(len(texts))], LABELS)
+    stemming = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, [(1, "blargs, Blarging blarged"), (2, "zebras zebra1 zebra2"), (3, "blar blart blarn")])
+    assert tuples(score_toxicity(unseen, stemming), "doc_id", "predicted") == [(1, 1), (2, 0), (3, 0)]
+
+
+def test_a_known_insult_does_not_taint_words_that_begin_like_it(spark, model):
+    docs = documents(spark, [(1, "wompus wompus wompus"), (2, "wompum wompum wompum")])
+    assert tuples(score_toxicity(docs, model), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_both_kinds_of_labels_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "blarg")])
