@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from pixlex.llm.batches import Words, ngrams, split_words, text_batches
 from pixlex.llm.bm25 import SLACK, InvertedIndex
-from pixlex.llm.tables import row_key, text_or_empty
+from pixlex.llm.tables import ROW_KEY, row_key, text_or_empty
 from pixlex.operators.bounds import join_lookup, union_all
 from pixlex.workspace import materialize
 
 TERM_WORDS = 3
 MEASURES = ["bm25", "overlap", "question_overlap", "answer_overlap"]
-LEAKS = "key struct<doc_id: long, text_hash: int>, item_id long, " + ", ".join(f"{name} double" for name in MEASURES)
+LEAKS = f"key {ROW_KEY}, item_id long, " + ", ".join(f"{name} double" for name in MEASURES)
 # Everything up to the last end of a sentence or line that still has a word after it.
 BEFORE_LAST_SENTENCE = r"(?s)^.*(?:[.!?]\s|\n)(?=[^\p{L}\p{N}\n.!?]*+[\p{L}\p{N}])"
 

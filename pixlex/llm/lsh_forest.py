@@ -2,6 +2,7 @@
 
 A tree labels a document with its MinHash signature, read from another starting place. The first ``min_depth`` digits
 name a region, and the following ones its path within it. Sorting by ranges spreads a crowded region over many tasks.
+Documents with equal shingle sets take part as one, under the ``set_id`` of that set.
 """
 
 import math
@@ -38,7 +39,7 @@ class Forest:
 
 
 def plant(signatures: DataFrame, forest: Forest, trees: int) -> DataFrame:
-    """Each ``doc_id`` in every ``region`` where it may have company, with the ``partners`` it has there.
+    """Each ``set_id`` in every ``region`` where it may have company, with the ``partners`` it has there.
 
     A document's depth adapts to its region: it is the greatest at which its node still holds ``forest.neighbours``
     others. Its partners are those next to it in the sort order whose common prefix is that long.
@@ -48,14 +49,14 @@ def plant(signatures: DataFrame, forest: Forest, trees: int) -> DataFrame:
     labels = signatures.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).select(
         F.xxhash64("tree", F.substr("signature", start, F.lit(head))).alias("region"),
         F.substr(F.concat("signature", "signature"), start + head, F.lit(tail)).alias("path"),
-        "doc_id",
+        "set_id",
     )
     return (
         labels.repartitionByRange(*labels.columns)
         .sortWithinPartitions(*labels.columns)
         .mapInArrow(
             lambda batches: (_partners(batch, forest) for batch in batches if len(batch)),
-            "region long, doc_id long, partners array<struct<b: long, depth: long>>",
+            "region long, set_id long, partners array<struct<b: long, depth: long>>",
         )
     )
 
@@ -65,7 +66,7 @@ def nearest_pairs(members: DataFrame) -> DataFrame:
 
     One link each way chains a group of any size together with a number of pairs that is linear in it.
     """
-    offers = members.select(F.col("doc_id").alias("a"), F.inline("partners"))
+    offers = members.select(F.col("set_id").alias("a"), F.inline("partners"))
     best = F.max(F.struct("depth", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")), "b"))["b"]
     return _once(offers.groupBy("a", F.col("a") < F.col("b")).agg(best.alias("b")))
 
@@ -79,7 +80,7 @@ def unsettled_pairs(
     ``n_shingles`` and ``parity``. Only documents outside their region's largest component are held against the rest,
     in tiles of bounded size. With ``closest_only``, each of them names just its most promising partner.
     """
-    placed = members.select("region", "doc_id").join(sketches.select("doc_id", "component"), "doc_id")
+    placed = members.select("region", "set_id").join(sketches.select("set_id", "component"), "set_id")
     regions = placed.groupBy("region", "component").count().groupBy("region")
     regions = regions.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
     grids = regions.where("size > largest.count").select(
@@ -88,9 +89,9 @@ def unsettled_pairs(
         F.ceil((F.col("size") - F.col("largest.count")) / forest.tile_rows).alias("height"),
         F.ceil(F.col("size") / forest.tile_rows).alias("width"),
     )
-    rows = join_lookup(members.select("region", "doc_id"), grids, "region").join(sketches, "doc_id")
+    rows = join_lookup(members.select("region", "set_id"), grids, "region").join(sketches, "set_id")
     outside = F.col("component") != F.col("largest")
-    own_row, own_column = F.pmod(F.xxhash64("doc_id"), "height"), F.pmod(F.xxhash64("doc_id"), "width")
+    own_row, own_column = F.pmod(F.xxhash64("set_id"), "height"), F.pmod(F.xxhash64("set_id"), "width")
     down = F.transform(F.sequence(F.lit(0), F.col("height") - 1), lambda row: _tile(row, own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda column: _tile(own_row, column))
     tiled = rows.select("*", F.inline(F.when(outside, F.array_union(down, across)).otherwise(down))).select(
@@ -110,7 +111,7 @@ def unsettled_pairs(
 
 
 def _partners(labels: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
-    regions, ids = labels["region"].to_numpy(), labels["doc_id"].to_numpy()
+    regions, ids = labels["region"].to_numpy(), labels["set_id"].to_numpy()
     digits = text_bytes(labels["path"])[0].view(np.uint16).reshape(len(labels), -1)
     # A region may go on beyond either end of the batch.
     continues = np.concatenate([[True], regions[1:] == regions[:-1], [True]])
@@ -123,7 +124,7 @@ def _partners(labels: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     depths = np.sort(common, axis=1)[:, -forest.neighbours].clip(min=forest.min_depth)
     chosen = common >= depths[:, None]
     found = pa.StructArray.from_arrays([ids[others[chosen]], common[chosen]], ["b", "depth"])
-    return pa.record_batch({"region": regions[rows], "doc_id": ids[rows], "partners": to_lists(found, chosen.sum(1))})
+    return pa.record_batch({"region": regions[rows], "set_id": ids[rows], "partners": to_lists(found, chosen.sum(1))})
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -144,7 +145,7 @@ def _plausible_pairs(
 ) -> Iterator[pa.RecordBatch]:
     ids, components, sizes, outside, asks, answers = (
         tiles[name].to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "component", "n_shingles", "outside", "asks", "answers")
+        for name in ("set_id", "component", "n_shingles", "outside", "asks", "answers")
     )
     askers = np.flatnonzero(asks)
     tile = np.searchsorted(bounds, askers, side="right") - 1

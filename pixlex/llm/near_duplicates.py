@@ -17,7 +17,7 @@ from pixlex.functions.arrays import with_columns
 from pixlex.llm import shingles
 from pixlex.llm.batches import text_batches
 from pixlex.llm.lsh_forest import Forest, nearest_pairs, plant, unsettled_pairs
-from pixlex.llm.tables import ids_and_texts
+from pixlex.llm.tables import ROW_KEY, row_key, text_or_empty
 from pixlex.operators.bounds import broadcast_if_small, join_lookup, join_skewed
 from pixlex.operators.components import connected_components
 from pixlex.workspace import materialize, materialize_counting
@@ -30,35 +30,52 @@ def near_duplicate_components(
 
     Documents are linked if the Jaccard similarity of their shingle sets is at least ``similarity``, also through
     others. A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has
-    no component. Repeated rows get the same result; apart from them, ids must be unique. Other columns are ignored.
+    no component. Repeated rows get the same result, and rows that share only their id are judged each by its own text.
+    Texts of any length are compared whole, an empty table gives no rows, and other columns are ignored.
     """
+    placed = _with_first(docs, similarity, shingle_words, forest)
+    return placed.selectExpr(
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "key.doc_id <=> first.doc_id AS kept"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, forest: Forest = Forest()
+) -> DataFrame:
+    """One row of the least id in each group of ``near_duplicate_components``, with all its columns.
+
+    Repeated rows stay once. If that id has several texts in the group, a hash of them picks the one that stays.
+    """
+    verdicts = _with_first(docs, similarity, shingle_words, forest).selectExpr("key.*", "key = first AS kept")
+    verdicts = verdicts.groupBy(*verdicts.columns).count().where("NOT kept OR count > 1")
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    judged = join_lookup(keyed, verdicts.selectExpr("struct(doc_id, text_hash) AS key", "kept"), "key", "left")
+    repeated = judged.where("kept").dropDuplicates(["key"])
+    return judged.where("kept IS NULL").unionByName(repeated).select("row.*")
+
+
+def _with_first(docs: DataFrame, similarity: float, shingle_words: int, forest: Forest) -> DataFrame:
+    """For each row: its ``key``, ``n_shingles``, and the least key in its group as ``first``."""
     if not 0 < similarity <= 1:
         raise ValueError("a similarity lies above 0 and up to 1")
-    texts, trees = ids_and_texts(docs), forest.trees(similarity)
+    texts, trees = docs.select(row_key().alias("key"), text_or_empty()), forest.trees(similarity)
     sketches = materialize(_sketch(texts, shingle_words, trees * forest.min_depth))
     sets = materialize(
-        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
         .groupBy("digest", "signature")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
     members = materialize(plant(sets, forest, trees))
-    components = _link(members, texts, similarity, shingle_words, forest)
-
-    least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
-    grouped = sets.join(join_lookup(components, least, "component"), "doc_id", "left")
-    grouped = grouped.where("copies > 1 OR least IS NOT NULL").selectExpr("digest", "coalesce(least, doc_id) AS least")
-    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
-    placed = join_lookup(sketches.drop("signature"), grouped, "digest", "left").withColumn("component_id", component_id)
-    return placed.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, **search) -> DataFrame:
-    """The rows that ``near_duplicate_components`` keeps, with all their columns, and repeated ones only once."""
-    verdicts = near_duplicate_components(docs, similarity, **search).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
-    judged = join_lookup(docs.select("doc_id", F.struct("*").alias("row")), verdicts, "doc_id", "left")
-    repeated = judged.where("kept").dropDuplicates(["doc_id"])
-    return judged.where("kept IS NULL").unionByName(repeated).select("row.*")
+    wanted = broadcast_if_small(sets.join(members.select("set_id").distinct(), "set_id").select("key", "set_id"))
+    components = _link(members, texts.join(wanted, "key").drop("key").distinct(), similarity, shingle_words, forest)
+
+    grouped = sets.join(components, "set_id", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = materialize(grouped.selectExpr("digest", "key", "coalesce(component, set_id) AS component"))
+    firsts = grouped.groupBy("component").agg(F.min("key").alias("first"))
+    named = join_lookup(grouped, firsts, "component").select("digest", "first")
+    placed = join_lookup(sketches.drop("signature"), named, "digest", "left")
+    return placed.selectExpr("key", "n_shingles", "if(key.doc_id IS NULL, key, coalesce(first, key)) AS first")
 
 
 def _sketch(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
@@ -69,37 +86,36 @@ def _sketch(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
             sets = list(shingles.hashed_sets(batch["text"], shingle_words))
             yield with_columns(
                 batch,
-                ["doc_id"],
+                ["key"],
                 n_shingles=[len(own) for own in sets],
                 digest=[hashlib.blake2b(own, digest_size=16).digest() for own in sets],
                 signature=[shingles.signature(own, multipliers) for own in sets],
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature binary")
+    return texts.mapInArrow(sketch, f"key {ROW_KEY}, n_shingles long, digest binary, signature binary")
 
 
 def _link(members: DataFrame, texts: DataFrame, similarity: float, shingle_words: int, forest: Forest) -> DataFrame:
-    """The ``component`` of each ``doc_id`` that has a link."""
+    """The ``component`` of each ``set_id`` that has a link. ``texts`` has one text of every member."""
 
     def add_parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = list(shingles.hashed_sets(batch["text"], shingle_words))
             sizes, parities = [len(own) for own in sets], [shingles.parity(own) for own in sets]
-            yield with_columns(batch, ["doc_id", "text"], n_shingles=sizes, parity=parities)
+            yield with_columns(batch, ["set_id", "text"], n_shingles=sizes, parity=parities)
 
-    involved = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "semi").distinct()
-    involved = materialize(involved.mapInArrow(add_parity, "doc_id long, text string, n_shingles long, parity binary"))
+    involved = materialize(texts.mapInArrow(add_parity, "set_id long, text string, n_shingles long, parity binary"))
     links = materialize(_confirm(materialize(nearest_pairs(members)), involved, similarity, shingle_words))
-    components = materialize(connected_components(links).toDF("doc_id", "component"))
+    components = materialize(connected_components(links).toDF("set_id", "component"))
     for closest_only in (True, False):
-        sketches = involved.drop("text").join(components, "doc_id", "left")
-        sketches = sketches.withColumn("component", F.coalesce("component", "doc_id"))
+        sketches = involved.drop("text").join(components, "set_id", "left")
+        sketches = sketches.withColumn("component", F.coalesce("component", "set_id"))
         pairs, unsettled = materialize_counting(unsettled_pairs(members, sketches, forest, similarity, closest_only))
         if not unsettled:
             break
         links, found = materialize_counting(_confirm(pairs, involved, similarity, shingle_words))
         if found:
-            components = materialize(connected_components(links.union(components)).toDF("doc_id", "component"))
+            components = materialize(connected_components(links.union(components)).toDF("set_id", "component"))
     return components
 
 
@@ -117,6 +133,6 @@ def _confirm(pairs: DataFrame, involved: DataFrame, similarity: float, shingle_w
             yield batch.select(["a", "b"]).filter(pa.array(map(linked, batch["left"], batch["right"]), pa.bool_()))
 
     # A document asks for few partners, but a whole crowd may ask for the same one.
-    texts = involved.select("doc_id", F.col("text").cast("binary"))
+    texts = involved.select("set_id", F.col("text").cast("binary"))
     both = join_skewed(pairs, texts.toDF("b", "right"), ["b"]).join(texts.toDF("a", "left"), "a")
     return both.mapInArrow(confirm, "a long, b long")

@@ -13,6 +13,7 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>",
     "conversations": "conv_id long, turn long, role string, text string",
 }
+ROW_KEY = "struct<doc_id: long, text_hash: int>"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -23,16 +23,17 @@ def words(text: str | None) -> list[str]:
 def near_duplicates(docs: list[tuple[int, str | None]], similarity: str) -> list[tuple]:
     """Compares every two documents that have any shingle in common."""
     sets, holders = {}, defaultdict(list)
-    for doc_id, text in dict(docs).items():
+    ordered = sorted(docs, key=lambda doc: doc[0])
+    for row, (_, text) in enumerate(ordered):
         own = words(text)
-        sets[doc_id] = {tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))} if own else set()
-        for shingle in sets[doc_id]:
-            holders[shingle].append(doc_id)
+        sets[row] = {tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))} if own else set()
+        for shingle in sets[row]:
+            holders[shingle].append(row)
     shared = Counter()
     for group, count in Counter(map(tuple, holders.values())).items():
         for pair in combinations(group, 2):
             shared[pair] += count
-    parent, threshold = {doc_id: doc_id for doc_id in sets}, Fraction(similarity)
+    parent, threshold = {row: row for row in sets}, Fraction(similarity)
 
     def root(node: int) -> int:
         while parent[node] != node:
@@ -43,7 +44,8 @@ def near_duplicates(docs: list[tuple[int, str | None]], similarity: str) -> list
         if count * threshold.denominator >= threshold.numerator * (len(sets[a]) + len(sets[b]) - count):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
-    return [(doc_id, len(sets[doc_id]), root(doc_id), root(doc_id) == doc_id) for doc_id, _ in docs]
+    ids = [doc_id for doc_id, _ in ordered]
+    return [(ids[row], len(sets[row]), ids[root(row)], ids[root(row)] == ids[row]) for row in sets]
 
 
 def identifiers(text: str | None) -> list[tuple[str, int, int]]:

@@ -36,8 +36,8 @@ def test_sketches_estimate_similarity_and_never_overstate_a_difference():
 def test_a_crowd_asks_for_two_pairs_per_document_at_most(spark):
     forest, multipliers = Forest(), shingles.permutations(24 * 5)
     sets = shingles.hashed_sets(pa.array(variants(400, 300, 1)), 5)
-    rows = [(doc_id, shingles.signature(own, multipliers)) for doc_id, own in enumerate(sets)]
-    members = plant(frame(spark, rows, "doc_id long, signature binary"), forest, forest.trees(0.85))
+    rows = [(set_id, shingles.signature(own, multipliers)) for set_id, own in enumerate(sets)]
+    members = plant(frame(spark, rows, "set_id long, signature binary"), forest, forest.trees(0.85))
     assert 399 <= nearest_pairs(members).count() <= 800
 
 
@@ -49,7 +49,7 @@ def test_a_crowd_around_the_threshold_a_chain_and_odd_rows(spark):
     odd = [None, None, "", " \n", "One  two", "one\ttwo", "É x", "é x", "a b", "a b", long, f"{long} more"]
     texts = [*variants(300, 140, 4), prose(140, 300), *chain, *at_threshold, *odd, "a " * 5, "a " * 50, "a " * 4]
     rows = list(zip(random.Random(0).sample(range(-50, 1000), len(texts)), texts))
-    rows.append(rows[0])
+    rows += [rows[0], (rows[1][0], f"{chain[0]} more"), (rows[2][0], prose(50, 3)), (rows[3][0], None)]
     found = near_duplicate_components(documents(spark, [*rows, (None, "one two")]), 0.85, forest=Forest(tile_rows=32))
     assert_same_rows(found, [*brute_force.near_duplicates(rows, "0.85"), (None, 1, None, True)])
 
@@ -61,6 +61,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, either_join):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,), (3,), (4,), (None,)]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, other, third = (prose(100, seed) for seed in range(3))
+    rows = [(3, one), (5, one), (5, other), (7, other), (8, third), (8, f"{third} more"), (9, "a"), (9, "b")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    found = [(doc_id, text.removesuffix(" more")) for doc_id, text in tuples(kept, "doc_id", "text")]
+    assert found == [(3, one), (5, other), (8, third), (9, "a"), (9, "b")]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).isEmpty()
 
