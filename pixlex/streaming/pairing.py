@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixlex.functions.names import base_name
 from pixlex.operators.annotations import image_statements, parse_annotations
 from pixlex.operators.bounds import broadcast_if_small, join_lookup
+from pixlex.sources.batch_log import FAN_IN, BatchLog
 from pixlex.sources.generations import GENERATION, Generations
 from pixlex.streaming.runner import start
 from pixlex.workspace import scratch_scope
@@ -16,28 +17,31 @@ LISTINGS = "name string, doc_id long, category_ids array<long>"
 PAIRS = "path string, doc_id long, category_ids array<long>"
 
 
-def start_pairing(files: DataFrame, documents: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_pairing(
+    files: DataFrame, documents: DataFrame, output: str, interval: str | None = None, fan_in: int = FAN_IN
+) -> StreamingQuery:
     """Append ``PAIRS``: each file with each document that lists its name, and that document's categories for it.
 
     Either side may wait for ever, so the names seen so far are kept in narrow tables rather than in the state
     store, where a common name would pile up in one partition. A batch sends its new rows to those tables, which
-    are scanned but not shuffled unless the batch is too large for that.
+    are scanned but not shuffled unless the batch is too large for that. They are compacted ``fan_in`` folders at a
+    time, which must not change between restarts.
     """
-    seen_files, seen_listings, pairs = (
-        Generations(files.sparkSession, f"{output}/{name}") for name in ("files", "listings", "pairs")
-    )
+    spark = files.sparkSession
+    seen_files = BatchLog(spark, f"{output}/seen_files", FILES, fan_in)
+    seen_listings = BatchLog(spark, f"{output}/seen_listings", LISTINGS, fan_in)
+    pairs = Generations(spark, f"{output}/pairs")
 
     @scratch_scope()
     def pair(batch: DataFrame, number: int) -> None:
-        earlier = list(range(number))
         delivered = batch.where("doc_id IS NOT NULL")
-        known = seen_listings.read(LISTINGS, earlier).select("doc_id")
+        known = seen_listings.before(number).select("doc_id")
         known = known.join(broadcast_if_small(delivered.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
-        seen_listings.write_once(number, _listings(delivered).join(known, "doc_id", "left_anti"))
-        seen_files.write_once(number, batch.where("path IS NOT NULL").select(base_name("path").alias("name"), "path"))
+        seen_listings.append(number, _listings(delivered).join(known, "doc_id", "left_anti"))
+        seen_files.append(number, batch.where("path IS NOT NULL").select(base_name("path").alias("name"), "path"))
 
-        with_new_file = join_lookup(seen_listings.read(LISTINGS), seen_files.read(FILES, [number]), "name")
-        with_new_listing = join_lookup(seen_files.read(FILES, earlier), seen_listings.read(LISTINGS, [number]), "name")
+        with_new_file = join_lookup(seen_listings.before(number + 1), seen_files.batch(number), "name")
+        with_new_listing = join_lookup(seen_files.before(number), seen_listings.batch(number), "name")
         columns = ["path", "doc_id", "category_ids"]
         pairs.write_once(number, with_new_file.select(columns).union(with_new_listing.select(columns)))
 

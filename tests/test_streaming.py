@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from pixlex.schemas import ANNOTATION_DOCS, DESCRIPTORS, IMAGE_FILES, QUERIES
+from pixlex.sources.batch_log import BatchLog
 from pixlex.sources.descriptors import read_descriptors
 from pixlex.streaming import intake, pairing, searches, vocabulary
 from pixlex.streaming.runner import read_inbox
@@ -124,13 +125,25 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, codebook):
     assert searches.read_ranked_clusters(spark, tmp_path / "output").count() == 5
 
 
-def test_files_and_documents_pair_whichever_comes_first(spark, tmp_path):
+def test_a_log_of_many_batches_is_read_from_few_folders(spark, tmp_path):
+    for number in range(8):
+        for value in (number, -1):
+            BatchLog(spark, tmp_path, "id long", fan_in=2).append(number, spark.range(value, value + (number != 2)))
+    log = BatchLog(spark, tmp_path, "id long", fan_in=2)
+    for batches in (0, 3, 6, 7, 8):
+        assert tuples(log.before(batches)) == [(number,) for number in range(batches) if number != 2]
+        assert len({Path(file).parent for file in log.before(batches).inputFiles()}) == batches.bit_count()
+    assert tuples(log.batch(7)) == [(7,)] and log.batch(2).isEmpty()
+
+
+@pytest.mark.parametrize("fan_in", [16, 2])
+def test_files_and_documents_pair_whichever_comes_first(spark, tmp_path, fan_in):
     files, documents = Inbox(spark, tmp_path / "files", IMAGE_FILES), Inbox(spark, tmp_path / "docs", ANNOTATION_DOCS)
     first = (1, EARLY, document({1: "a", 2: "b", 3: "b"}, None, [(2, 9), (3, 4), (3, 9), (8, 1)]))
     second, output = (2, LATE, document({7: "a", 8: "never"}, None, [(7, 5)])), tmp_path / "output"
     for paths, delivered in [(["x/a"], [first]), (["x/b", "y/a"], [first, second, (3, LATE, None)])]:
         files.deliver([(path, LATE, None) for path in paths])
         documents.deliver(delivered)
-        run_twice(lambda: pairing.start_pairing(files.stream(), documents.stream(), output), output)
+        run_twice(lambda: pairing.start_pairing(files.stream(), documents.stream(), output, fan_in=fan_in), output)
     expected = [("x/a", 1, []), ("x/a", 2, [5]), ("x/b", 1, [4, 9]), ("y/a", 1, []), ("y/a", 2, [5])]
     assert tuples(pairing.read_pairs(spark, output)) == expected
