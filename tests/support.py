@@ -63,7 +63,7 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
 @contextmanager
 def recorded_events(spark: SparkSession, *kinds: str) -> Iterator[list[dict]]:
     """A list that afterwards holds the events of these kinds which the session's event log gained meanwhile."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     bus, events = spark.sparkContext._jsc.sc().listenerBus(), []
     bus.waitUntilEmpty()
     with log.open("rb") as lines:
