@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixlex.llm.identifiers import KINDS, find_identifiers
-from pixlex.llm.spans import bind, locate, replace, span
+from pixlex.llm.spans import bind, locate, replace, running, span
 from pixlex.llm.tables import ids_and_texts, text_or_empty
 from pixlex.operators.bounds import broadcast_if_small, join_lookup, join_skewed
 from pixlex.workspace import materialize
@@ -29,13 +29,14 @@ REMOVED = "[REMOVED]"
 class DisclosureRule:
     """When a term reveals an entity, and how far it is generalised.
 
-    The two co-occur in a document if at most ``window`` terms and identifiers lie from one to the other. Within a
-    single text every rare word looks revealing, so they must do so in ``min_texts`` different ones.
+    The two co-occur in a document if at most ``window`` terms and identifiers lie from one to the other. Every such
+    pair is scored, however rare. To temper thin evidence, a term counts as also seen in ``prior_texts`` documents that
+    have the entity only by chance. With the defaults, a term found nowhere else is revealing in a corpus of any size.
     """
 
     max_disclosure: float = 0.9
     window: int = 16
-    min_texts: int = 2
+    prior_texts: float = 0.1
     stem_letters: int = 3
 
 
@@ -84,19 +85,23 @@ def _with_spans(docs: DataFrame, rule: DisclosureRule) -> DataFrame:
 def _terms() -> Column:
     """The spans of a document's terms outside its identifiers, with their ``value`` in lower case."""
 
-    def blank(own: Column) -> Column:
-        return span(own["start"], own["end"], replacement=F.repeat(F.lit(" "), own["end"] - own["start"]))
+    def blanks(reached: Column) -> Column:
+        # Identifiers may overlap. Blanking a character twice would shift all the terms after it.
+        def blank(own: Column, at: Column) -> Column:
+            start = F.greatest(own["start"], F.get(reached, at - 1))
+            return span(start, own["end"], replacement=F.repeat(F.lit(" "), own["end"] - start))
 
-    terms = bind(replace(F.col("row.text"), F.transform("identifiers", blank)), lambda rest: locate(rest, TERM))
+        return F.filter(F.transform("identifiers", blank), lambda own: own["start"] < own["end"])
+
+    blanked = replace(F.col("row.text"), bind(running(F.col("identifiers.end"), F.greatest), blanks))
+    terms = bind(blanked, lambda rest: locate(rest, TERM))
     return F.transform(terms, lambda term: term.withField("value", F.lower(term["value"])))
 
 
 def _terms_near_entities(holding: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """A row per mention of a recurring ``entity``, ``term`` in its window, and ``form``: the term or its stem."""
-    variant = F.xxhash64("row.text").alias("variant")
-    mentions = holding.select(variant, F.explode(F.array_distinct("identifiers.entity")).alias("entity"))
-    counts = F.count("*").alias("with_entity"), F.count_distinct("variant").alias("texts")
-    recurring = mentions.groupBy("entity").agg(*counts).where(F.col("texts") >= rule.min_texts).drop("texts")
+    """A row per mention of an ``entity``, ``term`` in its window, and ``form``: the term or its stem."""
+    mentions = holding.select(F.explode(F.array_distinct("identifiers.entity")).alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
     def item(start: Column, entity: Column, term: Column) -> Column:
         return F.struct(start.alias("start"), entity.alias("entity"), term.alias("term"))
@@ -114,25 +119,26 @@ def _terms_near_entities(holding: DataFrame, rule: DisclosureRule) -> DataFrame:
         F.transform("identifiers", lambda own: item(own["start"], own["entity"], nothing)),
         F.transform(_terms(), lambda own: item(own["start"], nothing, own["value"])),
     )
-    contexts = holding.select("place", variant, bind(F.sort_array(items), windows).alias("windows"))
-    near = join_lookup(contexts.select("place", "variant", F.inline_outer("windows")), recurring, "entity")
+    contexts = holding.select("place", bind(F.sort_array(items), windows).alias("windows"))
+    near = join_lookup(contexts.select("place", F.inline_outer("windows")), entities, "entity")
     near = near.withColumn("term", F.explode("terms")).drop("terms")
     return near.withColumn("form", F.explode(F.array("term", _generalised(F.col("term"), rule))))
 
 
 def _disclosures(near: DataFrame, texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``form``. An entity that every document has carries nothing."""
-    pairs = near.groupBy("entity", "with_entity", "form")
-    pairs = pairs.agg(F.count_distinct("place").alias("together"), F.count_distinct("variant").alias("texts"))
+    pairs = near.groupBy("entity", "with_entity", "form").agg(F.count_distinct("place").alias("together"))
 
     def with_stems(terms: Column) -> Column:
         return F.concat(terms, F.array_distinct(F.transform(terms, lambda term: _generalised(term, rule))))
 
     forms = bind(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)), with_stems)
     counts = texts.select(F.explode(forms).alias("form")).groupBy("form").agg(F.count("*").alias("with_form"))
-    counted = join_skewed(materialize(pairs.where(F.col("texts") >= rule.min_texts)), counts, ["form"])
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.greatest("with_form", "together"))
+    counted = join_skewed(materialize(pairs), counts, ["form"])
+    chance = F.col("with_entity") / F.lit(texts.count())
+    together = F.col("together") + rule.prior_texts * chance
+    with_form = F.greatest("with_form", "together") + rule.prior_texts
+    mutual, information = F.log(together / with_form / chance), -F.log(chance)
     return counted.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
 
 

@@ -30,7 +30,7 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path):
     for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], [toxic, [300, 301], [302], []]):
         docs = materialize(stage(spark, with_clashes(docs), folder))
         expected = {doc_id: row for doc_id, row in expected.items() if doc_id not in gone}
-        expected |= {303: (303, "to [EMAIL]", None, "web", 10)} if name == "pii" else {}
+        expected |= {303: (303, "[REMOVED] [EMAIL]", None, "web", 17)} if name == "pii" else {}
         assert docs.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
         assert sorted(tuples(docs)) == sorted([*expected.values(), *[rows[40]] * (name == "toxicity")])
 

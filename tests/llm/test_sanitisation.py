@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pixlex.llm import queries
@@ -46,8 +47,8 @@ def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     cases = {
         f"Zyx Garbanzo, doctor: zg@example.org {far}ZYX": f"[REMOVED] gar*, doctor: [EMAIL] {far}[REMOVED]",
         "😀 call Garbanzo zyx or write ZG@example.org": "😀 call gar* [REMOVED] or write [EMAIL]",
-        f"Quux once@example.org {CARD}, 10.0.0.1 {CARD}.": "Quux [EMAIL] [CARD], [IP] [NUMBER].",
-        "+12345678@example.org ok": "[PHONE][EMAIL] ok",
+        f"Quux once@example.org {CARD}, 10.0.0.1 {CARD}.": "[REMOVED] [EMAIL] [CARD], [IP] [NUMBER].",
+        "+12345678@example.org ok": "[PHONE][EMAIL] [REMOVED]",
         "a@example.org today " * 5000: "[EMAIL] today " * 5000,
         "version 2.0 of 999.1.1.1": "version 2.0 of 999.1.1.1",
         "": "",
@@ -61,6 +62,19 @@ def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     assert_same_rows(cleaned.select("doc_id", "text"), [(doc_id, cases.get(text, text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("others", [2, 300])
+def test_a_rare_name_beside_a_one_off_identifier_is_generalised_or_removed(spark, others):
+    # The names, the address and the number are made up for the test.
+    cases = {
+        "please write Zyx once@example.org": "please write [REMOVED] [EMAIL]",
+        "please call Garbanzo +1 (555) 010-0000": "please call gar* [PHONE]",
+    }
+    filler = [f"please write or call about gardens {prose(3, seed)}" for seed in range(others)]
+    rows = list(enumerate([*cases, *filler]))
+    cleaned = sanitise(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(cleaned, [(doc_id, cases.get(text, text)) for doc_id, text in rows])
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
