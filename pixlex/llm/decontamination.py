@@ -33,7 +33,8 @@ class LeakRule:
     Passages are twice ``stride`` words long, so any ``stride`` consecutive words lie within one. A passage retrieves
     the items for which it reaches ``min_bm25`` of their own score. An overlap is the share of words that lie in runs
     of ``run_words`` which the document also has; a shorter part must be there whole. The item has leaked if its overlap
-    reaches ``min_overlap``, or if that of a question of at least ``min_question_words`` does.
+    reaches ``min_overlap``, or if that of a question of at least ``min_question_words`` does. It has also leaked if
+    the document repeats ``long_run_words`` of it in a row, or the whole of an answer of at least ``min_answer_words``.
     """
 
     stride: int = 64
@@ -42,6 +43,8 @@ class LeakRule:
     min_overlap: float = 0.5
     min_question_words: int = 13
     shard_bytes: int = 8 << 20
+    min_answer_words: int = 13
+    long_run_words: int = 50
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -89,6 +92,7 @@ class ItemIndex:
         entries, self._item_of = [], []
         for item, (question, answer) in enumerate(self._parts):
             alone = [question] if len(answer) and len(question) >= rule.min_question_words else []
+            alone += [answer] if len(question) and len(answer) >= rule.min_answer_words else []
             for words in (np.concatenate([question, answer]), *alone):
                 terms = ngrams(words, TERM_WORDS)
                 stretches = np.array_split(terms, -(-len(terms) // rule.stride)) if len(terms) else []
@@ -103,8 +107,13 @@ class ItemIndex:
             runs = _Runs(words.of_text(row), rule.run_words)
             for item, score in retrieved.items():
                 question, answer = self._parts[item]
-                whole, asked = runs.overlap(np.concatenate([question, answer])), runs.overlap(question)
-                if max(whole, asked if len(question) >= rule.min_question_words else 0) >= rule.min_overlap:
+                both = np.concatenate([question, answer])
+                whole, asked = runs.overlap(both), runs.overlap(question)
+                if (
+                    max(whole, asked if len(question) >= rule.min_question_words else 0) >= rule.min_overlap
+                    or runs.repeats(both, rule.long_run_words)
+                    or (len(answer) >= rule.min_answer_words and runs.repeats(answer, len(answer)))
+                ):
                     yield row, item, score, whole, asked, runs.overlap(answer)
 
     def _retrieve(self, words: Words) -> dict[int, dict[int, float]]:
@@ -138,10 +147,17 @@ class _Runs:
     def overlap(self, part: np.ndarray) -> float:
         if not (size := min(self._run_words, len(part))):
             return 0.0
+        return np.count_nonzero(np.convolve(self._shared(part, size), np.ones(size))) / len(part)
+
+    def repeats(self, part: np.ndarray, size: int) -> bool:
+        """Whether the document has ``size`` consecutive words of the part. Its short runs rule out most parts."""
+        short = min(self._run_words, size)
+        return sum(self._shared(part, short)) > size - short and any(self._shared(part, size))
+
+    def _shared(self, part: np.ndarray, size: int) -> list[bool]:
         if size not in self._by_size:
             self._by_size[size] = set(ngrams(self._words, size).tolist())
-        shared = [run in self._by_size[size] for run in ngrams(part, size).tolist()]
-        return np.count_nonzero(np.convolve(shared, np.ones(size))) / len(part)
+        return [run in self._by_size[size] for run in ngrams(part, size).tolist()]
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:

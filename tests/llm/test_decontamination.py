@@ -73,6 +73,16 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, either_join,
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(4,), (5,), (6,), (7,), (None,)]
 
 
+def test_a_long_run_or_a_whole_long_answer_is_a_leak(spark):
+    essay, answer, brief = prose(400, 1).split(), prose(13, 2).split(), prose(12, 3)
+    items = [(1, " ".join(essay), ""), (2, prose(115, 4), " ".join(answer)), (3, prose(20, 5), brief)]
+    leaked = [(essay[100:250], [1]), (essay[33:83], [1]), (answer, [2])]
+    cases = [*leaked, (essay[33:82], []), (essay[:30] + essay[200:230], []), (answer[:-1], []), ([brief], [])]
+    docs = documents(spark, enumerate(f"{prose(70, 6)} {' '.join(words)} {prose(70, 7)}" for words, _ in cases))
+    found = flag_contaminated(docs, frame(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "item_ids") == list(enumerate(ids for _, ids in cases))
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(30, 1))]), frame(spark, [(1, prose(30, 1), "")], ITEMS)
     for nothing in (items.limit(0), frame(spark, [(1, None, "")], ITEMS)):
