@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,24 +14,33 @@ EXHAUSTED = 1 << 62
 SLACK = 1e-9
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: its ``entries``, their total ``length``, and how many are ``holding`` each term."""
+
+    entries: int
+    length: int
+    holding: pd.Series
+
+
 class InvertedIndex:
     """Postings by term, in blocks that know their greatest weight.
 
     A posting's weight is its BM25 impact as a share of what the entry scores against itself, so that one threshold
-    suits entries of every length.
+    suits entries of every length. Entries that are part of a larger collection are weighed by its ``statistics``.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], block_size: int = 32):
+    def __init__(self, entries: Sequence[np.ndarray], block_size: int = 32, statistics: Statistics | None = None):
         lengths = np.array([len(terms) for terms in entries], np.int64)
         terms, term_of = np.unique(np.concatenate([np.empty(0, np.uint64), *entries]), return_inverse=True)
         count = max(1, len(entries))
         postings, repeats = np.unique(term_of * count + np.repeat(np.arange(len(entries)), lengths), return_counts=True)
         term_of, self.entries = np.divmod(postings, count)
         self.offsets = np.searchsorted(term_of, np.arange(len(terms) + 1))
-        holding = np.diff(self.offsets)
+        statistics = statistics or Statistics(count, lengths.sum(), pd.Series(np.diff(self.offsets), terms))
+        holding = statistics.holding.loc[terms].to_numpy()
 
-        rarity = np.log1p((count - holding + 0.5) / (holding + 0.5))
-        relative_length = lengths[self.entries] * count / max(1, lengths.sum())
+        rarity = np.log1p((statistics.entries - holding + 0.5) / (holding + 0.5))
+        relative_length = lengths[self.entries] * statistics.entries / max(1, statistics.length)
         impacts = rarity[term_of] * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * relative_length))
         self.weights = impacts / np.bincount(self.entries, impacts)[self.entries]
 

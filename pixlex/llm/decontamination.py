@@ -9,19 +9,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixlex.llm.batches import Words, ngrams, split_words, text_batches
-from pixlex.llm.bm25 import SLACK, InvertedIndex
+from pixlex.llm.bm25 import SLACK, InvertedIndex, Statistics
 from pixlex.llm.tables import ROW_KEY, row_key, text_or_empty
 from pixlex.operators.bounds import join_lookup, union_all
-from pixlex.workspace import materialize
+from pixlex.workspace import materialize, materialize_observing
 
 TERM_WORDS = 3
+PIECE_BYTES = 1 << 20
 MEASURES = ["bm25", "overlap", "question_overlap", "answer_overlap"]
 LEAKS = f"key {ROW_KEY}, item_id long, " + ", ".join(f"{name} double" for name in MEASURES)
+COUNTS = "shard long, entries long, length long, term array<long>, holding array<long>"
 # Everything up to the last end of a sentence or line that still has a word after it.
 BEFORE_LAST_SENTENCE = r"(?s)^.*(?:[.!?]\s|\n)(?=[^\p{L}\p{N}\n.!?]*+[\p{L}\p{N}])"
 
@@ -83,22 +87,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 class ItemIndex:
-    """Test items, indexed in stretches short enough to fit into a passage."""
-
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
-        questions, answers = (split_words(items[part].combine_chunks()) for part in ("question", "answer"))
-        self._parts = [(questions.of_text(item), answers.of_text(item)) for item in range(len(items))]
-        entries, self._item_of = [], []
-        for item, (question, answer) in enumerate(self._parts):
-            alone = [question] if len(answer) and len(question) >= rule.min_question_words else []
-            alone += [answer] if len(question) and len(answer) >= rule.min_answer_words else []
-            for words in (np.concatenate([question, answer]), *alone):
-                terms = ngrams(words, TERM_WORDS)
-                stretches = np.array_split(terms, -(-len(terms) // rule.stride)) if len(terms) else []
-                entries += stretches
-                self._item_of += [item] * len(stretches)
-        self._index = InvertedIndex(entries)
+    """Some test items, indexed with the ``statistics`` of all."""
+
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None = None):
+        self.rule, self.item_ids, self._parts = rule, items["item_id"].combine_chunks(), _parts(items)
+        entries, self._item_of = _entries(self._parts, rule)
+        self._index = InvertedIndex(entries, statistics=statistics)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The row of the text, the number of the item and the ``MEASURES`` of each verified leak."""
@@ -160,20 +154,67 @@ class _Runs:
         return [run in self._by_size[size] for run in ngrams(part, size).tolist()]
 
 
+def _parts(items: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The words of each item's question and answer."""
+    questions, answers = (split_words(items[part].combine_chunks()) for part in ("question", "answer"))
+    return [(questions.of_text(item), answers.of_text(item)) for item in range(len(items))]
+
+
+def _entries(parts: list[tuple[np.ndarray, np.ndarray]], rule: LeakRule) -> tuple[list[np.ndarray], list[int]]:
+    """The items' terms in stretches short enough to fit into a passage, and the number of each stretch's item."""
+    entries, item_of = [], []
+    for item, (question, answer) in enumerate(parts):
+        alone = [question] if len(answer) and len(question) >= rule.min_question_words else []
+        alone += [answer] if len(question) and len(answer) >= rule.min_answer_words else []
+        for words in (np.concatenate([question, answer]), *alone):
+            terms = ngrams(words, TERM_WORDS)
+            stretches = np.array_split(terms, -(-len(terms) // rule.stride)) if len(terms) else []
+            entries += stretches
+            item_of += [item] * len(stretches)
+    return entries, item_of
+
+
+def _indexes(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``shard``'s pickled ``ItemIndex``, as ``content`` in pieces by their ``start``. Tasks build them."""
+
+    def count(shard: pa.Table) -> pa.Table:
+        entries, _ = _entries(_parts(shard), rule)
+        distinct = np.concatenate([np.empty(0, np.uint64), *map(np.unique, entries)])
+        terms, holding = np.unique(distinct.view(np.int64), return_counts=True)
+        totals = {"shard": shard["shard"][:1], "entries": [len(entries)], "length": [sum(map(len, entries))]}
+        return pa.table({**totals, "term": [terms], "holding": [holding]})
+
+    counts = items.groupBy("shard").applyInArrow(count, COUNTS)
+    counts, totals = materialize_observing(counts, F.sum("entries"), F.sum("length"))
+    terms = counts.select("shard", F.inline(F.arrays_zip("term", "holding")))
+    frequencies = terms.drop("holding").join(terms.groupBy("term").agg(F.sum("holding").alias("holding")), "term")
+
+    def build(shard: pa.Table, known: pa.Table) -> pa.Table:
+        holding = pd.Series(known["holding"].to_numpy(), known["term"].to_numpy().view(np.uint64))
+        packed = cloudpickle.dumps(ItemIndex(shard, rule, Statistics(*totals, holding)))
+        starts = np.arange(0, len(packed), PIECE_BYTES)
+        pieces = [packed[start : start + PIECE_BYTES] for start in starts]
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(starts)), "start": starts, "content": pieces})
+
+    shards = items.groupBy("shard").cogroup(frequencies.groupBy("shard"))
+    return materialize(shards.applyInArrow(build, "shard long, start long, content binary"))
+
+
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """A row per document and leaked item. Items beyond ``shard_bytes`` are indexed and searched shard after shard."""
+    """A row per document and leaked item. Items beyond ``shard_bytes`` are searched in shards, which score alike."""
     items = items.select(F.col("item_id").cast("long"), text_or_empty("question"), text_or_empty("answer"))
     (size,) = items.select(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()
     shards = -(-(size or 0) // rule.shard_bytes)
     texts, found = docs.select(row_key().alias("key"), text_or_empty()), []
-    for shard in range(shards):
-        held = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        index = ItemIndex(held, rule)
+    indexes = _indexes(items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(max(1, shards)))), rule)
+    for (shard,) in indexes.where("start = 0").select("shard").collect():
+        index = b"".join(indexes.where(F.col("shard") == shard).toArrow().sort_by("start")["content"].to_pylist())
         found.append(materialize(texts.mapInArrow(lambda batches, index=index: _search(batches, index), LEAKS)))
     return union_all(docs.sparkSession, found, LEAKS)
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
+    index: ItemIndex = cloudpickle.loads(packed)
     for batch in text_batches(batches):
         if leaks := list(index.leaks(batch["text"])):
             rows, items, *measures = map(list, zip(*leaks))

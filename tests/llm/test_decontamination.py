@@ -83,6 +83,16 @@ def test_a_long_run_or_a_whole_long_answer_is_a_leak(spark):
     assert tuples(found, "doc_id", "item_ids") == list(enumerate(ids for _, ids in cases))
 
 
+def test_scores_do_not_depend_on_the_shards(spark):
+    items = [(item, f"{prose(12, 0)} {prose(10 + 4 * item, item)}", "") for item in range(1, 10)]
+    docs = documents(spark, [(item, " ".join(text.split()[:-6])) for item, text, _ in items]).coalesce(1)
+    whole, sharded = (
+        dict(tuples(flag_contaminated(docs, frame(spark, items, ITEMS), LeakRule(shard_bytes=size)), "doc_id", "bm25"))
+        for size in (1 << 20, 1000)
+    )
+    assert all(0 < score < 1 for score in whole.values()) and sharded == pytest.approx(whole)
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(30, 1))]), frame(spark, [(1, prose(30, 1), "")], ITEMS)
     for nothing in (items.limit(0), frame(spark, [(1, None, "")], ITEMS)):
