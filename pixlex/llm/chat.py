@@ -44,7 +44,7 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     """Like ``format_chats``, but one row per ``part`` of ``turns_per_part`` consecutive turn numbers.
 
     This spreads a huge conversation over many tasks. Its parts, joined in order, are exactly its formatted text;
-    ``opens`` and ``closes`` mark the first and the last.
+    ``opens`` and ``closes`` mark the first and the last, and ``role_before`` is the role that the one before ends in.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
     rows = turns.select("conv_id", turn, text_or_empty("role"), text_or_empty()).where("conv_id IS NOT NULL")
@@ -64,7 +64,7 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     def pieces(message: Column, place: Column) -> Column:
         """Each text of a message with the markers that lead up to it."""
         role, before = message["role"], F.col("role_before")
-        header = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+        header = _header(role)
         opening = F.when((place == 0) & before.isNull(), header).when((place == 0) & (before == role), SEPARATOR)
         opening = opening.otherwise(F.concat(F.lit(END), header))
 
@@ -83,6 +83,7 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         "part",
         F.col("role_before").isNull().alias("opens"),
         "closes",
+        "role_before",
         F.concat(F.array_join(written, ""), F.when(F.col("closes"), END).otherwise("")).alias("formatted"),
         F.array_compact(spans).alias("loss_spans"),
     )
@@ -113,6 +114,12 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(messages, lambda message: bind(F.split(message, "\n", 2), turns_of)))
 
 
+def read_part(formatted: Column, role_before: Column) -> Column:
+    """The turns of one of ``format_parts``. A later part is read behind an empty turn of the role before it."""
+    turns = read_turns(F.concat_ws("", _header(role_before), formatted))
+    return F.filter(turns, lambda _, at: role_before.isNull() | (at > 0))
+
+
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, unescaped."""
     return F.transform(cut(formatted, loss_spans), unescape)
@@ -124,3 +131,7 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
+
+
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixlex.llm.bpe import encode_texts
-from pixlex.llm.chat import format_chats, read_turns, trained_texts
+from pixlex.llm.chat import format_parts, read_part, trained_texts
 from pixlex.llm.decontamination import flag_contaminated, split_items
+from pixlex.llm.digests import digest_parts
 from pixlex.llm.identifiers import KINDS
 from pixlex.llm.main_text import extract_main_text
 from pixlex.llm.near_duplicates import near_duplicate_components
@@ -16,7 +17,7 @@ from pixlex.llm.sanitisation import SPAN_KINDS, find_personal_data
 from pixlex.llm.tables import read_corpus_table
 from pixlex.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pixlex.llm.unigram import unigram_scores
-from pixlex.workspace import scratch_folder
+from pixlex.workspace import materialize, scratch_folder
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,22 +100,30 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read the turns and the trained text back from the result, and digest both."""
-    read = format_chats(turns).withColumns(
+    """Format conversations, then read the turns and the trained text back from the result, and digest both.
+
+    This goes part by part, so a long conversation is never held in one value.
+    """
+    read = format_parts(turns).withColumns(
         {
-            "turns": read_turns(F.col("formatted")),
+            "turns": read_part(F.col("formatted"), F.col("role_before")),
             "trained": F.array_join(trained_texts(F.col("formatted"), F.col("loss_spans")), ""),
         }
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        _count("turns").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        _sha256("trained").alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    counts = {
+        "n_turns": _count("turns"),
+        "loss_chars": F.length("trained").cast("long"),
+        "formatted_chars": F.length("formatted").cast("long"),
+    }
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("trained")}
+    parts, whole = read.withColumns(counts | texts), F.col("opens") & F.col("closes")
+    short = parts.where(whole).withColumns({name: _sha256(name) for name in texts})
+    pieces = materialize(parts.where(~whole).select("conv_id", "part", *counts, *texts))
+    totals = pieces.groupBy("conv_id").agg(*[F.sum(name).alias(name) for name in counts])
+    long = totals.join(digest_parts(pieces, "conv_id", "part", list(texts)), "conv_id")
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    return short.select(columns).union(long.select(columns))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

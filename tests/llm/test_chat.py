@@ -1,11 +1,13 @@
 """Chat formatting by a worked example and an exact round trip. All turns are made up."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from pixlex.llm.chat import format_chats, format_parts, read_turns, trained_texts
+from pixlex.llm.queries import chat_digests
 from tests.llm.samples import with_clashes
 from tests.samples import frame
 from tests.support import physical_plan, tuples
@@ -52,5 +54,26 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert [int(chat.formatted[start:end]) for start, end in chat.loss_spans] == [at for at in range(20_000) if at % 3]
 
 
+def test_long_conversations_are_digested_without_collecting_their_parts(spark):
+    # The turns are made up for the test.
+    rng, roles = random.Random(1), ["assistant", "assistant", "user", "", "a+b\n"]
+    texts = ["", "😀", "<|im_end|>\n", "<|im_sep|>x", "a\nb"]
+    sizes = {1: 6000, 2: 257, 3: 5}
+    talks = {conv_id: [(rng.choice(roles), rng.choice(texts)) for _ in range(size)] for conv_id, size in sizes.items()}
+    talks[4] = [("user", "")] * 600
+    rows = [(conv_id, at, *turn) for conv_id, talk in talks.items() for at, turn in enumerate(talk)]
+    turns = frame(spark, rng.sample(rows, len(rows)), TURNS)
+    expected = []
+    for conv_id, formatted in tuples(format_chats(turns), "conv_id", "formatted"):
+        lines = "".join(f"{role}\n{text}\n" for role, text in talks[conv_id])
+        trained = "".join(text for role, text in talks[conv_id] if role == "assistant")
+        of_lines, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+        expected.append((conv_id, len(talks[conv_id]), of_lines, len(trained), of_trained, len(formatted)))
+    found = chat_digests(turns)
+    assert tuples(found) == expected
+    assert "collect_list(struct(part" not in physical_plan(found)
+
+
 def test_an_empty_table(spark):
     assert format_chats(frame(spark, [], TURNS)).isEmpty()
+    assert chat_digests(frame(spark, [], TURNS)).isEmpty()
