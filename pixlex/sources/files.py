@@ -62,6 +62,14 @@ class Location:
         """This location as PyArrow's file systems take it, which is how tasks reach single files."""
         return quote(self._text, safe="/:@")
 
+    def is_open_to_tasks(self) -> bool:
+        """Whether PyArrow has a file system for ``uri``. Some stores are known only to Hadoop."""
+        try:
+            FileSystem.from_uri(self.uri())
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -4,21 +4,31 @@ A run is a folder of snapshots, named ``Iteration-00000`` and so on. Only those
 """
 
 import posixpath
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixlex.functions.arrays import rows_by_value
+from pixlex.operators.bounds import join_lookup
 from pixlex.operators.history import as_history
 from pixlex.schemas import CODEBOOK, SNAPSHOT, STORED_RUNS
 from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table, write_table
-from pixlex.workspace import scratch_folder, scratch_scope
+from pixlex.workspace import materialize, scratch_folder, scratch_scope
 
 # The name of a snapshot; iterations count from 0.
 SNAPSHOT_NAME = "Iteration-%05d"
 PARTITION = "snapshot_dir"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 RUNS_AT_A_TIME = 16
 
 
@@ -44,22 +54,17 @@ def write_runs(history: DataFrame, root: str) -> None:
     A run that is already there is overwritten as a whole, so none of its snapshots goes stale, and other runs are
     left alone. The history is computed once, and may itself be read from ``root``.
     """
-    spark = history.sparkSession
-    staged = Location(spark, scratch_folder(spark, "runs")) / "staged"
-    _stored_form(history, "run_id").write.parquet(str(staged), partitionBy="run_id")
-
-    def publish(folder: str) -> None:
-        run = spark.read.schema(f"{PARTITION} string, {SNAPSHOT}").parquet(folder)
-        _write_run(run, Location(spark, root) / posixpath.basename(folder), "overwrite")
-
-    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
-        list(pool.map(publish, staged.matches("run_id=*")))
+    stored, target = _stored_form(history, "run_id"), Location(history.sparkSession, root)
+    if target.is_open_to_tasks():
+        _write_runs_together(stored, target)
+    else:
+        _write_runs_singly(stored, target)
 
 
 def require_run_folder(root: Location) -> None:
     """Refuse a folder that holds anything but snapshots, since a new run takes the folder over."""
     for path in root.matches("[^._]*"):
-        if not posixpath.basename(path).removeprefix(f"{PARTITION}=").startswith("Iteration-"):
+        if not _is_snapshot(path):
             raise FileExistsError(f"{root} is not a training run: it holds {path}")
 
 
@@ -106,6 +111,91 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return as_history(stored.withColumns({"run_id": F.coalesce(run_id.try_cast("long"), F.lit(0)), PARTITION: name}))
 
 
+def _is_snapshot(path: str) -> bool:
+    return posixpath.basename(path).removeprefix(f"{PARTITION}=").startswith("Iteration-")
+
+
+def _write_runs_together(stored: DataFrame, root: Location) -> None:
+    """Write any number of runs in the same few jobs, whose tasks do all that has to be done for each snapshot.
+
+    A run's first snapshot begins it, by overwriting its partition. The later ones go straight into their folders,
+    which Spark's writer could not name, and none is marked complete before all are written.
+    """
+    uri, tasks = root.uri(), stored.sparkSession.sparkContext.defaultParallelism
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for run in (run for batch in batches for run in batch["run"].to_pylist()):
+            for entry in system.get_file_info(FileSelector(f"{base}/{run}", allow_not_found=True)):
+                if entry.base_name[0] not in "._" and not _is_snapshot(entry.path):
+                    yield pa.record_batch({"run": [run], "name": [entry.base_name]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, base), task = FileSystem.from_uri(uri), TaskContext.get()
+        for name, parts in groupby(_by_folder(batches), itemgetter(0)):
+            folder, (_, first) = f"{base}/{name}", next(parts)
+            system.create_dir(folder)
+            draft = f"{folder}/.attempt-{task.taskAttemptId()}"
+            with pq.ParquetWriter(draft, first.schema, system, store_schema=False) as writer:
+                writer.write_batch(first)
+                for _, rows in parts:
+                    writer.write_batch(rows)
+            # A task that is run again gives its file the same name, so no row is stored twice.
+            system.move(draft, f"{folder}/part-{task.partitionId():05d}.parquet")
+            yield pa.record_batch({"folder": [name]})
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, begins in zip(batch["folder"].to_pylist(), batch["begins"].to_pylist()):
+                folder = f"{base}/{name}"
+                if begins:
+                    system.create_dir(folder)
+                    for entry in system.get_file_info(FileSelector(posixpath.dirname(folder))):
+                        if entry.is_file:
+                            system.move(entry.path, f"{folder}/{entry.base_name}")
+                system.open_output_stream(f"{folder}/{COMPLETE_MARKER}").close()
+            yield batch.select(["folder"])
+
+    columns = stored.drop("run_id", PARTITION).columns
+    run = F.concat(F.lit("run_id="), F.coalesce(F.col("run_id").cast("string"), F.lit(NULL_PARTITION)))
+    placed = stored.withColumn("run", run).withColumn("folder", F.concat_ws("/", "run", PARTITION))
+    placed = materialize(placed.hint("rebalance", "folder").sortWithinPartitions("folder"))
+    runs = placed.groupBy("run").agg(F.min("folder").alias("first")).repartition(tasks)
+    if foreign := runs.mapInArrow(inspect, "run string, name string").first():
+        raise FileExistsError(f"{root}/{foreign.run} is not a training run: it holds {foreign.name}")
+
+    placed = join_lookup(placed, runs, "run").withColumn("begins", F.col("folder") == F.col("first"))
+    beginnings = placed.where("begins").select("run_id", *columns).write.option("partitionOverwriteMode", "dynamic")
+    beginnings.parquet(str(root), mode="overwrite", partitionBy="run_id")
+    later = placed.where("NOT begins").select("folder", *columns).sortWithinPartitions("folder")
+    folders = placed.select("folder", "begins").distinct().repartition(tasks)
+    for rows, step in ((later, write), (folders, finish)):
+        rows.mapInArrow(step, "folder string").write.format("noop").mode("append").save()
+
+
+def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each ``folder`` of each batch, in the order in which they come, with the other columns of its rows."""
+    for batch in batches:
+        folders, rows = batch["folder"].dictionary_encode(), batch.drop_columns("folder")
+        for place, members in rows_by_value(folders.indices.to_numpy()):
+            yield folders.dictionary[place].as_py(), rows.take(members)
+
+
+def _write_runs_singly(stored: DataFrame, root: Location) -> None:
+    """Write each run by a job of its own, for stores that only the JVM reaches."""
+    spark = stored.sparkSession
+    staged = Location(spark, scratch_folder(spark, "runs")) / "staged"
+    stored.write.parquet(str(staged), partitionBy="run_id")
+
+    def publish(folder: str) -> None:
+        run = spark.read.schema(f"{PARTITION} string, {SNAPSHOT}").parquet(folder)
+        _write_run(run, root / posixpath.basename(folder), "overwrite")
+
+    with ThreadPoolExecutor(RUNS_AT_A_TIME) as pool:
+        list(pool.map(publish, staged.matches("run_id=*")))
+
+
 def _write_run(stored: DataFrame, run: Location, mode: str) -> None:
     """Write snapshots as the whole of a run, then take the ``key=`` off the folders that Spark has just made."""
     require_run_folder(run)
