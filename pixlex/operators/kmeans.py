@@ -135,7 +135,8 @@ def _tally(points: DataFrame | Blocks, codebook: Codebook) -> DataFrame:
 
         def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
             best = add_members(sums, to_matrix(batch["vec"]), centres)
-            return with_columns(batch, ["file_name"], cluster_id=ids[best])
+            # A batch's columns share one buffer, so names that are held uncopied would keep their vectors in memory.
+            return pa.record_batch({"file_name": pa.concat_arrays([batch["file_name"]]), "cluster_id": ids[best]})
 
         for held in in_flushes(map(assign, batches)):
             lists, used = member_lists(pa.Table.from_batches(held)), np.flatnonzero(sums[:, COUNT])
