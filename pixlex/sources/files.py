@@ -37,7 +37,13 @@ class Location:
     def matches(self, pattern: str = "") -> list[str]:
         """The paths that match this location, which may hold wildcards, or a ``pattern`` beneath it."""
         found = self._system.globStatus((self / pattern if pattern else self)._path)
-        return sorted(status.getPath().toString() for status in found or [])
+        if not found:
+            return []
+        # Every call into the JVM is a round trip, so the paths come back as one text.
+        jvm, count = self._spark._jvm, len(found)
+        paths = self._spark.sparkContext._gateway.new_array(jvm.Object, count)
+        jvm.System.arraycopy(getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found), 0, paths, 0, count)
+        return sorted(getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0").split("\0"))
 
     def first_file(self) -> "Location | None":
         """This file, or one data file in this folder or its ``key=value`` folders, without listing them all."""

@@ -23,7 +23,7 @@ from pixlex.schemas import CODEBOOK, SNAPSHOT, STORED_RUNS
 from pixlex.sources.files import COMPLETE_MARKER, Location
 from pixlex.sources.generations import Generations
 from pixlex.sources.tables import is_table, write_table
-from pixlex.workspace import materialize, scratch_folder, scratch_scope
+from pixlex.workspace import materialize, materialize_counting, scratch_folder, scratch_scope
 
 # The name of a snapshot; iterations count from 0.
 SNAPSHOT_NAME = "Iteration-%05d"
@@ -118,17 +118,19 @@ def _is_snapshot(path: str) -> bool:
 def _write_runs_together(stored: DataFrame, root: Location) -> None:
     """Write any number of runs in the same few jobs, whose tasks do all that has to be done for each snapshot.
 
-    A run's first snapshot begins it, by overwriting its partition. The later ones go straight into their folders,
-    which Spark's writer could not name, and none is marked complete before all are written.
+    A run that is already there begins anew with its first snapshot, which overwrites its partition. All other snapshots
+    go straight into their folders, which Spark's writer cannot name. None is marked complete before all are written.
     """
     uri, tasks = root.uri(), stored.sparkSession.sparkContext.defaultParallelism
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
-        for run in (run for batch in batches for run in batch["run"].to_pylist()):
-            for entry in system.get_file_info(FileSelector(f"{base}/{run}", allow_not_found=True)):
-                if entry.base_name[0] not in "._" and not _is_snapshot(entry.path):
-                    yield pa.record_batch({"run": [run], "name": [entry.base_name]})
+        for batch in batches:
+            for row, run in enumerate(batch["run"].to_pylist()):
+                if entries := system.get_file_info(FileSelector(f"{base}/{run}", allow_not_found=True)):
+                    names = (entry.base_name for entry in entries)
+                    stray = next((name for name in names if name[0] not in "._" and not _is_snapshot(name)), None)
+                    yield batch.slice(row, 1).append_column("stray", pa.array([stray], pa.string()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (system, base), task = FileSystem.from_uri(uri), TaskContext.get()
@@ -162,12 +164,15 @@ def _write_runs_together(stored: DataFrame, root: Location) -> None:
     placed = stored.withColumn("run", run).withColumn("folder", F.concat_ws("/", "run", PARTITION))
     placed = materialize(placed.hint("rebalance", "folder").sortWithinPartitions("folder"))
     runs = placed.groupBy("run").agg(F.min("folder").alias("first")).repartition(tasks)
-    if foreign := runs.mapInArrow(inspect, "run string, name string").first():
-        raise FileExistsError(f"{root}/{foreign.run} is not a training run: it holds {foreign.name}")
-
-    placed = join_lookup(placed, runs, "run").withColumn("begins", F.col("folder") == F.col("first"))
-    beginnings = placed.where("begins").select("run_id", *columns).write.option("partitionOverwriteMode", "dynamic")
-    beginnings.parquet(str(root), mode="overwrite", partitionBy="run_id")
+    replaced, count = materialize_counting(runs.mapInArrow(inspect, "run string, first string, stray string"))
+    if count:
+        if foreign := replaced.where(F.col("stray").isNotNull()).first():
+            raise FileExistsError(f"{root}/{foreign.run} is not a training run: it holds {foreign.stray}")
+        placed = join_lookup(placed, replaced, "run", "left").withColumn("begins", F.expr("folder <=> first"))
+        writer = placed.where("begins").select("run_id", *columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(root), mode="overwrite", partitionBy="run_id")
+    else:
+        placed = placed.withColumn("begins", F.lit(False))
     later = placed.where("NOT begins").select("folder", *columns).sortWithinPartitions("folder")
     folders = placed.select("folder", "begins").distinct().repartition(tasks)
     for rows, step in ((later, write), (folders, finish)):

@@ -37,3 +37,19 @@ def test_runs_are_rewritten_on_a_store_that_tasks_cannot_open(spark, tmp_path, m
     monkeypatch.setattr(Location, "uri", lambda _: "unknown://store/runs")
     write_runs(history(spark, 2, (0,)), tmp_path)
     assert_same_rows(read_history(spark, tmp_path), history(spark, 2, (0,)))
+
+
+def test_finding_snapshots_takes_no_call_into_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    folders = [tmp_path / f"Iteration-{iteration:05d}" for iteration in range(500)]
+    for folder in folders:
+        folder.mkdir()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def count(command, *args, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", count)
+    assert Location(spark, tmp_path).matches("Iteration-*") == [f"file:{folder}" for folder in folders]
+    assert 0 < sum(calls) < 100
