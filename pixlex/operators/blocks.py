@@ -17,6 +17,8 @@ from pixlex.functions.arrays import from_matrix, to_matrix
 # Part of an array of sums: the values that belong at the flat positions from ``start`` on.
 PARTIAL_SUMS = "start long, sums array<double>"
 MAX_UNMERGED_VALUES = 1 << 22
+# Spark hands a task thousands of rows at a time, so a block is cached as many short rows and an empty one to end it.
+PIECE_BYTES = 512
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -32,7 +34,7 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         self.schema = rows.schema
         # Spark shares one cache among equal plans. The tag keeps another job from dropping this one's.
-        tagged = rows.mapInArrow(_pack, "block binary").withColumn("tag", F.lit(uuid.uuid4().hex))
+        tagged = rows.mapInArrow(_pack, "piece binary").withColumn("tag", F.lit(uuid.uuid4().hex))
         self._blocks = tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> "Blocks":
@@ -86,7 +88,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema) as writer:
             writer.write_batch(batch)
-        yield pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+        block = sink.getvalue()
+        cuts = np.append(np.arange(0, block.size, PIECE_BYTES), [block.size, block.size]).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), block])
+        yield pa.record_batch({"piece": pieces})
 
 
 def _compact(vectors: pa.Array) -> pa.Array:
@@ -97,7 +102,15 @@ def _compact(vectors: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(values.ravel(), matrix.shape[1])
 
 
-def _unpack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(block.as_buffer())
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sink = pa.BufferOutputStream()
+    for batch in batches:
+        pieces = batch["piece"].cast(pa.large_binary())
+        _, offsets, data = pieces.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[pieces.offset :][: len(pieces) + 1]
+        start = cuts[0]
+        for end in cuts[1:][np.diff(cuts) == 0]:
+            sink.write(data[start:end])
+            yield from pa.ipc.open_stream(sink.getvalue())
+            sink, start = pa.BufferOutputStream(), end
+        sink.write(data[start : cuts[-1]])

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from pixlex.functions.arrays import from_matrix
+from pixlex.functions.arrays import from_matrix, to_matrix
 from pixlex.operators import kmeans
+from pixlex.operators.blocks import Blocks, sum_over
 from pixlex.operators.codebook import Codebook
 
 CENTRES = Codebook.numbered([np.zeros(128), np.full(128, 9)])
@@ -32,3 +33,15 @@ def test_member_names_do_not_keep_their_vectors_in_memory():
     (lists,) = tally(arriving())
     assert lists["images"].to_pylist() == [["a"] * 2000]
     assert max(alive) <= 2
+
+
+def test_a_cached_partition_reaches_its_task_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def add(sums, batch):
+        sums += to_matrix(batch["vec"]).sum(axis=0)
+
+    with Blocks(spark.range(150_000, numPartitions=1).selectExpr("array_repeat(id % 3D, 128) AS vec")) as blocks:
+        assert sum_over(blocks, (128,), add).tolist() == [150_000] * 128
+        assert max(row.size for row in blocks._blocks.mapInArrow(sizes, "size long").collect()) < 8 << 20
