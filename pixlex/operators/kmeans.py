@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, to_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, to_stored_matrix, with_columns
 from pixlex.operators.blocks import PARTIAL_SUMS, Blocks, merge_sums
 from pixlex.operators.centroids import in_flushes, iteration_summary, member_lists
 from pixlex.operators.codebook import Codebook
@@ -134,7 +134,7 @@ def _tally(points: DataFrame | Blocks, codebook: Codebook) -> DataFrame:
         sums = np.zeros(shape)
 
         def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
-            best = add_members(sums, to_matrix(batch["vec"]), centres)
+            best = add_members(sums, to_stored_matrix(batch["vec"]), centres)
             # A batch's columns share one buffer, so names that are held uncopied would keep their vectors in memory.
             return pa.record_batch({"file_name": pa.concat_arrays([batch["file_name"]]), "cluster_id": ids[best]})
 

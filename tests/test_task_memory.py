@@ -1,5 +1,6 @@
 """What a training task holds in memory does not grow with its partition."""
 
+import tracemalloc
 import weakref
 from types import SimpleNamespace
 
@@ -45,3 +46,16 @@ def test_a_cached_partition_reaches_its_task_a_few_megabytes_at_a_time(spark):
     with Blocks(spark.range(150_000, numPartitions=1).selectExpr("array_repeat(id % 3D, 128) AS vec")) as blocks:
         assert sum_over(blocks, (128,), add).tolist() == [150_000] * 128
         assert max(row.size for row in blocks._blocks.mapInArrow(sizes, "size long").collect()) < 8 << 20
+
+
+def test_descriptors_cached_as_bytes_are_not_widened_all_at_once():
+    vectors = np.full((50_000, 128), 8, np.uint8)
+    batch = pa.record_batch({"file_name": ["a"] * len(vectors), "vec": from_matrix(vectors)})
+    tracemalloc.start()
+    try:
+        (lists,) = tally([batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lists["sums"].to_pylist() == [[50_000, 50_000 * 128, *[400_000] * 128]]
+    assert peak < 4 * vectors.nbytes
