@@ -8,6 +8,7 @@ from pixlex.jobs.arguments import check_counts, check_paths
 from pixlex.operators.extraction import describe_rasters
 from pixlex.sources.descriptors import as_extractions, write_descriptors
 from pixlex.sources.images import describe_images, read_image_pack, read_images, read_rasters, write_image_pack
+from pixlex.workspace import small_batches
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +26,15 @@ def extract(spark: SparkSession, pack: str, output: str, partitions: int | None
     check_counts(partitions=partitions)
     check_paths(spark, [pack], output)
     images = read_image_pack(spark, pack, partitions or spark.sparkContext.defaultParallelism)
-    return _store(describe_images(images), output)
+    with small_batches(spark):
+        return _store(describe_images(images), output)
 
 
 def extract_files(spark: SparkSession, images: str, output: str) -> DataFrame:
     """Extract descriptors straight from a folder of files, in any format that the JVM decodes."""
     check_paths(spark, [images], output)
-    return _store(describe_rasters(read_rasters(spark, images)), output)
+    with small_batches(spark):
+        return _store(describe_rasters(read_rasters(spark, images)), output)
 
 
 def _store(described: DataFrame, output: str) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import sorted_by, to_lists
+from pixlex.functions.arrays import rows_by_value, sorted_by, to_lists
 from pixlex.functions.vectors import squared_distance, vector_sum
 from pixlex.operators.bounds import MAX_BROADCAST_BYTES, join_lookup
 from pixlex.operators.codebook import Codebook
@@ -15,6 +16,8 @@ from pixlex.schemas import DESCRIPTOR_WIDTH
 
 # A task hands on its member lists whenever it has gathered this many names.
 NAMES_PER_FLUSH = 250_000
+# The lists leave in batches of about this many names. A longer list stays whole.
+NAMES_PER_BATCH = 20_000
 
 
 def update_centroids(assigned: DataFrame, width: int = DESCRIPTOR_WIDTH) -> DataFrame:
@@ -40,7 +43,8 @@ def cluster_members(assigned: DataFrame) -> DataFrame:
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (member_lists(pa.Table.from_batches(held)) for held in in_flushes(batches))
+        for held in in_flushes(compact_members(batch["cluster_id"], batch["file_name"]) for batch in batches):
+            yield from member_lists(held)
 
     names = assigned.select("cluster_id", "file_name")
     return names.mapInArrow(gather, "cluster_id long, images array<string>")
@@ -70,9 +74,23 @@ def in_flushes(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatc
         yield held
 
 
-def member_lists(members: pa.Table) -> pa.RecordBatch:
-    """Group (``cluster_id``, ``file_name``) rows into sorted ``images`` lists, by ascending id."""
-    ordered = sorted_by(members, "cluster_id", "file_name")
-    ids, counts = np.unique(ordered["cluster_id"].to_numpy(), return_counts=True)
-    images = to_lists(ordered["file_name"].combine_chunks(), counts)
-    return pa.record_batch({"cluster_id": ids, "images": images})
+def compact_members(cluster_ids: pa.Array | np.ndarray, names: pa.Array) -> pa.RecordBatch:
+    """(``cluster_id``, ``file_name``) rows that store an image's name once, not once per descriptor."""
+    # A batch's columns share one buffer, so a column that is held uncopied would keep the others in memory.
+    return pa.record_batch({"cluster_id": np.array(cluster_ids), "file_name": names.dictionary_encode()})
+
+
+def member_lists(members: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group ``compact_members`` into sorted ``images`` lists, by ascending id.
+
+    Members are sorted as numbers, and their names are spelled out only for the batch that is handed on.
+    """
+    rows = pa.Table.from_batches(members)
+    names = rows["file_name"].combine_chunks()
+    ranks = pc.rank(names.dictionary).take(names.indices)
+    ordered = sorted_by(pa.table({"id": rows["cluster_id"], "rank": ranks, "name": names.indices}), "id", "rank")
+    ids, counts = np.unique(ordered["id"].to_numpy(), return_counts=True)
+    starts = np.cumsum(counts) - counts
+    for _, lists in rows_by_value(starts // NAMES_PER_BATCH):
+        images = names.dictionary.take(ordered["name"].slice(starts[lists[0]], counts[lists].sum()).combine_chunks())
+        yield pa.record_batch({"cluster_id": ids[lists], "images": to_lists(images, counts[lists])})

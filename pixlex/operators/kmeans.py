@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixlex.functions.arrays import from_matrix, to_stored_matrix, with_columns
+from pixlex.functions.arrays import from_matrix, to_stored_matrix
 from pixlex.operators.blocks import PARTIAL_SUMS, Blocks, merge_sums
-from pixlex.operators.centroids import in_flushes, iteration_summary, member_lists
+from pixlex.operators.centroids import compact_members, in_flushes, iteration_summary, member_lists
 from pixlex.operators.codebook import Codebook
 from pixlex.operators.descriptors import POINT_KEY
 from pixlex.operators.lloyd import COUNT, VALUES, Step, add_members, lloyd_step
@@ -134,13 +134,13 @@ def _tally(points: DataFrame | Blocks, codebook: Codebook) -> DataFrame:
         sums = np.zeros(shape)
 
         def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
-            best = add_members(sums, to_stored_matrix(batch["vec"]), centres)
-            # A batch's columns share one buffer, so names that are held uncopied would keep their vectors in memory.
-            return pa.record_batch({"file_name": pa.concat_arrays([batch["file_name"]]), "cluster_id": ids[best]})
+            return compact_members(add_members(sums, to_stored_matrix(batch["vec"]), centres), batch["file_name"])
 
         for held in in_flushes(map(assign, batches)):
-            lists, used = member_lists(pa.Table.from_batches(held)), np.flatnonzero(sums[:, COUNT])
-            yield with_columns(lists, lists.schema.names, start=used * shape[1], sums=from_matrix(sums[used]))
+            for lists in member_lists(held):
+                positions = lists["cluster_id"].to_numpy()
+                columns = [ids[positions], lists["images"], positions * shape[1], from_matrix(sums[positions])]
+                yield pa.record_batch(columns, ["cluster_id", "images", "start", "sums"])
             sums.fill(0.0)
 
     return points.mapInArrow(tally, f"cluster_id long, images array<string>, {PARTIAL_SUMS}")

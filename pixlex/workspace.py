@@ -13,6 +13,8 @@ from pixlex.sources.files import Location
 from pixlex.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 1 << 20
 _SCOPED_FOLDERS: ContextVar[list[Location]] = ContextVar("scoped_folders")
 
 
@@ -54,6 +56,22 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, hand rows to Python about a megabyte at a time, unless the session has chosen a size of its own.
+
+    This is for work, such as decoding, that takes a few rows at once and would only hold the thousands behind them.
+    """
+    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
+    if chosen is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds. Asking for this number keeps Spark from merging small but costly tasks."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

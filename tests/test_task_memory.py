@@ -1,4 +1,4 @@
-"""What a training task holds in memory does not grow with its partition."""
+"""What a training or extraction task holds in memory does not grow with its partition."""
 
 import tracemalloc
 import weakref
@@ -6,11 +6,17 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pixlex.functions.arrays import from_matrix, to_matrix
-from pixlex.operators import kmeans
+from pixlex.jobs.images import extract
+from pixlex.operators import extraction, kmeans
 from pixlex.operators.blocks import Blocks, sum_over
+from pixlex.operators.centroids import cluster_members
 from pixlex.operators.codebook import Codebook
+from pixlex.sources.images import write_image_pack
+from pixlex.workspace import BATCH_BYTES_SETTING, small_batches
+from tests.support import settings
 
 CENTRES = Codebook.numbered([np.zeros(128), np.full(128, 9)])
 
@@ -59,3 +65,53 @@ def test_descriptors_cached_as_bytes_are_not_widened_all_at_once():
         tracemalloc.stop()
     assert lists["sums"].to_pylist() == [[50_000, 50_000 * 128, *[400_000] * 128]]
     assert peak < 4 * vectors.nbytes
+
+
+def test_a_name_is_not_held_once_for_each_of_its_descriptors():
+    names = [f"{'folder/' * 30}{number // 100:03}.jpg" for number in range(10_000)]
+    batch = pa.record_batch({"file_name": names, "vec": from_matrix(np.arange(10_000.0)[:, None] % 20)})
+    points = SimpleNamespace(mapInArrow=lambda task, _: task([batch] * 25))
+    before, held, members = pa.total_allocated_bytes(), [], 0
+    for lists in kmeans._tally(points, Codebook.numbered(np.arange(20.0)[:, None])):
+        held.append(pa.total_allocated_bytes() - before)
+        members += len(lists["images"].flatten())
+    assert members == 250_000
+    assert max(held) < members * len(names[0]) / 3
+
+
+def test_member_lists_stay_whole_and_sorted_across_batches(spark):
+    rows = spark.range(70_000, numPartitions=1).selectExpr(
+        "id % 7 * 10 AS cluster_id", "if(id % 1000 = 0, NULL, string(id * 31 % 15013)) AS file_name"
+    )
+    expected = {}
+    for cluster, name in rows.collect():
+        expected.setdefault(cluster, []).append(name)
+    assert cluster_members(rows).collect() == [
+        (cluster, sorted(names, key=lambda name: (name is None, name))) for cluster, names in sorted(expected.items())
+    ]
+
+
+def test_a_pack_reaches_the_decoder_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    # Made up for the test: files that begin like a JPEG and hold only blanks.
+    files = spark.range(200, numPartitions=1).selectExpr(
+        "string(id) AS path", "concat(X'FFD8FF', binary(space(100000))) AS content"
+    )
+    decode = extraction._decode
+
+    def checked(batch):
+        assert batch.nbytes < 2 << 20
+        return batch
+
+    monkeypatch.setattr(extraction, "_decode", lambda batches: decode(map(checked, batches)))
+    stored = extract(spark, write_image_pack(files, tmp_path / "pack"), tmp_path / "descriptors", partitions=1)
+    assert stored.groupBy("status").count().collect() == [("corrupt", 200)]
+
+
+def test_small_batches_leave_the_session_as_it_was(spark):
+    with pytest.raises(OSError), small_batches(spark):
+        raise OSError
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    with settings(spark, {BATCH_BYTES_SETTING: "5m"}):
+        with small_batches(spark):
+            assert spark.conf.get(BATCH_BYTES_SETTING) == "5m"
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "5m"
